@@ -1,0 +1,96 @@
+"""Recovery drills: break a run on purpose, start it again, and show what is stored afterwards.
+
+They use the real tables and a new folder on shared storage, and so prove that restarts work on a
+given cluster before it is relied on. Nothing is sent.
+"""
+
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwork.checkins.jobs import audit_log, request_outbox
+from shelfwork.clock import SAMPLE_CLOCK, Clock
+from shelfwork.delivery.dispatch import dispatch
+from shelfwork.delivery.messages import CHANNELS, MAIL_CHANNELS
+from shelfwork.delivery.outbox import STAFF_ADDRESSES, alert_outbox
+from shelfwork.delivery.transports import DryRun
+from shelfwork.expiry.notices import notice_outbox
+from shelfwork.operators.frames import join_nulls_equal
+from shelfwork.run import Run
+from shelfwork.runner import MAIN_JOBS, run_jobs
+from shelfwork.settings import Settings
+from shelfwork.sinks.paths import StoragePath
+
+
+class Outage(OSError):
+    """The failure that a drill causes."""
+
+
+@dataclass(frozen=True)
+class RunWithOutage(Run):
+    """A run that fails when it reaches the output folder ``unavailable``."""
+
+    unavailable: StoragePath
+
+    def output(self, *names: str) -> StoragePath:
+        """The folder of one output, unless it is the unavailable one."""
+        folder = super().output(*names)
+        if folder == self.unavailable:
+            raise Outage(f"drill: {folder.uri} is unavailable")
+        return folder
+
+
+def break_and_restart(
+    run: Run, jobs: Sequence[str], unavailable: StoragePath, settings: Settings = Settings()
+) -> DataFrame:
+    """Run jobs while one output is unavailable, then again without the outage."""
+    with suppress(Outage):
+        run_jobs(RunWithOutage(run.tables, run.clock, run.out_dir, unavailable), jobs, settings)
+        raise ValueError(f"none of the jobs writes to {unavailable.uri}")
+    return run_jobs(run, jobs, settings)
+
+
+def all_reports_run(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK) -> DataFrame:
+    """The record of a run of the five main jobs that stopped at the third and was resumed."""
+    run = Run.over(spark, data_dir, clock)
+    return break_and_restart(run, list(MAIN_JOBS), notice_outbox(run).root)
+
+
+def checkin_correction_restart(
+    spark: SparkSession,
+    data_dir: str,
+    clock: Clock = SAMPLE_CLOCK,
+    alert_addresses: str = STAFF_ADDRESSES,
+) -> DataFrame:
+    """Log rows, requests and alerts after a correction run broke between logging and requesting."""
+    run = Run.over(spark, data_dir, clock)
+    settings = Settings(alert_addresses=alert_addresses)
+    break_and_restart(run, ["checkin_correction_run"], request_outbox(run).root, settings)
+
+    case = ["barcode", "username", "checkin_stat_group_code"]
+    logged = audit_log(run).read().groupBy(*case).agg(F.count("*").alias("logged_rows"))
+    requested = (
+        request_outbox(run)
+        .read()
+        .withColumn("checkin_stat_group_code", F.col("statgroup").cast("long"))
+        .groupBy(*case)
+        .agg(F.count("*").alias("requests"))
+    )
+    return (
+        join_nulls_equal(logged, requested, case, "left")
+        .fillna({"requests": 0})
+        .withColumn("alerts", alert_outbox(run).read().agg(F.count("*")).scalar())
+    )
+
+
+def outbox_dispatch(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK) -> DataFrame:
+    """Every queued message's outcome after a dispatch during a mail outage and one after it."""
+    run = Run.over(spark, data_dir, clock)
+    mailed = {"new_items_report": "new_items_location_csv_header"}
+    run_jobs(run, [mailed.get(name, name) for name in MAIN_JOBS])
+    working = dict.fromkeys(CHANNELS, DryRun())
+    dispatch(run, working | dict.fromkeys(MAIL_CHANNELS, DryRun(reachable=False)))
+    return dispatch(run, working)

@@ -1,0 +1,157 @@
+"""Running several jobs for one run time, with a record from which a stopped run resumes."""
+
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwork.checkins import jobs as checkins
+from shelfwork.delivery.outbox import Mailing, alert_on_failure, queue_deliveries
+from shelfwork.demand import jobs as demand
+from shelfwork.demand.trending import trending
+from shelfwork.expiry import notices
+from shelfwork.holdings import jobs as holdings
+from shelfwork.new_items import jobs as new_items
+from shelfwork.new_items.report import report_rows
+from shelfwork.operators.frames import literal_rows, materialize
+from shelfwork.run import Run
+from shelfwork.settings import Settings
+from shelfwork.sinks.files import Layout
+from shelfwork.sinks.tables import Table
+from shelfwork.sinks.versions import VersionedFolder
+
+log = logging.getLogger(__name__)
+
+_RECORD_COLUMNS = (
+    "run_id string, job string, run_date date, status string, row_count long, times_published long"
+)
+
+# What a job has published, and the run's rows as they are stored there.
+Result = tuple[VersionedFolder, DataFrame]
+
+
+@dataclass(frozen=True)
+class Job:
+    """A job's work, the tables that it reads, and the subject of its alert if it has its own."""
+
+    work: Callable[[Run, Settings], Result]
+    tables: tuple[str, ...]
+    alert_subject: str | None = None
+
+
+def _mailed(run: Run, mailing: Mailing) -> Result:
+    queue_deliveries(run, mailing)
+    return mailing.files, mailing.files.read()
+
+
+def _store_new_items(run: Run, settings: Settings) -> Result:
+    return new_items.report_table(run), new_items.store_report(run, settings.new_items)
+
+
+def _mail_workbook(run: Run, settings: Settings) -> Result:
+    report = report_rows(run.tables, run.clock, settings.new_items)
+    mailing = new_items.export_whole(run, report, new_items.WORKBOOK, settings.staff_addresses)
+    return _mailed(run, mailing)
+
+
+def _mail_locations(layout: Layout, run: Run, settings: Settings) -> Result:
+    report = report_rows(run.tables, run.clock, settings.new_items)
+    addresses = dict.fromkeys(settings.locations, settings.staff_addresses)
+    return _mailed(run, new_items.export_locations(run, report, layout, addresses))
+
+
+def _mail_trending(run: Run, settings: Settings) -> Result:
+    ranking = materialize(trending(run.tables, run.clock, settings.trending))
+    return _mailed(run, demand.export_trending(run, ranking, settings.staff_addresses))
+
+
+def _queue_notices(run: Run, settings: Settings) -> Result:
+    notices.queue_notices(run, settings.expiry, settings.notice)
+    return notices.notice_outbox(run), notices.notices_due(run)
+
+
+def _correct_checkins(run: Run, settings: Settings) -> Result:
+    requests = checkins.correct_checkins(run, settings.settle_seconds)
+    return checkins.request_outbox(run), requests
+
+
+def _export_holdings(run: Run, settings: Settings) -> Result:
+    files = holdings.export_marc(run, settings.libraries)
+    return files, files.read()
+
+
+_TITLE_TABLES = ("bib_record_property", "bib_record_item_record_link")
+_TRENDING_TABLES = (*_TITLE_TABLES, "record_metadata", "hold_request")
+_NEW_ITEM_TABLES = (*_TRENDING_TABLES, "item_record", "phrase_entry", "order_record")
+_CHECKIN_TABLES = ("item_record", "checkout", "varfield", "statistic_group", "hold_request")
+_HOLDINGS_TABLES = (*_TITLE_TABLES, "item_record", "order_record", "varfield", "subfield")
+
+MAIN_JOBS = {
+    "new_items_report": Job(_store_new_items, _NEW_ITEM_TABLES),
+    "trending_titles": Job(_mail_trending, _TRENDING_TABLES),
+    "expiry_notice_outbox": Job(_queue_notices, ("patron_record", "varfield")),
+    "checkin_correction_run": Job(_correct_checkins, _CHECKIN_TABLES, checkins.ALERT_SUBJECT),
+    "holdings_marc_export": Job(_export_holdings, _HOLDINGS_TABLES),
+}
+JOBS = MAIN_JOBS | {
+    name: Job(work, _NEW_ITEM_TABLES)
+    for name, work in (
+        ("new_items_workbook", _mail_workbook),
+        ("new_items_location_workbooks", partial(_mail_locations, new_items.WORKBOOK)),
+        ("new_items_location_csv", partial(_mail_locations, new_items.BARE_CSV)),
+        ("new_items_location_csv_header", partial(_mail_locations, new_items.LABELLED_CSV)),
+    )
+}
+
+
+def run_log(run: Run) -> Table:
+    """One row per attempt at a job, ``done`` or ``failed``."""
+    return Table(run.output("runs"))
+
+
+def run_jobs(
+    run: Run, names: Sequence[str] = tuple(MAIN_JOBS), settings: Settings = Settings()
+) -> DataFrame:
+    """Run those of the named jobs that are not yet done for this run time, and return their record.
+
+    Names and input schemas are checked before any job starts. The first failure is logged, queued
+    as an alert and raised.
+    """
+    if not names or set(names) - JOBS.keys():
+        raise ValueError(f"cannot run the jobs {list(names)}; known are {list(JOBS)}")
+    attempts = run_log(run)
+    pending = [name for name in dict.fromkeys(names) if not attempts.versions(_done(run, name))]
+    with alert_on_failure(run, "source tables are unusable", settings.alert_addresses):
+        run.tables.check(sorted({table for name in pending for table in JOBS[name].tables}))
+    for name in pending:
+        subject = JOBS[name].alert_subject or f"{name} failed"
+        with alert_on_failure(run, subject, settings.alert_addresses):
+            _attempt(run, name, settings)
+    return (
+        attempts.read()
+        .where((F.col("run_id") == run.clock.run_id) & (F.col("status") == "done"))
+        .where(F.col("job").isin(*names))
+        .drop("run_id")
+    )
+
+
+def _attempt(run: Run, name: str, settings: Settings) -> None:
+    def record(status: str, row_count: int | None, times_published: int | None) -> DataFrame:
+        row = (run.clock.run_id, name, run.clock.run_date, status, row_count, times_published)
+        return literal_rows(run.spark, [row], _RECORD_COLUMNS)
+
+    log.info("starting %s for %s", name, run.clock.run_id)
+    try:
+        output, stored = JOBS[name].work(run, settings)
+        done = record("done", stored.count(), len(output.versions(run.clock.run_id)))
+    except Exception:
+        run_log(run).append(record("failed", None, None))
+        raise
+    run_log(run).append(done, _done(run, name))
+
+
+def _done(run: Run, name: str) -> str:
+    return f"{run.clock.run_id}_{name}"

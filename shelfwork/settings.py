@@ -1,0 +1,79 @@
+"""The parameters of the scheduled jobs, and reading them from a TOML file."""
+
+from __future__ import annotations
+
+import tomllib
+from dataclasses import dataclass
+from pathlib import Path
+
+from shelfwork.checkins.errors import SETTLE_SECONDS
+from shelfwork.delivery.messages import MAIL_CHANNELS
+from shelfwork.delivery.outbox import STAFF_ADDRESSES
+from shelfwork.delivery.transports import DropFolder, MailServer, Transport, WebService
+from shelfwork.demand.trending import TrendingRules
+from shelfwork.expiry.notices import NoticeTemplate
+from shelfwork.expiry.patrons import ExpiryRules
+from shelfwork.holdings.profiles import PROFILES, LibraryProfile
+from shelfwork.new_items.jobs import LOCATIONS
+from shelfwork.new_items.report import NewItemRules
+
+_SECTIONS = {
+    "new_items": NewItemRules,
+    "trending": TrendingRules,
+    "expiry": ExpiryRules,
+    "notice": NoticeTemplate,
+    "libraries": LibraryProfile,
+    "mail": MailServer,
+    "circulation": WebService,
+    "supplier": DropFolder,
+}
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything that differs from one library network to another."""
+
+    zone: str = "UTC"
+    staff_addresses: str = STAFF_ADDRESSES
+    alert_addresses: str = STAFF_ADDRESSES
+    locations: tuple[str, ...] = LOCATIONS
+    settle_seconds: float = SETTLE_SECONDS
+    new_items: NewItemRules = NewItemRules()
+    trending: TrendingRules = TrendingRules()
+    expiry: ExpiryRules = ExpiryRules()
+    notice: NoticeTemplate = NoticeTemplate()
+    libraries: tuple[LibraryProfile, ...] = PROFILES
+    mail: MailServer | None = None
+    circulation: WebService | None = None
+    supplier: DropFolder | None = None
+
+    def __post_init__(self) -> None:
+        if self.settle_seconds < 0:
+            raise ValueError("settle_seconds cannot be negative")
+        if not self.locations or not self.libraries:
+            raise ValueError("locations and libraries cannot be empty")
+        if len({library.code for library in self.libraries}) < len(self.libraries):
+            raise ValueError("two libraries have the same code")
+
+    @classmethod
+    def from_file(cls, path: str) -> Settings:
+        """Read a TOML file with this class's field names. What it leaves out keeps its default."""
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            return cls(**{name: _typed(name, value) for name, value in values.items()})
+        except TypeError as error:
+            raise ValueError(f"{path}: {error}") from None
+
+    def transports(self) -> dict[str, Transport]:
+        """The configured service for each channel that has one."""
+        services = dict.fromkeys(MAIL_CHANNELS, self.mail)
+        services |= {"checkins": self.circulation, "holdings": self.supplier}
+        return {channel: service for channel, service in services.items() if service}
+
+
+def _typed(name: str, value: object) -> object:
+    if isinstance(value, list):
+        return tuple(_typed(name, entry) for entry in value)
+    if isinstance(value, dict) and name in _SECTIONS:
+        return _SECTIONS[name](**{key: _typed(key, entry) for key, entry in value.items()})
+    return value
