@@ -51,7 +51,7 @@ def bound_together(tables: Tables) -> DataFrame:
     )
     # All of a copy's titles are in one group, so its first title is enough to place it.
     figures = (
-        join_spread(copies, groups, "bib_record_id", by="item_id", like=records.links(tables))
+        records.join_to_titles(tables, copies, groups)
         .groupBy("group_id")
         .agg(F.count("*").alias("group_items"), F.count_if("is_shared").alias("shared_items"))
     )

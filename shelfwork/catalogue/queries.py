@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.catalogue import duplicates, shelves, titles
+from shelfwork.catalogue import duplicates, materials, shelves, titles
 from shelfwork.clock import SAMPLE_CLOCK, Clock
 from shelfwork.run import Run
+from shelfwork.sinks.predictions import publish_predictions
 from shelfwork.sinks.tables import Table
 from shelfwork.sources.tables import Tables
 
@@ -46,3 +47,13 @@ def duplicate_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bound_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of titles that share physical copies, and so have to be moved together."""
     return duplicates.bound_together(Tables(spark, data_dir))
+
+
+def material_code_prediction(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """A suggested material code for every title, stored with its accuracy on held-out titles."""
+    run = Run.over(spark, data_dir, clock, out_dir)
+    folder = run.dated_output("catalogue", "material_codes")
+    predictions = materials.predict_materials(run.tables)
+    return publish_predictions(folder, predictions, materials.accuracy, clock.run_id)

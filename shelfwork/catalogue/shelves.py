@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.ranking import nulls_last, with_position
-from shelfwork.operators.skew import join_spread
 from shelfwork.plans import records
 from shelfwork.sources.tables import Tables
 
@@ -17,9 +16,7 @@ def shelf_marks(tables: Tables) -> DataFrame:
     bibs = records.titles(tables).join(
         smallest.toDF("bib_record_id", "bib_call"), "bib_record_id", "full"
     )
-    bib_of_copy = join_spread(
-        records.first_bibs(tables), bibs, "bib_record_id", by="item_id", like=records.links(tables)
-    )
+    bib_of_copy = records.join_to_titles(tables, records.first_bibs(tables), bibs)
     source = (
         F.when(F.col("item_call").isNotNull(), "item")
         .when(F.col("bib_call").isNotNull(), "bib")

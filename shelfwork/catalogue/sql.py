@@ -141,3 +141,48 @@ grouped AS (
 SELECT grouped.*, count(*) AS group_items, count(*) FILTER (titles > 1) AS shared_items
 FROM grouped JOIN copies USING (group_id) GROUP BY ALL
 """
+
+ALL_COPIES_SQL = """
+SELECT * REPLACE (timezone('UTC', record_creation_date_gmt) AS record_creation_date_gmt)
+FROM item_record
+"""
+
+ALL_TITLES_SQL = """
+SELECT bib_record_id, best_author AS author, best_title AS title, material_code
+FROM bib_record_property
+"""
+
+TITLES_BY_AUTHOR_SQL = f"{ALL_TITLES_SQL} ORDER BY author, title, bib_record_id"
+
+FIRST_TITLE_PER_COPY_SQL = f"""
+SELECT DISTINCT ON (item_id) item_id, bib_record_id FROM ({LINKS_SQL}) ORDER BY ALL
+"""
+
+COPIES_WITH_TITLES_SQL = f"""
+SELECT item_id, barcode, bib_record_id, best_title AS title
+FROM ({ITEMS_SQL}) JOIN ({LINKS_SQL}) USING (item_id) JOIN bib_record_property USING (bib_record_id)
+"""
+
+LINK_NUMBERS_SQL = f"""
+SELECT bib_record_id, bib.record_type_code || bib.record_num || 'a' AS bib_number,
+       item_id, item.record_type_code || item.record_num || 'a' AS item_number
+FROM ({LINKS_SQL}), record_metadata AS bib, record_metadata AS item
+WHERE bib.id = bib_record_id AND item.id = item_id
+"""
+
+TITLES_WITH_ORDERS_SQL = """
+SELECT bib_record_id, best_title AS title, id AS order_id, order_status_code
+FROM bib_record_property LEFT JOIN order_record USING (bib_record_id)
+"""
+
+COPY_CALL_NUMBERS_SQL = f"SELECT item_id, call_number, call_source FROM ({SHELF_LIST_SQL})"
+
+COPIES_PER_STATUS_SQL = """
+SELECT location_code, item_status_code, count(*) AS copies FROM item_record GROUP BY ALL
+"""
+
+COLLECTION_SIZES_SQL = f"""
+SELECT location_code, count(DISTINCT bib_record_id) AS titles, count(DISTINCT item_id) AS copies,
+       count(DISTINCT barcode) AS barcodes
+FROM ({ITEMS_SQL}) JOIN ({LINKS_SQL}) USING (item_id) GROUP BY location_code
+"""

@@ -55,9 +55,8 @@ def failures_per_login(
     )
     login = ("username", "checkin_stat_group_code")
     return (
-        errors.notes_on(tables, copies, clock)
+        errors.with_sender(tables, errors.notes_on(tables, copies, clock))
         .where(errors.is_settled(clock, settle_seconds))
-        .join(errors.staff_logins(tables), F.col("origin_loc") == F.col("username"))
         .groupBy(*login, "item_id", "failed", "holds")
         .agg(F.min("checkin_ts").alias("checkin_ts"))
         .groupBy(*login)

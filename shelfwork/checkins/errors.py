@@ -69,6 +69,11 @@ def staff_logins(tables: Tables) -> DataFrame:
     )
 
 
+def with_sender(tables: Tables, notes: DataFrame) -> DataFrame:
+    """Each note with every staff login that its origin names exactly; other notes drop out."""
+    return notes.join(staff_logins(tables), F.col("origin_loc") == F.col("username"))
+
+
 def in_transit(tables: Tables) -> DataFrame:
     """The copies whose status says that they are in transit."""
     return records.items(tables).where(F.col("item_status_code") == IN_TRANSIT_STATUS)
@@ -98,11 +103,8 @@ def failed_checkins(
 ) -> DataFrame:
     """One row per failed check-in's note and per hold on its copy, oldest check-in first."""
     copies = suspects(tables).join(holds_per_record(tables, "item_id", "holds"), "item_id", "left")
-    failures = (
-        notes_on(tables, copies, clock)
-        .where(is_settled(clock, settle_seconds))
-        .join(staff_logins(tables), F.col("origin_loc") == F.col("username"))
-    )
+    settled = notes_on(tables, copies, clock).where(is_settled(clock, settle_seconds))
+    failures = with_sender(tables, settled)
     rows_each = F.col("entered") * F.coalesce("holds", F.lit(1))
     return repeat_sorted(failures, rows_each, ["checkin_ts", "item_id", "message"]).select(
         "barcode",
@@ -124,14 +126,18 @@ def has_barcode() -> Column:
     return or_empty("barcode") != ""
 
 
+def statgroup() -> Column:
+    """The checking-in service point, as a request spells it."""
+    return F.col("checkin_stat_group_code").cast("string").alias("statgroup")
+
+
 def correction_requests(errors: DataFrame) -> DataFrame:
     """One request per barcode, login and service point among the rows of ``failed_checkins``."""
     slots = ("barcode", "username", "statgroup")
     path = fill_template(REQUEST_PATH, {slot: percent_encode(slot) for slot in slots})
     return (
         errors.where(has_barcode())
-        .withColumn("statgroup", F.col("checkin_stat_group_code").cast("string"))
-        .select(*slots)
+        .select("barcode", "username", statgroup())
         .distinct()
         .withColumns({"method": F.lit(REQUEST_METHOD), "path": path})
     )

@@ -41,6 +41,13 @@ def checkin_correction_run(
     return jobs.correct_checkins(Run.over(spark, data_dir, clock, out_dir))
 
 
+def logged_errors(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """Append the run's failed check-ins to the audit log, without requesting corrections."""
+    return jobs.log_errors(Run.over(spark, data_dir, clock, out_dir))
+
+
 def checkin_audit_log(
     spark: SparkSession,
     data_dir: str,

@@ -58,11 +58,14 @@ UNION ALL
 SELECT '2024-01-29T12:00:00Z', {_ERROR_COLUMNS} FROM {_WITH_HOLDS} WHERE age_seconds > 86400 + 120
 """
 
+_REQUEST_PATH = """
+printf('items/checkouts/%s?username=%s&statgroup=%d',
+       url_encode(barcode), url_encode(username), checkin_stat_group_code)
+"""
+
 CHECKIN_CORRECTION_RUN_SQL = f"""
 SELECT DISTINCT barcode, username, CAST(checkin_stat_group_code AS VARCHAR) AS statgroup,
-       'DELETE' AS method,
-       printf('items/checkouts/%s?username=%s&statgroup=%s',
-              url_encode(barcode), url_encode(username), statgroup) AS path
+       'DELETE' AS method, {_REQUEST_PATH} AS path
 FROM ({CHECKIN_ERRORS_SQL}) WHERE barcode <> ''
 """
 
@@ -118,3 +121,49 @@ WHERE clean_barcode <> ''
 WINDOW same AS (PARTITION BY clean_barcode)
 QUALIFY sharing_items > 1
 """
+
+NOTE_TEXTS_SQL = f"SELECT item_id, message FROM ({NOTES_SQL})"
+
+NOTE_ROUTES_SQL = f"SELECT item_id, message, origin_loc, destination_loc FROM ({NOTES_SQL})"
+
+NOTE_TIMES_SQL = f"SELECT item_id, message, checkin_ts FROM ({NOTES_SQL})"
+
+NOTES_BY_TIME_SQL = f"{NOTE_TIMES_SQL} ORDER BY checkin_ts, item_id, message"
+
+SETTLED_NOTES_SQL = f"{NOTE_TIMES_SQL} WHERE age_seconds > 120"
+
+NOTE_SENDERS_SQL = f"""
+SELECT item_id, message, username, checkin_stat_group_code
+FROM ({NOTES_SQL}) JOIN ({_LOGINS}) ON username = origin_loc
+"""
+
+LOGIN_PARAMETERS_SQL = f"""
+SELECT DISTINCT username, CAST(checkin_stat_group_code AS VARCHAR) AS statgroup
+FROM ({NOTE_SENDERS_SQL})
+"""
+
+TRANSIT_HOLD_FLAGS_SQL = """
+SELECT id AS item_id, id IN (SELECT record_id FROM hold_request) AS fulfilling_hold
+FROM item_record WHERE item_status_code = 't'
+"""
+
+SUSPECT_LOANS_SQL = f"""
+SELECT item_id, barcode, checkout_gmt, checkout_stat_group_name
+FROM ({_LENT_COPIES}) WHERE item_status_code = 't'
+"""
+
+LOAN_TIME_TEXTS_SQL = f"""
+SELECT item_id, strftime(checkout_gmt, '%Y-%m-%d %H:%M:%S+00') AS checkout_time FROM ({LOANS_SQL})
+"""
+
+LOAN_AGES_SQL = f"""
+SELECT item_id,
+       date_diff('microsecond', checkout_gmt, TIMESTAMP '2024-01-30 12:00:00') / 1e6 AS age_seconds
+FROM ({LOANS_SQL})
+"""
+
+REPEAT_CHECKIN_PATHS_SQL = f"""
+SELECT DISTINCT barcode, {_REQUEST_PATH} AS path
+FROM ({NOTE_SENDERS_SQL}) JOIN ({ITEMS_SQL}) USING (item_id)
+WHERE item_status_code = 't' AND barcode <> ''
+"""

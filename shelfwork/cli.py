@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shelfwork.clock import Clock
 from shelfwork.delivery.dispatch import dispatch
 from shelfwork.run import Run
-from shelfwork.runner import JOBS, MAIN_JOBS, run_jobs
+from shelfwork.scheduled.runner import JOBS, MAIN_JOBS, run_jobs
+from shelfwork.scheduled.settings import Settings
 from shelfwork.session import build_session
-from shelfwork.settings import Settings
 from shelfwork.sinks.tables import Table
 from shelfwork.sources.snapshot import stage_snapshot
 from shelfwork.sources.sql_reports import run_sql_report

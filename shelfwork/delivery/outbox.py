@@ -1,14 +1,14 @@
 """Report deliveries and failure alerts, queued for sending."""
 
 import traceback
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.functions.text import recipient_line
+from shelfwork.functions.text import file_safe, recipient_line
 from shelfwork.operators.frames import literal_rows, union_all
 from shelfwork.run import Run
 from shelfwork.sinks.files import FileSet
@@ -40,6 +40,11 @@ def alert_outbox(run: Run) -> Table:
     return Table(run.output("alerts"))
 
 
+def report_file_namer(run: Run, report: str) -> Callable[[Column], Column]:
+    """Names a report's files by report, key and run date: ``new_items_adfic_2024-01-30``."""
+    return lambda key: F.concat_ws("_", F.lit(report), file_safe(key), F.lit(run.clock.run_date))
+
+
 def queue_deliveries(run: Run, *mailings: Mailing) -> DataFrame:
     """Queue one delivery per key of each mailing, and return the outbox.
 

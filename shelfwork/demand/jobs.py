@@ -1,4 +1,4 @@
-"""Exporting the trending list, and keeping histories and summaries of demand."""
+"""Exporting the trending list, and storing histories, summaries and predictions of demand."""
 
 from datetime import date
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import DayWindow
-from shelfwork.delivery.outbox import WHOLE_REPORT, Mailing
-from shelfwork.demand import estimates
+from shelfwork.delivery.outbox import WHOLE_REPORT, Mailing, report_file_namer
+from shelfwork.demand import estimates, forecast, recommendations
 from shelfwork.demand.trending import COLUMN_NAMES, COLUMNS, TrendingRules, daily_trending
+from shelfwork.operators.frames import materialize
 from shelfwork.run import Run
 from shelfwork.sinks.csv_files import CsvLayout
 from shelfwork.sinks.files import FileSet
+from shelfwork.sinks.predictions import publish_predictions
 from shelfwork.sinks.tables import DayTable
 
 REPORT = "trending"
@@ -34,7 +36,7 @@ def export_trending(run: Run, ranking: DataFrame, addresses: str) -> Mailing:
     files.write(
         ranking.withColumn("position", F.col("rank")),
         F.lit(WHOLE_REPORT),
-        lambda key: F.format_string(f"{REPORT}_%s_{run.clock.run_date}", key),
+        report_file_namer(run, REPORT),
         only_keys=[WHOLE_REPORT],
         label=run.clock.run_id,
     )
@@ -63,3 +65,23 @@ def store_requester_summaries(run: Run, days: DayWindow) -> DayTable:
     table = DayTable(run.output("demand", "requester_summaries"), "day")
     table.replace_days(estimates.requester_summaries(run.tables, days), days, run.clock.run_id)
     return table
+
+
+def store_forecast(run: Run) -> DataFrame:
+    """Publish the forecast for the week from the run date, with its error and the last week's."""
+    forecasts = forecast.forecast_week(run.tables, run.clock)
+    folder = run.dated_output("demand", "forecast")
+    return publish_predictions(folder, forecasts, forecast.forecast_errors, run.clock.run_id)
+
+
+def store_recommendations(run: Run) -> DataFrame:
+    """Publish each patron's titles, with their hits and those of the most requested titles."""
+    earlier = recommendations.earlier_requests(run.tables, run.clock)
+    later = recommendations.requests_within(run.tables, run.clock.window(run.clock.run_date))
+    popular = materialize(recommendations.most_requested(earlier))
+    return publish_predictions(
+        run.dated_output("demand", "recommendations"),
+        recommendations.recommend(earlier, popular),
+        lambda lists: recommendations.hit_counts(later, hits=lists, most_requested_hits=popular),
+        run.clock.run_id,
+    )

@@ -1,5 +1,7 @@
 """Ready-made demand queries over a folder of source tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.clock import SAMPLE_CLOCK, Clock
@@ -10,6 +12,9 @@ from shelfwork.operators.frames import materialize
 from shelfwork.run import Run
 from shelfwork.sources.tables import Tables
 
+# Models are made as of a week ago, so that the holds placed since can show how good they are.
+WEEK_AGO_CLOCK = SAMPLE_CLOCK.shifted(timedelta(weeks=-1))
+
 
 def trending_titles(
     spark: SparkSession,
@@ -87,3 +92,17 @@ def approx_hold_age_percentiles(
 ) -> DataFrame:
     """Approximate median and tail waiting times of open holds, per library and overall."""
     return estimates.hold_age_percentiles(Tables(spark, data_dir), clock)
+
+
+def hold_demand_forecast(
+    spark: SparkSession, data_dir: str, clock: Clock = WEEK_AGO_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """Each title's forecast holds for the week from the run date, beside its actual ones."""
+    return jobs.store_forecast(Run.over(spark, data_dir, clock, out_dir))
+
+
+def title_recommendations(
+    spark: SparkSession, data_dir: str, clock: Clock = WEEK_AGO_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """Ten titles for each patron, learned from the holds placed before the run date."""
+    return jobs.store_recommendations(Run.over(spark, data_dir, clock, out_dir))

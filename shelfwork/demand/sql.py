@@ -10,13 +10,16 @@ SELECT *, best_title AS title, best_author AS author
 FROM ({TITLED_HOLDS_SQL}) JOIN bib_record_property USING (bib_record_id) WHERE {_IS_RECENT}
 """
 
+TRENDING_ENTRIES_SQL = f"""
+SELECT DISTINCT record_type_code || record_num || 'a' AS bib_number, title, author,
+       count(*) OVER (PARTITION BY bib_record_id) AS holds_on_title
+FROM ({_RECENT_DESCRIBED_HOLDS}) JOIN record_metadata ON id = bib_record_id
+QUALIFY holds_on_title >= 2
+"""
+
 TRENDING_TITLES_SQL = f"""
 SELECT row_number() OVER (ORDER BY holds_on_title DESC, bib_number, title, author) AS rank, *
-FROM (SELECT DISTINCT record_type_code || record_num || 'a' AS bib_number, title, author,
-             count(*) OVER (PARTITION BY bib_record_id) AS holds_on_title
-      FROM ({_RECENT_DESCRIBED_HOLDS}) JOIN record_metadata ON id = bib_record_id)
-WHERE holds_on_title >= 2
-QUALIFY rank <= 50
+FROM ({TRENDING_ENTRIES_SQL}) QUALIFY rank <= 50
 """
 
 TRENDING_BY_PICKUP_LOCATION_SQL = f"""
@@ -104,3 +107,43 @@ FROM (SELECT bib_record_id, best_title AS title,
       FROM bib_record_property AS bib)
 WHERE hold_count > 3 * (item_count + order_count)
 """
+
+RECENT_HOLDS_SQL = f"""
+SELECT hold_id, record_id, placed AS placed_gmt FROM ({HOLDS_SQL}) WHERE {_IS_RECENT}
+"""
+
+HOLD_TITLES_SQL = f"""
+SELECT hold_id, record_id, bib_record_id
+FROM ({HOLDS_SQL}) LEFT JOIN ({TITLED_HOLDS_SQL}) USING (hold_id, record_id)
+"""
+
+RECENT_HOLDS_PER_TITLE_SQL = f"""
+SELECT bib_record_id, count(*) AS holds_on_title
+FROM ({TITLED_HOLDS_SQL}) WHERE {_IS_RECENT} GROUP BY bib_record_id
+"""
+
+TITLES_WITH_ENOUGH_HOLDS_SQL = f"{RECENT_HOLDS_PER_TITLE_SQL} HAVING holds_on_title >= 2"
+
+MOST_HELD_RECORDS_SQL = """
+SELECT record_id, count(*) AS holds FROM hold_request
+GROUP BY record_id ORDER BY holds DESC, record_id LIMIT 50
+"""
+
+HOLDS_PER_DAY_SQL = f"""
+SELECT pickup_location_code, placed_date, count(*) AS holds FROM ({HOLDS_SQL}) GROUP BY ALL
+"""
+
+DATED_HOLDS_PER_LOCATION_SQL = """
+SELECT pickup_location_code, count(*) AS holds, count(placed_gmt) AS dated_holds
+FROM hold_request GROUP BY ALL
+"""
+
+HOLDS_AHEAD_OF_CLOCK_SQL = f"""
+SELECT hold_id, placed AS placed_gmt, TIMESTAMP '2024-01-30 12:00:00' AS run_time
+FROM ({HOLDS_SQL}) WHERE placed > run_time
+"""
+
+RECORD_NUMBERS_SQL = """
+SELECT id AS record_id, record_type_code AS kind, kind || record_num || 'a' AS label
+FROM record_metadata
+"""

@@ -42,16 +42,21 @@ def trending(tables: Tables, clock: Clock, rules: TrendingRules = TrendingRules(
 
 
 def rank_titles(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
-    """Make the list from ``holds_on_title`` per bib. Entries that look the same appear once."""
-    entries = (
+    """Make the list from ``holds_on_title`` per bib."""
+    order = [F.desc("holds_on_title"), *nulls_last("bib_number", "title", "author")]
+    entries = list_entries(tables, counts, rules)
+    return top_ranked(entries, order, rules.length).select(*COLUMN_NAMES)
+
+
+def list_entries(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
+    """The described titles with enough holds. Entries that look the same appear once."""
+    return (
         counts.where(F.col("holds_on_title") >= rules.min_holds)
         .join(records.titles(tables), "bib_record_id")
         .join(records.record_labels(tables), "bib_record_id")
         .select("bib_number", "title", "author", "holds_on_title")
         .distinct()
     )
-    order = [F.desc("holds_on_title"), *nulls_last("bib_number", "title", "author")]
-    return top_ranked(entries, order, rules.length).select(*COLUMN_NAMES)
 
 
 def trending_per_pickup_location(

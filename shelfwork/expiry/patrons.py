@@ -38,42 +38,53 @@ def email_fields(tables: Tables) -> DataFrame:
     return records.text_fields(tables, records.EMAIL_FIELD, "patron_id", "email")
 
 
-def expiring_cards(tables: Tables, expiry_days: DayWindow, rules: ExpiryRules) -> DataFrame:
-    """Each eligible patron whose card ends within a window, with the ``run_date`` to remind them.
+def eligible(tables: Tables, rules: ExpiryRules) -> DataFrame:
+    """The patrons of a type that gets reminders, keyed by ``patron_id``."""
+    patrons = tables["patron_record"].withColumnRenamed("id", "patron_id")
+    return patrons.where(F.col("ptype_code").isin(*rules.patron_types))
+
 
-    First name, last name and address are each the smallest on record. ``obstacle`` says why a
-    patron cannot be written to, and is null if they can.
+def cards(tables: Tables, expiry_days: DayWindow, rules: ExpiryRules) -> DataFrame:
+    """Each eligible card that ends within a window, with the ``run_date`` of its reminder.
+
+    First and last name are each the smallest on record, so they may be from different entries.
     """
-    addresses = (
-        email_fields(tables)
-        .groupBy("patron_id")
-        .agg(F.min("email").alias("email"), F.count("*").alias("email_fields"))
-    )
     expiry_date = local_day("expiration_date_gmt", expiry_days.zone)
-    obstacle = (
-        F.when(F.coalesce(F.array_size("fullnames"), F.lit(0)) == 0, "no_name")
-        .when(F.col("email_fields").isNull(), "no_email_field")
-        .when(is_blank("email"), "blank_email")
-    )
     return (
-        tables["patron_record"]
+        eligible(tables, rules)
         .where(expiry_days.covers("expiration_date_gmt"))
-        .where(F.col("ptype_code").isin(*rules.patron_types))
-        .withColumnRenamed("id", "patron_id")
-        .join(addresses, "patron_id", "left")
         .select(
             "patron_id",
             "ptype_code",
             expiry_date.alias("expiry_date"),
             F.date_sub(expiry_date, rules.days_ahead).alias("run_date"),
+            (F.array_size("fullnames") > 0).eqNullSafe(True).alias("has_name"),
             F.array_min("fullnames.first_name").alias("first_name"),
             F.array_min("fullnames.last_name").alias("last_name"),
-            "email",
-            obstacle.alias("obstacle"),
         )
     )
 
 
+def expiring_cards(tables: Tables, expiry_days: DayWindow, rules: ExpiryRules) -> DataFrame:
+    """``cards`` with their smallest ``email``, and any ``obstacle`` to writing to the patron."""
+    addresses = (
+        email_fields(tables)
+        .groupBy("patron_id")
+        .agg(F.min("email").alias("email"), F.count("*").alias("email_fields"))
+    )
+    obstacle = (
+        F.when(~F.col("has_name"), "no_name")
+        .when(F.col("email_fields").isNull(), "no_email_field")
+        .when(is_blank("email"), "blank_email")
+    )
+    return (
+        cards(tables, expiry_days, rules)
+        .join(addresses, "patron_id", "left")
+        .withColumn("obstacle", obstacle)
+        .drop("has_name", "email_fields")
+    )
+
+
 def contact_list(tables: Tables, clock: Clock, rules: ExpiryRules = ExpiryRules()) -> DataFrame:
     """The day's expiring patrons who have a name and an e-mail field, even a blank one."""
     obstacle = F.col("obstacle")

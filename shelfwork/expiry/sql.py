@@ -81,3 +81,30 @@ SELECT patron_id, string_agg(piece, ', ' ORDER BY piece) FILTER (is_address) AS
 FROM ({_PATRONS}) SEMI JOIN ({_EMAILS}) USING (patron_id) LEFT JOIN judged USING (patron_id)
 GROUP BY patron_id
 """
+
+_DATED_CARDS = f"SELECT * FROM ({_PATRONS}) WHERE {_IS_ELIGIBLE} AND expiry_date IS NOT NULL"
+
+ELIGIBLE_PATRONS_SQL = f"SELECT patron_id, ptype_code FROM ({_PATRONS}) WHERE {_IS_ELIGIBLE}"
+
+CARDS_DUE_SQL = f"SELECT patron_id, expiry_date FROM ({_DATED_CARDS}) WHERE {_IS_DUE}"
+
+REMINDER_DATES_SQL = f"""
+SELECT patron_id, expiry_date, expiry_date - 30 AS run_date FROM ({_DATED_CARDS})
+"""
+
+EXPIRY_TEXTS_SQL = f"SELECT patron_id, expiration_text FROM ({_DATED_CARDS})"
+
+NOTICE_NAMES_SQL = f"SELECT patron_id, first_name, last_name FROM ({_DATED_CARDS})"
+
+PATRON_EMAILS_SQL = f"SELECT * FROM ({_EMAILS}) JOIN ({ELIGIBLE_PATRONS_SQL}) USING (patron_id)"
+
+EMAIL_HEADER_LINES_SQL = rf"""
+SELECT *, email.regexp_replace('[ \t\n\v\f\r]+', ' ', 'g').trim(' ').replace(' ', ', ')
+          AS recipients
+FROM ({_EMAILS})
+"""
+
+COMING_NOTICES_SQL = f"""
+SELECT patron_id, expiry_date - 30 AS run_date, body_text, body_html
+FROM ({_NOTICES}) WHERE run_date >= DATE '2024-01-30'
+"""

@@ -45,6 +45,16 @@ def holdings_marc_export(
     return jobs.written_records(files).withColumn("marc_hex", F.hex("marc")).drop("marc")
 
 
+def marc_manifest(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """Write each library's dated MARC file, and show its numbers of records and bytes."""
+    manifest = jobs.export_marc(Run.over(spark, data_dir, clock, out_dir)).manifest()
+    return manifest.groupBy(F.col("key").alias("library")).agg(
+        F.sum("row_count").alias("record_count"), F.sum("byte_count").alias("byte_count")
+    )
+
+
 def holdings_all_libraries(
     spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
 ) -> DataFrame:

@@ -140,3 +140,53 @@ SELECT order_id, library, bib_record_id,
 FROM unfilled JOIN same_book USING (bib_record_id) JOIN owned USING (library, owned_id)
 GROUP BY order_id, library, bib_record_id
 """
+
+MARC_MANIFEST_SQL = f"""
+SELECT library, count(record_id) AS record_count,
+       CAST(coalesce(sum(record_bytes), 0) AS BIGINT) AS byte_count
+FROM unnest(['blm', 'con']) AS requested(library)
+LEFT JOIN (SELECT * FROM ({MARC_CONTENTS_SQL}) WHERE fits) USING (library)
+GROUP BY library
+"""
+
+COPIES_OF_LIBRARY_SQL = """
+SELECT id AS item_id, location_code, item_status_code
+FROM item_record WHERE regexp_matches(location_code, '^co')
+"""
+
+OPEN_ORDERS_OF_LIBRARY_SQL = """
+SELECT id AS order_id, bib_record_id
+FROM order_record WHERE accounting_unit_code_num = 5 AND order_status_code = 'o'
+"""
+
+ORDERED_TITLES_SQL = """
+SELECT bib_record_id, best_author AS author, best_title AS title, material_code
+FROM bib_record_property
+WHERE bib_record_id IN (SELECT bib_record_id FROM order_record WHERE order_status_code = 'o')
+"""
+
+ENCODED_ISBNS_SQL = f"""
+SELECT bib_record_id, CAST(generate_subscripts(listed, 1) - 1 AS INT) AS place,
+       unnest(listed) AS isbn
+FROM (SELECT bib_record_id, {_LISTED_ISBNS} AS listed FROM ({ISBN_LISTS_SQL}))
+"""
+
+CONTROL_FIELD_DIGITS_SQL = f"""
+SELECT bib_record_id, content, regexp_replace(content, '[^0-9]', '', 'g') AS digits,
+       coalesce(regexp_matches(content, '[0-9][^0-9]+[0-9]'), false) AS is_cut_short
+FROM ({CONTROL_FIELDS_SQL})
+"""
+
+ORDERS_PER_UNIT_SQL = """
+SELECT accounting_unit_code_num, count(*) AS orders,
+       count(bib_record_id) FILTER (order_status_code IN ('o', 'q')) AS unfilled_with_title
+FROM order_record GROUP BY ALL
+"""
+
+HOLDINGS_FILE_NAMES_SQL = f"""
+SELECT DISTINCT left(location_code, 3) AS library,
+       if(regexp_full_match(library, '[a-z0-9]+'), library,
+          concat_ws('-', 'code', lower(regexp_replace(library, '[^A-Za-z0-9]', '', 'g')),
+                    left(sha256(library), 20))) || '_holdings2024-01-30.mrc' AS file_name
+FROM item_record WHERE length(location_code) >= 3 AND {IS_STILL_OWNED_SQL}
+"""

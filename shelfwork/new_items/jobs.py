@@ -1,13 +1,12 @@
 """Storing, exporting and mailing the new-items report."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.delivery.outbox import WHOLE_REPORT, Mailing
-from shelfwork.functions.text import file_safe
+from shelfwork.delivery.outbox import WHOLE_REPORT, Mailing, report_file_namer
 from shelfwork.new_items.report import (
     COLUMNS,
     REPORT_ORDER,
@@ -87,7 +86,7 @@ def export_whole(run: Run, report: DataFrame, layout: Layout, addresses: str) ->
     files.write(
         with_position(report, [], nulls_last(*REPORT_ORDER)),
         F.lit(WHOLE_REPORT),
-        _file_namer(run),
+        report_file_namer(run, REPORT),
         only_keys=[WHOLE_REPORT],
         label=run.clock.run_id,
     )
@@ -102,7 +101,7 @@ def export_locations(
     files.write(
         _in_shelf_order(report.where(F.col("location_code").isin(*addresses))),
         F.col("location_code"),
-        _file_namer(run),
+        report_file_namer(run, REPORT),
         only_keys=list(addresses),
         label=run.clock.run_id,
     )
@@ -115,7 +114,7 @@ def export_every_location(run: Run, report: DataFrame, layout: Layout = LABELLED
     files.write(
         _in_shelf_order(report),
         F.col("location_code"),
-        _file_namer(run),
+        report_file_namer(run, REPORT),
         totals=[
             F.sum("item_count").alias("item_count"),
             F.min_by("bib_record_num", "position").alias("first_bib"),
@@ -147,7 +146,3 @@ def backfill_history(
 
 def _in_shelf_order(report: DataFrame) -> DataFrame:
     return with_position(report, ["location_code"], nulls_last(*SHELF_ORDER))
-
-
-def _file_namer(run: Run) -> Callable[[Column], Column]:
-    return lambda key: F.format_string(f"{REPORT}_%s_{run.clock.run_date}", file_safe(key))

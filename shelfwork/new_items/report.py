@@ -152,5 +152,4 @@ def shelved(tables: Tables, copies: DataFrame, bibs: DataFrame) -> DataFrame:
     marked = join_spread(call_entries, copies, "item_id", by="index_entry").withColumn(
         "call_number", records.call_number()
     )
-    linked = records.linked_copies(tables, marked)
-    return join_spread(linked, bibs, "bib_record_id", by="item_id", like=records.links(tables))
+    return records.join_to_titles(tables, records.linked_copies(tables, marked), bibs)

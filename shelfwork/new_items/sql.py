@@ -122,3 +122,44 @@ FROM (SELECT *, CAST(created AS DATE) + CAST(unnest(range(11)) AS INT) AS report
 WHERE dayname(report_sunday) = 'Sunday' AND report_sunday <= DATE '2024-01-28'
 GROUP BY ALL
 """
+
+COPIES_IN_WINDOW_SQL = f"""
+SELECT item_id, location_code, created AS record_creation_date_gmt
+FROM ({ITEMS_SQL}) WHERE {_IS_NEW}
+"""
+
+USABLE_COPIES_SQL = f"""
+SELECT id AS item_id, location_code, item_status_code FROM item_record WHERE {IS_USABLE_SQL}
+"""
+
+COPIES_PER_WEEKDAY_SQL = f"""
+SELECT location_code, CAST(dayofweek(created) AS INT) AS weekday, count(*) AS copies
+FROM ({ITEMS_SQL}) GROUP BY ALL
+"""
+
+PRINTED_CALL_NUMBERS_SQL = f"""
+SELECT record_id, index_entry, {CALL_NUMBER_SQL} AS call_number
+FROM phrase_entry WHERE index_tag = 'c'
+"""
+
+SERIES_LISTS_SQL = f"""
+SELECT bib_record_id, string_agg(DISTINCT series, ' | ' ORDER BY series) AS series_info
+FROM ({SERIES_ENTRIES_SQL}) GROUP BY bib_record_id
+"""
+
+TITLES_WITH_SERIES_SQL = f"""
+SELECT bib_record_id, best_title AS title, series
+FROM bib_record_property LEFT JOIN ({SERIES_ENTRIES_SQL}) USING (bib_record_id)
+"""
+
+TITLES_WITH_USABLE_COPIES_SQL = f"""
+SELECT bib_record_id, item_id, item_status_code
+FROM bib_record_property LEFT JOIN ({LINKS_SQL}) USING (bib_record_id)
+LEFT JOIN ({USABLE_COPIES_SQL}) USING (item_id)
+"""
+
+HOLDS_PER_LINK_SQL = f"""
+SELECT bib_record_id, item_id, count(id) AS hold_count
+FROM ({LINKS_SQL}) LEFT JOIN hold_request ON record_id IN (bib_record_id, item_id)
+GROUP BY ALL
+"""

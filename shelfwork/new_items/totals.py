@@ -8,7 +8,6 @@ from shelfwork.functions.dates import days_since_sunday, local_day
 from shelfwork.new_items import report
 from shelfwork.new_items.report import NewItemRules
 from shelfwork.operators.frames import with_total_row
-from shelfwork.operators.skew import join_spread
 from shelfwork.plans import records
 from shelfwork.sources.tables import Tables
 
@@ -60,7 +59,7 @@ def left_out(tables: Tables, clock: Clock, rules: NewItemRules = NewItemRules())
     """The new copies that are behind no report row, with the first gap in their cataloguing."""
     catalogued = report.catalogued_titles(tables).select("bib_record_id", F.lit(1).alias("known"))
     known_bibs = (
-        join_spread(records.links(tables), catalogued, "bib_record_id", "left", by="item_id")
+        records.join_to_titles(tables, records.links(tables), catalogued, "left")
         .groupBy("item_id")
         .agg(F.count("known").alias("known_bibs"))
     )

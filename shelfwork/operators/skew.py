@@ -66,19 +66,20 @@ def join_spread(
     return union_all([salted.join(repeated, [*keys, "_salt"]).drop("_salt"), unmatched])
 
 
-def repeat_sorted(rows: DataFrame, copies: Column, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows and give each ``copies`` times, which must be at least once.
+def repeat_sorted(
+    rows: DataFrame, copies: Column, order: Sequence[Column | str], counter: str = "copy"
+) -> DataFrame:
+    """Sort rows and give each ``copies`` times, at least once, numbered from 1 in ``counter``.
 
-    Copies travel through the sort as counted blocks, so a row with millions of them is expanded
+    Copies travel through the sort as numbered blocks, so a row with millions of them is expanded
     by many tasks and is never one array.
     """
-    last_block = F.floor((F.col("_copies") - 1) / _COPIES_PER_BLOCK)
-    remaining = F.col("_copies") - F.col("_block") * _COPIES_PER_BLOCK
-    in_block = F.least(remaining, F.lit(_COPIES_PER_BLOCK)).cast("int")
+    block_starts = F.sequence(F.lit(1), F.col("_copies"), F.lit(_COPIES_PER_BLOCK))
+    block_end = F.least(F.col("_start") + (_COPIES_PER_BLOCK - 1), F.col("_copies"))
     return (
         rows.withColumn("_copies", copies)
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))
-        .orderBy(*order, "_block")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_block)))
-        .drop("_copies", "_block", "_copy")
+        .withColumn("_start", F.explode(block_starts))
+        .orderBy(*order, "_start")
+        .withColumn(counter, F.explode(F.sequence("_start", block_end)))
+        .drop("_copies", "_start")
     )

@@ -81,6 +81,13 @@ def linked_copies(tables: Tables, copies: DataFrame, how: str = "inner") -> Data
     )
 
 
+def join_to_titles(
+    tables: Tables, copies: DataFrame, bibs: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join linked ``copies`` to one row per title, spreading titles with very many copies."""
+    return join_spread(copies, bibs, "bib_record_id", how, by="item_id", like=links(tables))
+
+
 def first_bibs(tables: Tables) -> DataFrame:
     """One title per linked copy. Of titles bound together, the smallest id stands for it."""
     return links(tables).groupBy("item_id").agg(F.min("bib_record_id").alias("bib_record_id"))
@@ -100,15 +107,17 @@ def call_number() -> Column:
     return F.upper("index_entry")
 
 
-def series_names(tables: Tables) -> DataFrame:
-    """The distinct ``series`` of each title that belongs to any."""
+def series_entries(tables: Tables) -> DataFrame:
+    """The ``series`` entries, any number per title."""
     is_series = (F.col("index_tag") == TITLE_INDEX) & (F.col("varfield_type_code") == SERIES_FIELD)
-    return (
-        tables["phrase_entry"]
-        .where(is_series)
-        .groupBy(F.col("record_id").alias("bib_record_id"))
-        .agg(F.collect_set("index_entry").alias("series"))
-    )
+    entries = tables["phrase_entry"].where(is_series).select("record_id", "index_entry")
+    return entries.toDF("bib_record_id", "series")
+
+
+def series_names(tables: Tables) -> DataFrame:
+    """The distinct ``series`` of each title that has an entry, as an array."""
+    names = F.collect_set("series").alias("series")
+    return series_entries(tables).groupBy("bib_record_id").agg(names)
 
 
 def open_order_counts(tables: Tables) -> DataFrame:

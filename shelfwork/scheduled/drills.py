@@ -20,8 +20,8 @@ from shelfwork.delivery.transports import DryRun
 from shelfwork.expiry.notices import notice_outbox
 from shelfwork.operators.frames import join_nulls_equal
 from shelfwork.run import Run
-from shelfwork.runner import MAIN_JOBS, run_jobs
-from shelfwork.settings import Settings
+from shelfwork.scheduled.runner import MAIN_JOBS, run_jobs
+from shelfwork.scheduled.settings import Settings
 from shelfwork.sinks.paths import StoragePath
 
 

@@ -18,7 +18,7 @@ from shelfwork.new_items import jobs as new_items
 from shelfwork.new_items.report import report_rows
 from shelfwork.operators.frames import literal_rows, materialize
 from shelfwork.run import Run
-from shelfwork.settings import Settings
+from shelfwork.scheduled.settings import Settings
 from shelfwork.sinks.files import Layout
 from shelfwork.sinks.tables import Table
 from shelfwork.sinks.versions import VersionedFolder

@@ -49,10 +49,6 @@ class StoragePath:
         finally:
             stream.close()
 
-    def make_folder(self) -> None:
-        """Create this folder and any above it."""
-        self._file_system.mkdirs(self._path)
-
     def move_to(self, target: StoragePath) -> None:
         """Rename to an unused path, creating its folder if need be."""
         folder = target._path.getParent()

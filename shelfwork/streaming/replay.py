@@ -19,22 +19,14 @@ class Replay:
     def __init__(self, run: Run, table: str) -> None:
         home = StoragePath(run.spark, scratch_folder(run.spark))
         self.folder = home / "arrived"
-        self._waiting = home / "waiting"
         self._table = table
-        rows = run.tables[table]
-        instalment = F.pmod(F.hash(*rows.columns), INSTALMENTS)
-        rows.withColumn("part", instalment).write.partitionBy("part").parquet(self._waiting.uri)
-        self._instalments = [name for name in self._waiting.names() if name.startswith("part=")]
-        self._files_each = max(
-            (len((self._waiting / name).names()) for name in self._instalments), default=1
-        )
-        self.folder.make_folder()
+        self._waiting = _write_instalments(run.tables[table], home / "waiting")
+        self._files_each = max(len(instalment.names()) for instalment in self._waiting)
 
     def deliver(self, instalments: int) -> DataFrame:
         """Let further instalments arrive, and return the feed, with about one in each batch."""
-        for name in self._instalments[:instalments]:
-            (self._waiting / name).move_to(self.folder / name.replace("=", "-"))
-        del self._instalments[:instalments]
+        for _ in range(min(instalments, len(self._waiting))):
+            self._waiting.pop().move_to(self.folder / f"instalment-{len(self._waiting)}")
         return read_feed(self.folder.spark, self._table, self.folder.uri, self._files_each)
 
 
@@ -42,3 +34,13 @@ def replay(job: Callable[..., object], *feeds: Replay) -> None:
     """Run ``job(*streams)`` on all instalments but the last, and restart it for the last."""
     for instalments in (INSTALMENTS - 1, 1):
         job(*[feed.deliver(instalments) for feed in feeds])
+
+
+def _write_instalments(rows: DataFrame, folder: StoragePath) -> list[StoragePath]:
+    """Divide rows among subfolders. A table without rows still makes one, empty, instalment."""
+    instalment = F.pmod(F.hash(*rows.columns), INSTALMENTS)
+    rows.withColumn("part", instalment).write.partitionBy("part").parquet(folder.uri)
+    if written := [folder / name for name in folder.names() if name.startswith("part=")]:
+        return written
+    rows.write.parquet((folder / "empty").uri)
+    return [folder / "empty"]
