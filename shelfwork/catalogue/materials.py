@@ -23,7 +23,7 @@ _TEST_EVERY = 5
 # Words are hashed into this many buckets, which bounds the features of even the longest record.
 _WORD_BUCKETS = 1 << 18
 # The model uses the commonest buckets, and of those only the ones in enough training titles.
-_MODEL_FEATURES = 1 << 15
+_MODEL_FEATURES = 1 << 12
 _MIN_TITLES_PER_FEATURE = 5
 _ITERATIONS = 25
 _RIDGE = 0.002

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import smtplib
 import ssl
 import uuid
+from base64 import b64encode
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
@@ -107,23 +109,31 @@ class MailServer:
 
 @dataclass(frozen=True)
 class WebService:
-    """Calls the circulation system's HTTP interface with a bearer token."""
+    """Calls the circulation system's HTTP interface, signed in by OAuth client credentials."""
 
     base_url: str
-    token: str = field(repr=False)
+    client_key: str = field(repr=False)
+    client_secret: str = field(repr=False)
+    token_path: str = "token"
 
     @contextmanager
     def connect(self) -> Iterator[Send]:
-        """Each request stands alone. An error status raises."""
-        yield self._call
-
-    def _call(self, message: Message) -> None:
-        call = request.Request(
-            f"{self.base_url.rstrip('/')}/{message.address}",
-            method=message.method,
-            headers={"Authorization": f"Bearer {self.token}", "Idempotency-Key": message.message_id},
-        )
-        request.urlopen(call, timeout=_TIMEOUT_SECONDS).close()
+        """One token serves all of a task's requests. An error status raises."""
+        account = b64encode(f"{self.client_key}:{self.client_secret}".encode()).decode()
+        sign_in = {"Authorization": f"Basic {account}"}
+        grant = self._call("POST", self.token_path, sign_in, b"grant_type=client_credentials")
+        bearer = f"Bearer {json.loads(grant)['access_token']}"
+
+        def send(message: Message) -> None:
+            headers = {"Authorization": bearer, "Idempotency-Key": message.message_id}
+            self._call(message.method, message.address, headers)
+
+        yield send
+
+    def _call(self, method: str, path: str, headers: dict, body: bytes | None = None) -> bytes:
+        call = request.Request(f"{self.base_url.rstrip('/')}/{path}", body, headers, method=method)
+        with request.urlopen(call, timeout=_TIMEOUT_SECONDS) as response:
+            return response.read()
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import Clock, DayWindow
@@ -27,6 +27,10 @@ class ExpiryRules:
         if self.days_ahead < 0:
             raise ValueError("days_ahead cannot be negative")
 
+    def is_eligible(self) -> Column:
+        """Whether a patron is of a type that gets reminders."""
+        return F.col("ptype_code").isin(*self.patron_types)
+
     def window(self, clock: Clock, since: date | None = None) -> DayWindow:
         """The expiry days that the run date covers, or all run dates from ``since`` to it."""
         ahead = timedelta(days=self.days_ahead)
@@ -40,8 +44,7 @@ def email_fields(tables: Tables) -> DataFrame:
 
 def eligible(tables: Tables, rules: ExpiryRules) -> DataFrame:
     """The patrons of a type that gets reminders, keyed by ``patron_id``."""
-    patrons = tables["patron_record"].withColumnRenamed("id", "patron_id")
-    return patrons.where(F.col("ptype_code").isin(*rules.patron_types))
+    return tables["patron_record"].where(rules.is_eligible()).withColumnRenamed("id", "patron_id")
 
 
 def cards(tables: Tables, expiry_days: DayWindow, rules: ExpiryRules) -> DataFrame:

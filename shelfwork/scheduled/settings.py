@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 from pathlib import Path
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from shelfwork.checkins.errors import SETTLE_SECONDS
 from shelfwork.delivery.messages import MAIL_CHANNELS
@@ -17,17 +19,6 @@ from shelfwork.holdings.profiles import PROFILES, LibraryProfile
 from shelfwork.new_items.jobs import LOCATIONS
 from shelfwork.new_items.report import NewItemRules
 
-_SECTIONS = {
-    "new_items": NewItemRules,
-    "trending": TrendingRules,
-    "expiry": ExpiryRules,
-    "notice": NoticeTemplate,
-    "libraries": LibraryProfile,
-    "mail": MailServer,
-    "circulation": WebService,
-    "supplier": DropFolder,
-}
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -58,11 +49,7 @@ class Settings:
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """Read a TOML file with this class's field names. What it leaves out keeps its default."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        try:
-            return cls(**{name: _typed(name, value) for name, value in values.items()})
-        except TypeError as error:
-            raise ValueError(f"{path}: {error}") from None
+        return _convert(tomllib.loads(Path(path).read_text(encoding="utf-8")), cls, "settings")
 
     def transports(self) -> dict[str, Transport]:
         """The configured service for each channel that has one."""
@@ -71,9 +58,21 @@ class Settings:
         return {channel: service for channel, service in services.items() if service}
 
 
-def _typed(name: str, value: object) -> object:
-    if isinstance(value, list):
-        return tuple(_typed(name, entry) for entry in value)
-    if isinstance(value, dict) and name in _SECTIONS:
-        return _SECTIONS[name](**{key: _typed(key, entry) for key, entry in value.items()})
-    return value
+def _convert(value: object, wanted: type, where: str) -> object:
+    """Turn a TOML value into the type that its field declares, or say why it is not one."""
+    if isinstance(wanted, UnionType):
+        wanted = get_args(wanted)[0]
+    if is_dataclass(wanted) and isinstance(value, dict):
+        types = get_type_hints(wanted)
+        if unknown := sorted(value.keys() - types.keys()):
+            raise ValueError(f"{where} has no {', '.join(unknown)}")
+        fields = {key: _convert(entry, types[key], f"{where}.{key}") for key, entry in value.items()}
+        try:
+            return wanted(**fields)
+        except (TypeError, ValueError) as error:
+            raise ValueError(f"{where}: {error}") from None
+    if get_origin(wanted) is tuple and isinstance(value, list):
+        return tuple(_convert(entry, get_args(wanted)[0], where) for entry in value)
+    if type(value) is wanted or (type(value), wanted) == (int, float):
+        return value
+    raise ValueError(f"{where} cannot be a value of type {type(value).__name__}")

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwork.functions.text import or_empty
-from shelfwork.sinks.files import with_file_lines
+from shelfwork.sinks.files import Layout, with_file_lines
 
 # Everything up to a CRLF that is outside quotes.
 _RECORD_PATTERN = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 
 
 @dataclass(frozen=True)
-class CsvLayout:
+class CsvLayout(Layout):
     """The columns to write, as DDL, and the ``labels`` for a header in every file, if any."""
 
     columns: str
@@ -38,11 +38,11 @@ class CsvLayout:
         """What tells this layout's outputs from those of other layouts."""
         return "bare_csv" if self.labels is None else "csv"
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """One record per row, with the header in front of a file's first."""
+    def encode(self, line: Column) -> Column:
+        """A record, with the header in front if it is the first of its file."""
         fields = [_field(name) for name in StructType.fromDDL(self.columns).names]
-        header = F.when(F.col("_line") == 1, self._header()).otherwise("")
-        return rows.select("_file", F.concat(header, F.concat_ws(",", *fields)).alias("value"))
+        header = F.when(line == 1, self._header()).otherwise("")
+        return F.concat(header, F.concat_ws(",", *fields))
 
     def empty_file(self) -> bytes:
         """Only the header, if there is one."""

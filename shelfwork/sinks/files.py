@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,23 +22,27 @@ _STAGING = "_staging"
 Reader = Callable[[SparkSession, Sequence[str]], DataFrame]
 
 
-class Layout(Protocol):
-    """A file format, as far as an export needs to know it."""
+class Layout(ABC):
+    """A file format. A file consists of values, each followed by the ``terminator``."""
 
     name: str
     extension: str
     terminator: str
     rows_per_file: int
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Turn rows, sorted by ``_file`` and ``_line``, into ``_file`` and ``value`` in order.
+    @abstractmethod
+    def encode(self, line: Column) -> Column:
+        """The value for a row that is number ``line`` of its file."""
 
-        A file consists of its values, each followed by the terminator.
-        """
+    def pack(self, values: DataFrame) -> DataFrame:
+        """A last step over ``_file`` and ``value`` in file order, for formats that need one."""
+        return values
 
+    @abstractmethod
     def empty_file(self) -> bytes:
         """The content of a file without rows."""
 
+    @abstractmethod
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The rows of files, with the ``_file`` name and the ``_line`` that counts from 1."""
 
@@ -125,12 +129,14 @@ class FileSet(VersionedFolder):
 
     def _stage(self, placed: DataFrame, version: Version) -> None:
         """Write the files with Spark's own writer, which keeps one attempt of every task."""
+        file = _staged_name("_key", "_piece").alias("_file")
         in_file_order = (
-            placed.withColumn("_file", _staged_name("_key", "_piece"))
+            placed.select(file, "_line", self.layout.encode(F.col("_line")).alias("value"))
             .repartition(shuffle_partitions(placed.sparkSession), "_file")
             .sortWithinPartitions("_file", "_line")
+            .drop("_line")
         )
-        writer = self.layout.encode(in_file_order).write.option("maxRecordsPerFile", 0)
+        writer = self.layout.pack(in_file_order).write.option("maxRecordsPerFile", 0)
         writer.partitionBy("_file").text(
             (version.folder / _STAGING).uri, compression="none", lineSep=self.layout.terminator
         )

@@ -1,7 +1,6 @@
 """XLSX workbooks with one printable sheet.
 
-Expressions produce the XML of the rows. Python only zips and unzips it, as a stream, in the task
-that holds the file.
+Expressions produce the XML of the rows in parallel. The task that holds a file only zips it.
 """
 
 from __future__ import annotations
@@ -12,9 +11,9 @@ import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
-from typing import ClassVar
+from typing import IO, ClassVar
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
@@ -25,6 +24,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from shelfwork.functions.text import escape_html
 from shelfwork.session import ship_with_tasks
+from shelfwork.sinks.files import Layout
 
 ship_with_tasks(__name__)
 
@@ -85,11 +85,15 @@ _FIXED_PARTS = {
 # Characters that XML drops or forbids. A cell holds them as _xHHHH_.
 _UNWRITABLE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
-_ROWS_PER_BATCH = 2_000
+_ROW_END = b"</row>"
+_ROWS_PER_WRITE = 2_000
+_BYTES_PER_CHUNK = 1 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class WorkbookLayout:
+class WorkbookLayout(Layout):
     """A landscape sheet with gridlines, a centred page header, bold labels and wrapped cells.
 
     ``columns`` is DDL. Numeric columns give number cells. All others give text cells, which are
@@ -111,19 +115,19 @@ class WorkbookLayout:
         if not 0 < self.rows_per_file < SHEET_ROWS:
             raise ValueError(f"a sheet holds 1 to {SHEET_ROWS - 1} rows below its labels")
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """One value per workbook."""
-        number = (F.col("_line") + 1).cast("string")
+    def encode(self, line: Column) -> Column:
+        """The XML of a row."""
+        number = (line + 1).cast("string")
         cells = [
             _cell(field, F.concat(F.lit(_column_letters(index)), number))
             for index, field in enumerate(StructType.fromDDL(self.columns))
         ]
-        xml = F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))
-        return (
-            rows.select("_file", xml.cast("binary").alias("xml"))
-            .mapInArrow(partial(_zip_files, frame=self._frame()), "_file string, value binary")
-            .withColumn("value", F.col("value").cast("string"))
-        )
+        return F.concat(F.lit('<row r="'), number, F.lit('">'), *cells, F.lit(_ROW_END.decode()))
+
+    def pack(self, values: DataFrame) -> DataFrame:
+        """One value per workbook."""
+        zipped = values.mapInArrow(partial(_zip_files, self._frame()), "_file string, value binary")
+        return zipped.withColumn("value", F.col("value").cast("string"))
 
     def empty_file(self) -> bytes:
         """A workbook with only the labels."""
@@ -140,7 +144,9 @@ class WorkbookLayout:
             spark.read.format("binaryFile")
             .load(list(paths))
             .select("_metadata.file_name", "content")
-            .mapInArrow(_unzip_files, "_file string, _line long, cells array<string>")
+            .mapInArrow(_unzip_files, "_file string, chunk long, xml binary")
+            .repartition("_file", "chunk")
+            .mapInArrow(_parse_chunks, "_file string, _line long, cells array<string>")
             .where(F.col("_line") > 0)
             .select("_file", "_line", *values)
         )
@@ -198,46 +204,52 @@ def _escape_cell(text: Column) -> Column:
     return F.when(text.rlike(_UNWRITABLE), F.array_join(pieces, "")).otherwise(text)
 
 
-def _zip_files(
-    batches: Iterator[pa.RecordBatch], frame: tuple[str, str]
-) -> Iterator[pa.RecordBatch]:
+def _zip_files(frame: tuple[str, str], batches: Batches) -> Batches:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     for file, of_file in groupby(rows, key=itemgetter(0)):
         workbook = _zip_workbook(map(itemgetter(1), of_file), frame)
         yield pa.record_batch([[file], [workbook[:-1]]], names=["_file", "value"])
 
 
-def _zip_workbook(rows: Iterable[bytes], frame: tuple[str, str]) -> bytes:
+def _zip_workbook(rows: Iterable[str], frame: tuple[str, str]) -> bytes:
+    before, after = frame
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for name, xml in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write((_DECLARATION + xml).encode())
         with archive.open(_SHEET_PART, "w") as sheet:
-            sheet.write(frame[0].encode())
-            for some_rows in batched(rows, _ROWS_PER_BATCH):
-                sheet.write(b"".join(some_rows))
-            sheet.write(frame[1].encode())
+            for texts in batched(chain([before], rows, [after]), _ROWS_PER_WRITE):
+                sheet.write("".join(texts).encode())
     return content.getvalue()
 
 
-def _unzip_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"_file": pa.string(), "_line": pa.int64(), "cells": pa.list_(pa.string())})
+def _unzip_files(batches: Batches) -> Batches:
+    """Cut each workbook's sheet into chunks of whole rows, so that many tasks can parse it."""
     for batch in batches:
-        for file, content in zip(*batch.columns, strict=True):
-            for rows in batched(enumerate(_sheet_rows(content.as_py())), _ROWS_PER_BATCH):
-                lines, cells = zip(*rows, strict=True)
-                yield pa.record_batch([[file.as_py()] * len(rows), lines, cells], schema=schema)
+        for file, content in zip(*batch.to_pydict().values(), strict=True):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for number, xml in enumerate(_row_chunks(archive.open(_SHEET_PART))):
+                    yield pa.record_batch({"_file": [file], "chunk": [number], "xml": [xml]})
+
+
+def _row_chunks(sheet: IO[bytes]) -> Iterator[bytes]:
+    rest = b""
+    while more := sheet.read(_BYTES_PER_CHUNK):
+        rows, end, rest = (rest + more).rpartition(_ROW_END)
+        if end:
+            yield rows[rows.index(b"<row ") :] + end
 
 
-def _sheet_rows(workbook: bytes) -> Iterator[list[str | None]]:
-    with zipfile.ZipFile(io.BytesIO(workbook)) as archive, archive.open(_SHEET_PART) as sheet:
-        row_tag = f"{{{_MAIN}}}row"
-        for _, element in ElementTree.iterparse(sheet):
-            if element.tag == row_tag:
-                yield [_unescape_cell("".join(cell.itertext())) or None for cell in element]
-                element.clear()
+def _parse_chunks(batches: Batches) -> Batches:
+    schema = pa.schema({"_file": pa.string(), "_line": pa.int64(), "cells": pa.list_(pa.string())})
+    for batch in batches:
+        for file, xml in zip(batch["_file"].to_pylist(), batch["xml"], strict=True):
+            rows = ElementTree.fromstring(b"<rows>" + xml.as_py() + b"</rows>")
+            lines = [int(row.get("r")) - 1 for row in rows]
+            cells = [[_cell_text(cell) for cell in row] for row in rows]
+            yield pa.record_batch([[file] * len(rows), lines, cells], schema=schema)
 
 
-def _unescape_cell(text: str) -> str:
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+def _cell_text(cell: ElementTree.Element) -> str | None:
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), "".join(cell.itertext())) or None

@@ -21,7 +21,8 @@ def follow_expiring_cards(
     """
 
     def queue(batch: DataFrame, _: str) -> None:
-        arrived = run.reading(patron_record=batch.dropDuplicates(["id", "expiration_date_gmt"]))
+        arrived = run.reading(patron_record=batch.dropDuplicates(["id"]))
         queue_notices(arrived, rules, template, written_by="stream")
 
-    drain_batches(run, "expiry", patrons, queue)
+    is_due = rules.is_eligible() & rules.window(run.clock).covers("expiration_date_gmt")
+    drain_batches(run, "expiry", patrons.where(is_due), queue)

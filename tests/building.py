@@ -52,6 +52,21 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def note(item_id: int, time: str, login: str = "desk") -> tuple:
+    """A varfield row with a transit note of the sample run date."""
+    return item_id, "m", f"Tue Jan 30 2024 {time}: IN TRANSIT from {login} to main"
+
+
+def lent_in_transit(barcodes: dict[int, str | None], *notes: tuple) -> dict[str, list]:
+    """Tables in which each of the items is in transit, and on loan since 8 on the run date."""
+    return {
+        "item_record": [(key, "blma", barcode, None, "t", 5) for key, barcode in barcodes.items()],
+        "checkout": [(key, utc("2024-01-30T08:00:00"), 1) for key in barcodes],
+        "statistic_group": [(5, "Main desk", ["desk", "r&d é"])],
+        "varfield": list(notes),
+    }
+
+
 class MessyTables:
     """Random tables that keep only the promises about keys.
 

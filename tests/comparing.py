@@ -1,7 +1,9 @@
-"""Holding a DataFrame against plain SQL over the same tables."""
+"""Looking at results and plans, and holding a DataFrame against plain SQL."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +44,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of every scan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
