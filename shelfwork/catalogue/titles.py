@@ -12,7 +12,6 @@ from shelfwork.functions.identifiers import (
     isbn_verdict,
 )
 from shelfwork.functions.text import join_distinct, join_sorted
-from shelfwork.operators.skew import join_spread
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_record
 from shelfwork.sources.tables import Tables
@@ -58,23 +57,20 @@ def checked_isbns(tables: Tables) -> DataFrame:
 
 def volume_status(tables: Tables) -> DataFrame:
     """For each title with copies, how many of them are labelled as one volume of a set."""
-    labels = records.volume_labels(tables)
-    labelled_links = join_spread(
-        labels.distinct(),
-        records.links(tables).distinct(),
-        "item_id",
-        "right",
-        by="volume",
-        like=labels,
-    )
-    labelled_item = F.when(F.col("volume").isNotNull(), F.col("item_id"))
-    return (
-        labelled_links.groupBy("bib_record_id")
+    links = records.links(tables).distinct()
+    volumes = (
+        records.join_item_fields(tables, links, records.volume_labels(tables), "volume")
+        .groupBy("bib_record_id")
         .agg(
-            F.count_distinct("item_id").alias("item_count"),
-            F.count_distinct(labelled_item).alias("volume_items"),
+            F.count_distinct("item_id").alias("volume_items"),
             F.count_distinct("volume").alias("volume_labels"),
         )
+    )
+    return (
+        links.groupBy("bib_record_id")
+        .agg(F.count("*").alias("item_count"))
+        .join(volumes, "bib_record_id", "left")
+        .fillna(0, ["volume_items", "volume_labels"])
         .withColumn("single_volume", F.col("volume_items") == 0)
     )
 

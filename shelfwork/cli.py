@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from shelfwork.scheduled.runner import JOBS, MAIN_JOBS, run_jobs
 from shelfwork.scheduled.settings import Settings
 from shelfwork.session import build_session
 from shelfwork.sinks.tables import Table
+from shelfwork.sinks.versions import superseded_folders
 from shelfwork.sources.snapshot import stage_snapshot
 from shelfwork.sources.sql_reports import run_sql_report
 
@@ -64,6 +65,11 @@ def _report(run: Run, settings: Settings, options: argparse.Namespace) -> None:
     print(table.latest().folder.uri)
 
 
+def _superseded(run: Run, settings: Settings, options: argparse.Namespace) -> None:
+    for folder in superseded_folders(run.output()):
+        print(folder.uri)
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -72,31 +78,32 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder with the source tables")
-    common.add_argument("--output", required=True, help="folder for all outputs")
-    common.add_argument("--run-time", help="ISO 8601 time, default now; repeat it to resume a run")
-    common.add_argument("--settings", help="TOML file with the jobs' parameters")
-
     parser = argparse.ArgumentParser(prog="shelfwork")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[common], help="run jobs and record their outcome")
+    def add(name: str, command: Callable, summary: str, reads_tables: bool = True):
+        options = commands.add_parser(name, help=summary, description=summary)
+        options.set_defaults(command=command, input="")
+        if reads_tables:
+            options.add_argument("--input", required=True, help="folder with the source tables")
+        options.add_argument("--output", required=True, help="folder for all outputs")
+        options.add_argument("--run-time", help="ISO 8601, default now; repeat it to resume a run")
+        options.add_argument("--settings", help="TOML file with the jobs' parameters")
+        return options
+
+    run = add("run", _run, "run jobs and record their outcome")
     run.add_argument("--jobs", nargs="+", choices=list(JOBS), default=list(MAIN_JOBS))
-    run.set_defaults(command=_run)
 
-    send = commands.add_parser("dispatch", parents=[common], help="send the queued messages")
+    send = add("dispatch", _dispatch, "send the queued messages", reads_tables=False)
     send.add_argument("--connections", type=int, help="most connections per channel")
-    send.set_defaults(command=_dispatch)
 
-    snapshot = commands.add_parser("snapshot", parents=[common], help="stage a checked copy")
-    snapshot.set_defaults(command=_snapshot)
-
-    report = commands.add_parser("report", parents=[common], help="run a report in a SQL file")
+    report = add("report", _report, "run a report that is kept as a SQL file")
     report.add_argument("name", help="the file's name without .sql")
     report.add_argument("--folder", help="folder with SQL files, default the bundled ones")
     report.add_argument(
         "--parameter", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE"
     )
-    report.set_defaults(command=_report)
+
+    add("snapshot", _snapshot, "stage a checked copy of the source tables")
+    add("superseded", _superseded, "list the folders that can be deleted", reads_tables=False)
     return parser

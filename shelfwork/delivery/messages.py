@@ -56,7 +56,7 @@ def _reports(run: Run) -> DataFrame:
 def _alerts(run: Run) -> DataFrame:
     queued = alert_outbox(run).read()
     return queued.select(
-        _message_id("alert", "alert_number", F.sha1("run_id")),
+        _message_id("alert", "alert_id"),
         F.col("recipients").alias("address"),
         "subject",
         F.col("body").alias("body_text"),

@@ -1,6 +1,7 @@
 """Report deliveries and failure alerts, queued for sending."""
 
 import traceback
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -93,11 +94,11 @@ def _deliveries(run: Run, mailing: Mailing) -> DataFrame:
 
 
 def _queue_alert(run: Run, subject: str, addresses: str, error: Exception) -> None:
-    outbox = alert_outbox(run)
     description = "".join(traceback.format_exception(error))
     alert = literal_rows(
         run.spark,
-        [(len(outbox.versions()) + 1, run.clock.run_id, addresses, subject, description)],
-        "alert_number long, run_id string, recipients string, subject string, body string",
+        [(uuid.uuid4().hex, run.clock.run_id, addresses, subject, description)],
+        "alert_id string, run_id string, recipients string, subject string, body string",
     )
-    outbox.append(alert.withColumn("recipients", recipient_line("recipients")), run.clock.run_id)
+    addressed = alert.withColumn("recipients", recipient_line("recipients"))
+    alert_outbox(run).append(addressed, run.clock.run_id)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.codes import GONE_STATUSES, has_status_outside, library_of
-from shelfwork.functions.identifiers import digits_only, listed_isbns
+from shelfwork.functions.identifiers import LIST_SEPARATOR, digits_only, listed_isbns
 from shelfwork.functions.text import or_empty
 from shelfwork.holdings.profiles import (
     PRINT_MATERIALS,
@@ -69,7 +69,10 @@ def with_marc_record(extract: DataFrame) -> DataFrame:
         listed_isbns("isbns"),
         lambda isbn: marc.data_field(records.ISBN_TAG, records.ISBN_SUBFIELD, isbn),
     )
-    return marc.with_marc(extract, F.concat(F.array(control), isbns))
+    # A list that alone is longer than any record is not even taken apart.
+    listed_bytes = F.octet_length(F.substring_index("isbns", LIST_SEPARATOR * 2, 1))
+    fields = F.when(listed_bytes <= marc.MAX_RECORD_BYTES, F.concat(F.array(control), isbns))
+    return marc.with_marc(extract, fields)
 
 
 def _title_claims(tables: Tables, copies: DataFrame, *other_claims: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from shelfwork.clock import Clock, DayWindow
 from shelfwork.functions.codes import UNUSABLE_STATUSES, has_status_outside
 from shelfwork.functions.text import join_distinct, join_sorted
 from shelfwork.operators.ranking import nulls_last
-from shelfwork.operators.skew import join_spread
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_record
 from shelfwork.sources.tables import Tables
@@ -148,8 +147,7 @@ def catalogued_titles(tables: Tables) -> DataFrame:
 
 def shelved(tables: Tables, copies: DataFrame, bibs: DataFrame) -> DataFrame:
     """Pair ``copies`` with their own call numbers and their ``bibs``; others drop out."""
-    call_entries = records.call_number_entries(tables).withColumnRenamed("record_id", "item_id")
-    marked = join_spread(call_entries, copies, "item_id", by="index_entry").withColumn(
-        "call_number", records.call_number()
-    )
-    return records.join_to_titles(tables, records.linked_copies(tables, marked), bibs)
+    pairs = records.join_to_titles(tables, records.linked_copies(tables, copies), bibs)
+    call_entries = records.call_number_entries(tables).toDF("item_id", "index_entry")
+    marked = records.join_item_fields(tables, pairs, call_entries, "index_entry")
+    return marked.withColumn("call_number", records.call_number())

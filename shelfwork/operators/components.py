@@ -83,7 +83,7 @@ def _contract(edges: DataFrame, seed: int, arcs_per_chunk: int) -> DataFrame:
         edges.select(F.inline(both_ways))
         .distinct()
         .repartitionByRange("node", "other")
-        .sortWithinPartitions("node")
+        .sortWithinPartitions("node", "other")
         .mapInArrow(
             partial(_label_chunks, seed=seed, arcs_per_chunk=arcs_per_chunk),
             "node long, label long, is_home boolean",

@@ -20,13 +20,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure rows of flat columns, and mark them for broadcast only if the session allows it."""
-    rows = materialize(rows)
+def is_known_small(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate, which costs no job, is within the broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure stored rows of flat columns against the session's broadcast limit."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total_bytes <= broadcast_limit(rows.sparkSession) else rows
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store rows, and mark them for broadcast only if they are measured to be small enough."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.frames import union_all
-from shelfwork.session import broadcast_limit, shuffle_partitions
+from shelfwork.operators.frames import is_known_small, union_all
+from shelfwork.session import shuffle_partitions
 
 # A key outside the heaviest thousand has less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -20,11 +20,10 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     One pass over that column with a fixed-size sketch finds them. A column small enough to
     broadcast is not examined, since a single task could take all of it.
     """
-    spark = rows.sparkSession
     keys = rows.select(F.col(key).alias("key"))
-    if keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(spark):
+    if is_known_small(keys):
         return []
-    most = min(2 * shuffle_partitions(spark), _MAX_HOT_KEYS)
+    most = min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
     heaviest, total = keys.agg(F.expr(f"approx_top_k(key, {most})"), F.count("*")).first()
     return [value for value, count in heaviest if count * most >= total]
 
@@ -53,19 +52,32 @@ def join_spread(
     hot = hot_keys(many if like is None else like, keys[0])
     if not hot:
         return many.join(lookup, keys, how)
-
-    salts = min(4 * shuffle_partitions(many.sparkSession), _MAX_SALTS)
-    key = F.col(keys[0])
-    is_hot = key.isin(*[value for value in hot if value is not None])
-    salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(by), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, repeated = many.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    salted, repeated = _salt(many, lookup, keys[0], hot, by, "_salt")
     if how != "right":
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
     unmatched = lookup.join(many.select(*keys).distinct(), keys, "left_anti")
     return union_all([salted.join(repeated, [*keys, "_salt"]).drop("_salt"), unmatched])
 
 
+def join_both_spread(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    *,
+    by: tuple[str, str],
+    like: tuple[DataFrame, DataFrame],
+) -> DataFrame:
+    """An inner ``join_spread`` in which either side may have hot keys. Each has its own salt."""
+    salts = []
+    if hot := hot_keys(like[0], on):
+        salts.append("_left_salt")
+        left, right = _salt(left, right, on, hot, by[0], salts[-1])
+    if hot := hot_keys(like[1], on):
+        salts.append("_right_salt")
+        right, left = _salt(right, left, on, hot, by[1], salts[-1])
+    return left.join(right, [on, *salts]).drop(*salts)
+
+
 def repeat_sorted(
     rows: DataFrame, copies: Column, order: Sequence[Column | str], counter: str = "copy"
 ) -> DataFrame:
@@ -83,3 +95,15 @@ def repeat_sorted(
         .withColumn(counter, F.explode(F.sequence("_start", block_end)))
         .drop("_copies", "_start")
     )
+
+
+def _salt(
+    spread: DataFrame, repeated: DataFrame, on: str, hot: list, by: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give hot rows of one side a salt, and repeat those of the other for every salt."""
+    salts = min(4 * shuffle_partitions(spread.sparkSession), _MAX_SALTS)
+    key = F.col(on)
+    is_hot = key.isin(*[value for value in hot if value is not None])
+    salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(by), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return spread.withColumn(name, salt), repeated.withColumn(name, every_salt)

@@ -11,7 +11,7 @@ from shelfwork.functions.identifiers import (
     record_label,
 )
 from shelfwork.functions.text import join_distinct, or_empty
-from shelfwork.operators.skew import join_spread
+from shelfwork.operators.skew import join_both_spread, join_spread
 from shelfwork.sources.tables import Tables
 
 # Kinds of record.
@@ -88,6 +88,15 @@ def join_to_titles(
     return join_spread(copies, bibs, "bib_record_id", how, by="item_id", like=links(tables))
 
 
+def join_item_fields(
+    tables: Tables, copies: DataFrame, fields: DataFrame, content: str
+) -> DataFrame:
+    """Join linked ``copies`` to their repeating ``fields``. A copy may have very many of both."""
+    return join_both_spread(
+        copies, fields, "item_id", by=("bib_record_id", content), like=(links(tables), fields)
+    )
+
+
 def first_bibs(tables: Tables) -> DataFrame:
     """One title per linked copy. Of titles bound together, the smallest id stands for it."""
     return links(tables).groupBy("item_id").agg(F.min("bib_record_id").alias("bib_record_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelfwork.operators.frames import join_nulls_equal, literal_rows
+from shelfwork.operators.frames import literal_rows, union_all
 from shelfwork.session import concurrently, shuffle_partitions
 from shelfwork.sinks.paths import StoragePath
 from shelfwork.sinks.versions import Version, VersionedFolder
@@ -94,9 +94,11 @@ class FileSet(VersionedFolder):
             )
             manifest = self._move_into_place(files, plan, version)
             if only_keys is not None and self.exists():
-                earlier = self.latest().read(_MANIFEST)
-                others = join_nulls_equal(earlier, manifest.select("key"), ["key"], "left_anti")
-                manifest = manifest.unionByName(others, allowMissingColumns=True)
+                earlier = self.latest()
+                is_replaced = F.col("key").isin(*only_keys).eqNullSafe(True)
+                manifest = union_all([manifest, earlier.read(_MANIFEST).where(~is_replaced)])
+                version.notes["parts"] |= earlier.notes["parts"]
+            version.notes["parts"] |= {repr(file.key): version.name for file in files}
             version.write(manifest.hint("rebalance"), _MANIFEST)
 
     def manifest(self) -> DataFrame:
@@ -155,9 +157,7 @@ class FileSet(VersionedFolder):
         )
         if only_keys is not None:
             requested = literal_rows(placed.sparkSession, zip(set(only_keys)), "key string")
-            files = join_nulls_equal(requested, files, ["key"], "left").fillna(
-                {"piece": 1, "row_count": 0}
-            )
+            files = requested.join(files, "key", "left").fillna({"piece": 1, "row_count": 0})
         name, extension = name_of(F.col("key")), self.layout.extension
         whole = F.concat(name, F.lit(extension))
         piece = F.format_string(f"%s_%05d{extension}", name, "piece")

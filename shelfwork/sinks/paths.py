@@ -22,6 +22,10 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._file_system.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():

@@ -21,12 +21,7 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The rows of the last replacement and of everything appended since."""
-        live = []
-        for version in self.versions():
-            if version.replaces:
-                live.clear()
-            live.append(version.folder)
-        return self.latest().read_folders(live)
+        return self.latest().read_folders([version.folder for version in self.live()])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
@@ -34,9 +29,9 @@ class Table(VersionedFolder):
             version.write(rows, partition_by=self.partition_by)
         return version.read()
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        with self.publish(label, replaces=False) as version:
+    def append(self, rows: DataFrame, label: str = "", *, exclusive: bool = False) -> DataFrame:
+        """Add ``rows``, and return them as stored. Several jobs may do so at the same time."""
+        with self.publish(label, replaces=False, exclusive=exclusive) as version:
             version.write(rows, partition_by=self.partition_by)
         return version.read()
 
@@ -44,7 +39,7 @@ class Table(VersionedFolder):
         """Add ``rows`` unless ``label`` was used before. Return the rows stored under it."""
         if earlier := self.versions(label):
             return earlier[-1].read()
-        return self.append(rows, label)
+        return self.append(rows, label, exclusive=True)
 
     def append_missing(
         self, rows: DataFrame, keys: Sequence[str], label: str = "", among: Column | None = None
@@ -56,7 +51,7 @@ class Table(VersionedFolder):
         if self.exists():
             stored = self.read() if among is None else self.read().where(among)
             rows = join_nulls_equal(rows, stored.select(*keys), keys, "left_anti")
-        return self.append(rows, label)
+        return self.append(rows, label, exclusive=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
         """Store ``rows`` in place of any with the same keys, and return the whole table."""
@@ -78,14 +73,14 @@ class DayTable(VersionedFolder):
         return latest.read_folders(
             [
                 self.root / f"version={version}" / f"{self.day_column}={day}"
-                for day, version in latest.notes["days"].items()
+                for day, version in latest.notes["parts"].items()
                 if days is None or date.fromisoformat(day) in days
             ]
         )
 
     def replace_days(self, rows: DataFrame, days: DayWindow | None = None, label: str = "") -> None:
         """Replace each day that has ``rows``, and empty any other day in ``days``."""
-        earlier = self.latest().notes["days"] if self.exists() else {}
+        earlier = self.latest().notes["parts"] if self.exists() else {}
         kept = {
             day: version
             for day, version in earlier.items()
@@ -95,6 +90,6 @@ class DayTable(VersionedFolder):
             version.write(rows, partition_by=[self.day_column])
             prefix = f"{self.day_column}="
             written = [name for name in version.folder.names() if name.startswith(prefix)]
-            version.notes["days"] = kept | {
+            version.notes["parts"] = kept | {
                 name.removeprefix(prefix): version.name for name in written
             }

@@ -56,9 +56,13 @@ class Version:
 
     @cached_property
     def notes(self) -> dict:
-        """What the writer leaves for readers in the marker, such as the schemas of its tables."""
+        """What the writer leaves for readers in the marker.
+
+        ``schemas`` has those of the version's tables. For an output that is replaced part by part,
+        ``parts`` names the version that holds each.
+        """
         marker = self.marker
-        return json.loads(marker.read_bytes()) if marker.exists() else {"schemas": {}}
+        return json.loads(marker.read_bytes()) if marker.exists() else {"schemas": {}, "parts": {}}
 
     def write(self, rows: DataFrame, table: str = "", partition_by: Sequence[str] = ()) -> None:
         """Store rows as Parquet in this version, in a subfolder if ``table`` names one."""
@@ -90,7 +94,7 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """An output with any number of readers and one writer at a time."""
+    """An output, as the series of its versions."""
 
     root: StoragePath
 
@@ -111,9 +115,29 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.root.uri}")
         return versions[-1]
 
+    def live(self) -> list[Version]:
+        """The last replacement and everything appended since."""
+        versions = self.versions()
+        start = max((index for index, each in enumerate(versions) if each.replaces), default=0)
+        return versions[start:]
+
+    def superseded(self) -> list[Version]:
+        """The published versions that no reader is directed to any more."""
+        live = self.live()
+        needed = {version.name for version in live}
+        if live:
+            needed.update(live[-1].notes["parts"].values())
+        return [version for version in self.versions() if version.name not in needed]
+
     @contextmanager
-    def publish(self, label: str = "", *, replaces: bool = True) -> Iterator[Version]:
-        """Give a new version to fill, and publish it if the block ends without an error."""
+    def publish(
+        self, label: str = "", *, replaces: bool = True, exclusive: bool = True
+    ) -> Iterator[Version]:
+        """Give a new version to fill, and publish it if the block ends without an error.
+
+        An ``exclusive`` write is refused if another was published while it was under way. That
+        catches overlapping runs of a job, but it is not a lock.
+        """
         earlier = self.versions()
         name = f"{len(earlier) + 1:08d}-{uuid.uuid4().hex[:12]}"
         version = Version(self.root, name, replaces, label)
@@ -121,6 +145,17 @@ class VersionedFolder:
         yield version
         draft = version.folder / "_marker.json"
         draft.write_bytes(json.dumps(notes).encode())
-        if self.versions() != earlier:
+        if exclusive and self.versions() != earlier:
             raise ConcurrentWriteError(f"{self.root.uri} changed while it was being written")
         draft.move_to(version.marker)
+
+
+def superseded_folders(folder: StoragePath) -> Iterator[StoragePath]:
+    """The folders of all superseded versions at or below a folder. They can be deleted."""
+    names = folder.names()
+    if _MARKERS in names:
+        folders = (version.folder for version in VersionedFolder(folder).superseded())
+        yield from filter(StoragePath.exists, folders)
+    else:
+        for child in filter(StoragePath.is_folder, (folder / name for name in names)):
+            yield from superseded_folders(child)

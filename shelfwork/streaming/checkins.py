@@ -13,6 +13,7 @@ from shelfwork.run import Run
 from shelfwork.session import concurrently
 from shelfwork.sinks.tables import Table
 from shelfwork.streaming.feeds import drain, drain_batches, stream_output
+from shelfwork.streaming.narrowing import narrowed_to
 
 _CORRECTIONS, _MATCHES = "checkin_corrections", "loan_matches"
 _CASE = ["item_id", "message"]
@@ -53,7 +54,7 @@ def follow_transit_notes(
     logins = errors.staff_logins(run.tables).select("username").distinct()
 
     def collect_cases(batch: DataFrame, label: str) -> None:
-        tables = run.tables.with_tables(varfield=batch)
+        tables = narrowed_to(run.tables, batch.select("record_id")).with_tables(varfield=batch)
         cases = (
             errors.notes_on(tables, errors.suspects(tables), run.clock)
             .where("readable")

@@ -14,6 +14,7 @@ from shelfwork.run import Run
 from shelfwork.session import concurrently
 from shelfwork.sinks.tables import DayTable, Table
 from shelfwork.streaming.feeds import drain_batches, stream_output
+from shelfwork.streaming.narrowing import narrowed_to
 
 _INGEST, _TRENDING, _WINDOWS = "hold_ingest", "trending", "hold_windows"
 
@@ -40,9 +41,6 @@ def window_counts(run: Run) -> DayTable:
 
 def ingest_holds(run: Run, holds: DataFrame) -> None:
     """Store arriving holds by day; quarantine the undated, the future and those on no record."""
-    known = run.tables["record_metadata"].select(
-        F.col("id").alias("record_id"), F.lit(True).alias("is_known")
-    )
     outcome = (
         F.when(F.col("placed_gmt").isNull(), "no_time")
         .when(F.col("placed_gmt") > run.clock.run_time, "future")
@@ -50,6 +48,8 @@ def ingest_holds(run: Run, holds: DataFrame) -> None:
     )
 
     def land(batch: DataFrame, label: str) -> None:
+        metadata = narrowed_to(run.tables, batch.select("record_id"))["record_metadata"]
+        known = metadata.select(F.col("id").alias("record_id"), F.lit(True).alias("is_known"))
         checked = materialize(
             join_spread(batch, known, "record_id", "left", by="id").select(
                 *batch.columns,
@@ -74,8 +74,10 @@ def follow_trending(run: Run, holds: DataFrame, rules: TrendingRules = TrendingR
     """
 
     def publish(per_record: DataFrame, label: str) -> None:
-        counts = roll_up_to_titles(run.tables, materialize(per_record))
-        trending_list(run).replace(rank_titles(run.tables, counts, rules), label)
+        per_record = materialize(per_record)
+        tables = narrowed_to(run.tables, per_record.select("record_id"))
+        counts = roll_up_to_titles(tables, per_record)
+        trending_list(run).replace(rank_titles(tables, counts, rules), label)
 
     recent = holds.where(rules.window(run.clock).covers("placed_gmt"))
     drain_batches(run, _trending_job(run), recent.groupBy("record_id").count(), publish, "complete")
@@ -93,7 +95,8 @@ def count_hold_windows(run: Run, holds: DataFrame, days: int = 7) -> None:
     def add(batch: DataFrame, label: str) -> None:
         if table.versions(label):
             return
-        per_day = holds_per_title(run.tables.with_tables(hold_request=batch), day=day)
+        tables = narrowed_to(run.tables, batch.select("record_id"))
+        per_day = holds_per_title(tables.with_tables(hold_request=batch), day=day)
         counts = materialize(sliding_counts(per_day.where(F.col("day").isNotNull()), days))
         if table.exists():
             touched = {row.last_day for row in counts.select("last_day").distinct().collect()}

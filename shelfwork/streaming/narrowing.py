@@ -1,0 +1,47 @@
+"""Cutting the fixed tables down to what one batch of a feed is about.
+
+The batch plans group and shuffle whole tables. Given only the rows that a small batch can reach,
+the same plans scan those tables but shuffle next to nothing.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwork.operators.frames import fits_broadcast, is_known_small, materialize
+from shelfwork.sources.tables import Tables
+
+_LINKS = "bib_record_item_record_link"
+# The column by which each table's rows belong to a title or a copy.
+_RECORD_COLUMNS = {
+    "record_metadata": "id",
+    "bib_record_property": "bib_record_id",
+    "item_record": "id",
+    "order_record": "bib_record_id",
+    "hold_request": "record_id",
+    "checkout": "item_record_id",
+    "phrase_entry": "record_id",
+}
+
+
+def narrowed_to(tables: Tables, record_ids: DataFrame) -> Tables:
+    """The tables as far as they concern some records, and the titles of the copies among them.
+
+    They stay whole if they are small anyway, or if the ids are too many to broadcast.
+    """
+    if is_known_small(tables[_LINKS]):
+        return tables
+    ids = materialize(record_ids.toDF("_wanted").distinct())
+    if not fits_broadcast(ids):
+        return tables
+    links = materialize(_about(tables[_LINKS], "item_record_id", ids))
+    with_titles = materialize(ids.union(links.select("bib_record_id")).distinct())
+    if not fits_broadcast(with_titles):
+        return tables
+    narrowed = {
+        name: _about(tables[name], column, with_titles) for name, column in _RECORD_COLUMNS.items()
+    }
+    return tables.with_tables(**narrowed, **{_LINKS: links})
+
+
+def _about(rows: DataFrame, column: str, few_ids: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(few_ids), F.col(column) == F.col("_wanted"), "left_semi")

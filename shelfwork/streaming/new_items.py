@@ -7,6 +7,7 @@ from shelfwork.operators.frames import join_nulls_equal, materialize
 from shelfwork.run import Run
 from shelfwork.sinks.tables import Table
 from shelfwork.streaming.feeds import drain_batches, stream_output
+from shelfwork.streaming.narrowing import narrowed_to
 
 
 def live_report(run: Run) -> Table:
@@ -23,14 +24,15 @@ def follow_new_items(run: Run, items: DataFrame, rules: NewItemRules = NewItemRu
     members = Table(stream_output(run, _job(run), "members"))
 
     def upsert(batch: DataFrame, label: str) -> None:
-        tables = run.tables.with_tables(item_record=batch)
+        tables = narrowed_to(run.tables, batch.select("id")).with_tables(item_record=batch)
         arrived = members.append_once(report_members(tables, run.clock, rules), label)
         touched = arrived.select(*GRAIN).distinct()
         of_touched = join_nulls_equal(members.read(), touched, GRAIN, "left_semi")
         rows = materialize(summarise(merge_members(of_touched, *GRAIN)))
         live_report(run).upsert(rows, GRAIN, label)
 
-    drain_batches(run, _job(run), items, upsert)
+    is_new = rules.window(run.clock).covers("record_creation_date_gmt")
+    drain_batches(run, _job(run), items.where(is_new), upsert)
 
 
 def _job(run: Run) -> str:

@@ -88,7 +88,9 @@ def test_rerun_replaces_the_requested_keys_or_else_all(export):
     files = export(CSV, {"a": ["new"]}, only_keys=["a", "b"])
     assert rows_of(files.read(), "key", "first") == [("a", "new"), ("c", "old")]
     assert rows_of(files.manifest(), "key", "row_count") == [("a", 1), ("b", 0), ("c", 1)]
+    assert files.superseded() == []
     assert rows_of(export(CSV, {"d": ["new"]}).manifest(), "key") == [("d",)]
+    assert files.superseded() == files.versions()[:2]
 
 
 def test_awkward_keys_stay_apart_and_inside_the_folder(export):

@@ -121,10 +121,10 @@ def test_material_codes_beat_the_commonest_and_ignore_held_out_codes(run):
     assert [row[3] for row in rows_of(blind)] == [row[3] for row in rows]
 
 
-def test_material_codes_from_a_single_example_without_text(make_tables):
-    tables = make_tables(bib_record_property=[(1, None, None, "a "), (2,), (5, "", "", "unseen")])
+def test_material_codes_from_a_single_example_with_an_empty_code(make_tables):
+    tables = make_tables(bib_record_property=[(1, None, None, ""), (2,), (5, "", "", "unseen")])
     assert rows_of(predict_materials(tables)) == [
-        (1, "a ", "train", "a ", 1.0),
-        (2, None, "unlabelled", "a ", 1.0),
-        (5, "unseen", "test", "a ", 1.0),
+        (1, "", "train", "", 1.0),
+        (2, None, "unlabelled", "", 1.0),
+        (5, "unseen", "test", "", 1.0),
     ]

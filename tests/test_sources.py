@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork import Tables
 from shelfwork.operators.frames import literal_rows
 from shelfwork.quality.references import check_references, findings_table
+from shelfwork.sources import folding
 from shelfwork.sources.database import Database, stage_extract
 from shelfwork.sources.snapshot import snapshot_folder, stage_snapshot
 from shelfwork.sources.sql_reports import run_sql_report
@@ -94,3 +95,33 @@ def test_extract_reads_every_row_once_in_pieces(spark, make_run, database_url):
 def test_failed_connection_is_reported_clearly(spark, database_url):
     with pytest.raises(SourceError, match="could not read from the database: .*not found"):
         Database(database_url).read(spark, "SELECT * FROM texts", "n")
+
+
+def test_separate_tables_are_folded_into_the_declared_ones(spark, make_tables):
+    def table(columns: str, *rows: tuple):
+        return literal_rows(spark, rows, columns)
+
+    item_columns = "location_code string, item_status_code string"
+    folded = make_tables().with_tables(
+        item_record=folding.fold_items(
+            table(f"id int, {item_columns}, checkout_statistic_group_code_num int", (1, "a", "t", 5)),
+            table("id int, barcode string, record_creation_date_gmt timestamp", (1, "007", None)),
+        ),
+        order_record=folding.fold_orders(
+            table("id int, order_status_code string, accounting_unit_code_num short", (2, "o", 8)),
+            table("id int, order_record_id int, bib_record_id int", (8, 2, 3), (9, 2, 3)),
+        ),
+        patron_record=folding.fold_patrons(
+            table("id int, expiration_date_gmt timestamp, ptype_code short", (4, None, 1)),
+            table("patron_record_id int, first_name string, last_name string", (4, "A", None)),
+        ),
+        statistic_group=folding.fold_service_points(
+            table("code int, name string", (5, "Desk"), (6, "Unstaffed")),
+            table("name string, statistic_group_code_num int", ("b", 5), ("a", 5)),
+        ),
+    )
+    folded.check()
+    assert rows_of(folded["item_record"]) == [(1, "a", "007", None, "t", 5)]
+    assert rows_of(folded["order_record"]) == [(2, 3, "o", 8)]
+    assert rows_of(folded["patron_record"], "fullnames.first_name") == [(["A"],)]
+    assert rows_of(folded["statistic_group"]) == [(5, "Desk", ["a", "b"]), (6, "Unstaffed", None)]

@@ -7,7 +7,7 @@ from shelfwork.clock import DayWindow
 from shelfwork.operators.frames import literal_rows
 from shelfwork.sinks.paths import StoragePath
 from shelfwork.sinks.tables import DayTable, Table
-from shelfwork.sinks.versions import ConcurrentWriteError
+from shelfwork.sinks.versions import ConcurrentWriteError, superseded_folders
 from tests.comparing import rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -78,3 +78,21 @@ def test_only_the_given_days_are_replaced(root, rows):
     assert rows_of(history.read()) == [(MONDAY, 1), (TUESDAY, 2)]
     assert rows_of(history.read({TUESDAY})) == [(TUESDAY, 2)]
     assert rows_of(history.read({WEDNESDAY})) == []
+
+
+def test_plain_appends_may_overlap(root, rows):
+    table = Table(root)
+    with table.publish(replaces=False, exclusive=False) as version:
+        version.write(rows((MONDAY, 1)))
+        table.append(rows((TUESDAY, 2)))
+    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 2)]
+
+
+def test_only_versions_that_nothing_reads_are_superseded(root, rows):
+    table, history = Table(root / "deep/table"), DayTable(root / "history", "day")
+    for write in (table.append, table.replace, table.append):
+        write(rows((MONDAY, 1)))
+    for day in (MONDAY, TUESDAY, TUESDAY):
+        history.replace_days(rows((day, 1)))
+    expected = [table.versions()[0].folder, history.versions()[1].folder]
+    assert list(superseded_folders(root)) == expected

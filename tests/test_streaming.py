@@ -8,11 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfwork import Tables
+from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.expiry.notices import notice_outbox, queue_notices
+from shelfwork.new_items.report import report_rows
 from shelfwork.streaming import checkins, holds, new_items, notices
 from shelfwork.streaming.feeds import read_feed
+from shelfwork.streaming.narrowing import narrowed_to
 from tests.building import lent_in_transit, note, utc
 from tests.comparing import rows_of
+from tests.conftest import session_settings
 
 TITLE = {"record_metadata": [(1, "b", 7)], "bib_record_property": [(1, None, "Title")]}
 MONDAY = utc("2024-01-29T10:00:00")
@@ -134,3 +139,17 @@ def test_loan_and_note_match_whichever_comes_first(make_run, arrive):
     loans = arrive("checkout", (2, lent), (3, None))
     checkins.match_loans(run, loans, arrive("varfield", *[note(n, "09:00AM") for n in (1, 2, 3)]))
     assert rows_of(checkins.loan_matches(run), "item_id", "seconds_on_loan") == [(1, 1), (2, 1)]
+
+
+def test_small_batch_gets_the_same_report_from_narrowed_tables(spark, sample):
+    tables = Tables(spark, sample)
+    batch = tables["item_record"].where("location_code = 'jfic'")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        narrowed = narrowed_to(tables, batch.select("id"))
+        assert narrowed_to(tables, tables["item_record"].select("id")) is tables
+    assert narrowed["phrase_entry"].count() < tables["phrase_entry"].count() / 4
+    reports = [
+        rows_of(report_rows(each.with_tables(item_record=batch), SAMPLE_CLOCK))
+        for each in (tables, narrowed)
+    ]
+    assert reports[0] == reports[1] != []
