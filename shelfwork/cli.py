@@ -1,14 +1,19 @@
 """The command line: ``python -m shelfwork <command> --help``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import Clock
-from shelfwork.delivery.dispatch import dispatch
+from shelfwork.delivery.dispatch import CONNECTIONS, dispatch
+from shelfwork.ready_made import ready_made_queries
 from shelfwork.run import Run
+from shelfwork.scheduled.catching_up import BACKFILLS, STREAMS, run_backfill, run_stream
 from shelfwork.scheduled.runner import JOBS, MAIN_JOBS, run_jobs
 from shelfwork.scheduled.settings import Settings
 from shelfwork.session import build_session
@@ -16,6 +21,7 @@ from shelfwork.sinks.tables import Table
 from shelfwork.sinks.versions import superseded_folders
 from shelfwork.sources.snapshot import stage_snapshot
 from shelfwork.sources.sql_reports import run_sql_report
+from shelfwork.streaming.feeds import read_feed
 
 log = logging.getLogger("shelfwork")
 
@@ -58,9 +64,31 @@ def _snapshot(run: Run, settings: Settings, options: argparse.Namespace) -> None
     print(stage_snapshot(run).data_dir)
 
 
+def _backfill(run: Run, settings: Settings, options: argparse.Namespace) -> None:
+    run_backfill(run, options.name, options.since, settings)
+
+
+def _stream(run: Run, settings: Settings, options: argparse.Namespace) -> None:
+    def feed(table: str) -> DataFrame:
+        return read_feed(run.spark, table, f"{options.feeds}/{table}", options.files_per_batch)
+
+    run_stream(run, options.name, feed, settings)
+
+
 def _report(run: Run, settings: Settings, options: argparse.Namespace) -> None:
     rows = run_sql_report(run.tables, options.name, dict(options.parameter), options.folder)
-    table = Table(run.dated_output("sql_reports", options.name))
+    _store(run, options.name, rows)
+
+
+def _query(run: Run, settings: Settings, options: argparse.Namespace) -> None:
+    query = ready_made_queries()[options.name]
+    offered = {"clock": run.clock, "out_dir": run.out_dir}
+    taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+    _store(run, options.name, query(run.spark, options.input, **taken))
+
+
+def _store(run: Run, name: str, rows: DataFrame) -> None:
+    table = Table(run.dated_output("results", name))
     table.replace(rows, run.clock.run_id)
     print(table.latest().folder.uri)
 
@@ -95,7 +123,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", nargs="+", choices=list(JOBS), default=list(MAIN_JOBS))
 
     send = add("dispatch", _dispatch, "send the queued messages", reads_tables=False)
-    send.add_argument("--connections", type=int, help="most connections per channel")
+    send.add_argument("--connections", type=int, default=CONNECTIONS, help="at most, per channel")
+
+    backfill = add("backfill", _backfill, "redo a history, or catch up on missed notices")
+    backfill.add_argument("name", choices=BACKFILLS)
+    backfill.add_argument("--since", required=True, type=date.fromisoformat, help="first run date")
+
+    stream = add("stream", _stream, "process what has arrived in a feed since the last time")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--feeds", required=True, help="folder with a subfolder per table")
+    stream.add_argument("--files-per-batch", type=int, help="default all that have arrived")
+
+    query = add("query", _query, "run a ready-made query with its default rules, and store it")
+    known = ready_made_queries()
+    query.add_argument("name", choices=known, metavar="name", help="one of those below")
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in known.items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
 
     report = add("report", _report, "run a report that is kept as a SQL file")
     report.add_argument("name", help="the file's name without .sql")

@@ -17,11 +17,12 @@ from shelfwork.delivery.messages import CHANNELS
 from shelfwork.delivery.transports import Message, Send, Transport
 from shelfwork.operators.frames import literal_rows, union_all
 from shelfwork.run import Run
-from shelfwork.session import concurrently, ship_with_tasks, shuffle_partitions
+from shelfwork.session import concurrently, ship_with_tasks
 from shelfwork.sinks.tables import Table
 
 ship_with_tasks(__name__)
 
+CONNECTIONS = 8
 _LEDGER_COLUMNS = "message_id string, error string, channel string, sequence long"
 
 
@@ -31,7 +32,7 @@ def ledger(run: Run, channel: str) -> Table:
 
 
 def dispatch(
-    run: Run, transports: Mapping[str, Transport], connections: int | None = None
+    run: Run, transports: Mapping[str, Transport], connections: int = CONNECTIONS
 ) -> DataFrame:
     """Try each unsent message of the given channels once, over up to ``connections`` each.
 
@@ -39,9 +40,9 @@ def dispatch(
     """
     if unknown := sorted(transports.keys() - CHANNELS.keys()):
         raise ValueError(f"unknown channels {unknown}; known are {sorted(CHANNELS)}")
-    tasks = connections or shuffle_partitions(run.spark)
     channels = [name for name in transports if CHANNELS[name].outbox(run).exists()]
-    sending = [partial(_send_unsent, run, name, transports[name], tasks) for name in channels]
+    send = partial(_send_unsent, run, connections)
+    sending = [partial(send, name, transports[name]) for name in channels]
     nothing = literal_rows(run.spark, [], _LEDGER_COLUMNS)
     return (
         union_all([nothing, *concurrently(run.spark, *sending)])
@@ -54,7 +55,7 @@ def dispatch(
     )
 
 
-def _send_unsent(run: Run, channel: str, transport: Transport, tasks: int) -> DataFrame:
+def _send_unsent(run: Run, connections: int, channel: str, transport: Transport) -> DataFrame:
     messages, attempts = CHANNELS[channel].messages(run), ledger(run, channel)
     if attempts.exists():
         sent = attempts.read().where(F.col("error").isNull())
@@ -62,7 +63,7 @@ def _send_unsent(run: Run, channel: str, transport: Transport, tasks: int) -> Da
     if "path" in messages.columns:
         messages = _with_files(messages)
     outcomes = (
-        messages.repartition(tasks, "message_id")
+        messages.repartition(connections, "message_id")
         .mapInArrow(partial(_send_all, transport=transport), "message_id string, error string")
         .withColumn("channel", F.lit(channel))
         .withColumn("sequence", F.lit(len(attempts.versions())).cast("long"))

@@ -5,7 +5,6 @@ best, or they don't, as after a release, where the last week says most. A linear
 of weights for each case from earlier weeks whose outcome is known.
 """
 
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
@@ -45,7 +44,8 @@ def forecast_week(tables: Tables, clock: Clock) -> DataFrame:
         .select(
             _features(F.col("history")).alias("features"),
             F.element_at("weeks", F.col("back")).alias("label"),
-            (1 / (1 + _span_total(F.col("history"), 0, _HISTORY_WEEKS) / _HISTORY_WEEKS)).alias("trust"),
+            # A count varies more the higher its rate, so busy titles weigh less in the fit.
+            (1 / (1 + _weekly_rate(F.col("history")))).alias("trust"),
         )
     )
     if examples.isEmpty():
@@ -78,7 +78,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def _weekly_holds(tables: Tables, clock: Clock) -> DataFrame:
     """Per title, the holds of the forecast week and of the ``weeks`` before it, latest first."""
-    last_day = clock.run_date + timedelta(days=_DAYS_PER_WEEK - 1)
+    last_day = clock.day(_DAYS_PER_WEEK - 1)
     weeks_needed = _HISTORY_WEEKS + _TRAINING_WEEKS
     days_back = F.datediff(F.lit(last_day), local_day("placed_gmt", clock.zone))
     weeks_back = F.least(F.floor(days_back / _DAYS_PER_WEEK), F.lit(weeks_needed + 1))
@@ -100,7 +100,7 @@ def _weekly_holds(tables: Tables, clock: Clock) -> DataFrame:
 
 def _features(history: Column) -> Column:
     """The span totals twice over: one copy is zero, depending on whether the rate looks steady."""
-    rate = _span_total(history, 0, _HISTORY_WEEKS) / _HISTORY_WEEKS
+    rate = _weekly_rate(history)
     spans = [(_span_total(history, *span), span[1] - span[0]) for span in pairwise(_SPAN_EDGES)]
     squares = sum((total - rate * weeks) ** 2 / weeks for total, weeks in spans)
     totals = F.array(*[total.cast("double") for total, _ in spans])
@@ -111,5 +111,9 @@ def _features(history: Column) -> Column:
     )
 
 
+def _weekly_rate(history: Column) -> Column:
+    return _span_total(history, 0, _HISTORY_WEEKS) / _HISTORY_WEEKS
+
+
 def _span_total(history: Column, start: int, end: int) -> Column:
     return sum(history[week] for week in range(start, end))

@@ -15,16 +15,16 @@ from shelfwork.sources.tables import Tables
 
 def queue_positions(tables: Tables) -> DataFrame:
     """Each hold's place in its title's line, and whether its patron is already further ahead."""
-    holds = titled_holds(tables).select("hold_id", "bib_record_id", "patron_record_id", "placed_gmt")
+    holds = titled_holds(tables).drop("record_id", "pickup_location_code", "is_item")
     line = with_position(
         holds, ["bib_record_id"], nulls_last("placed_gmt", "hold_id"), group_size="queue_length"
-    )
+    ).select("hold_id", "bib_record_id", "patron_record_id", "position", "queue_length")
     first_requests = (
         line.groupBy("bib_record_id", "patron_record_id")
         .agg(F.min_by("hold_id", "position").alias("hold_id"))
         .select("hold_id", F.lit(False).alias("is_repeat"))
     )
-    return line.drop("placed_gmt").join(first_requests, "hold_id", "left").fillna({"is_repeat": True})
+    return line.join(first_requests, "hold_id", "left").fillna({"is_repeat": True})
 
 
 def demand_per_copy(tables: Tables) -> DataFrame:
@@ -38,10 +38,8 @@ def demand_per_copy(tables: Tables) -> DataFrame:
         .agg(F.count("*").alias("holds"), F.min(_waiting_order()).alias("oldest"))
     )
     title_links = records.links(tables).withColumnRenamed("bib_record_id", "record_id")
-    other_records = title_links.where(F.col("record_id") != F.col("item_id")).distinct()
-    through_titles = join_spread(
-        other_records, per_record, "record_id", by="item_id", like=title_links
-    )
+    to_others = title_links.where(F.col("record_id") != F.col("item_id"))
+    through_titles = join_spread(to_others, per_record, "record_id", by="item_id", distinct=True)
     direct = per_record.withColumns({"item_id": F.col("record_id"), "own": F.col("holds")})
     demand = (
         direct.unionByName(through_titles, allowMissingColumns=True)

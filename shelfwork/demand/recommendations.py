@@ -14,7 +14,6 @@ from shelfwork.operators.frames import materialize, union_all
 from shelfwork.operators.ranking import top_per_group, with_position
 from shelfwork.operators.skew import join_spread, repeat_sorted
 from shelfwork.plans.holds import titled_holds
-from shelfwork.session import shuffle_partitions
 from shelfwork.sources.tables import Tables
 
 LIST_LENGTH = 10
@@ -25,6 +24,9 @@ _ITERATIONS = 8
 # How much more a request says about a patron than the absence of one.
 _REQUEST_CONFIDENCE = 10.0
 _SEED = 1
+# The work is divided by its amount, so the result does not depend on the session's settings.
+_FEWEST_BLOCKS = 8
+_REQUESTS_PER_BLOCK = 2_000_000
 
 
 def requests_within(tables: Tables, window: DayWindow) -> DataFrame:
@@ -70,7 +72,7 @@ def hit_counts(later_requests: DataFrame, **lists: DataFrame) -> DataFrame:
 
 def _strongest_tastes(requests: DataFrame, tastes: int) -> DataFrame:
     """Each patron's ``taste``. ALS takes 32-bit ids; two that hash alike merely share a taste."""
-    blocks = shuffle_partitions(requests.sparkSession)
+    blocks = _FEWEST_BLOCKS + requests.count() // _REQUESTS_PER_BLOCK
     model = ALS(
         rank=tastes,
         maxIter=_ITERATIONS,

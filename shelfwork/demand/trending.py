@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from shelfwork.catalogue.duplicates import duplicate_clusters
 from shelfwork.clock import Clock, DayWindow
 from shelfwork.functions.dates import local_day, window_ends
+from shelfwork.operators.frames import is_known_small, materialize
 from shelfwork.operators.ranking import nulls_last, top_per_group, top_ranked
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_title
+from shelfwork.plans.narrowing import only_records
+from shelfwork.session import broadcast_limit
 from shelfwork.sources.tables import Tables
 
 COLUMNS = "rank BIGINT, bib_number STRING, title STRING, author STRING, holds_on_title BIGINT"
 COLUMN_NAMES = ("rank", "bib_number", "title", "author", "holds_on_title")
 
 _DAYS_PER_WEEK = 7
+_SHORTLIST_FACTOR = 10
+_ID_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -42,10 +47,24 @@ def trending(tables: Tables, clock: Clock, rules: TrendingRules = TrendingRules(
 
 
 def rank_titles(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
-    """Make the list from ``holds_on_title`` per bib."""
-    order = [F.desc("holds_on_title"), *nulls_last("bib_number", "title", "author")]
-    entries = list_entries(tables, counts, rules)
-    return top_ranked(entries, order, rules.length).select(*COLUMN_NAMES)
+    """Make the list from ``holds_on_title`` per bib.
+
+    To spare a large catalogue the shuffle, only the titles with the highest counts are looked up
+    at first. That list stands if no title that was left out could reach or tie its last place;
+    otherwise all titles are looked up.
+    """
+    shortlist = rules.length * _SHORTLIST_FACTOR
+    is_too_long = shortlist * _ID_BYTES > broadcast_limit(tables.spark)
+    if is_too_long or is_known_small(records.titles(tables)):
+        return _ranked(tables, counts, rules)
+    counts = materialize(counts.where(F.col("holds_on_title") >= rules.min_holds))
+    leaders = materialize(counts.orderBy(*_most_held_first()).limit(shortlist))
+    found, fewest = leaders.agg(F.count("*"), F.min("holds_on_title")).first()
+    of_leaders = only_records(tables, leaders.select("bib_record_id"))
+    ranking = materialize(_ranked(of_leaders, leaders, rules))
+    if found < shortlist or ranking.where(F.col("holds_on_title") > fewest).count() == rules.length:
+        return ranking
+    return _ranked(tables, counts, rules)
 
 
 def list_entries(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
@@ -131,5 +150,11 @@ def trending_merged_works(
     )
 
 
+def _ranked(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
+    order = [F.desc("holds_on_title"), *nulls_last("bib_number", "title", "author")]
+    entries = list_entries(tables, counts, rules)
+    return top_ranked(entries, order, rules.length).select(*COLUMN_NAMES)
+
+
 def _most_held_first() -> list[Column]:
     return [F.desc("holds_on_title"), F.asc("bib_record_id")]

@@ -1,7 +1,6 @@
 """Single steps of the expiry job, for tracing why a patron was or was not written to."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwork.clock import SAMPLE_CLOCK, Clock
 from shelfwork.expiry import notices, patrons

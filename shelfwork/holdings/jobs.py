@@ -85,10 +85,10 @@ def export_marc(
 
 def written_records(files: FileSet) -> DataFrame:
     """The records of the last export as they are in the files, with their titles' ids."""
-    outputs = files.manifest().select("key", F.substring_index("output", "/", -1).alias("file_name"))
+    file_name = F.substring_index("output", "/", -1).alias("file_name")
     return (
         files.read()
-        .join(outputs.distinct(), "key")
+        .join(files.manifest().select("key", file_name).distinct(), "key")
         .withColumnRenamed("key", "library")
         .join(files.latest().read("contents"), ["library", "position"])
         .select("library", "record_id", "file_name", "marc")

@@ -36,6 +36,7 @@ def join_spread(
     *,
     by: str,
     like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """``many.join(lookup, on, how)``, with the hot keys of ``many`` spread over all tasks.
 
@@ -45,11 +46,16 @@ def join_spread(
 
     Pass a table scan as ``like`` to look for hot keys there when ``many`` is costly to compute.
     Which keys are found affects the balance of the tasks, never the result.
+
+    ``distinct`` drops the repeated rows of ``many``: within the join's own shuffle if no key is
+    hot, and before it otherwise.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"cannot spread a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     hot = hot_keys(many if like is None else like, keys[0])
+    if distinct:
+        many = (many if hot else many.repartition(*keys)).distinct()
     if not hot:
         return many.join(lookup, keys, how)
     salted, repeated = _salt(many, lookup, keys[0], hot, by, "_salt")

@@ -1,6 +1,6 @@
-"""Cutting the fixed tables down to what one batch of a feed is about.
+"""Cutting the tables down to what concerns a few records, such as one batch of a feed.
 
-The batch plans group and shuffle whole tables. Given only the rows that a small batch can reach,
+The jobs' plans group and shuffle whole tables. Given only the rows that a few records can reach,
 the same plans scan those tables but shuffle next to nothing.
 """
 
@@ -30,18 +30,26 @@ def narrowed_to(tables: Tables, record_ids: DataFrame) -> Tables:
     """
     if is_known_small(tables[_LINKS]):
         return tables
-    ids = materialize(record_ids.toDF("_wanted").distinct())
+    ids = materialize(record_ids.distinct())
     if not fits_broadcast(ids):
         return tables
     links = materialize(_about(tables[_LINKS], "item_record_id", ids))
     with_titles = materialize(ids.union(links.select("bib_record_id")).distinct())
     if not fits_broadcast(with_titles):
         return tables
-    narrowed = {
-        name: _about(tables[name], column, with_titles) for name, column in _RECORD_COLUMNS.items()
-    }
-    return tables.with_tables(**narrowed, **{_LINKS: links})
+    return only_records(tables, with_titles).with_tables(**{_LINKS: links})
+
+
+def only_records(tables: Tables, few_ids: DataFrame) -> Tables:
+    """The tables with only the rows of some records, whose ids must fit a broadcast.
+
+    Links, text fields and subfields stay whole.
+    """
+    return tables.with_tables(
+        **{name: _about(tables[name], column, few_ids) for name, column in _RECORD_COLUMNS.items()}
+    )
 
 
 def _about(rows: DataFrame, column: str, few_ids: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(few_ids), F.col(column) == F.col("_wanted"), "left_semi")
+    wanted = F.broadcast(few_ids.toDF("_wanted"))
+    return rows.join(wanted, F.col(column) == F.col("_wanted"), "left_semi")

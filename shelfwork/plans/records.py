@@ -75,10 +75,7 @@ def links(tables: Tables) -> DataFrame:
 
 def linked_copies(tables: Tables, copies: DataFrame, how: str = "inner") -> DataFrame:
     """Each distinct link, joined to what ``copies`` says about its ``item_id``."""
-    every_link = links(tables)
-    return join_spread(
-        every_link.distinct(), copies, "item_id", how, by="bib_record_id", like=every_link
-    )
+    return join_spread(links(tables), copies, "item_id", how, by="bib_record_id", distinct=True)
 
 
 def join_to_titles(

@@ -66,7 +66,7 @@ def _convert(value: object, wanted: type, where: str) -> object:
         types = get_type_hints(wanted)
         if unknown := sorted(value.keys() - types.keys()):
             raise ValueError(f"{where} has no {', '.join(unknown)}")
-        fields = {key: _convert(entry, types[key], f"{where}.{key}") for key, entry in value.items()}
+        fields = {key: _convert(value[key], types[key], f"{where}.{key}") for key in value}
         try:
             return wanted(**fields)
         except (TypeError, ValueError) as error:

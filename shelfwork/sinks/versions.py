@@ -58,15 +58,16 @@ class Version:
     def notes(self) -> dict:
         """What the writer leaves for readers in the marker.
 
-        ``schemas`` has those of the version's tables. For an output that is replaced part by part,
-        ``parts`` names the version that holds each.
+        ``tables`` describes the version's tables, so that even empty ones can be read. For an
+        output that is replaced part by part, ``parts`` names the version that holds each.
         """
         marker = self.marker
-        return json.loads(marker.read_bytes()) if marker.exists() else {"schemas": {}, "parts": {}}
+        return json.loads(marker.read_bytes()) if marker.exists() else {"tables": {}, "parts": {}}
 
     def write(self, rows: DataFrame, table: str = "", partition_by: Sequence[str] = ()) -> None:
         """Store rows as Parquet in this version, in a subfolder if ``table`` names one."""
-        self.notes["schemas"][table] = rows.schema.jsonValue()
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        self.notes["tables"][table] = layout
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet((self.folder / table).uri)
@@ -76,19 +77,17 @@ class Version:
         writes = [partial(self.write, rows, name) for name, rows in tables.items()]
         concurrently(self.root.spark, *writes)
 
-    def schema(self, table: str = "") -> StructType:
-        """The schema that a table was written with, known even if it has no rows."""
-        return StructType.fromJson(self.notes["schemas"][table])
-
     def read(self, table: str = "") -> DataFrame:
         """The rows that ``write`` stored."""
         return self.read_folders([self.folder / table], table)
 
     def read_folders(self, folders: Sequence[StoragePath], table: str = "") -> DataFrame:
         """Folders of this or earlier versions in one scan, under this version's schema."""
-        schema = self.schema(table)
-        base = self.folder / table if table else self.root
-        reader = self.root.spark.read.schema(schema).option("basePath", base.uri)
+        layout = self.notes["tables"][table]
+        schema = StructType.fromJson(layout["schema"])
+        reader = self.root.spark.read.schema(schema)
+        if layout["partition_by"] and not table:
+            reader = reader.option("basePath", self.root.uri)
         return reader.parquet(*[folder.uri for folder in folders]).select(*schema.names)
 
 

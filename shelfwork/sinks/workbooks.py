@@ -97,7 +97,8 @@ class WorkbookLayout(Layout):
     """A landscape sheet with gridlines, a centred page header, bold labels and wrapped cells.
 
     ``columns`` is DDL. Numeric columns give number cells. All others give text cells, which are
-    never formulas and are cut at the format's limit.
+    never formulas and are cut at the format's limit. Writing fails if a sheet's XML exceeds
+    2 GiB; lower ``rows_per_file`` for rows as wide as that.
     """
 
     columns: str

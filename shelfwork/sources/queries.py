@@ -33,9 +33,9 @@ def sql_file_report(
 ) -> DataFrame:
     """The recent items of each location, from a report that is kept as a SQL file."""
     tables = Tables(spark, data_dir)
-    first_day = NewItemRules().window(clock).first_day
+    period = {"first_day": NewItemRules().window(clock).first_day}
     return union_all(
-        run_sql_report(tables, "items_added_at_location", {"location": code, "first_day": first_day})
+        run_sql_report(tables, "items_added_at_location", period | {"location": code})
         for code in locations
     )
 

@@ -9,11 +9,11 @@ from shelfwork.checkins import errors
 from shelfwork.checkins.errors import SETTLE_SECONDS
 from shelfwork.functions.dates import seconds_between
 from shelfwork.plans import records
+from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
 from shelfwork.session import concurrently
 from shelfwork.sinks.tables import Table
 from shelfwork.streaming.feeds import drain, drain_batches, stream_output
-from shelfwork.streaming.narrowing import narrowed_to
 
 _CORRECTIONS, _MATCHES = "checkin_corrections", "loan_matches"
 _CASE = ["item_id", "message"]

@@ -10,11 +10,11 @@ from shelfwork.functions.dates import local_day
 from shelfwork.operators.frames import materialize
 from shelfwork.operators.skew import join_spread
 from shelfwork.plans.holds import holds_per_title, roll_up_to_titles
+from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
 from shelfwork.session import concurrently
 from shelfwork.sinks.tables import DayTable, Table
 from shelfwork.streaming.feeds import drain_batches, stream_output
-from shelfwork.streaming.narrowing import narrowed_to
 
 _INGEST, _TRENDING, _WINDOWS = "hold_ingest", "trending", "hold_windows"
 

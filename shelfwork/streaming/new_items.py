@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from shelfwork.new_items.report import GRAIN, NewItemRules, merge_members, report_members, summarise
 from shelfwork.operators.frames import join_nulls_equal, materialize
+from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
 from shelfwork.sinks.tables import Table
 from shelfwork.streaming.feeds import drain_batches, stream_output
-from shelfwork.streaming.narrowing import narrowed_to
 
 
 def live_report(run: Run) -> Table:

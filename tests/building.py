@@ -26,13 +26,13 @@ AWKWARD_TEXTS = [
     "back\\slash\\",
     "line\nfeed",
     "both\r\nends\r",
-    "tab\tbell\x07nul\x00￿",
+    "tab\tbell\x07nul\x00\uffff",
     "<b>&amp;'",
     "_x0041_ _x005F_",
     "{first} 100% %s",
     "Straße",
     "éclair 漢字 \U0001f4da",
-    "～",
+    "\uff5e",
 ]
 
 
@@ -132,12 +132,7 @@ class MessyTables:
             ],
             subfield=self._repeat(300, lambda: (point(bibs), *self._subfield())),
             patron_record=[
-                (
-                    key,
-                    time(30, 31, 25),
-                    pick(1, 12, 110, 312, 9, None),
-                    pick(None, [], [None], *[[(text(), text()) for _ in range(n)] for n in (1, 1, 2)]),
-                )
+                (key, time(30, 31, 25), pick(1, 12, 110, 312, 9, None), self._names())
                 for key in self._most(patrons)
             ],
             statistic_group=[
@@ -189,9 +184,13 @@ class MessyTables:
             "Sun Oct 10 1582 12:00AM",
         )
         login = self._pick(*self.logins, "desk1", "nobody")
-        route = self._pick(f" from {login} to main", f" from {login} to a to b", f" from {login}", "")
+        route = self._pick(*[f" from {login}{end}" for end in (" to main", " to a to b", "")], "")
         return f"{when}: {self._pick(*['IN TRANSIT'] * 9, 'in transit')}{route}"
 
+    def _names(self) -> list | None:
+        lists = [[(self._text(), self._text()) for _ in range(length)] for length in (1, 1, 2)]
+        return self._pick(None, [], [None], *lists)
+
     def _email(self) -> str | None:
         several = "b@example.org,\x0ba@example.org\tA@example.org a@@b @c junk"
         return self._pick("a@example.org", " z@example.org", several, self._text())
@@ -207,4 +206,5 @@ class MessyTables:
             self._text(),
         )
         control = self._pick(f"ocm{number:011d}", f"{number}-1", "local", "000", None)
-        return self._pick(("020", "a", isbn), ("020", self._pick("a", "z"), isbn), ("001", None, control))
+        code = self._pick("a", "z")
+        return self._pick(("020", "a", isbn), ("020", code, isbn), ("001", None, control))

@@ -1,11 +1,14 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.demand import jobs, queues
 from shelfwork.demand.trending import TrendingRules, trending
 from tests.building import utc
 from tests.comparing import rows_of
+from tests.conftest import session_settings
 
 RECENT, TOO_OLD = utc("2024-01-24T00:00:00"), utc("2024-01-23T23:59:59")
 
@@ -36,6 +39,28 @@ def test_trending_rolls_item_holds_up_and_breaks_ties_by_number(make_tables):
     assert trending(tables, SAMPLE_CLOCK, TrendingRules(min_holds=1, length=1)).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("holds_of", "described", "winner"),
+    [
+        (lambda bib: 40 - bib, range(30), "b99a"),
+        (lambda bib: 40 - bib, range(20, 30), "b79a"),
+        (lambda bib: 2, range(30), "b70a"),
+        (lambda bib: 2 * (bib < 3), range(30), "b97a"),
+    ],
+    ids=["clear leader", "leaders undescribed", "tie beyond the shortlist", "few titles"],
+)
+def test_shortlist_never_changes_the_list(spark, make_tables, holds_of, described, winner):
+    requested = [bib for bib in range(30) for _ in range(holds_of(bib))]
+    tables = make_tables(
+        record_metadata=[(bib, "b", 99 - bib) for bib in range(30)],
+        bib_record_property=[(bib,) for bib in described],
+        hold_request=[(key, bib, RECENT) for key, bib in enumerate(requested)],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}):
+        ranking = trending(tables, SAMPLE_CLOCK, TrendingRules(length=1))
+        assert rows_of(ranking, "bib_number") == [(winner,)]
+
+
 def test_trending_file(make_run):
     run = make_run(**with_holds((1, RECENT), (1, RECENT)))
     (path,) = jobs.export_trending(run, trending(run.tables, run.clock), "").files.paths()

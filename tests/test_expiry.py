@@ -30,10 +30,8 @@ def test_contact_is_the_smallest_of_each_part(make_tables):
 
 def test_only_the_exact_day_and_listed_types_are_due(make_tables):
     next_day = DUE + timedelta(seconds=1)
-    tables = make_tables(
-        patron_record=[(1, DUE, 1, ANN), (2, next_day, 9, ANN), (3, DUE, 9, ANN), (4, None, 1, ANN)],
-        varfield=emails(1, 2, 3, 4),
-    )
+    cards = [(1, DUE, 1, ANN), (2, next_day, 9, ANN), (3, DUE, 9, ANN), (4, None, 1, ANN)]
+    tables = make_tables(patron_record=cards, varfield=emails(1, 2, 3, 4))
     assert rows_of(patrons.contact_list(tables, SAMPLE_CLOCK), "patron_id") == [(1,)]
     rules = ExpiryRules(days_ahead=31, patron_types=(9,))
     assert rows_of(patrons.contact_list(tables, SAMPLE_CLOCK, rules), "patron_id") == [(2,)]

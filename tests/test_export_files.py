@@ -1,6 +1,5 @@
 import csv
 import io
-import re
 import zipfile
 from dataclasses import replace
 from pathlib import Path
@@ -118,7 +117,8 @@ def test_cells_are_numbers_or_plain_text_of_limited_length(export):
 
 def test_new_items_workbook_layout():
     workbook = WORKBOOK.empty_file()
-    sheet, styles = part_of(workbook, "xl/worksheets/sheet1.xml"), part_of(workbook, "xl/styles.xml")
+    sheet = part_of(workbook, "xl/worksheets/sheet1.xml")
+    styles = part_of(workbook, "xl/styles.xml")
     widths = [float(column.get("width")) for column in sheet.iterfind(".//{*}col")]
     assert widths == [10.29, 6.29, 12.71, 16.57, 24.71, 11.14, 18.47, 4.5, 4.5, 4.5]
     assert sheet.find("{*}pageSetup").get("orientation") == "landscape"
@@ -138,4 +138,4 @@ def test_workbook_package_has_every_part_that_it_points_to():
     targets += [link.get("Target") for link in part_of(workbook, "_rels/.rels")]
     targets += [f"xl/{x.get('Target')}" for x in part_of(workbook, "xl/_rels/workbook.xml.rels")]
     for target in filter(None, targets):
-        assert re.match("{http://schemas.openxmlformats.org/", part_of(workbook, target.lstrip("/")).tag)
+        assert "schemas.openxmlformats.org" in part_of(workbook, target.lstrip("/")).tag

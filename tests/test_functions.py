@@ -93,7 +93,8 @@ def test_note_routes(spark):
         "x: IN TRANSIT from a to b to be mended": ["a", "b "],
         "x: IN TRANSIT": ["", ""],
     }
-    assert_maps(spark, lambda n: F.array(transit.note_origin(n), transit.note_destination(n)), cases)
+    ends = (transit.note_origin, transit.note_destination)
+    assert_maps(spark, lambda note: F.array(*[end(note) for end in ends]), cases)
 
 
 @pytest.mark.parametrize(

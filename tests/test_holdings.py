@@ -22,11 +22,11 @@ def owned_books(*copies: tuple[int, str, str | None], **more: list) -> dict:
 
 
 def test_profiles_differ_in_their_status_filters(make_tables):
-    copies = [(1, "blma", "-"), (2, "blma", "w"), (3, "blma", None), (4, "cotx", "w"), (5, "x", "-")]
+    copies = [(1, "blma", "-"), (2, "blma", "w"), (3, "blma", None), (4, "cot", "w"), (5, "x", "-")]
     orders = [(1, 5, "q", 5), (2, 2, "a", 5), (3, 3, None, 8)]
     tables = make_tables(**owned_books(*copies, order_record=orders))
-    extract = profile_extract(tables, PROFILES)
-    assert rows_of(extract, "library", "record_id") == [("blm", 1), ("blm", 5), ("con", 3), ("con", 4)]
+    extracted = rows_of(profile_extract(tables, PROFILES), "library", "record_id")
+    assert extracted == [("blm", 1), ("blm", 5), ("con", 3), ("con", 4)]
     by_pattern = profile_extract(tables, [LibraryProfile("own", "^(x|c.t)", accounting_unit=0)])
     assert rows_of(by_pattern, "record_id") == [(4,), (5,)]
 
@@ -61,7 +61,7 @@ def test_export_splits_files_sets_oversize_aside_and_is_checked(make_run):
     run = make_run(**owned_books(*[(bib, "blma", "-") for bib in range(1, 5)], subfield=many_isbns))
     files = jobs.export_marc(run, layout=MarcLayout(rows_per_file=2))
     written = rows_of(jobs.written_records(files), "record_id", "file_name", "marc")
-    assert [row[:2] for row in written] == [(bib, "blm_holdings2024-01-30.mrc") for bib in (1, 3, 4)]
+    assert [row[:2] for row in written] == [(n, "blm_holdings2024-01-30.mrc") for n in (1, 3, 4)]
     assert rows_of(files.latest().read("oversize"), "library", "record_id") == [("blm", 2)]
     stored = b"".join(Path(path).read_bytes() for path in sorted(files.paths()))
     assert stored == b"".join(row[2] for row in written)
@@ -70,7 +70,8 @@ def test_export_splits_files_sets_oversize_aside_and_is_checked(make_run):
     # This file is made up for the test: a sound record, and then the start of another.
     (folder / "blm_holdings_stray.mrc").write_bytes(written[0][2] + b"00101")
     check = jobs.check_files(run, [str(folder)], files.manifest())
-    assert rows_of(check.records, "library", "isbns") == [("blm", f"{n:010d}") for n in (1, 1, 3, 4)]
+    found = rows_of(check.records, "library", "isbns")
+    assert found == [("blm", f"{n:010d}") for n in (1, 1, 3, 4)]
     assert rows_of(check.damage, "file_name", "offset", "damaged") == [
         ("blm_holdings_stray.mrc", 66, b"00101")
     ]

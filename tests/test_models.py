@@ -27,7 +27,8 @@ def run(spark, sample, tmp_path) -> Run:
 def holds(sample) -> list[tuple]:
     """Patron, title and week of every dated hold. The first held-out week is week 0."""
     columns = "patron_record_id, bib_record_id, floor((placed_date - DATE '2024-01-23') / 7)"
-    return tuples(run_sql(f"SELECT {columns} FROM ({TITLED_HOLDS_SQL}) WHERE placed NOTNULL", sample))
+    dated = f"SELECT {columns} FROM ({TITLED_HOLDS_SQL}) WHERE placed IS NOT NULL"
+    return tuples(run_sql(dated, sample))
 
 
 def without_later_holds(tables: Tables) -> Tables:

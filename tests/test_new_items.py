@@ -106,7 +106,8 @@ def test_history_overlaps_and_is_replaced_by_week(make_run):
 def test_location_without_new_items_still_gets_its_workbook(make_run):
     run = make_run(**one_title((10, "adfic", "1", NEW), (11, "ADFIC", "2", NEW)))
     addresses = {"adfic": "a@example.org", "jfic": "j@example.org"}
-    mailing = jobs.export_locations(run, report_rows(run.tables, run.clock), jobs.WORKBOOK, addresses)
+    report = report_rows(run.tables, run.clock)
+    mailing = jobs.export_locations(run, report, jobs.WORKBOOK, addresses)
     queued = rows_of(queue_deliveries(run, mailing), "attachment", "subject", "row_count")
     assert [(path.rpartition("/")[2], *rest) for path, *rest in queued] == [
         ("new_items_adfic_2024-01-30.xlsx", "Weekly New Report", 1),

@@ -1,12 +1,12 @@
 """Every ready-made query returns what its plain SQL states."""
 
-import inspect
 import pkgutil
 from importlib import import_module
 
 import pytest
 
 import shelfwork
+from shelfwork.ready_made import ready_made_queries
 from tests.comparing import assert_matches_sql
 
 # A query's SQL has the query's name, unless several queries compute the same thing.
@@ -38,19 +38,13 @@ WITHOUT_SQL = {
     "title_recommendations",
 }
 
-MEMBERS = [
-    member
+STATEMENTS = {
+    name: statement
     for module in pkgutil.walk_packages(shelfwork.__path__, "shelfwork.")
-    for member in vars(import_module(module.name)).items()
-]
-STATEMENTS = {name: value for name, value in MEMBERS if name.endswith("_SQL")}
-QUERIES = {
-    name: value
-    for name, value in MEMBERS
-    if inspect.isfunction(value)
-    and not name.startswith("_")
-    and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    if module.name.endswith(".sql")
+    for name, statement in vars(import_module(module.name)).items()
 }
+QUERIES = ready_made_queries()
 WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL)
 LOOKUPS = [name for name in WITH_SQL if QUERIES[name].__module__.endswith(".lookups")]
 REPORTS = [name for name in WITH_SQL if name not in LOOKUPS]

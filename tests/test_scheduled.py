@@ -5,11 +5,12 @@ import pytest
 from shelfwork.checkins.jobs import audit_log, request_outbox
 from shelfwork.cli import main
 from shelfwork.delivery.outbox import alert_outbox
+from shelfwork.expiry.notices import notice_outbox
 from shelfwork.scheduled.drills import Outage, RunWithOutage, outbox_dispatch
 from shelfwork.scheduled.runner import run_jobs, run_log
 from shelfwork.scheduled.settings import Settings
 from shelfwork.sources.tables import SourceError
-from tests.building import lent_in_transit, note
+from tests.building import lent_in_transit, note, utc
 from tests.comparing import rows_of
 
 CORRECTION = ["checkin_correction_run"]
@@ -36,7 +37,8 @@ def test_broken_job_alerts_and_its_restart_doubles_nothing(run):
         record = run_jobs(run, CORRECTION)
     assert rows_of(record, "status", "row_count", "times_published") == [("done", 1, 1)]
     assert rows_of(run_log(run).read(), "status") == [("done",), ("failed",)]
-    assert rows_of(alert_outbox(run).read(), "subject") == [("correct checkin errors script error",)]
+    alerts = alert_outbox(run).read()
+    assert rows_of(alerts, "subject") == [("correct checkin errors script error",)]
     assert audit_log(run).read().count() == request_outbox(run).read().count() == 1
 
 
@@ -75,8 +77,9 @@ def test_bad_settings_end_the_command_before_it_starts(run, tmp_path, text):
 
 
 def test_command_line_runs_jobs_with_settings(run, tmp_path):
-    (tmp_path / "slow.toml").write_text("settle_seconds = 86400")
-    assert command(run, "run", "--jobs", *CORRECTION, "--settings", str(tmp_path / "slow.toml")) == 0
+    settings = tmp_path / "slow.toml"
+    settings.write_text("settle_seconds = 86400")
+    assert command(run, "run", "--jobs", *CORRECTION, "--settings", str(settings)) == 0
     assert rows_of(run_log(run).read(), "job", "row_count") == [(*CORRECTION, 0)]
 
 
@@ -90,6 +93,21 @@ def test_command_line_runs_a_sql_report(run, capsys):
     assert rows_of(run.spark.read.parquet(capsys.readouterr().out.strip())) == [("t", 1, 1)]
 
 
+def test_command_line_runs_a_ready_made_query_at_the_given_time(run, capsys):
+    assert command(run, "query", "loan_ages", "--run-time", "2024-01-30T08:00:30Z") == 0
+    assert rows_of(run.spark.read.parquet(capsys.readouterr().out.strip())) == [(1, 30.0)]
+
+
+def test_command_line_backfills_and_streams_into_one_outbox(make_run, tmp_path):
+    cards = [(day, utc(f"2024-02-{day}"), 1, [("A", "B")]) for day in (27, 28, 29)]
+    run = make_run(patron_record=cards, varfield=[(n, "z", "a@example.org") for n, *_ in cards])
+    run.tables["patron_record"].write.parquet(str(tmp_path / "feeds" / "patron_record"))
+    assert command(run, "stream", "notices", "--feeds", str(tmp_path / "feeds")) == 0
+    assert command(run, "backfill", "notices", "--since", "2024-01-29") == 0
+    outbox = notice_outbox(run).read()
+    assert rows_of(outbox, "patron_id", "written_by") == [(28, "backfill"), (29, "stream")]
+
+
 def test_dispatch_drill_ends_with_everything_sent(spark, small_sample):
     outcomes = outbox_dispatch(spark, small_sample).select("channel", "status", "attempts")
     assert rows_of(outcomes.distinct()) == [

@@ -101,10 +101,10 @@ def test_separate_tables_are_folded_into_the_declared_ones(spark, make_tables):
     def table(columns: str, *rows: tuple):
         return literal_rows(spark, rows, columns)
 
-    item_columns = "location_code string, item_status_code string"
+    item_columns = "id int, location_code string, item_status_code string"
     folded = make_tables().with_tables(
         item_record=folding.fold_items(
-            table(f"id int, {item_columns}, checkout_statistic_group_code_num int", (1, "a", "t", 5)),
+            table(f"{item_columns}, checkout_statistic_group_code_num int", (1, "a", "t", 5)),
             table("id int, barcode string, record_creation_date_gmt timestamp", (1, "007", None)),
         ),
         order_record=folding.fold_orders(

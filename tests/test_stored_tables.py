@@ -32,6 +32,11 @@ def test_replacement_hides_everything_before_it(root, rows):
     assert rows_of(table.read()) == [(TUESDAY, 2), (None, 3)]
 
 
+def test_column_may_have_the_name_of_the_version_folders(root, rows):
+    stored = Table(root).replace(rows((MONDAY, 1)).toDF("day", "version"))
+    assert rows_of(stored) == [(MONDAY, 1)]
+
+
 def test_failed_write_leaves_the_earlier_rows(root, rows):
     table = Table(root)
     table.replace(rows((MONDAY, 1)))

@@ -12,9 +12,9 @@ from shelfwork import Tables
 from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.expiry.notices import notice_outbox, queue_notices
 from shelfwork.new_items.report import report_rows
+from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.streaming import checkins, holds, new_items, notices
 from shelfwork.streaming.feeds import read_feed
-from shelfwork.streaming.narrowing import narrowed_to
 from tests.building import lent_in_transit, note, utc
 from tests.comparing import rows_of
 from tests.conftest import session_settings
@@ -110,7 +110,7 @@ def test_later_copy_updates_its_row_without_counting_the_title_again(make_run, a
 
 def test_stream_and_daily_job_share_one_outbox(make_run, arrive):
     cards = [(key, utc("2024-02-29"), 1, [("A", "B")]) for key in (1, 2)]
-    run = make_run(patron_record=cards[:1], varfield=[(key, "z", "a@example.org") for key in (1, 2)])
+    run = make_run(patron_record=cards[:1], varfield=[(n, "z", "a@example.org") for n in (1, 2)])
     queue_notices(run)
     same_day = (2, utc("2024-02-29T04:00:00"), 1, [("A", "B")])
     notices.follow_expiring_cards(run, arrive("patron_record", *cards, *cards, same_day))
