@@ -23,13 +23,7 @@ def duplicate_clusters(tables: Tables) -> DataFrame:
             (records.control_number_fields(tables), "control_number", records.CONTROL_NUMBER_TAG),
         )
     )
-    of_described = join_spread(
-        identifiers,
-        described,
-        "bib_record_id",
-        by="identifier",
-        like=tables["subfield"].withColumnRenamed("record_id", "bib_record_id"),
-    )
+    of_described = records.join_subfields(tables, identifiers, described, "identifier")
     groups = connected_groups(of_described, "bib_record_id", "identifier")
     return described.join(groups, "bib_record_id", "left").select(
         "bib_record_id",

@@ -29,7 +29,7 @@ WITH runs AS (
     SELECT *, list_transform(regexp_extract_all(run, '.'),
                              lambda digit: instr('0123456789X', digit) - 1) AS digits
     FROM runs
-), judged AS (
+), rated AS (
     SELECT *, CASE
         WHEN coalesce(run, '') = '' THEN 'missing'
         WHEN NOT regexp_full_match(run, '97[89][0-9]{{10}}|[0-9]{{9}}[0-9X]') THEN 'bad_form'
@@ -46,7 +46,7 @@ SELECT record_id, content, exported, verdict,
        CASE WHEN verdict <> 'valid' THEN NULL WHEN length(run) = 13 THEN run
             ELSE '978' || left(run, 9) || (10 - stem % 10) % 10 END AS isbn13,
        coalesce(verdict = 'valid' AND exported = run, false) AS export_ok
-FROM judged
+FROM rated
 """
 
 TITLE_VOLUME_STATUS_SQL = f"""

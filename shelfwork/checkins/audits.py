@@ -16,11 +16,9 @@ from shelfwork.sources.tables import Tables
 
 def uncorrected(tables: Tables, clock: Clock, settle_seconds: float = SETTLE_SECONDS) -> DataFrame:
     """Copies on loan and in transit that the correction job passes over, with the reason."""
-    known_logins = errors.staff_logins(tables).select("username").distinct()
     settled = errors.is_settled(clock, settle_seconds)
     note_counts = (
-        errors.transit_notes(tables, clock)
-        .join(known_logins, F.col("origin_loc") == F.col("username"), "left")
+        errors.with_username(tables, errors.transit_notes(tables, clock))
         .groupBy("item_id")
         .agg(
             F.count_if("readable").alias("readable"),

@@ -63,15 +63,22 @@ def is_settled(clock: Clock, settle_seconds: float = SETTLE_SECONDS) -> Column:
 
 
 def staff_logins(tables: Tables) -> DataFrame:
-    """Each ``username`` with the ``checkin_stat_group_code`` of its service point."""
-    return tables["statistic_group"].select(
+    """Each ``username``, as the ``origin_loc`` of a note, with its ``checkin_stat_group_code``."""
+    logins = tables["statistic_group"].select(
         F.explode("logins").alias("username"), F.col("code").alias("checkin_stat_group_code")
     )
+    return logins.withColumn("origin_loc", F.col("username"))
 
 
 def with_sender(tables: Tables, notes: DataFrame) -> DataFrame:
     """Each note with every staff login that its origin names exactly; other notes drop out."""
-    return notes.join(staff_logins(tables), F.col("origin_loc") == F.col("username"))
+    return join_spread(notes, staff_logins(tables), "origin_loc", by="item_id")
+
+
+def with_username(tables: Tables, notes: DataFrame) -> DataFrame:
+    """Each note once, with its origin as ``username`` if that is a staff login."""
+    known = staff_logins(tables).select("origin_loc", "username").distinct()
+    return join_spread(notes, known, "origin_loc", "left", by="item_id")
 
 
 def in_transit(tables: Tables) -> DataFrame:
@@ -84,13 +91,16 @@ def lent_and_in_transit(tables: Tables) -> DataFrame:
 
     ``checkout_stat_group_code`` is null if that service point is unknown.
     """
-    lenders = tables["statistic_group"].select(
-        F.col("code").alias("checkout_stat_group_code"),
-        F.col("name").alias("checkout_stat_group_name"),
+    lent_at = "checkout_statistic_group_code_num"
+    lenders = tables["statistic_group"].select("code", "code", "name")
+    return join_spread(
+        in_transit(tables).join(records.loans(tables), "item_id"),
+        lenders.toDF(lent_at, "checkout_stat_group_code", "checkout_stat_group_name"),
+        lent_at,
+        "left",
+        by="item_id",
+        like=in_transit(tables),
     )
-    lent_there = F.col("checkout_statistic_group_code_num") == F.col("checkout_stat_group_code")
-    lent = in_transit(tables).join(records.loans(tables), "item_id")
-    return lent.join(lenders, lent_there, "left")
 
 
 def suspects(tables: Tables) -> DataFrame:

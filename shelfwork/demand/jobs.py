@@ -76,12 +76,13 @@ def store_forecast(run: Run) -> DataFrame:
 
 def store_recommendations(run: Run) -> DataFrame:
     """Publish each patron's titles, with their hits and those of the most requested titles."""
-    earlier = recommendations.earlier_requests(run.tables, run.clock)
-    later = recommendations.requests_within(run.tables, run.clock.window(run.clock.run_date))
-    popular = materialize(recommendations.most_requested(earlier))
-    return publish_predictions(
-        run.dated_output("demand", "recommendations"),
-        recommendations.recommend(earlier, popular),
-        lambda lists: recommendations.hit_counts(later, hits=lists, most_requested_hits=popular),
-        run.clock.run_id,
-    )
+    model = recommendations.Recommender(recommendations.earlier_requests(run.tables, run.clock))
+
+    def count_hits(lists: DataFrame) -> DataFrame:
+        since = run.clock.window(run.clock.run_date)
+        later = materialize(recommendations.requests_within(run.tables, since))
+        popular = model.most_requested(later)
+        return recommendations.hit_counts(later, hits=lists, most_requested_hits=popular)
+
+    folder = run.dated_output("demand", "recommendations")
+    return publish_predictions(folder, model.recommend(), count_hits, run.clock.run_id)

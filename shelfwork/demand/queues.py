@@ -2,29 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.functions.codes import UNUSABLE_STATUSES, has_status_outside
+from shelfwork.operators.frames import materialize
 from shelfwork.operators.ranking import nulls_last, with_position
-from shelfwork.operators.skew import join_spread
+from shelfwork.operators.skew import hot_keys, join_spread
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_title, titled_holds
 from shelfwork.sources.tables import Tables
 
+_HOLD = ("hold_id", "bib_record_id", "patron_record_id")
+_LINE_ORDER = ("placed_gmt", "hold_id")
+
 
 def queue_positions(tables: Tables) -> DataFrame:
-    """Each hold's place in its title's line, and whether its patron is already further ahead."""
-    holds = titled_holds(tables).drop("record_id", "pickup_location_code", "is_item")
-    line = with_position(
-        holds, ["bib_record_id"], nulls_last("placed_gmt", "hold_id"), group_size="queue_length"
-    ).select("hold_id", "bib_record_id", "patron_record_id", "position", "queue_length")
-    first_requests = (
-        line.groupBy("bib_record_id", "patron_record_id")
-        .agg(F.min_by("hold_id", "position").alias("hold_id"))
-        .select("hold_id", F.lit(False).alias("is_repeat"))
-    )
-    return line.join(first_requests, "hold_id", "left").fillna({"is_repeat": True})
+    """Each hold's place in its title's line, and whether its patron is already further ahead.
+
+    Lines that fit a task need a single shuffle. The few that don't are numbered in slices.
+    """
+    holds = materialize(titled_holds(tables).select(*_HOLD, "placed_gmt"))
+    hot_titles = hot_keys(holds, "bib_record_id")
+    is_long = F.col("bib_record_id").isin(*hot_titles)
+    short_lines = _short_lines(holds.where(~is_long))
+    return short_lines.unionByName(_long_lines(holds.where(is_long))) if hot_titles else short_lines
 
 
 def demand_per_copy(tables: Tables) -> DataFrame:
@@ -106,6 +108,27 @@ def purchase_candidates(
     )
 
 
+def _short_lines(holds: DataFrame) -> DataFrame:
+    line = Window.partitionBy("bib_record_id")
+    position = F.row_number().over(line.orderBy(*nulls_last(*_LINE_ORDER))).cast("long")
+    own_first = F.min("position").over(Window.partitionBy("bib_record_id", "patron_record_id"))
+    return holds.select(
+        *_HOLD, position.alias("position"), F.count("*").over(line).alias("queue_length")
+    ).withColumn("is_repeat", F.col("position") > own_first)
+
+
+def _long_lines(holds: DataFrame) -> DataFrame:
+    numbered = with_position(
+        holds, ["bib_record_id"], nulls_last(*_LINE_ORDER), group_size="queue_length"
+    ).drop("placed_gmt")
+    first_requests = (
+        numbered.groupBy("bib_record_id", "patron_record_id")
+        .agg(F.min_by("hold_id", "position").alias("hold_id"))
+        .select("hold_id", F.lit(False).alias("is_repeat"))
+    )
+    return numbered.join(first_requests, "hold_id", "left").fillna({"is_repeat": True})
+
+
 def _waiting_order() -> Column:
     """A value that is smaller for the hold that has waited longer; no time counts as newest."""
     return F.struct(F.col("placed_gmt").isNull().alias("is_undated"), "placed_gmt", "id")

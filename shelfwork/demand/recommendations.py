@@ -1,8 +1,8 @@
 """Titles for each patron, from what patrons of the same taste requested.
 
 A non-negative factorisation of who requested what finds the tastes, and each patron joins their
-strongest one. Each taste ranks its titles once. A patron with *n* requests finds ten new titles
-within its first *n* + 10 places, so no patron is ever scored against the whole catalogue.
+strongest one. Each taste ranks its titles once, in a *chart*. A patron with *n* requests finds ten
+new titles within its first *n* + 10 places, so nobody is scored against the whole catalogue.
 """
 
 from pyspark.ml.recommendation import ALS
@@ -20,6 +20,8 @@ LIST_LENGTH = 10
 TASTES = 16
 
 _PATRON, _TITLE = "patron_record_id", "bib_record_id"
+# Tastes are numbered from 1. This one stands for all patrons together.
+_EVERYONE = 0
 _ITERATIONS = 8
 # How much more a request says about a patron than the absence of one.
 _REQUEST_CONFIDENCE = 10.0
@@ -36,31 +38,47 @@ def requests_within(tables: Tables, window: DayWindow) -> DataFrame:
 
 def earlier_requests(tables: Tables, clock: Clock) -> DataFrame:
     """Who requested what before the run date: all that recommendations are learned from."""
-    return materialize(requests_within(tables, clock.window(last_day=clock.day(-1))))
-
-
-def most_requested(requests: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """For each patron, the titles new to them that most other patrons requested."""
-    return _best_unrequested(requests.withColumn("taste", F.lit(0)), length)
-
-
-def recommend(
-    requests: DataFrame, fallback: DataFrame, length: int = LIST_LENGTH, tastes: int = TASTES
-) -> DataFrame:
-    """Ranked new titles per patron. ``score`` is how many patrons of their taste requested one.
-
-    Where a taste runs out of titles, the patron's ``fallback`` list follows with scores below 1.
-    """
-    if requests.isEmpty():
-        return fallback
-    with_taste = join_spread(requests, _strongest_tastes(requests, tastes), _PATRON, by=_TITLE)
-    by_taste = _best_unrequested(materialize(with_taste), length)
-    candidates = (
-        union_all([by_taste, fallback.withColumn("score", 1 / (F.col("rank") + 1))])
-        .groupBy(_PATRON, _TITLE)
-        .agg(F.max("score").alias("score"))
-    )
-    return _ranked(candidates, length)
+    return requests_within(tables, clock.window(last_day=clock.day(-1)))
+
+
+class Recommender:
+    """Tastes and their charts, learned from distinct requests."""
+
+    def __init__(self, requests: DataFrame, tastes: int = TASTES) -> None:
+        self._requests = materialize(requests)
+        self._patrons = materialize(_with_strongest_taste(self._requests, tastes))
+        self._charts = _charts(self._requests, self._patrons)
+
+    def recommend(self, length: int = LIST_LENGTH) -> DataFrame:
+        """Ranked new titles per patron. ``score`` is how many of their taste requested a title.
+
+        Where a taste runs out of titles, everyone's chart follows, with negative scores.
+        """
+        sizes = self._charts.groupBy("taste").agg(F.count("*").alias("charted"))
+        runs_out = F.col("charted") - F.col("requested") < length
+        charts = F.array_compact(F.array("taste", F.when(runs_out, _EVERYONE)))
+        readers = join_spread(self._patrons, sizes, "taste", by=_PATRON)
+        return self._first_unrequested(readers.withColumn("taste", F.explode(charts)), length)
+
+    def most_requested(self, patrons: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+        """For the given patrons, the titles new to them that were most widely requested."""
+        readers = self._patrons.join(patrons.select(_PATRON).distinct(), _PATRON)
+        return self._first_unrequested(readers.withColumn("taste", F.lit(_EVERYONE)), length)
+
+    def _first_unrequested(self, readers: DataFrame, length: int) -> DataFrame:
+        place = F.concat_ws(":", "taste", "position").alias("place")
+        places = repeat_sorted(
+            materialize(readers), F.col("requested") + length, [_PATRON], counter="position"
+        ).select(_PATRON, place)
+        candidates = (
+            join_spread(places, self._charts.select(place, _TITLE, "score"), "place", by=_PATRON)
+            .groupBy(_PATRON, _TITLE)
+            .agg(F.max("score").alias("score"))
+            .join(self._requests.withColumn("is_known", F.lit(True)), [_PATRON, _TITLE], "left")
+            .where(F.col("is_known").isNull())
+        )
+        best = top_per_group(candidates, [_PATRON], [F.desc("score"), _TITLE], length)
+        return best.select(_PATRON, "rank", _TITLE, "score")
 
 
 def hit_counts(later_requests: DataFrame, **lists: DataFrame) -> DataFrame:
@@ -70,9 +88,16 @@ def hit_counts(later_requests: DataFrame, **lists: DataFrame) -> DataFrame:
     return hits.agg(*[F.count_if(F.col("source") == name).alias(name) for name in lists])
 
 
-def _strongest_tastes(requests: DataFrame, tastes: int) -> DataFrame:
-    """Each patron's ``taste``. ALS takes 32-bit ids; two that hash alike merely share a taste."""
-    blocks = _FEWEST_BLOCKS + requests.count() // _REQUESTS_PER_BLOCK
+def _with_strongest_taste(requests: DataFrame, tastes: int) -> DataFrame:
+    """Each patron's ``taste``, and the number of titles that they have ``requested``.
+
+    ALS takes 32-bit ids. Two patrons whose ids hash alike merely share a taste.
+    """
+    patrons = requests.groupBy(_PATRON).agg(F.count("*").alias("requested"))
+    request_count = requests.count()
+    if not request_count:
+        return patrons.withColumn("taste", F.lit(1))
+    blocks = _FEWEST_BLOCKS + request_count // _REQUESTS_PER_BLOCK
     model = ALS(
         rank=tastes,
         maxIter=_ITERATIONS,
@@ -83,27 +108,18 @@ def _strongest_tastes(requests: DataFrame, tastes: int) -> DataFrame:
         numItemBlocks=blocks,
         seed=_SEED,
     ).fit(requests.select(F.hash(_PATRON), F.hash(_TITLE), F.lit(1)).toDF("user", "item", "rating"))
-    return (
-        requests.select(_PATRON)
-        .distinct()
-        .join(model.userFactors, F.hash(_PATRON) == F.col("id"))
-        .select(_PATRON, F.array_position("features", F.array_max("features")).alias("taste"))
-    )
+    strongest = F.array_position("features", F.array_max("features")).alias("taste")
+    factors = patrons.join(model.userFactors, F.hash(_PATRON) == F.col("id"))
+    return factors.select(*patrons.columns, strongest)
 
 
-def _best_unrequested(requests: DataFrame, length: int) -> DataFrame:
-    """For each patron, the first titles of their ``taste`` that they have not requested."""
-    place = F.concat_ws(":", "taste", "position").alias("place")
-    scores = requests.groupBy("taste", _TITLE).agg(F.count("*").cast("double").alias("score"))
-    charts = with_position(scores, ["taste"], [F.desc("score"), _TITLE])
-    patrons = requests.groupBy(_PATRON, "taste").count()
-    places = repeat_sorted(patrons, F.col("count") + length, [_PATRON], counter="position")
-    candidates = join_spread(
-        places.select(_PATRON, place), charts.select(place, _TITLE, "score"), "place", by=_PATRON
+def _charts(requests: DataFrame, patrons: DataFrame) -> DataFrame:
+    """The ``score`` and ``position`` of every title in each taste's chart, and in everyone's."""
+    per_taste = (
+        join_spread(requests, patrons, _PATRON, by=_TITLE)
+        .groupBy("taste", _TITLE)
+        .agg(F.count("*").cast("double").alias("score"))
     )
-    return _ranked(candidates.join(requests, [_PATRON, _TITLE], "left_anti"), length)
-
-
-def _ranked(candidates: DataFrame, length: int) -> DataFrame:
-    best = top_per_group(candidates, [_PATRON], [F.desc("score"), _TITLE], length)
-    return best.select(_PATRON, "rank", _TITLE, "score")
+    overall = per_taste.groupBy(_TITLE).agg((-1 / F.sum("score")).alias("score"))
+    scores = union_all([per_taste, overall.withColumn("taste", F.lit(_EVERYONE))])
+    return with_position(scores, ["taste"], [F.desc("score"), _TITLE])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.catalogue.duplicates import duplicate_clusters
 from shelfwork.clock import Clock, DayWindow
 from shelfwork.functions.dates import local_day, window_ends
-from shelfwork.operators.frames import is_known_small, materialize
+from shelfwork.operators.frames import is_known_small, materialize, union_all
 from shelfwork.operators.ranking import nulls_last, top_per_group, top_ranked
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_title
@@ -101,7 +101,9 @@ def daily_trending(
     per_day = holds_per_title(
         tables, listed.reaching_back(rules.days - 1), day=local_day("placed_gmt", listed.zone)
     )
-    described = per_day.join(records.titles(tables), "bib_record_id", "left_semi")
+    # With a title's days in one task, the far more numerous windows are summed without a shuffle.
+    by_title = per_day.repartition("bib_record_id")
+    described = by_title.join(records.titles(tables).select("bib_record_id"), "bib_record_id")
     report_date = F.col("report_date")
     entries = (
         sliding_counts(described, rules.days)
@@ -121,10 +123,14 @@ def daily_trending(
     )
 
 
-def sliding_counts(per_day: DataFrame, days: int) -> DataFrame:
-    """Sum ``holds_on_title`` per title and ``day`` into windows, named by their ``last_day``."""
+def sliding_counts(per_day: DataFrame, days: int, *earlier: DataFrame) -> DataFrame:
+    """Sum ``holds_on_title`` per title and ``day`` into windows, named by their ``last_day``.
+
+    Any ``earlier`` results are added in.
+    """
+    per_window = per_day.withColumn("last_day", F.explode(window_ends("day", days)))
     return (
-        per_day.withColumn("last_day", F.explode(window_ends("day", days)))
+        union_all([per_window, *earlier])
         .groupBy("last_day", "bib_record_id")
         .agg(F.sum("holds_on_title").alias("holds_on_title"))
     )

@@ -72,13 +72,13 @@ RECIPIENT_LISTS_SQL = rf"""
 WITH pieces AS (
     SELECT patron_id, unnest(regexp_extract_all(email, '[^, \t\n\v\f\r]+')) AS piece
     FROM ({_EMAILS})
-), judged AS (
+), rated AS (
     SELECT DISTINCT *, piece LIKE '_%@%_' AND piece NOT LIKE '%@%@%' AS is_address FROM pieces
 )
 SELECT patron_id, string_agg(piece, ', ' ORDER BY piece) FILTER (is_address) AS recipients,
        count(*) FILTER (is_address) AS address_count,
        count(*) FILTER (NOT is_address) AS other_count
-FROM ({_PATRONS}) SEMI JOIN ({_EMAILS}) USING (patron_id) LEFT JOIN judged USING (patron_id)
+FROM ({_PATRONS}) SEMI JOIN ({_EMAILS}) USING (patron_id) LEFT JOIN rated USING (patron_id)
 GROUP BY patron_id
 """
 

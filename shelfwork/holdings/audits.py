@@ -11,11 +11,13 @@ from shelfwork.functions.identifiers import is_placeholder
 from shelfwork.holdings.extract import owned_copies, profile_claims
 from shelfwork.holdings.profiles import PROFILES, LibraryProfile, claimed_by, exports_material
 from shelfwork.operators.cooccurrence import cooccurrence_counts
-from shelfwork.operators.frames import materialize
+from shelfwork.operators.frames import materialize, union_all
 from shelfwork.operators.skew import join_spread
 from shelfwork.plans import records
 from shelfwork.sources.tables import Tables
 
+_LIBRARY_TITLE = ["bib_record_id", "library"]
+
 
 def left_out(tables: Tables, profiles: Sequence[LibraryProfile] = PROFILES) -> DataFrame:
     """Owned or ordered titles that are not in a library's extract, with the first rule to blame."""
@@ -63,37 +65,40 @@ def repeat_orders(tables: Tables, profiles: Sequence[LibraryProfile] = PROFILES)
         replace(each, excluded_item_statuses=GONE_STATUSES, order_statuses=UNFILLED_ORDER_STATUSES)
         for each in profiles
     ]
-    title = ["bib_record_id", "library"]
     copies = claimed_by(records.items(tables), current, LibraryProfile.has_item)
-    owned = records.linked_copies(tables, copies).select(*title).distinct()
     orders = claimed_by(tables["order_record"], current, LibraryProfile.has_order)
-    matches = _owned_under_same_isbn(tables, orders.select(*title).distinct(), owned).join(
-        owned.withColumn("same_record", F.col("bib_record_id")), title, "full"
+    owned = records.linked_copies(tables, copies).withColumn("same_record", F.col("bib_record_id"))
+    titles = materialize(
+        union_all([owned, orders.withColumn("is_wanted", F.lit(True))])
+        .groupBy(*_LIBRARY_TITLE)
+        .agg(F.min("same_record").alias("same_record"), F.bool_or("is_wanted").alias("is_wanted"))
+    )
+    matches = (
+        titles.where("is_wanted")
+        .join(_owned_under_same_isbn(tables, titles), _LIBRARY_TITLE, "left")
+        .withColumn("owned_bib_id", F.coalesce("same_record", "same_isbn"))
+        .where(F.col("owned_bib_id").isNotNull())
     )
     kind = F.when(F.col("same_record").isNotNull(), "same_record").otherwise("same_isbn")
-    return join_spread(orders, matches, title, by="id").select(
+    return join_spread(orders, matches, _LIBRARY_TITLE, by="id").select(
         F.col("id").alias("order_id"),
         "library",
         "bib_record_id",
         kind.alias("match_kind"),
-        F.coalesce("same_record", "same_isbn").alias("owned_bib_id"),
+        "owned_bib_id",
     )
 
 
-def _owned_under_same_isbn(tables: Tables, wanted: DataFrame, owned: DataFrame) -> DataFrame:
-    """For wanted titles, the smallest owned title with the ``same_isbn``.
+def _owned_under_same_isbn(tables: Tables, titles: DataFrame) -> DataFrame:
+    """For each library's wanted titles, its smallest owned title with the ``same_isbn``.
 
-    Each ISBN is first reduced to its smallest owner, so titles that share one are never paired.
+    Each ISBN is first reduced to its smallest owned title, so titles are never paired.
     """
-    fields = records.isbn_fields(tables).where(~is_placeholder("isbn"))
-    isbns = fields.select("bib_record_id", "isbn").distinct()
-
-    def isbns_of(titles: DataFrame) -> DataFrame:
-        return join_spread(isbns, titles, "bib_record_id", by="isbn", like=fields)
-
-    owners = isbns_of(owned).groupBy("isbn", "library").agg(F.min("bib_record_id").alias("owner"))
+    isbns = records.isbn_fields(tables).where(~is_placeholder("isbn"))
+    listed = materialize(records.join_subfields(tables, isbns.drop("content"), titles, "isbn"))
+    owners = listed.groupBy("isbn", "library").agg(F.min("same_record").alias("owner"))
     return (
-        join_spread(isbns_of(wanted), owners, ["isbn", "library"], by="bib_record_id", like=fields)
-        .groupBy("bib_record_id", "library")
+        join_spread(listed.where("is_wanted"), owners, ["isbn", "library"], by="bib_record_id")
+        .groupBy(*_LIBRARY_TITLE)
         .agg(F.min("owner").alias("same_isbn"))
     )

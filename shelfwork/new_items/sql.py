@@ -159,7 +159,8 @@ LEFT JOIN ({USABLE_COPIES_SQL}) USING (item_id)
 """
 
 HOLDS_PER_LINK_SQL = f"""
-SELECT bib_record_id, item_id, count(id) AS hold_count
-FROM ({LINKS_SQL}) LEFT JOIN hold_request ON record_id IN (bib_record_id, item_id)
+SELECT bib_record_id, item_id, count(DISTINCT id) AS hold_count
+FROM (SELECT *, unnest([bib_record_id, item_id]) AS record_id FROM ({LINKS_SQL}))
+LEFT JOIN hold_request USING (record_id)
 GROUP BY ALL
 """

@@ -42,7 +42,7 @@ def join_spread(
 
     Rows with a hot first key get a salt from their column ``by``, and only the matching rows of
     ``lookup`` are repeated once per salt. The salt depends on a row's values alone, so a retried
-    task sends every row to the same place again.
+    task sends every row to the same place again. A lookup that Spark will broadcast needs none.
 
     Pass a table scan as ``like`` to look for hot keys there when ``many`` is costly to compute.
     Which keys are found affects the balance of the tasks, never the result.
@@ -53,9 +53,10 @@ def join_spread(
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"cannot spread a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(many if like is None else like, keys[0])
+    is_broadcast = how != "right" and is_known_small(lookup)
+    hot = [] if is_broadcast else hot_keys(many if like is None else like, keys[0])
     if distinct:
-        many = (many if hot else many.repartition(*keys)).distinct()
+        many = (many if is_broadcast or hot else many.repartition(*keys)).distinct()
     if not hot:
         return many.join(lookup, keys, how)
     salted, repeated = _salt(many, lookup, keys[0], hot, by, "_salt")

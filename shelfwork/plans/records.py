@@ -94,6 +94,12 @@ def join_item_fields(
     )
 
 
+def join_subfields(tables: Tables, values: DataFrame, bibs: DataFrame, value: str) -> DataFrame:
+    """Join ``values`` taken from subfields to titles, spreading titles with very many of them."""
+    owners = tables["subfield"].withColumnRenamed("record_id", "bib_record_id")
+    return join_spread(values, bibs, "bib_record_id", by=value, like=owners)
+
+
 def first_bibs(tables: Tables) -> DataFrame:
     """One title per linked copy. Of titles bound together, the smallest id stands for it."""
     return links(tables).groupBy("item_id").agg(F.min("bib_record_id").alias("bib_record_id"))

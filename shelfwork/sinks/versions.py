@@ -43,6 +43,11 @@ class Version:
         name, kind, label = marker.removesuffix(".json").split(".", 2)
         return cls(root, name, kind == "replace", unquote(label))
 
+    @property
+    def number(self) -> int:
+        """The version's place in its series."""
+        return int(self.name.partition("-")[0])
+
     @property
     def folder(self) -> StoragePath:
         """Where the version's files are."""
@@ -107,9 +112,9 @@ class VersionedFolder:
         """Whether anything has been published."""
         return bool(self.versions())
 
-    def latest(self, label: str | None = None) -> Version:
-        """The version published last; the last with ``label`` if it is given."""
-        versions = self.versions(label)
+    def latest(self) -> Version:
+        """The version published last."""
+        versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing has been published in {self.root.uri}")
         return versions[-1]
@@ -138,8 +143,9 @@ class VersionedFolder:
         catches overlapping runs of a job, but it is not a lock.
         """
         earlier = self.versions()
-        name = f"{len(earlier) + 1:08d}-{uuid.uuid4().hex[:12]}"
-        version = Version(self.root, name, replaces, label)
+        number = earlier[-1].number + 1 if earlier else 1
+        version = Version(self.root, f"{number:08d}-{uuid.uuid4().hex[:12]}", replaces, label)
+        # Made now, so that writers in several threads share the same notes.
         notes = version.notes
         yield version
         draft = version.folder / "_marker.json"

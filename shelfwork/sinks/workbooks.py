@@ -195,14 +195,14 @@ def _cell(field: StructField, address: Column) -> Column:
 
 def _escape_cell(text: Column) -> Column:
     # An underscore that could be taken for the start of an escape is escaped itself.
-    text = escape_html(F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_"))
+    markup = escape_html(F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_"))
     pieces = F.transform(
-        F.split(text, f"(?={_UNWRITABLE})|(?<={_UNWRITABLE})"),
+        F.split(markup, f"(?={_UNWRITABLE})|(?<={_UNWRITABLE})"),
         lambda piece: F.when(
             piece.rlike(_UNWRITABLE), F.format_string("_x%04X_", F.ascii(piece))
         ).otherwise(piece),
     )
-    return F.when(text.rlike(_UNWRITABLE), F.array_join(pieces, "")).otherwise(text)
+    return F.when(text.rlike(f"[&<>_{_UNWRITABLE}]"), F.array_join(pieces, "")).otherwise(text)
 
 
 def _zip_files(frame: tuple[str, str], batches: Batches) -> Batches:

@@ -51,14 +51,13 @@ def follow_transit_notes(
 
     Cases wait in a table, so a later run releases them even if nothing new has arrived.
     """
-    logins = errors.staff_logins(run.tables).select("username").distinct()
 
     def collect_cases(batch: DataFrame, label: str) -> None:
         tables = narrowed_to(run.tables, batch.select("record_id")).with_tables(varfield=batch)
+        notes = errors.notes_on(tables, errors.suspects(tables), run.clock)
         cases = (
-            errors.notes_on(tables, errors.suspects(tables), run.clock)
-            .where("readable")
-            .join(logins, F.col("origin_loc") == F.col("username"))
+            errors.with_username(tables, notes)
+            .where(F.col("readable") & F.col("username").isNotNull())
             .select(*_CASE, "barcode", "username", "checkin_ts")
         )
         unreadable = errors.transit_notes(tables, run.clock).where("NOT readable").select(*_CASE)

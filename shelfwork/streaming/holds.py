@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.demand.trending import TrendingRules, rank_titles, sliding_counts
-from shelfwork.functions.dates import local_day
+from shelfwork.functions.dates import local_day, window_ends
 from shelfwork.operators.frames import materialize
 from shelfwork.operators.skew import join_spread
 from shelfwork.plans.holds import holds_per_title, roll_up_to_titles
@@ -96,16 +96,13 @@ def count_hold_windows(run: Run, holds: DataFrame, days: int = 7) -> None:
         if table.versions(label):
             return
         tables = narrowed_to(run.tables, batch.select("record_id"))
-        per_day = holds_per_title(tables.with_tables(hold_request=batch), day=day)
-        counts = materialize(sliding_counts(per_day.where(F.col("day").isNotNull()), days))
+        dated = tables.with_tables(hold_request=batch.where(F.col("placed_gmt").isNotNull()))
+        per_day = materialize(holds_per_title(dated, day=day))
+        stored = []
         if table.exists():
-            touched = {row.last_day for row in counts.select("last_day").distinct().collect()}
-            counts = (
-                counts.unionByName(table.read(touched))
-                .groupBy("last_day", "bib_record_id")
-                .agg(F.sum("holds_on_title").alias("holds_on_title"))
-            )
-        table.replace_days(counts, label=label)
+            last_days = per_day.select(F.explode(window_ends("day", days))).distinct().collect()
+            stored.append(table.read({last_day for (last_day,) in last_days}))
+        table.replace_days(sliding_counts(per_day, days, *stored), label=label)
 
     drain_batches(run, _WINDOWS, holds, add)
 

@@ -99,7 +99,7 @@ def test_recommendations_learn_only_from_earlier_holds(run):
 def test_short_catalogue_gives_each_patron_all_that_is_left(spark):
     pairs = [(1, 10), (2, 11), (3, 10), (3, 11), (3, 12)]
     requests = literal_rows(spark, pairs, "patron_record_id long, bib_record_id long")
-    lists = recommendations.recommend(requests, recommendations.most_requested(requests))
+    lists = recommendations.Recommender(requests).recommend()
     expected = [(1, 11), (1, 12), (2, 10), (2, 12)]
     assert rows_of(lists, "patron_record_id", "bib_record_id") == expected
 
