@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import Clock
-from shelfwork.delivery.dispatch import CONNECTIONS, dispatch
+from shelfwork.delivery.dispatch import dispatch
 from shelfwork.ready_made import ready_made_queries
 from shelfwork.run import Run
 from shelfwork.scheduled.catching_up import BACKFILLS, STREAMS, run_backfill, run_stream
@@ -54,7 +54,7 @@ def _run(run: Run, settings: Settings, options: argparse.Namespace) -> None:
 def _dispatch(run: Run, settings: Settings, options: argparse.Namespace) -> None:
     if not settings.transports():
         raise ValueError("the settings have no [mail], [circulation] or [supplier] section")
-    outcomes = dispatch(run, settings.transports(), options.connections)
+    outcomes = dispatch(run, settings.transports(), settings.dispatch)
     outcomes.groupBy("channel", "status").count().orderBy("channel", "status").show()
     if failed := outcomes.where(F.col("status") == "failed").count():
         raise ConnectionError(f"{failed} messages are still unsent")
@@ -122,8 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "run jobs and record their outcome")
     run.add_argument("--jobs", nargs="+", choices=list(JOBS), default=list(MAIN_JOBS))
 
-    send = add("dispatch", _dispatch, "send the queued messages", reads_tables=False)
-    send.add_argument("--connections", type=int, default=CONNECTIONS, help="at most, per channel")
+    add("dispatch", _dispatch, "send the queued messages", reads_tables=False)
 
     backfill = add("backfill", _backfill, "redo a history, or catch up on missed notices")
     backfill.add_argument("name", choices=BACKFILLS)

@@ -1,12 +1,13 @@
 """Handing queued messages to outside services, from the executors.
 
-Every attempt is written to a ledger, and a message is tried again until one has succeeded. A task
-that is lost after sending will send again, so delivery is at least once; leave speculative
-execution off for this job.
+Messages go out in waves, and each wave's outcomes are written to a ledger, so a dispatch that is
+stopped repeats at most one wave. A task that is lost after sending also sends again: delivery is
+at least once. Leave speculative execution off for this job.
 """
 
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, suppress
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -15,63 +16,97 @@ from pyspark.sql import functions as F
 
 from shelfwork.delivery.messages import CHANNELS
 from shelfwork.delivery.transports import Message, Send, Transport
-from shelfwork.operators.frames import literal_rows, union_all
+from shelfwork.operators.frames import literal_rows, materialize, union_all
 from shelfwork.run import Run
 from shelfwork.session import concurrently, ship_with_tasks
 from shelfwork.sinks.tables import Table
 
 ship_with_tasks(__name__)
 
-CONNECTIONS = 8
-_LEDGER_COLUMNS = "message_id string, error string, channel string, sequence long"
+_STATUS_COLUMNS = (
+    "channel STRING, message_id STRING, status STRING, attempts BIGINT, last_error STRING"
+)
+
+
+@dataclass(frozen=True)
+class DispatchRules:
+    """Each channel's most connections at a time, messages per wave, and attempts per message."""
+
+    connections: int = 8
+    wave_size: int = 100_000
+    max_attempts: int = 5
+
+    def __post_init__(self) -> None:
+        if min(self.connections, self.wave_size, self.max_attempts) < 1:
+            raise ValueError("connections, wave_size and max_attempts must be at least 1")
 
 
 def ledger(run: Run, channel: str) -> Table:
-    """One row per attempt at a channel's messages; ``error`` is null if it succeeded."""
+    """One row per ``attempt`` at a channel's messages; ``error`` is null if it succeeded."""
     return Table(run.output("dispatch", channel))
 
 
 def dispatch(
-    run: Run, transports: Mapping[str, Transport], connections: int = CONNECTIONS
+    run: Run, transports: Mapping[str, Transport], rules: DispatchRules = DispatchRules()
 ) -> DataFrame:
-    """Try each unsent message of the given channels once, over up to ``connections`` each.
+    """Make one attempt at each message of the given channels that is new or has failed.
 
-    Returns the ``status``, ``attempts`` and ``last_error`` of all messages tried so far.
+    Returns every queued message with its ``attempts``, ``last_error`` and ``status``: sent,
+    failed, or abandoned after too many attempts.
     """
     if unknown := sorted(transports.keys() - CHANNELS.keys()):
         raise ValueError(f"unknown channels {unknown}; known are {sorted(CHANNELS)}")
-    channels = [name for name in transports if CHANNELS[name].outbox(run).exists()]
-    send = partial(_send_unsent, run, connections)
-    sending = [partial(send, name, transports[name]) for name in channels]
-    nothing = literal_rows(run.spark, [], _LEDGER_COLUMNS)
+    channels = [
+        partial(_dispatch_channel, run, channel, transport, rules)
+        for channel, transport in transports.items()
+        if CHANNELS[channel].outbox(run).exists()
+    ]
+    nothing = literal_rows(run.spark, [], _STATUS_COLUMNS)
+    return union_all([nothing, *concurrently(run.spark, *channels)])
+
+
+def _dispatch_channel(
+    run: Run, channel: str, transport: Transport, rules: DispatchRules
+) -> DataFrame:
+    queued, attempts = CHANNELS[channel].messages(run), ledger(run, channel)
+    due = materialize(
+        queued.join(_statuses(attempts, rules), "message_id", "left")
+        .fillna({"status": "failed", "attempts": 0})
+        .where(F.col("status") == "failed")
+        .select(*queued.columns, (F.col("attempts") + 1).alias("attempt"))
+    )
+    waves = due.count() // rules.wave_size + 1
+    for number in range(waves):
+        wave = due.where(F.pmod(F.xxhash64("message_id"), waves) == number)
+        if "path" in wave.columns:
+            wave = _with_files(wave)
+        outcomes = wave.repartition(rules.connections, "message_id").mapInArrow(
+            partial(_send_all, transport=transport), "message_id string, attempt long, error string"
+        )
+        attempts.append(outcomes, run.clock.run_id)
+    current = _statuses(attempts, rules).join(queued, "message_id", "left_semi")
+    return current.withColumn("channel", F.lit(channel))
+
+
+def _statuses(attempts: Table, rules: DispatchRules) -> DataFrame:
+    if not attempts.exists():
+        return literal_rows(attempts.root.spark, [], _STATUS_COLUMNS).drop("channel")
+    status = (
+        F.when(F.bool_or(F.col("error").isNull()), "sent")
+        .when(F.count("*") < rules.max_attempts, "failed")
+        .otherwise("abandoned")
+    )
     return (
-        union_all([nothing, *concurrently(run.spark, *sending)])
-        .groupBy("channel", "message_id")
+        attempts.read()
+        .groupBy("message_id")
         .agg(
-            F.when(F.bool_or(F.col("error").isNull()), "sent").otherwise("failed").alias("status"),
+            status.alias("status"),
             F.count("*").alias("attempts"),
-            F.max_by("error", "sequence").alias("last_error"),
+            F.max_by("error", "attempt").alias("last_error"),
         )
     )
 
 
-def _send_unsent(run: Run, connections: int, channel: str, transport: Transport) -> DataFrame:
-    messages, attempts = CHANNELS[channel].messages(run), ledger(run, channel)
-    if attempts.exists():
-        sent = attempts.read().where(F.col("error").isNull())
-        messages = messages.join(sent, "message_id", "left_anti")
-    if "path" in messages.columns:
-        messages = _with_files(messages)
-    outcomes = (
-        messages.repartition(connections, "message_id")
-        .mapInArrow(partial(_send_all, transport=transport), "message_id string, error string")
-        .withColumn("channel", F.lit(channel))
-        .withColumn("sequence", F.lit(len(attempts.versions())).cast("long"))
-    )
-    attempts.append(outcomes, run.clock.run_id)
-    return attempts.read()
-
-
 def _with_files(messages: DataFrame) -> DataFrame:
     """Replace each message's ``path`` by the ``file_name`` and ``content`` found there."""
     paths = [file.path for file in messages.select("path").collect()]
@@ -88,13 +123,13 @@ def _with_files(messages: DataFrame) -> DataFrame:
 
 def _send_all(batches: Iterator[pa.RecordBatch], transport: Transport) -> Iterator[pa.RecordBatch]:
     """Send a task's messages over one connection, which is opened for the first of them."""
-    schema = pa.schema({"message_id": pa.string(), "error": pa.string()})
     connection, send = ExitStack(), None
     try:
         for batch in batches:
             send = send or _connect(transport, connection)
             errors = [_attempt(send, Message(**fields)) for fields in batch.to_pylist()]
-            yield pa.record_batch([batch["message_id"], errors], schema=schema)
+            tried = batch.select(["message_id", "attempt"])
+            yield tried.append_column("error", pa.array(errors, pa.string()))
     finally:
         # Failing the task over an unclean goodbye would only send everything again.
         with suppress(OSError):

@@ -39,6 +39,7 @@ class Message:
     body_html: str | None = None
     file_name: str | None = None
     content: bytes | None = None
+    attempt: int = 1
 
 
 Send = Callable[[Message], None]

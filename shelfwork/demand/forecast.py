@@ -25,6 +25,8 @@ _HISTORY_WEEKS = _SPAN_EDGES[-1]
 _TRAINING_WEEKS = 3
 # Under a steady rate, the chi-square of four spans is above this for 3 titles in 100.
 _UNSTEADY_CHI_SQUARE = 9.0
+# A bestseller's rate may also wander by this share and still count as steady.
+_STEADY_DRIFT = 0.1
 # Keeps the fit solvable when a case has no examples.
 _RIDGE = 1e-6
 
@@ -105,7 +107,7 @@ def _features(history: Column) -> Column:
     squares = sum((total - rate * weeks) ** 2 / weeks for total, weeks in spans)
     totals = F.array(*[total.cast("double") for total, _ in spans])
     zeros = F.array_repeat(F.lit(0.0), len(spans))
-    is_steady = squares <= rate * _UNSTEADY_CHI_SQUARE
+    is_steady = squares <= (rate + (rate * _STEADY_DRIFT) ** 2) * _UNSTEADY_CHI_SQUARE
     return array_to_vector(
         F.when(is_steady, F.concat(totals, zeros)).otherwise(F.concat(zeros, totals))
     )

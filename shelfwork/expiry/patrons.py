@@ -13,7 +13,9 @@ from shelfwork.plans import records
 from shelfwork.sources.tables import Tables
 
 # The patron types that get a reminder.
-PATRON_TYPES = (*range(1, 9), *range(10, 13), 110, *range(301, 309), *range(310, 313))
+PATRON_TYPES = (
+    1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 12, 110, 301, 302, 303, 304, 305, 306, 307, 308, 310, 311, 312
+)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """Plain SQL that states what the card-expiry queries return at the sample run time."""
 
 _IS_ELIGIBLE = """
-(ptype_code BETWEEN 1 AND 12 OR ptype_code = 110 OR ptype_code BETWEEN 301 AND 312)
-AND ptype_code NOT IN (9, 309)
+ptype_code IN (1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 12, 110,
+               301, 302, 303, 304, 305, 306, 307, 308, 310, 311, 312)
 """
 _IS_DUE = "expiry_date = DATE '2024-02-29'"
 

@@ -150,11 +150,12 @@ def merge_extract(run: Run, extract: DataFrame) -> DataFrame:
         .select(*_STATE_KEY, "action", "values.*")
     )
     state = merged.where(F.col("action") != "delete").drop("action")
+    changes = merged.where(F.col("action") != "keep").hint("rebalance", "library")
     with output.publish(run.clock.run_id) as version:
         concurrently(
             run.spark,
             partial(version.write, state, "state"),
-            partial(version.write, merged.where(F.col("action") != "keep"), "changes", ["library"]),
+            partial(version.write, changes, "changes", ["library"]),
         )
     return merged
 

@@ -9,6 +9,7 @@ from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from shelfwork.checkins.errors import SETTLE_SECONDS
+from shelfwork.delivery.dispatch import DispatchRules
 from shelfwork.delivery.messages import MAIL_CHANNELS
 from shelfwork.delivery.outbox import STAFF_ADDRESSES
 from shelfwork.delivery.transports import DropFolder, MailServer, Transport, WebService
@@ -34,6 +35,7 @@ class Settings:
     expiry: ExpiryRules = ExpiryRules()
     notice: NoticeTemplate = NoticeTemplate()
     libraries: tuple[LibraryProfile, ...] = PROFILES
+    dispatch: DispatchRules = DispatchRules()
     mail: MailServer | None = None
     circulation: WebService | None = None
     supplier: DropFolder | None = None

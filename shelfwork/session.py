@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -29,6 +30,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _MAX_THREADS = 12
 
 
@@ -65,7 +67,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is divided among."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def shuffle_partitions_set_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's shuffle partitions within a block; ``None`` keeps them."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(_PARTITIONS_SETTING, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, before)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

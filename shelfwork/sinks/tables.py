@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 
 from shelfwork.clock import DayWindow
 from shelfwork.operators.frames import join_nulls_equal
-from shelfwork.sinks.versions import VersionedFolder
+from shelfwork.session import shuffle_partitions
+from shelfwork.sinks.versions import Version, VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,13 @@ class Table(VersionedFolder):
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         with self.publish(label) as version:
-            version.write(rows, partition_by=self.partition_by)
+            self._write(version, rows)
         return version.read()
 
     def append(self, rows: DataFrame, label: str = "", *, exclusive: bool = False) -> DataFrame:
         """Add ``rows``, and return them as stored. Several jobs may do so at the same time."""
         with self.publish(label, replaces=False, exclusive=exclusive) as version:
-            version.write(rows, partition_by=self.partition_by)
+            self._write(version, rows)
         return version.read()
 
     def append_once(self, rows: DataFrame, label: str) -> DataFrame:
@@ -60,12 +61,21 @@ class Table(VersionedFolder):
             rows = rows.unionByName(untouched)
         return self.replace(rows, label)
 
+    def _write(self, version: Version, rows: DataFrame) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        version.write(rows, partition_by=self.partition_by)
+
 
 @dataclass(frozen=True)
 class DayTable(VersionedFolder):
-    """A history with one folder per day, in which days are replaced without touching others."""
+    """A history with one folder per day, in which days are replaced without touching others.
+
+    Each day is written by one task, unless there can be ``large_days``, which are divided by size.
+    """
 
     day_column: str
+    large_days: bool = False
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """The stored rows, or only those of some days."""
@@ -86,6 +96,10 @@ class DayTable(VersionedFolder):
             for day, version in earlier.items()
             if days is None or date.fromisoformat(day) not in days
         }
+        if self.large_days:
+            rows = rows.hint("rebalance", self.day_column)
+        else:
+            rows = rows.repartition(shuffle_partitions(self.root.spark), self.day_column)
         with self.publish(label) as version:
             version.write(rows, partition_by=[self.day_column])
             prefix = f"{self.day_column}="

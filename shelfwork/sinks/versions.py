@@ -73,8 +73,6 @@ class Version:
         """Store rows as Parquet in this version, in a subfolder if ``table`` names one."""
         layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
         self.notes["tables"][table] = layout
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet((self.folder / table).uri)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:

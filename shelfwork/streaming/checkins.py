@@ -13,7 +13,7 @@ from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
 from shelfwork.session import concurrently
 from shelfwork.sinks.tables import Table
-from shelfwork.streaming.feeds import drain, drain_batches, stream_output
+from shelfwork.streaming.feeds import batch_writer, drain, stream_output
 
 _CORRECTIONS, _MATCHES = "checkin_corrections", "loan_matches"
 _CASE = ["item_id", "message"]
@@ -67,12 +67,18 @@ def follow_transit_notes(
             partial(quarantined_notes(run).append_once, unreadable, label),
         )
 
-    drain_batches(run, _CORRECTIONS, fields, collect_cases)
+    drain(run, _CORRECTIONS, batch_writer(fields, collect_cases))
     if waiting_cases(run).exists():
         _release_settled(run, settle_seconds)
 
 
-def match_loans(run: Run, loans: DataFrame, fields: DataFrame, salts: int = 8) -> None:
+def match_loans(
+    run: Run,
+    loans: DataFrame,
+    fields: DataFrame,
+    salts: int = 8,
+    state_partitions: int | None = None,
+) -> None:
     """Join a feed of loans with a feed of notes, and store each match once.
 
     There is no watermark, as either side may be any amount late. An item's notes are spread over
@@ -98,7 +104,8 @@ def match_loans(run: Run, loans: DataFrame, fields: DataFrame, salts: int = 8) -
         .drop("salt")
     )
     folder = stream_output(run, _MATCHES, "matches")
-    drain(run, _MATCHES, matches.writeStream.format("parquet").option("path", folder.uri))
+    writer = matches.writeStream.format("parquet").option("path", folder.uri)
+    drain(run, _MATCHES, writer, state_partitions)
 
 
 def _release_settled(run: Run, settle_seconds: float) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwork.run import Run
+from shelfwork.session import shuffle_partitions_set_to
 from shelfwork.sinks.paths import StoragePath
 from shelfwork.sources.schemas import SCHEMAS
 
@@ -18,9 +19,10 @@ def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive below a folder, under a source table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table].ddl).load(
-        folder, "parquet", recursiveFileLookup=True, **_batch_size(files_per_batch)
-    )
+    reader = spark.readStream.schema(SCHEMAS[table].ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def stream_output(run: Run, job: str, name: str) -> StoragePath:
@@ -28,27 +30,23 @@ def stream_output(run: Run, job: str, name: str) -> StoragePath:
     return run.output("streams", job, name)
 
 
-def drain(run: Run, job: str, writer: DataStreamWriter) -> None:
-    """Run a streaming query until it has processed everything that has arrived."""
+def drain(
+    run: Run, job: str, writer: DataStreamWriter, state_partitions: int | None = None
+) -> None:
+    """Run a streaming query until it has processed everything that has arrived.
+
+    Spark fixes how a query's state is divided at its first start, from the session's shuffle
+    partitions. ``state_partitions`` takes their place for that moment.
+    """
     progress = stream_output(run, job, "progress").uri
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    with shuffle_partitions_set_to(run.spark, state_partitions):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def drain_batches(
-    run: Run,
-    job: str,
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
-) -> None:
+def batch_writer(stream: DataFrame, on_batch: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Give each batch and its label to ``on_batch``. After a stop, the last one may come again."""
-    writer = stream.writeStream.outputMode(output_mode)
-    drain(run, job, writer.foreachBatch(lambda rows, number: on_batch(rows, f"batch-{number}")))
-
-
-def _batch_size(files: int | None) -> dict[str, int]:
-    return {} if files is None else {"maxFilesPerTrigger": files}
+    return stream.writeStream.foreachBatch(lambda rows, number: on_batch(rows, f"batch-{number}"))

@@ -14,7 +14,7 @@ from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
 from shelfwork.session import concurrently
 from shelfwork.sinks.tables import DayTable, Table
-from shelfwork.streaming.feeds import drain_batches, stream_output
+from shelfwork.streaming.feeds import batch_writer, drain, stream_output
 
 _INGEST, _TRENDING, _WINDOWS = "hold_ingest", "trending", "hold_windows"
 
@@ -36,7 +36,7 @@ def trending_list(run: Run) -> Table:
 
 def window_counts(run: Run) -> DayTable:
     """``holds_on_title`` for every title and window that has any, by the window's last day."""
-    return DayTable(stream_output(run, _WINDOWS, "counts"), "last_day")
+    return DayTable(stream_output(run, _WINDOWS, "counts"), "last_day", large_days=True)
 
 
 def ingest_holds(run: Run, holds: DataFrame) -> None:
@@ -64,10 +64,15 @@ def ingest_holds(run: Run, holds: DataFrame) -> None:
             partial(quarantined_holds(run).append_once, checked.where(~is_valid), label),
         )
 
-    drain_batches(run, _INGEST, holds, land)
+    drain(run, _INGEST, batch_writer(holds, land))
 
 
-def follow_trending(run: Run, holds: DataFrame, rules: TrendingRules = TrendingRules()) -> None:
+def follow_trending(
+    run: Run,
+    holds: DataFrame,
+    rules: TrendingRules = TrendingRules(),
+    state_partitions: int | None = None,
+) -> None:
     """Publish the run date's trending list anew after each batch.
 
     The stream's state is one count per record that was requested within the window.
@@ -80,7 +85,8 @@ def follow_trending(run: Run, holds: DataFrame, rules: TrendingRules = TrendingR
         trending_list(run).replace(rank_titles(tables, counts, rules), label)
 
     recent = holds.where(rules.window(run.clock).covers("placed_gmt"))
-    drain_batches(run, _trending_job(run), recent.groupBy("record_id").count(), publish, "complete")
+    writer = batch_writer(recent.groupBy("record_id").count(), publish).outputMode("complete")
+    drain(run, _trending_job(run), writer, state_partitions)
 
 
 def count_hold_windows(run: Run, holds: DataFrame, days: int = 7) -> None:
@@ -104,7 +110,7 @@ def count_hold_windows(run: Run, holds: DataFrame, days: int = 7) -> None:
             stored.append(table.read({last_day for (last_day,) in last_days}))
         table.replace_days(sliding_counts(per_day, days, *stored), label=label)
 
-    drain_batches(run, _WINDOWS, holds, add)
+    drain(run, _WINDOWS, batch_writer(holds, add))
 
 
 def _trending_job(run: Run) -> str:

@@ -7,7 +7,7 @@ from shelfwork.operators.frames import join_nulls_equal, materialize
 from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
 from shelfwork.sinks.tables import Table
-from shelfwork.streaming.feeds import drain_batches, stream_output
+from shelfwork.streaming.feeds import batch_writer, drain, stream_output
 
 
 def live_report(run: Run) -> Table:
@@ -32,7 +32,7 @@ def follow_new_items(run: Run, items: DataFrame, rules: NewItemRules = NewItemRu
         live_report(run).upsert(rows, GRAIN, label)
 
     is_new = rules.window(run.clock).covers("record_creation_date_gmt")
-    drain_batches(run, _job(run), items.where(is_new), upsert)
+    drain(run, _job(run), batch_writer(items.where(is_new), upsert))
 
 
 def _job(run: Run) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfwork.expiry.notices import NoticeTemplate, queue_notices
 from shelfwork.expiry.patrons import ExpiryRules
 from shelfwork.run import Run
-from shelfwork.streaming.feeds import drain_batches
+from shelfwork.streaming.feeds import batch_writer, drain
 
 
 def follow_expiring_cards(
@@ -25,4 +25,4 @@ def follow_expiring_cards(
         queue_notices(arrived, rules, template, written_by="stream")
 
     is_due = rules.is_eligible() & rules.window(run.clock).covers("expiration_date_gmt")
-    drain_batches(run, "expiry", patrons.where(is_due), queue)
+    drain(run, "expiry", batch_writer(patrons.where(is_due), queue))

@@ -32,7 +32,8 @@ def stream_trending_titles(
 ) -> DataFrame:
     """The trending list that was published after the last batch of holds."""
     run = Run.over(spark, data_dir, clock)
-    replay(partial(holds.follow_trending, run), Replay(run, "hold_request"))
+    feed = Replay(run, "hold_request")
+    replay(partial(holds.follow_trending, run, state_partitions=feed.state_partitions), feed)
     return holds.trending_list(run).read()
 
 
@@ -73,5 +74,7 @@ def stream_loan_transit_match(
 ) -> DataFrame:
     """The stored matches between a feed of loans and a feed of transit notes."""
     run = Run.over(spark, data_dir, clock)
-    replay(partial(checkins.match_loans, run), Replay(run, "checkout"), Replay(run, "varfield"))
+    loans, notes = Replay(run, "checkout"), Replay(run, "varfield")
+    job = partial(checkins.match_loans, run, state_partitions=notes.state_partitions)
+    replay(job, loans, notes)
     return checkins.loan_matches(run)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.run import Run
-from shelfwork.session import scratch_folder
+from shelfwork.session import scratch_folder, shuffle_partitions
 from shelfwork.sinks.paths import StoragePath
 from shelfwork.streaming.feeds import read_feed
 
@@ -23,6 +23,13 @@ class Replay:
         self._waiting = _write_instalments(run.tables[table], home / "waiting")
         self._files_each = max(len(instalment.names()) for instalment in self._waiting)
 
+    @property
+    def state_partitions(self) -> int:
+        """Enough for the cluster's cores and the table's files, but no more than for a shuffle."""
+        spark = self.folder.spark
+        useful = max(spark.sparkContext.defaultParallelism, self._files_each * INSTALMENTS)
+        return min(useful, shuffle_partitions(spark))
+
     def deliver(self, instalments: int) -> DataFrame:
         """Let further instalments arrive, and return the feed, with about one in each batch."""
         for _ in range(min(instalments, len(self._waiting))):

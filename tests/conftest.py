@@ -37,7 +37,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.ui.explainMode": "simple"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

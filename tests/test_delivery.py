@@ -10,7 +10,7 @@ import pytest
 from shelfwork import Run
 from shelfwork.checkins.jobs import correct_checkins
 from shelfwork.clock import SAMPLE_CLOCK
-from shelfwork.delivery.dispatch import dispatch
+from shelfwork.delivery.dispatch import DispatchRules, dispatch
 from shelfwork.delivery.outbox import alert_on_failure, alert_outbox
 from shelfwork.delivery.queries import report_outbox
 from shelfwork.delivery.subscriptions import Subscription, fulfil_subscriptions
@@ -76,16 +76,28 @@ def test_subscription_to_an_unknown_report_is_refused():
         Subscription("trending", "adfic", "a@example.org")
 
 
-def test_only_failed_messages_are_tried_again(make_run, tmp_path):
+@pytest.fixture
+def run_with_notices(make_run):
     run = make_run(
         patron_record=[(key, utc("2024-02-29"), 1, [("A", "B")]) for key in (1, 2)],
         varfield=[(1, "z", "a@example.org"), (2, "z", "b@example.org")],
     )
     queue_notices(run)
+    return run
+
+
+def test_message_is_abandoned_after_too_many_attempts(run_with_notices):
+    for service in (DryRun(reachable=False), DryRun()):
+        outcomes = dispatch(run_with_notices, {"notices": service}, DispatchRules(max_attempts=1))
+        assert rows_of(outcomes, "status", "attempts") == [("abandoned", 1)] * 2
+
+
+def test_only_failed_messages_are_tried_again(run_with_notices, tmp_path):
     log = tmp_path / "sent"
 
     def outcomes(service) -> list[tuple]:
-        return rows_of(dispatch(run, {"notices": service}), "attempts", "status", "last_error")
+        statuses = dispatch(run_with_notices, {"notices": service}, DispatchRules(wave_size=2))
+        return rows_of(statuses, "attempts", "status", "last_error")
 
     assert [status for _, status, _ in outcomes(DryRun(reachable=False))] == ["failed"] * 2
     assert outcomes(RecordingService(log, "b@example.org")) == [
@@ -102,6 +114,7 @@ def test_only_failed_messages_are_tried_again(make_run, tmp_path):
 def test_requests_of_earlier_runs_are_not_sent(make_run):
     run = make_run(**lent_in_transit({1: "b1"}, note(1, "09:00AM")))
     correct_checkins(run)
+    dispatch(run, {"checkins": DryRun(reachable=False)})
     later = run.at(run.clock.shifted(timedelta(hours=1)))
     assert dispatch(later, {"checkins": DryRun()}).count() == 0
     assert rows_of(dispatch(run, {"checkins": DryRun()}), "status") == [("sent",)]
