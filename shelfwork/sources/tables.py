@@ -22,18 +22,23 @@ class SourceError(ValueError):
 class Tables:
     """A folder with one ``<table>.parquet`` file or folder per source table.
 
-    ``tables["item_record"]`` reads a table under its declared schema. Any DataFrame with the same
-    columns, from a database or a catalog for instance, can take a table's place.
+    ``tables["item_record"]`` reads a table under its declared schema. Its files are listed once,
+    so all steps of a job see the same ones. Any DataFrame with the same columns, from a database
+    or a catalog for instance, can take a table's place.
     """
 
     spark: SparkSession
     data_dir: str
     swapped: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.swapped:
             return self.swapped[name]
-        return self.spark.read.schema(SCHEMAS[name].ddl).parquet(self._path(name))
+        path = self._path(name)
+        if path not in self._opened:
+            self._opened[path] = self.spark.read.schema(SCHEMAS[name].ddl).parquet(path)
+        return self._opened[path]
 
     def with_tables(self, **frames: DataFrame) -> Tables:
         """These tables, with the named ones taken from the given DataFrames."""

@@ -82,6 +82,19 @@ def test_every_piece_has_the_header_but_it_is_shown_once(export):
     ]
 
 
+def test_very_long_csv_fields_are_read_back_whole(export):
+    text = 'a "b",\r\n' * 100_000
+    files = export(CSV, {"a": [text]})
+    assert rows_of(files.read(), "first", "last") == [(text, text)]
+    assert rows_of(files.read(CSV.read_text), "position") == [(0,), (1,)]
+
+
+def test_sheet_of_several_chunks_is_read_back_in_order(export):
+    texts = [f"{number} </row><row " * 200 for number in range(400)]
+    read_back = export(SHEET, {"a": texts}).read()
+    assert rows_of(read_back, "position", "last") == list(enumerate(texts, start=1))
+
+
 def test_rerun_replaces_the_requested_keys_or_else_all(export):
     export(CSV, {"a": ["old"], "b": ["old"], "c": ["old"]})
     files = export(CSV, {"a": ["new"]}, only_keys=["a", "b"])

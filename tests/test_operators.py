@@ -9,7 +9,7 @@ from shelfwork.operators.components import connected_groups
 from shelfwork.operators.cooccurrence import cooccurrence_counts
 from shelfwork.operators.frames import broadcast_if_small, literal_rows
 from shelfwork.operators.ranking import nulls_last, top_per_group, with_position
-from shelfwork.operators.skew import hot_keys, join_spread, repeat_sorted
+from shelfwork.operators.skew import hot_keys, join_both_spread, join_spread, repeat_sorted
 from tests.comparing import plan_of, rows_of
 from tests.conftest import session_settings
 
@@ -40,6 +40,12 @@ def test_spread_join_equals_plain_join(spark, lopsided, how):
     assert rows_of(spread) == rows_of(lopsided.join(lookup, "key", how))
 
 
+def test_join_with_hot_keys_on_both_sides_equals_plain_join(spark, lopsided):
+    other = literal_rows(spark, enumerate([7] * 5 + [8] * 20 + [9, None]), "n long, key long")
+    spread = join_both_spread(lopsided, other, "key", by=("id", "n"), like=(lopsided, other))
+    assert rows_of(spread) == rows_of(lopsided.join(other, "key"))
+
+
 def test_spread_join_divides_a_hot_key_among_tasks(spark, lopsided):
     lookup = literal_rows(spark, [(7, "a")], "key long, name string")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):

@@ -6,6 +6,7 @@ from shelfwork.checkins.jobs import audit_log, request_outbox
 from shelfwork.cli import main
 from shelfwork.delivery.outbox import alert_outbox
 from shelfwork.expiry.notices import notice_outbox
+from shelfwork.holdings.jobs import export_marc
 from shelfwork.scheduled.drills import Outage, RunWithOutage, outbox_dispatch
 from shelfwork.scheduled.runner import run_jobs, run_log
 from shelfwork.scheduled.settings import Settings
@@ -108,6 +109,23 @@ def test_command_line_backfills_and_streams_into_one_outbox(make_run, tmp_path):
     assert rows_of(outbox, "patron_id", "written_by") == [(28, "backfill"), (29, "stream")]
 
 
+def test_command_line_lists_the_snapshot_that_a_second_one_replaced(run, capsys):
+    assert command(run, "snapshot") == command(run, "snapshot") == 0
+    first, _ = capsys.readouterr().out.split()
+    assert main(["superseded", "--output", run.out_dir]) == 0
+    assert capsys.readouterr().out.split() == [first]
+
+
+def test_command_line_dispatch_fails_until_everything_is_sent(run, tmp_path):
+    drop, settings = tmp_path / "drop", tmp_path / "supplier.toml"
+    arguments = ["dispatch", "--output", run.out_dir, "--run-time", run.clock.run_id]
+    export_marc(run)
+    for uri, status in ((settings / "below a file", 1), (drop, 0)):
+        settings.write_text(f"[supplier]\nuri = '{uri}'")
+        assert main([*arguments, "--settings", str(settings)]) == status
+    assert (drop / "blm" / "blm_holdings2024-01-30.mrc").read_bytes() == b""
+
+
 def test_dispatch_drill_ends_with_everything_sent(spark, small_sample):
     outcomes = outbox_dispatch(spark, small_sample).select("channel", "status", "attempts")
     assert rows_of(outcomes.distinct()) == [
