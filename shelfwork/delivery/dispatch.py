@@ -116,6 +116,7 @@ def _with_files(messages: DataFrame) -> DataFrame:
     return (
         messages.select("*", tail, F.substring_index("path", "/", -1).alias("file_name"))
         .join(files, "tail", "left")
+        # Spark's reader passes over empty files.
         .withColumn("content", F.coalesce("content", F.lit(b"")))
         .drop("path", "tail")
     )

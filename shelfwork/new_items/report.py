@@ -102,20 +102,16 @@ def members(pairs: DataFrame, *by: str) -> DataFrame:
     An item can reach a group through several bibs, and a bib through several items. Listing both
     kinds of record once is what lets plain sums give distinct counts.
     """
-    is_item = F.col("is_item")
-
-    def either(of_item: str | None, of_bib: str | None) -> Column:
-        return F.when(is_item, of_item and F.col(of_item)).otherwise(of_bib and F.col(of_bib))
-
+    is_item, is_bib = F.col("is_item"), ~F.col("is_item")
     both_kinds = pairs.withColumn("is_item", F.explode(F.lit([True, False]))).withColumns(
         {
-            "record_id": either("item_id", "bib_record_id"),
-            "is_bib": ~is_item,
-            "barcode": either("barcode", None),
-            "is_usable": either("is_usable", None),
-            "series": either(None, "series"),
-            "order_count": either(None, "order_count"),
-            "hold_count": either("item_holds", "bib_holds"),
+            "is_bib": is_bib,
+            "record_id": F.when(is_item, F.col("item_id")).otherwise(F.col("bib_record_id")),
+            "hold_count": F.when(is_item, F.col("item_holds")).otherwise(F.col("bib_holds")),
+            "barcode": F.when(is_item, F.col("barcode")),
+            "is_usable": F.when(is_item, F.col("is_usable")),
+            "series": F.when(is_bib, F.col("series")),
+            "order_count": F.when(is_bib, F.col("order_count")),
         }
     )
     return merge_members(both_kinds, *by)

@@ -14,7 +14,8 @@ from shelfwork.expiry.notices import notice_outbox, queue_notices
 from shelfwork.new_items.report import report_rows
 from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.streaming import checkins, holds, new_items, notices
-from shelfwork.streaming.feeds import read_feed
+from shelfwork.streaming.feeds import batch_writer, drain, read_feed
+from shelfwork.streaming.replay import Replay, replay
 from tests.building import lent_in_transit, note, utc
 from tests.comparing import rows_of
 from tests.conftest import session_settings
@@ -53,6 +54,19 @@ def stop_before_batch_is_committed():
             yield
 
 
+def test_replay_brings_every_row_once_in_several_batches(make_run):
+    rows = [(key, "x", "same") for key in range(30)] * 2
+    run, batches, starts = make_run(varfield=rows), [], []
+
+    def job(stream):
+        starts.append(len(batches))
+        drain(run, "copy", batch_writer(stream, lambda batch, _: batches.append(rows_of(batch))))
+
+    replay(job, Replay(run, "varfield"))
+    assert (starts, len(batches)) == ([0, 2], 3)
+    assert sorted(row for batch in batches for row in batch) == sorted(rows)
+
+
 def test_ingest_lands_each_hold_once(make_run, arrive):
     run = make_run(**TITLE)
     rows = [(1, 1, MONDAY), (2, 9, None), (3, 9, utc("2024-01-30T12:00:01")), (4, 9, MONDAY)]
