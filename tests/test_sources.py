@@ -84,11 +84,12 @@ def test_extract_reads_every_row_once_in_pieces(spark, make_run, database_url):
     rows.write.jdbc(f"{database_url};create=true", "texts")
     database, query = Database(database_url), 'SELECT "n" AS "renamed", "content" FROM texts'
 
-    tasks = database.read(spark, query, '"renamed"', pieces=4).select(F.spark_partition_id())
-    assert tasks.distinct().count() > 1
-    staged = stage_extract(make_run(), "texts", database, query, '"renamed"', pieces=4)
+    extract = database.read(spark, query, '"renamed"', pieces=4)
+    assert extract.select(F.spark_partition_id()).distinct().count() > 1
+    staged = stage_extract(make_run(), "texts", extract)
     assert staged.columns == ["renamed", "content"]
     assert rows_of(staged) == rows_of(rows)
+    assert rows_of(database.read(spark, query, '"renamed"', bounds=(0, 100))) == rows_of(rows)
     assert database.read(spark, f"{query} WHERE 1 = 0", '"renamed"').count() == 0
 
 
