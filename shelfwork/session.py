@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -30,7 +30,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _MAX_THREADS = 12
 
 
@@ -67,18 +66,23 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is divided among."""
-    return int(spark.conf.get(_PARTITIONS_SETTING))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
-def shuffle_partitions_set_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's shuffle partitions within a block; ``None`` keeps them."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(_PARTITIONS_SETTING, partitions or before)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings within a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_PARTITIONS_SETTING, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwork.run import Run
-from shelfwork.session import shuffle_partitions_set_to
+from shelfwork.session import session_settings
 from shelfwork.sinks.paths import StoragePath
 from shelfwork.sources.schemas import SCHEMAS
 
+# Spark's default store holds all state on the heap, which a feed without a watermark outgrows.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
@@ -35,11 +43,15 @@ def drain(
 ) -> None:
     """Run a streaming query until it has processed everything that has arrived.
 
-    Spark fixes how a query's state is divided at its first start, from the session's shuffle
-    partitions. ``state_partitions`` takes their place for that moment.
+    Spark fixes how a query's state is kept at its first start, from the session's settings. For
+    that moment ``state_partitions`` takes the place of the shuffle partitions, and state goes to
+    RocksDB unless the session names another store.
     """
+    settings = {key: run.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     progress = stream_output(run, job, "progress").uri
-    with shuffle_partitions_set_to(run.spark, state_partitions):
+    with session_settings(run.spark, settings):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -1,6 +1,5 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -9,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from shelfwork import Run, Tables, build_session
 from shelfwork.clock import SAMPLE_CLOCK
+from shelfwork.session import session_settings
 from tests.building import MessyTables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -23,18 +23,6 @@ LARGE_SCALE_SETTINGS = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.ui.explainMode": "simple"}

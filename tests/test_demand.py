@@ -6,9 +6,9 @@ import pytest
 from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.demand import jobs, queues
 from shelfwork.demand.trending import TrendingRules, trending
+from shelfwork.session import session_settings
 from tests.building import utc
 from tests.comparing import rows_of
-from tests.conftest import session_settings
 
 RECENT, TOO_OLD = utc("2024-01-24T00:00:00"), utc("2024-01-23T23:59:59")
 

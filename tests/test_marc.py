@@ -2,9 +2,9 @@ import random
 
 from shelfwork.holdings.extract import with_marc_record
 from shelfwork.operators.frames import literal_rows
+from shelfwork.session import session_settings
 from shelfwork.sinks.marc import scan_marc_files
 from tests.comparing import rows_of
-from tests.conftest import session_settings
 
 RECORD = (
     b"00101    a2200061   4500001000600000020001500006020001800021\x1e"

@@ -10,8 +10,8 @@ from shelfwork.operators.cooccurrence import cooccurrence_counts
 from shelfwork.operators.frames import broadcast_if_small, literal_rows
 from shelfwork.operators.ranking import nulls_last, top_per_group, with_position
 from shelfwork.operators.skew import hot_keys, join_both_spread, join_spread, repeat_sorted
+from shelfwork.session import session_settings
 from tests.comparing import plan_of, rows_of
-from tests.conftest import session_settings
 
 pytestmark = pytest.mark.usefixtures("large_scale_paths")
 

@@ -13,12 +13,12 @@ from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.expiry.notices import notice_outbox, queue_notices
 from shelfwork.new_items.report import report_rows
 from shelfwork.plans.narrowing import narrowed_to
+from shelfwork.session import session_settings
 from shelfwork.streaming import checkins, holds, new_items, notices
 from shelfwork.streaming.feeds import batch_writer, drain, read_feed
 from shelfwork.streaming.replay import Replay, replay
 from tests.building import lent_in_transit, note, utc
 from tests.comparing import rows_of
-from tests.conftest import session_settings
 
 TITLE = {"record_metadata": [(1, "b", 7)], "bib_record_property": [(1, None, "Title")]}
 MONDAY = utc("2024-01-29T10:00:00")
