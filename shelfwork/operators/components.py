@@ -41,12 +41,17 @@ def connected_groups(
         .where(F.col("other") < F.col("last"))
     )
     edges = join_spread(members, hubs, "value", by="node").where(F.col("node") != F.col("other"))
-    labels = _label_components(edges, arcs_per_chunk)
+    return connected_components(edges, arcs_per_chunk).withColumnRenamed("node", node)
+
+
+def connected_components(edges: DataFrame, arcs_per_chunk: int = ARCS_PER_CHUNK) -> DataFrame:
+    """``node``, ``group_id`` and ``group_size`` for both ends, ``node`` and ``other``, of edges."""
+    labels = _label_components(materialize(edges.select("node", "other")), arcs_per_chunk)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     grouped = join_spread(labels, groups, "label", by="node")
-    return materialize(grouped.select(F.col("node").alias(node), "group_id", "group_size"))
+    return materialize(grouped.select("node", "group_id", "group_size"))
 
 
 def _label_components(edges: DataFrame, arcs_per_chunk: int) -> DataFrame:
@@ -73,21 +78,21 @@ def _label_components(edges: DataFrame, arcs_per_chunk: int) -> DataFrame:
 def _contract(edges: DataFrame, seed: int, arcs_per_chunk: int) -> DataFrame:
     """One pass: each ``node``, the ``label`` it takes, and the ``rivals`` other chunks gave it.
 
-    A chunk gives a node one label, so even a hub has no more rivals than there are chunks.
+    A chunk gives a node one label, so even a hub has no more rivals than there are chunks. Once
+    the graph has shrunk to a single chunk, it needs no shuffle.
     """
     both_ways = F.array(
         F.struct("node", "other"),
         F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
     )
-    proposals = (
-        edges.select(F.inline(both_ways))
-        .distinct()
-        .repartitionByRange("node", "other")
-        .sortWithinPartitions("node", "other")
-        .mapInArrow(
-            partial(_label_chunks, seed=seed, arcs_per_chunk=arcs_per_chunk),
-            "node long, label long, is_home boolean",
-        )
+    arcs = edges.select(F.inline(both_ways))
+    if arcs.count() <= arcs_per_chunk:
+        arcs = arcs.coalesce(1)
+    else:
+        arcs = arcs.distinct().repartitionByRange("node", "other")
+    proposals = arcs.sortWithinPartitions("node", "other").mapInArrow(
+        partial(_label_chunks, seed=seed, arcs_per_chunk=arcs_per_chunk),
+        "node long, label long, is_home boolean",
     )
     return (
         proposals.groupBy("node")
@@ -112,7 +117,7 @@ def _label_chunks(
         tails, heads = np.split(index, 2)
         is_home = np.zeros(len(nodes), dtype=bool)
         is_home[tails] = True
-        labels = nodes[_smallest_connected(tails, heads, len(nodes))]
+        labels = nodes[smallest_connected(tails, heads, len(nodes))]
         yield pa.record_batch([nodes, labels, is_home], names=["node", "label", "is_home"])
 
 
@@ -140,7 +145,7 @@ def _scrambled(ids: np.ndarray, seed: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def _smallest_connected(tails: np.ndarray, heads: np.ndarray, nodes: int) -> np.ndarray:
+def smallest_connected(tails: np.ndarray, heads: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest node that each is connected to."""
     root = np.arange(nodes)
     while len(tails):

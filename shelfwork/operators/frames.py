@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwork.session import broadcast_limit, shared_folder
+from shelfwork.session import broadcast_limit, scratch_folder, session_settings, shared_folder
 
 _BYTES_PER_FIELD = 8
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,6 +21,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write rows as a new Parquet table on shared storage, and read them from there.
+
+    Unlike a checkpoint, the table has a known size and can be read column by column. The
+    shuffle files behind it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def is_known_small(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate, which costs no job, is within the broadcast limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,4 +1,4 @@
-"""Finding the ready-made queries of all packages by name."""
+"""Finding the ready-made queries of all subjects by name."""
 
 import inspect
 import pkgutil
@@ -7,15 +7,29 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import shelfwork
+# The packages whose queries read the library's source tables.
+SUBJECTS = (
+    "catalogue",
+    "checkins",
+    "delivery",
+    "demand",
+    "expiry",
+    "holdings",
+    "new_items",
+    "quality",
+    "scheduled",
+    "sources",
+    "streaming",
+)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library whose first parameters are ``spark, data_dir``."""
-    modules = pkgutil.walk_packages(shelfwork.__path__, f"{shelfwork.__name__}.")
+    """Every public function of those packages whose first parameters are ``spark, data_dir``."""
+    packages = [import_module(f"shelfwork.{subject}") for subject in SUBJECTS]
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name
         and not name.startswith("_")
