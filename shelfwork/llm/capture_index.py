@@ -80,6 +80,7 @@ def search_index(key_ranges: DataFrame, folder: str) -> DataFrame:
     shards = sorted(map(tuple, listed.collect()))
     return (
         key_ranges.select("low", "high")
+        .dropna()
         .mapInArrow(partial(_route, shards), "directory string, low string, high string")
         .distinct()
         .repartition("directory")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.arrays import Ragged, is_space, ngram_hashes, slices, word_hashes
+from shelfwork.llm.arrays import Ragged, is_space, ngram_hashes, ranges, slices, word_hashes
 from shelfwork.llm.columns import over_texts, text_or_empty
 from shelfwork.operators.frames import literal_rows, store
 
@@ -25,11 +25,18 @@ ACCEPT_FROM = 0.3
 
 @dataclass(frozen=True)
 class Features:
-    """The n-gram sizes, and the number of vectors that they are hashed onto."""
+    """The n-gram sizes, and the number of vectors that they are hashed onto.
+
+    Word n-grams also count in a form that only tells which words *echo* one just before them, as
+    stuttering text looks alike whatever its words are. Every text gets ``end_marks`` features of
+    one further kind, so that a few words alone cannot make a verdict certain.
+    """
 
     bucket_bits: int = 19
     word_ngrams: tuple[int, ...] = (1, 2)
     character_ngrams: tuple[int, ...] = (2, 3, 4)
+    echo_distance: int = 4
+    end_marks: int = 32
 
     def buckets(self, texts: pa.Array) -> Iterator[Ragged]:
         """For each kind and size of n-gram, the buckets of every text."""
@@ -37,11 +44,25 @@ class Features:
         words = word_hashes(data, ~is_space(data.values))
         code_points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
         characters = Ragged.of_lengths(code_points, [len(text) for text in strings])
-        for items, sizes in ((words, self.word_ngrams), (characters, self.character_ngrams)):
+        for items, sizes in (
+            (words, self.word_ngrams),
+            (self._echoes(words), self.word_ngrams),
+            (characters, self.character_ngrams),
+        ):
             for size in sizes:
                 grams = ngram_hashes(items, size)
                 buckets = grams.values >> np.uint64(64 - self.bucket_bits)
                 yield Ragged(buckets.view(np.int64), grams.offsets)
+        marks = np.ones(len(texts) * self.end_marks, np.int64)
+        yield Ragged.of_lengths(marks, [self.end_marks] * len(texts))
+
+    def _echoes(self, words: Ragged) -> Ragged:
+        """How far back each word last stood, or one more than ``echo_distance``."""
+        places = ranges(np.zeros(len(words), np.int64), words.lengths)
+        distances = np.full(len(places), self.echo_distance + 1)
+        for back in range(self.echo_distance, 0, -1):
+            distances[(words.values == np.roll(words.values, back)) & (places >= back)] = back
+        return Ragged(distances, words.offsets)
 
 
 @dataclass(frozen=True)
@@ -71,7 +92,7 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self) -> Column:
-        """The probability of label 1 for ``text``. An empty or null text gets that of the bias.
+        """The probability of label 1 for ``text``. A null text is scored as an empty one.
 
         Averaging commutes with the output layer, so tasks get only two logits per bucket.
         """
