@@ -5,32 +5,29 @@ A title with a missing or mistyped code is left out of the holdings export.
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.frames import literal_rows, materialize, union_all
+from shelfwork.operators.frames import materialize, union_all
 from shelfwork.plans import records
 from shelfwork.sources.tables import Tables
 
-_COLUMNS = (
-    "bib_record_id BIGINT, material_code STRING, role STRING, predicted_code STRING, "
-    "confidence DOUBLE"
-)
+HASHED_FEATURES = 1 << 15
+
 # Titles whose id is a multiple of this are held out to measure accuracy.
 _TEST_EVERY = 5
-# Words are hashed into this many buckets, which bounds the features of even the longest record.
-_WORD_BUCKETS = 1 << 18
-# The model uses the commonest buckets, and of those only the ones in enough training titles.
-_MODEL_FEATURES = 1 << 12
-_MIN_TITLES_PER_FEATURE = 5
 _ITERATIONS = 25
 _RIDGE = 0.002
 
 
-def predict_materials(tables: Tables) -> DataFrame:
-    """Each title's code, its ``role`` in learning, and a ``predicted_code`` with ``confidence``."""
+def predict_materials(tables: Tables, hashed_features: int = HASHED_FEATURES) -> DataFrame:
+    """Each title's code, its ``role`` in learning, and a ``predicted_code`` with ``confidence``.
+
+    Every word counts, however rare: all are hashed onto ``hashed_features`` weights per code.
+    If no title has a code to learn from, prediction and confidence are null.
+    """
     role = (
         F.when(F.col("material_code").isNull(), "unlabelled")
         .when(F.col("bib_record_id") % _TEST_EVERY == 0, "test")
@@ -42,17 +39,13 @@ def predict_materials(tables: Tables) -> DataFrame:
         .join(_words(tables), "bib_record_id")
     )
     training = examples.where(F.col("role") == "train")
-    training_titles = training.count()
-    if not training_titles:
-        if examples.isEmpty():
-            return literal_rows(tables.spark, [], _COLUMNS)
-        raise ValueError("no title has a material code to learn from")
+    if training.isEmpty():
+        return examples.drop("words").withColumns(
+            {"predicted_code": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
     codes = StringIndexer(inputCol="material_code", outputCol="label").fit(training)
-    features = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_MODEL_FEATURES,
-        minDF=min(_MIN_TITLES_PER_FEATURE, training_titles),
+    features = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=hashed_features, binary=True
     )
     classifier = LogisticRegression(
         family="multinomial", maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False
@@ -86,10 +79,9 @@ def _words(tables: Tables) -> DataFrame:
     described = records.titles(tables).unpivot("bib_record_id", ["title", "author"], *fields[1:])
     subfields = tables["subfield"].select("record_id", "marc_tag", "content").toDF(*fields)
     text = F.translate(F.lower(F.concat_ws(" ", "text", F.lit(""))), "123456789", "0" * 9)
-    bucket = F.pmod(F.hash("field", "word"), _WORD_BUCKETS).cast("string")
     return (
         union_all([described, subfields])
         .withColumn("word", F.explode(F.split(text, r"[^\p{L}\p{N}]+")))
         .groupBy("bib_record_id")
-        .agg(F.collect_set(bucket).alias("words"))
+        .agg(F.collect_set(F.hash("field", "word")).alias("words"))
     )

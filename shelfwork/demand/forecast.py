@@ -2,14 +2,14 @@
 
 A title's recent weeks either look like a steady rate with noise, where a long average predicts
 best, or they don't, as after a release, where the last week says most. A linear model learns a set
-of weights for each case from earlier weeks whose outcome is known.
+of weights for each case from every past week of every title.
 """
 
 from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.clock import Clock
@@ -20,9 +20,9 @@ from shelfwork.sources.tables import Tables
 
 _DAYS_PER_WEEK = 7
 # The model sees the holds of these spans of weeks before a forecast: 1, 2, 3 to 4 and 5 to 6.
+# All weeks before those make one more span.
 _SPAN_EDGES = (0, 1, 2, 4, 6)
-_HISTORY_WEEKS = _SPAN_EDGES[-1]
-_TRAINING_WEEKS = 3
+_RECENT_WEEKS = _SPAN_EDGES[-1]
 # Under a steady rate, the chi-square of four spans is above this for 3 titles in 100.
 _UNSTEADY_CHI_SQUARE = 9.0
 # A bestseller's rate may also wander by this share and still count as steady.
@@ -37,30 +37,27 @@ def forecast_week(tables: Tables, clock: Clock) -> DataFrame:
     There is a row for each title with an earlier hold. ``actual_holds`` is what the tables show
     for the forecast week, which makes sense for a run date at least a week in the past.
     """
-    weekly = materialize(_weekly_holds(tables, clock))
-    last_week = F.col("weeks")[0]
-    examples = (
-        weekly.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_WEEKS))))
-        .where(F.col("oldest_week") > F.col("back"))
-        .withColumn("history", F.slice("weeks", F.col("back") + 1, _HISTORY_WEEKS))
-        .select(
-            _features(F.col("history")).alias("features"),
-            F.element_at("weeks", F.col("back")).alias("label"),
-            # A count varies more the higher its rate, so busy titles weigh less in the fit.
-            (1 / (1 + _weekly_rate(F.col("history")))).alias("trust"),
-        )
-    )
+    weekly = materialize(_with_history(_weekly_holds(tables, clock)))
+    weekly = weekly.withColumn("features", _features())
+    last_week = F.col("spans")[0]
+    # A count varies more the higher its rate, so busy titles weigh less in the fit. So do old
+    # weeks, as habits change.
+    trust = 1 / ((1 + _recent_rate()) * F.col("week") ** 2)
+    examples = weekly.where(F.col("week") > 0).withColumn("trust", trust)
+    coming = weekly.where(F.col("week") == 0)
     if examples.isEmpty():
-        rated = weekly.withColumn("prediction", last_week)
+        rated = coming.withColumn("prediction", last_week)
     else:
-        model = LinearRegression(solver="normal", weightCol="trust", regParam=_RIDGE).fit(examples)
-        rated = model.transform(weekly.withColumn("features", _features(F.col("weeks"))))
+        regression = LinearRegression(
+            solver="normal", labelCol="holds", weightCol="trust", regParam=_RIDGE
+        )
+        rated = regression.fit(examples).transform(coming)
     # Absolute error is least at the median, which for a Poisson count is about its mean plus 1/3.
     median = F.floor(F.greatest(F.col("prediction"), F.lit(0)) + 1 / 3)
     return rated.select(
         "bib_record_id",
         last_week.alias("last_week_holds"),
-        "actual_holds",
+        F.col("holds").alias("actual_holds"),
         median.cast("double").alias("predicted_holds"),
     )
 
@@ -79,43 +76,55 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _weekly_holds(tables: Tables, clock: Clock) -> DataFrame:
-    """Per title, the holds of the forecast week and of the ``weeks`` before it, latest first."""
+    """The ``holds`` of each title in every ``week`` since its first, counted back from 0."""
     last_day = clock.day(_DAYS_PER_WEEK - 1)
-    weeks_needed = _HISTORY_WEEKS + _TRAINING_WEEKS
     days_back = F.datediff(F.lit(last_day), local_day("placed_gmt", clock.zone))
-    weeks_back = F.least(F.floor(days_back / _DAYS_PER_WEEK), F.lit(weeks_needed + 1))
-
-    def holds_in(week: int) -> Column:
-        return F.sum(F.when(F.col("week") == week, F.col("holds_on_title")).otherwise(0))
-
+    weeks_back = F.floor(days_back / _DAYS_PER_WEEK)
+    busy = holds_per_title(tables, clock.window(last_day=last_day), busy_week=weeks_back)
+    later = F.lag("busy_week", 1, -1).over(Window.partitionBy("bib_record_id").orderBy("busy_week"))
+    holds = F.when(F.col("week") == F.col("busy_week"), F.col("holds_on_title")).otherwise(0)
     return (
-        holds_per_title(tables, clock.window(last_day=last_day), week=weeks_back)
-        .groupBy("bib_record_id")
-        .agg(
-            holds_in(0).alias("actual_holds"),
-            F.array(*map(holds_in, range(1, weeks_needed + 1))).alias("weeks"),
-            F.max("week").alias("oldest_week"),
-        )
-        .where(F.col("oldest_week") > 0)
+        busy.withColumn("later_week", later)
+        .withColumn("week", F.explode(F.sequence(F.col("later_week") + 1, "busy_week")))
+        .select("bib_record_id", "week", holds.alias("holds"))
     )
 
 
-def _features(history: Column) -> Column:
-    """The span totals twice over: one copy is zero, depending on whether the rate looks steady."""
-    rate = _weekly_rate(history)
-    spans = [(_span_total(history, *span), span[1] - span[0]) for span in pairwise(_SPAN_EDGES)]
-    squares = sum((total - rate * weeks) ** 2 / weeks for total, weeks in spans)
-    totals = F.array(*[total.cast("double") for total, _ in spans])
-    zeros = F.array_repeat(F.lit(0.0), len(spans))
+def _with_history(weekly: DataFrame) -> DataFrame:
+    """The weeks that have earlier ones, with the totals of ``spans`` and the ``older_rate``."""
+    backwards = Window.partitionBy("bib_record_id").orderBy("week")
+    spans = [
+        F.zeroifnull(F.sum("holds").over(backwards.rowsBetween(start + 1, end)))
+        for start, end in pairwise(_SPAN_EDGES)
+    ]
+    older = (
+        Window.partitionBy("bib_record_id")
+        .orderBy(F.desc("week"))
+        .rowsBetween(Window.unboundedPreceding, -_RECENT_WEEKS - 1)
+    )
+    return weekly.withColumns(
+        {
+            "spans": F.array(*spans),
+            "older_rate": F.zeroifnull(F.avg("holds").over(older)),
+            "has_history": F.lead("week").over(backwards).isNotNull(),
+        }
+    ).where("has_history")
+
+
+def _features() -> Column:
+    """The history twice over: one copy is zero, depending on whether the rate looks steady."""
+    rate = _recent_rate()
+    squares = sum(
+        (F.col("spans")[span] - rate * (end - start)) ** 2 / (end - start)
+        for span, (start, end) in enumerate(pairwise(_SPAN_EDGES))
+    )
+    totals = F.array_append(F.col("spans").cast("array<double>"), F.col("older_rate"))
+    zeros = F.array_repeat(F.lit(0.0), len(_SPAN_EDGES))
     is_steady = squares <= (rate + (rate * _STEADY_DRIFT) ** 2) * _UNSTEADY_CHI_SQUARE
     return array_to_vector(
         F.when(is_steady, F.concat(totals, zeros)).otherwise(F.concat(zeros, totals))
     )
 
 
-def _weekly_rate(history: Column) -> Column:
-    return _span_total(history, 0, _HISTORY_WEEKS) / _HISTORY_WEEKS
-
-
-def _span_total(history: Column, start: int, end: int) -> Column:
-    return sum(history[week] for week in range(start, end))
+def _recent_rate() -> Column:
+    return sum(F.col("spans")[span] for span in range(len(_SPAN_EDGES) - 1)) / _RECENT_WEEKS

@@ -18,6 +18,7 @@ from shelfwork.sources.tables import Tables
 
 LIST_LENGTH = 10
 TASTES = 16
+BLOCKS = 8
 
 _PATRON, _TITLE = "patron_record_id", "bib_record_id"
 # Tastes are numbered from 1. This one stands for all patrons together.
@@ -26,9 +27,7 @@ _ITERATIONS = 8
 # How much more a request says about a patron than the absence of one.
 _REQUEST_CONFIDENCE = 10.0
 _SEED = 1
-# The work is divided by its amount, so the result does not depend on the session's settings.
-_FEWEST_BLOCKS = 8
-_REQUESTS_PER_BLOCK = 2_000_000
+_MAX_ALS_ID = 2**31 - 1
 
 
 def requests_within(tables: Tables, window: DayWindow) -> DataFrame:
@@ -42,12 +41,16 @@ def earlier_requests(tables: Tables, clock: Clock) -> DataFrame:
 
 
 class Recommender:
-    """Tastes and their charts, learned from distinct requests."""
+    """The taste of each of the ``patrons``, and its chart, learned from distinct requests.
 
-    def __init__(self, requests: DataFrame, tastes: int = TASTES) -> None:
+    The factorisation works in ``blocks`` tasks; give it one for every few million requests. The
+    number also seeds it, so keep it fixed to get the same lists again.
+    """
+
+    def __init__(self, requests: DataFrame, tastes: int = TASTES, blocks: int = BLOCKS) -> None:
         self._requests = materialize(requests)
-        self._patrons = materialize(_with_strongest_taste(self._requests, tastes))
-        self._charts = _charts(self._requests, self._patrons)
+        self.patrons = materialize(_with_strongest_taste(self._requests, tastes, blocks))
+        self._charts = _charts(self._requests, self.patrons)
 
     def recommend(self, length: int = LIST_LENGTH) -> DataFrame:
         """Ranked new titles per patron. ``score`` is how many of their taste requested a title.
@@ -57,12 +60,12 @@ class Recommender:
         sizes = self._charts.groupBy("taste").agg(F.count("*").alias("charted"))
         runs_out = F.col("charted") - F.col("requested") < length
         charts = F.array_compact(F.array("taste", F.when(runs_out, _EVERYONE)))
-        readers = join_spread(self._patrons, sizes, "taste", by=_PATRON)
+        readers = join_spread(self.patrons, sizes, "taste", by=_PATRON)
         return self._first_unrequested(readers.withColumn("taste", F.explode(charts)), length)
 
     def most_requested(self, patrons: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         """For the given patrons, the titles new to them that were most widely requested."""
-        readers = self._patrons.join(patrons.select(_PATRON).distinct(), _PATRON)
+        readers = self.patrons.join(patrons.select(_PATRON).distinct(), _PATRON)
         return self._first_unrequested(readers.withColumn("taste", F.lit(_EVERYONE)), length)
 
     def _first_unrequested(self, readers: DataFrame, length: int) -> DataFrame:
@@ -88,16 +91,22 @@ def hit_counts(later_requests: DataFrame, **lists: DataFrame) -> DataFrame:
     return hits.agg(*[F.count_if(F.col("source") == name).alias(name) for name in lists])
 
 
-def _with_strongest_taste(requests: DataFrame, tastes: int) -> DataFrame:
-    """Each patron's ``taste``, and the number of titles that they have ``requested``.
+def _numbered(requests: DataFrame, key: str, number: str) -> DataFrame:
+    """Each id with how often it is ``requested``, and a 32-bit number of its own for ALS."""
+    counts = requests.groupBy(key).agg(F.count("*").alias("requested"))
+    too_many = F.raise_error(f"there are more than {_MAX_ALS_ID} values of {key}")
+    as_int = F.coalesce(F.col(number).try_cast("int"), too_many)
+    return with_position(counts, [], [key], name=number).withColumn(number, as_int)
 
-    ALS takes 32-bit ids. Two patrons whose ids hash alike merely share a taste.
-    """
-    patrons = requests.groupBy(_PATRON).agg(F.count("*").alias("requested"))
-    request_count = requests.count()
-    if not request_count:
-        return patrons.withColumn("taste", F.lit(1))
-    blocks = _FEWEST_BLOCKS + request_count // _REQUESTS_PER_BLOCK
+
+def _with_strongest_taste(requests: DataFrame, tastes: int, blocks: int) -> DataFrame:
+    """Each patron's ``taste``, and the number of titles that they have ``requested``."""
+    patrons = _numbered(requests, _PATRON, "user")
+    if requests.isEmpty():
+        return patrons.withColumnRenamed("user", "taste")
+    titles = _numbered(requests, _TITLE, "item").drop("requested")
+    of_users = join_spread(requests, patrons, _PATRON, by=_TITLE)
+    ratings = join_spread(of_users, titles, _TITLE, by=_PATRON, like=requests)
     model = ALS(
         rank=tastes,
         maxIter=_ITERATIONS,
@@ -107,10 +116,10 @@ def _with_strongest_taste(requests: DataFrame, tastes: int) -> DataFrame:
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=_SEED,
-    ).fit(requests.select(F.hash(_PATRON), F.hash(_TITLE), F.lit(1)).toDF("user", "item", "rating"))
+    ).fit(ratings.select("user", "item", F.lit(1).alias("rating")))
     strongest = F.array_position("features", F.array_max("features")).alias("taste")
-    factors = patrons.join(model.userFactors, F.hash(_PATRON) == F.col("id"))
-    return factors.select(*patrons.columns, strongest)
+    factors = patrons.join(model.userFactors, F.col("user") == F.col("id"))
+    return factors.select(_PATRON, "requested", strongest)
 
 
 def _charts(requests: DataFrame, patrons: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Models beat their simple alternatives on held-out data, and never learn from it."""
 
 from collections import Counter, defaultdict
-from itertools import islice
+from datetime import timedelta
+from itertools import islice, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,43 @@ def test_material_codes_from_a_single_example_with_an_empty_code(make_tables):
         (2, None, "unlabelled", "", 1.0),
         (5, "unseen", "test", "", 1.0),
     ]
+
+
+def test_material_codes_without_any_example_are_null(make_tables):
+    tables = make_tables(bib_record_property=[(2,), (5, "", "", "a")])
+    expected = [(2, None, "unlabelled", None, None), (5, "a", "test", None, None)]
+    assert rows_of(predict_materials(tables)) == expected
+
+
+def test_rare_word_decides_a_material_code(make_tables):
+    filler = " ".join(map("".join, islice(product("bcdfghklmn", repeat=4), 5_000)))
+    titles = [(5 * n + 1, None, filler, "ag"[n % 2]) for n in range(8)]
+    titles += [(n, None, "folio", "a") for n in (2, 7, 5)]
+    titles += [(n, None, "videodisc", "g") for n in (3, 8, 10)]
+    tested = predict_materials(make_tables(bib_record_property=titles)).where("role = 'test'")
+    assert rows_of(tested, "bib_record_id", "predicted_code") == [(5, "a"), (10, "g")]
+
+
+def test_forecast_learns_from_history_of_any_age(make_tables):
+    # Titles 1 and 3 draw holds in waves. Title 1 differs from title 2 only 16 and more weeks ago.
+    weeks = [(1, week) for week in range(16, 81, 8) for _ in range(400)] + [(2, 80)]
+    weeks += [(3, week) for week in range(1, 81, 8) for _ in range(400)]
+    start = utc("2024-01-23")
+    tables = make_tables(
+        record_metadata=[(title, "b") for title in (1, 2, 3)],
+        hold_request=[(n, bib, start - timedelta(weeks=ago)) for n, (bib, ago) in enumerate(weeks)],
+    )
+    once_busy, always_quiet, _ = (row[3] for row in rows_of(forecast_week(tables, WEEK_AGO_CLOCK)))
+    assert once_busy > always_quiet
+
+
+def test_patrons_whose_ids_hash_alike_keep_their_own_tastes(spark):
+    ids = spark.range(300_000).select(F.xxhash64("id").alias("id"))
+    alike = ids.groupBy(F.hash("id")).agg(F.collect_list("id").alias("ids")).where("size(ids) > 1")
+    one, other = alike.first().ids
+    pairs = [(n, 10 * (n % 2) + title) for n in range(20) for title in range(4)]
+    pairs += [(one, title) for title in (0, 1, 2)] + [(other, title) for title in (10, 11, 12)]
+    requests = literal_rows(spark, pairs, "patron_record_id long, bib_record_id long")
+    patrons = recommendations.Recommender(requests, blocks=1).patrons
+    tastes = dict(rows_of(patrons, "patron_record_id", "taste"))
+    assert tastes[one] != tastes[other]
