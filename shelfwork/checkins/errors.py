@@ -13,6 +13,7 @@ from shelfwork.functions.transit import TRANSIT_MARK, note_destination, note_ori
 from shelfwork.operators.skew import join_spread, repeat_sorted
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_record
+from shelfwork.plans.narrowing import about_few
 from shelfwork.sources.tables import Tables
 
 # A younger note may belong to a check-in that is still under way.
@@ -72,13 +73,13 @@ def staff_logins(tables: Tables) -> DataFrame:
 
 def with_sender(tables: Tables, notes: DataFrame) -> DataFrame:
     """Each note with every staff login that its origin names exactly; other notes drop out."""
-    return join_spread(notes, staff_logins(tables), "origin_loc", by="item_id")
+    return join_spread(notes, staff_logins(tables), "origin_loc", by=None)
 
 
 def with_username(tables: Tables, notes: DataFrame) -> DataFrame:
     """Each note once, with its origin as ``username`` if that is a staff login."""
     known = staff_logins(tables).select("origin_loc", "username").distinct()
-    return join_spread(notes, known, "origin_loc", "left", by="item_id")
+    return join_spread(notes, known, "origin_loc", "left", by=None)
 
 
 def in_transit(tables: Tables) -> DataFrame:
@@ -112,7 +113,9 @@ def failed_checkins(
     tables: Tables, clock: Clock, settle_seconds: float = SETTLE_SECONDS
 ) -> DataFrame:
     """One row per failed check-in's note and per hold on its copy, oldest check-in first."""
-    copies = suspects(tables).join(holds_per_record(tables, "item_id", "holds"), "item_id", "left")
+    copies = suspects(tables)
+    of_copies = about_few(tables, copies.select("item_id"), "hold_request")
+    copies = copies.join(holds_per_record(of_copies, "item_id", "holds"), "item_id", "left")
     settled = notes_on(tables, copies, clock).where(is_settled(clock, settle_seconds))
     failures = with_sender(tables, settled)
     rows_each = F.col("entered") * F.coalesce("holds", F.lit(1))

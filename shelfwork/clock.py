@@ -18,12 +18,17 @@ class DayWindow:
     last_day: date | None
     zone: str = "UTC"
 
+    @property
+    def start(self) -> datetime | None:
+        """The window's first instant."""
+        return self.first_day and self._midnight(self.first_day)
+
     def covers(self, instant: str) -> Column:
         """Test a timestamp column against two constant instants, which a scan can push down."""
         column = F.col(instant)
         inside = column.isNotNull()
         if self.first_day is not None:
-            inside &= column >= self._midnight(self.first_day)
+            inside &= column >= self.start
         if self.last_day is not None:
             inside &= column < self._midnight(self.last_day + timedelta(days=1))
         return inside

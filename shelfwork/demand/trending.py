@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.catalogue.duplicates import duplicate_clusters
 from shelfwork.clock import Clock, DayWindow
 from shelfwork.functions.dates import local_day, window_ends
-from shelfwork.operators.frames import is_known_small, materialize, union_all
+from shelfwork.operators.frames import is_known_small, join_nulls_equal, materialize
 from shelfwork.operators.ranking import nulls_last, top_per_group, top_ranked
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_title
@@ -17,7 +17,8 @@ from shelfwork.session import broadcast_limit
 from shelfwork.sources.tables import Tables
 
 COLUMNS = "rank BIGINT, bib_number STRING, title STRING, author STRING, holds_on_title BIGINT"
-COLUMN_NAMES = ("rank", "bib_number", "title", "author", "holds_on_title")
+ENTRY = ("bib_number", "title", "author", "holds_on_title")
+COLUMN_NAMES = ("rank", *ENTRY)
 
 _DAYS_PER_WEEK = 7
 _SHORTLIST_FACTOR = 10
@@ -67,15 +68,15 @@ def rank_titles(tables: Tables, counts: DataFrame, rules: TrendingRules) -> Data
     return _ranked(tables, counts, rules)
 
 
+def leading_titles(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
+    """The list with a row for each ``bib_record_id`` behind an entry."""
+    described = _described(tables, counts, rules).select("bib_record_id", *ENTRY)
+    return join_nulls_equal(described, _ranked(tables, counts, rules), ENTRY)
+
+
 def list_entries(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
     """The described titles with enough holds. Entries that look the same appear once."""
-    return (
-        counts.where(F.col("holds_on_title") >= rules.min_holds)
-        .join(records.titles(tables), "bib_record_id")
-        .join(records.record_labels(tables), "bib_record_id")
-        .select("bib_number", "title", "author", "holds_on_title")
-        .distinct()
-    )
+    return _described(tables, counts, rules).select(*ENTRY).distinct()
 
 
 def trending_per_pickup_location(
@@ -123,14 +124,10 @@ def daily_trending(
     )
 
 
-def sliding_counts(per_day: DataFrame, days: int, *earlier: DataFrame) -> DataFrame:
-    """Sum ``holds_on_title`` per title and ``day`` into windows, named by their ``last_day``.
-
-    Any ``earlier`` results are added in.
-    """
-    per_window = per_day.withColumn("last_day", F.explode(window_ends("day", days)))
+def sliding_counts(per_day: DataFrame, days: int) -> DataFrame:
+    """Sum ``holds_on_title`` per title and ``day`` into windows, named by their ``last_day``."""
     return (
-        union_all([per_window, *earlier])
+        per_day.withColumn("last_day", F.explode(window_ends("day", days)))
         .groupBy("last_day", "bib_record_id")
         .agg(F.sum("holds_on_title").alias("holds_on_title"))
     )
@@ -156,6 +153,14 @@ def trending_merged_works(
     )
 
 
+def _described(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
+    return (
+        counts.where(F.col("holds_on_title") >= rules.min_holds)
+        .join(records.titles(tables), "bib_record_id")
+        .join(records.record_labels(tables), "bib_record_id")
+    )
+
+
 def _ranked(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
     order = [F.desc("holds_on_title"), *nulls_last("bib_number", "title", "author")]
     entries = list_entries(tables, counts, rules)

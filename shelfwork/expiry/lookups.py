@@ -36,14 +36,15 @@ def expiry_texts(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK
 
 
 def notice_names(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK) -> DataFrame:
-    """The first and last name by which a notice addresses the holder of each eligible card."""
-    return _all_cards(spark, data_dir, clock).select("patron_id", "first_name", "last_name")
+    """The smallest first name, last name and e-mail field of each eligible card's holder."""
+    cards = patrons.expiring_cards(Tables(spark, data_dir), clock.window(), _RULES)
+    return cards.select("patron_id", "first_name", "last_name", "email")
 
 
 def patron_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every e-mail field of every eligible patron, as it was entered."""
     fields = patrons.email_fields(Tables(spark, data_dir))
-    return join_spread(fields, eligible_patrons(spark, data_dir), "patron_id", by="email")
+    return join_spread(fields, eligible_patrons(spark, data_dir), "patron_id", by=None)
 
 
 def email_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,9 @@ SELECT patron_id, expiry_date, expiry_date - 30 AS run_date FROM ({_DATED_CARDS}
 
 EXPIRY_TEXTS_SQL = f"SELECT patron_id, expiration_text FROM ({_DATED_CARDS})"
 
-NOTICE_NAMES_SQL = f"SELECT patron_id, first_name, last_name FROM ({_DATED_CARDS})"
+NOTICE_NAMES_SQL = f"""
+SELECT patron_id, first_name, last_name, email FROM ({_CARDS}) WHERE expiry_date IS NOT NULL
+"""
 
 PATRON_EMAILS_SQL = f"SELECT * FROM ({_EMAILS}) JOIN ({ELIGIBLE_PATRONS_SQL}) USING (patron_id)"
 

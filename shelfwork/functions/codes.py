@@ -10,6 +10,8 @@ UNUSABLE_STATUSES = ("m", "n", "z", "t", "s", "$", "d", "8", "w", "y")
 # Item statuses under which a library no longer has a copy: withdrawn, lost, claimed returned.
 GONE_STATUSES = ("w", "$", "z")
 IN_TRANSIT_STATUS = "t"
+# A copy with this status is on its shelf, unless it is on loan.
+AVAILABLE_STATUS = "-"
 
 # Order statuses: open, and open with or without a first payment.
 OPEN_ORDER_STATUS = "o"

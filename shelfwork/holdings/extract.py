@@ -4,6 +4,7 @@ Any number of libraries is served by one pass over the tables.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from shelfwork.holdings.profiles import (
     claimed_by,
     exports_material,
 )
-from shelfwork.operators.frames import union_all
+from shelfwork.operators.frames import materialize, union_all
 from shelfwork.operators.skew import join_spread
-from shelfwork.plans import records
+from shelfwork.plans import libraries, records
+from shelfwork.plans.narrowing import about_few, is_worth_narrowing
 from shelfwork.sinks import marc
 from shelfwork.sources.tables import Tables
 
@@ -38,15 +40,36 @@ def network_extract(tables: Tables, materials: Sequence[str] = PRINT_MATERIALS)
     return _extract(tables, claims, F.col("material_code").isin(*materials))
 
 
+def registered_extract(tables: Tables, materials: Sequence[str] = PRINT_MATERIALS) -> DataFrame:
+    """The same columns under the rules in ``library_profile``, whose ids name the ``library``."""
+    excluded, allowed = F.col("excluded_item_statuses"), F.col("order_statuses")
+    is_kept = ~F.array_contains(F.array_compact(excluded), F.col("item_status_code"))
+    is_awaited = F.array_contains(allowed, F.col("order_status_code"))
+    copies = libraries.copies(tables).where(excluded.isNull() | is_kept)
+    orders = libraries.orders(tables).where(allowed.isNull() | is_awaited)
+    library = F.col("library_id").alias("library")
+    claims = _title_claims(
+        tables, copies.select("item_id", library), orders.select("bib_record_id", library)
+    )
+    return _extract(tables, claims, F.col("material_code").isin(*materials))
+
+
 def profile_claims(tables: Tables, profiles: Sequence[LibraryProfile]) -> DataFrame:
     """Each title that a ``library`` owns or has ordered, with its ``volume_copies``.
 
     That is the number of its links, at any library, to a volume of a set; null without any link.
     """
+    return _title_claims(tables, *claimed_copies_and_orders(tables, profiles))
+
+
+def claimed_copies_and_orders(
+    tables: Tables, profiles: Sequence[LibraryProfile]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``item_id`` of each ``library``'s copies, and the ``bib_record_id`` of its orders."""
     copies = claimed_by(records.items(tables), profiles, LibraryProfile.has_item)
     orders = claimed_by(tables["order_record"], profiles, LibraryProfile.has_order)
     ordered = orders.where(F.col("bib_record_id").isNotNull()).select("bib_record_id", "library")
-    return _title_claims(tables, copies.select("item_id", "library"), ordered)
+    return copies.select("item_id", "library"), ordered
 
 
 def owned_copies(tables: Tables) -> DataFrame:
@@ -70,7 +93,8 @@ def with_marc_record(extract: DataFrame) -> DataFrame:
         lambda isbn: marc.data_field(records.ISBN_TAG, records.ISBN_SUBFIELD, isbn),
     )
     # A list that alone is longer than any record is not even taken apart.
-    listed_bytes = F.octet_length(F.substring_index("isbns", LIST_SEPARATOR * 2, 1))
+    entries = F.concat(F.lit(LIST_SEPARATOR), "isbns")
+    listed_bytes = F.octet_length(F.substring_index(entries, LIST_SEPARATOR * 2, 1))
     fields = F.when(listed_bytes <= marc.MAX_RECORD_BYTES, F.concat(F.array(control), isbns))
     return marc.with_marc(extract, fields)
 
@@ -88,14 +112,21 @@ def _title_claims(tables: Tables, copies: DataFrame, *other_claims: DataFrame) -
 
 
 def _extract(tables: Tables, claims: DataFrame, is_exported_material: Column) -> DataFrame:
-    exported = (
+    """Add identifiers to the claimed titles. If those are few, no other title's are gathered."""
+    wanted = (
         claims.where(F.col("volume_copies") == 0)
         .join(records.titles(tables), "bib_record_id")
         .where(is_exported_material)
-        .join(records.isbn_lists(tables), "bib_record_id")
+        .select("bib_record_id", "library")
     )
-    control_fields = records.control_number_fields(tables)
-    return join_spread(control_fields, exported, "bib_record_id", "right", by="content").select(
+    hot_titles = partial(tables.hot_keys, "subfield", "record_id")
+    if is_worth_narrowing(tables["subfield"]):
+        wanted = materialize(wanted)
+        tables = about_few(tables, wanted.select("bib_record_id"), "subfield")
+    exported = wanted.join(records.isbn_lists(tables), "bib_record_id")
+    numbers = records.control_number_fields(tables).drop("content")
+    numbered = join_spread(numbers, exported, "bib_record_id", "right", by=None, like=hot_titles)
+    return numbered.select(
         "library",
         F.col("bib_record_id").alias("record_id"),
         or_empty("control_number").alias("control_number"),

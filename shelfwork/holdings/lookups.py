@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwork.clock import SAMPLE_CLOCK, Clock
 from shelfwork.functions.codes import OPEN_ORDER_STATUS, UNFILLED_ORDER_STATUSES
 from shelfwork.functions.identifiers import digits_only, listed_isbns
-from shelfwork.holdings.extract import owned_copies, profile_claims
+from shelfwork.holdings.extract import claimed_copies_and_orders, owned_copies
 from shelfwork.holdings.jobs import file_stem
 from shelfwork.holdings.profiles import OPEN_PROFILE, PROFILES, STRICT_PROFILE, LibraryProfile
 from shelfwork.plans import records
@@ -47,7 +47,10 @@ def orders_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owned_or_ordered_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each library's titles, owned or ordered, before any rule of the export is applied."""
-    return profile_claims(Tables(spark, data_dir), PROFILES).select("library", "bib_record_id")
+    tables = Tables(spark, data_dir)
+    copies, ordered = claimed_copies_and_orders(tables, PROFILES)
+    owned = records.linked_copies(tables, copies).select("library", "bib_record_id")
+    return owned.unionByName(ordered).distinct()
 
 
 def single_volume_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def titles_with_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title with each of its series entries, or once with none."""
     tables = Tables(spark, data_dir)
     series, titles = records.series_entries(tables), records.titles(tables)
-    return join_spread(series, titles, "bib_record_id", "right", by="series").select(
+    return join_spread(series, titles, "bib_record_id", "right", by=None).select(
         "bib_record_id", "title", "series"
     )
 

@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwork.clock import SAMPLE_CLOCK, Clock
 from shelfwork.delivery.outbox import STAFF_ADDRESSES, queue_deliveries
 from shelfwork.new_items import jobs, totals
 from shelfwork.new_items.jobs import LOCATIONS
-from shelfwork.new_items.report import NewItemRules, report_rows, sorted_report
+from shelfwork.new_items.report import (
+    REPORT_ORDER,
+    NewItemRules,
+    location_rows,
+    report_rows,
+    sorted_report,
+)
+from shelfwork.operators.ranking import nulls_last
 from shelfwork.run import Run
 from shelfwork.sinks.files import FileSet, Layout
 from shelfwork.sources.tables import Tables
@@ -32,7 +38,8 @@ def new_items_by_location(
     locations: Sequence[str] = LOCATIONS,
 ) -> DataFrame:
     """The new-items report for some locations only, in one pass."""
-    return new_items_report(spark, data_dir, clock).where(F.col("location_code").isin(*locations))
+    rows = location_rows(Tables(spark, data_dir), clock, locations)
+    return rows.orderBy(*nulls_last(*REPORT_ORDER))
 
 
 def new_items_workbook(
@@ -113,6 +120,7 @@ def new_items_weekly_backfill(
 
 def _mail_locations(run: Run, layout: Layout, locations: Sequence[str]) -> FileSet:
     addresses = dict.fromkeys(locations, STAFF_ADDRESSES)
-    mailing = jobs.export_locations(run, report_rows(run.tables, run.clock), layout, addresses)
+    report = location_rows(run.tables, run.clock, locations)
+    mailing = jobs.export_locations(run, report, layout, addresses)
     queue_deliveries(run, mailing)
     return mailing.files

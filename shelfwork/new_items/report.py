@@ -4,6 +4,7 @@ Holds, orders and series are reduced to one row per record before they are joine
 multiply each other.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,6 +17,7 @@ from shelfwork.functions.text import join_distinct, join_sorted
 from shelfwork.operators.ranking import nulls_last
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_record
+from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.sources.tables import Tables
 
 GRAIN = ("bib_record_num", "location_code", "call_number", "author", "title")
@@ -58,6 +60,17 @@ def report_rows(tables: Tables, clock: Clock, rules: NewItemRules = NewItemRules
     return summarise(report_members(tables, clock, rules))
 
 
+def location_rows(
+    tables: Tables, clock: Clock, locations: Collection[str], rules: NewItemRules = NewItemRules()
+) -> DataFrame:
+    """The rows of some locations. Only the facts of their new copies and titles are added up."""
+    is_here = F.col("location_code").isin(*locations)
+    is_new = rules.window(clock).covers("record_creation_date_gmt")
+    copies = tables["item_record"].where(is_here & is_new)
+    narrowed = narrowed_to(tables, copies.select("id")).with_tables(item_record=copies)
+    return report_rows(narrowed, clock, rules)
+
+
 def report_members(tables: Tables, clock: Clock, rules: NewItemRules) -> DataFrame:
     """Each item and each bib behind a report row, once, with what it adds to that row."""
     return members(entries(tables, clock, rules), *GRAIN)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,47 +14,55 @@ ship_with_tasks(__name__)
 
 # Cells of the subject-by-label matrix that a task holds at a time.
 _CELLS_PER_BLOCK = 4_000_000
+LABELS_PER_TILE = 1_000
 
 
-def cooccurrence_counts(rows: DataFrame, subject: str, label: str) -> DataFrame:
+def cooccurrence_counts(
+    rows: DataFrame, subject: str, label: str, labels_per_tile: int = LABELS_PER_TILE
+) -> DataFrame:
     """For each two text labels, the number of distinct subjects that carry both.
 
     Returns ``label_a <= label_b`` and ``subjects``; a label paired with itself gives its own
     number of subjects. Each task multiplies the 0/1 matrix of its subjects with its transpose, so
-    a subject with many labels never turns into a row per pair.
+    a subject with many labels never turns into a row per pair. The product of a subject with more
+    than ``labels_per_tile`` is cut into tiles, which are dealt among the tasks.
     """
+    lists = rows.groupBy(subject).agg(F.sort_array(F.collect_set(label)).alias("labels"))
+    count, step = F.size("labels"), F.lit(labels_per_tile)
+    tiles = (
+        lists.where(count > step)
+        .withColumn("row", F.explode(F.sequence(F.lit(1), count, step)))
+        .withColumn("column", F.explode(F.sequence("row", count, step)))
+        .select(subject, *[F.slice("labels", side, step).alias(side) for side in ("row", "column")])
+        .repartition(subject, "row", "column")
+        .drop(subject)
+    )
     return (
-        rows.groupBy(subject)
-        .agg(F.collect_set(label).alias("labels"))
-        .select("labels")
-        .mapInArrow(_block_products, "one string, another string, subjects long")
-        .groupBy(
-            F.least("one", "another").alias("label_a"),
-            F.greatest("one", "another").alias("label_b"),
-        )
+        tiles.union(lists.where(count <= step).select("labels", "labels"))
+        .mapInArrow(_block_products, "label_a string, label_b string, subjects long")
+        .groupBy("label_a", "label_b")
         .agg(F.sum("subjects").alias("subjects"))
     )
 
 
 def _block_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _product(batch.column(0))
+        yield from _product(batch)
 
 
-def _product(label_lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
-    encoded = label_lists.flatten().dictionary_encode()
-    labels = encoded.dictionary
-    if len(label_lists) > 1 and max(len(label_lists), len(labels)) * len(labels) > _CELLS_PER_BLOCK:
-        middle = len(label_lists) // 2
-        yield from _product(label_lists[:middle])
-        yield from _product(label_lists[middle:])
+def _product(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    labels = pa.concat_arrays([side.flatten() for side in tiles.columns]).unique().sort()
+    if len(tiles) > 1 and max(len(tiles), len(labels)) * len(labels) > _CELLS_PER_BLOCK:
+        yield from _product(tiles[: len(tiles) // 2])
+        yield from _product(tiles[len(tiles) // 2 :])
         return
-    carries = np.zeros((len(label_lists), len(labels)), dtype=np.float32)
-    subjects = np.repeat(np.arange(len(label_lists)), label_lists.value_lengths().to_numpy())
-    carries[subjects, encoded.indices.to_numpy()] = 1
-    together = np.triu(carries.T @ carries).astype(np.int64)
+    left, right = np.zeros((2, len(tiles), len(labels)), dtype=np.float32)
+    for carries, side in zip((left, right), tiles.columns, strict=True):
+        subjects = np.repeat(np.arange(len(tiles)), side.value_lengths().to_numpy())
+        carries[subjects, pc.index_in(side.flatten(), labels).to_numpy()] = 1
+    together = np.triu(left.T @ right).astype(np.int64)
     one, another = np.nonzero(together)
     yield pa.record_batch(
         [labels.take(one), labels.take(another), together[one, another]],
-        names=["one", "another", "subjects"],
+        names=["label_a", "label_b", "subjects"],
     )

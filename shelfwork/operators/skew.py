@@ -1,6 +1,6 @@
 """Joins and row expansion for keys that hold a large share of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
 _COPIES_PER_BLOCK = 10_000
 
+# Rows in which to look for hot keys, or a function that already knows them.
+HotKeySource = DataFrame | Callable[[], list]
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that would fill half a shuffle partition on their own.
@@ -34,8 +37,8 @@ def join_spread(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    by: str,
-    like: DataFrame | None = None,
+    by: str | None,
+    like: HotKeySource | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """``many.join(lookup, on, how)``, with the hot keys of ``many`` spread over all tasks.
@@ -44,6 +47,9 @@ def join_spread(
     ``lookup`` are repeated once per salt. The salt depends on a row's values alone, so a retried
     task sends every row to the same place again. A lookup that Spark will broadcast needs none.
 
+    Where whole rows may be repeated, no column tells them apart. With ``by=None`` equal rows are
+    counted, joined in blocks with a salt each, and expanded again.
+
     Pass a table scan as ``like`` to look for hot keys there when ``many`` is costly to compute.
     Which keys are found affects the balance of the tasks, never the result.
 
@@ -54,16 +60,20 @@ def join_spread(
         raise ValueError(f"cannot spread a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     is_broadcast = how != "right" and is_known_small(lookup)
-    hot = [] if is_broadcast else hot_keys(many if like is None else like, keys[0])
+    hot = [] if is_broadcast else _hot_in(many if like is None else like, keys[0])
     if distinct:
         many = (many if is_broadcast or hot else many.repartition(*keys)).distinct()
     if not hot:
         return many.join(lookup, keys, how)
-    salted, repeated = _salt(many, lookup, keys[0], hot, by, "_salt")
+    blocks = many if by else _in_blocks(many)
+    salted, repeated = _salt(blocks, lookup, keys[0], hot, by or "_block", "_salt")
+    joined = salted.join(repeated, [*keys, "_salt"], "inner" if how == "right" else how)
+    if not by:
+        joined = joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+    joined = joined.drop("_salt", "_block", "_copies")
     if how != "right":
-        return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-    unmatched = lookup.join(many.select(*keys).distinct(), keys, "left_anti")
-    return union_all([salted.join(repeated, [*keys, "_salt"]).drop("_salt"), unmatched])
+        return joined
+    return union_all([joined, lookup.join(many.select(*keys).distinct(), keys, "left_anti")])
 
 
 def join_both_spread(
@@ -72,16 +82,19 @@ def join_both_spread(
     on: str,
     *,
     by: tuple[str, str],
-    like: tuple[DataFrame, DataFrame],
+    like: tuple[HotKeySource, HotKeySource],
 ) -> DataFrame:
-    """An inner ``join_spread`` in which either side may have hot keys. Each has its own salt."""
+    """An inner ``join_spread`` in which either side may have hot keys. Each has its own salt.
+
+    It is for uses in which repeated rows change nothing: those of ``right`` may be dropped.
+    """
     salts = []
-    if hot := hot_keys(like[0], on):
+    if hot := _hot_in(like[0], on):
         salts.append("_left_salt")
         left, right = _salt(left, right, on, hot, by[0], salts[-1])
-    if hot := hot_keys(like[1], on):
+    if hot := _hot_in(like[1], on):
         salts.append("_right_salt")
-        right, left = _salt(right, left, on, hot, by[1], salts[-1])
+        right, left = _salt(right.distinct(), left, on, hot, by[1], salts[-1])
     return left.join(right, [on, *salts]).drop(*salts)
 
 
@@ -104,6 +117,26 @@ def repeat_sorted(
     )
 
 
+def _hot_in(source: HotKeySource, key: str) -> list:
+    return hot_keys(source, key) if isinstance(source, DataFrame) else source()
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Equal rows as blocks of some ``_copies``, each with a hash of its own as ``_block``."""
+    total, size, start = F.col("_total"), F.col("_size"), F.col("_start")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_total"))
+        .withColumn("_size", F.least(F.ceil(total / _MAX_SALTS), F.lit(_COPIES_PER_BLOCK)))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), total - 1, size)))
+        .select(
+            *rows.columns,
+            F.least(size, total - start).alias("_copies"),
+            F.xxhash64(*rows.columns, start).alias("_block"),
+        )
+    )
+
+
 def _salt(
     spread: DataFrame, repeated: DataFrame, on: str, hot: list, by: str, name: str
 ) -> tuple[DataFrame, DataFrame]:

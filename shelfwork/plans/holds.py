@@ -53,11 +53,6 @@ def titled_holds(tables: Tables, window: DayWindow | None = None) -> DataFrame:
 def holds_per_title(tables: Tables, window: DayWindow | None = None, **by: Column) -> DataFrame:
     """``holds_on_title`` per ``bib_record_id`` and per further columns with few values."""
     per_record = holds_placed(tables, window).withColumns(by).groupBy("record_id", *by).count()
-    return roll_up_to_titles(tables, per_record, *by)
-
-
-def roll_up_to_titles(tables: Tables, per_record: DataFrame, *by: str) -> DataFrame:
-    """Sum a ``count`` per ``record_id`` into ``holds_on_title``."""
     return (
         per_record.join(record_titles(tables), "record_id")
         .groupBy("bib_record_id", *by)

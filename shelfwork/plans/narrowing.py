@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.frames import fits_broadcast, is_known_small, materialize
+from shelfwork.plans.records import LINKS
+from shelfwork.session import broadcast_limit
 from shelfwork.sources.tables import Tables
 
-_LINKS = "bib_record_item_record_link"
-# The column by which each table's rows belong to a title or a copy.
+# The column by which each table's rows belong to a record.
 _RECORD_COLUMNS = {
     "record_metadata": "id",
     "bib_record_property": "bib_record_id",
@@ -28,16 +29,27 @@ def narrowed_to(tables: Tables, record_ids: DataFrame) -> Tables:
 
     They stay whole if they are small anyway, or if the ids are too many to broadcast.
     """
-    if is_known_small(tables[_LINKS]):
+    ids = _if_few(record_ids, tables[LINKS])
+    if ids is None:
         return tables
-    ids = materialize(record_ids.distinct())
-    if not fits_broadcast(ids):
+    links = materialize(_about(tables[LINKS], "item_record_id", ids))
+    with_titles = _if_few(ids.union(links.select("bib_record_id")), tables[LINKS])
+    if with_titles is None:
         return tables
-    links = materialize(_about(tables[_LINKS], "item_record_id", ids))
-    with_titles = materialize(ids.union(links.select("bib_record_id")).distinct())
-    if not fits_broadcast(with_titles):
+    return only_records(tables, with_titles).with_tables(**{LINKS: links})
+
+
+def about_few(tables: Tables, record_ids: DataFrame, name: str) -> Tables:
+    """The tables, with one that has a ``record_id`` cut down to some records if they are few."""
+    ids = _if_few(record_ids, tables[name])
+    if ids is None:
         return tables
-    return only_records(tables, with_titles).with_tables(**{_LINKS: links})
+    return tables.with_tables(**{name: _about(tables[name], "record_id", ids)})
+
+
+def is_worth_narrowing(table: DataFrame) -> bool:
+    """Whether the session broadcasts at all, and the table is too large for that."""
+    return broadcast_limit(table.sparkSession) >= 0 and not is_known_small(table)
 
 
 def only_records(tables: Tables, few_ids: DataFrame) -> Tables:
@@ -50,6 +62,14 @@ def only_records(tables: Tables, few_ids: DataFrame) -> Tables:
     )
 
 
+def _if_few(record_ids: DataFrame, table: DataFrame) -> DataFrame | None:
+    """The distinct ids, stored, if they are measured to fit a broadcast and the table does not."""
+    if not is_worth_narrowing(table):
+        return None
+    ids = materialize(record_ids.distinct())
+    return ids if fits_broadcast(ids) else None
+
+
 def _about(rows: DataFrame, column: str, few_ids: DataFrame) -> DataFrame:
     wanted = F.broadcast(few_ids.toDF("_wanted"))
     return rows.join(wanted, F.col(column) == F.col("_wanted"), "left_semi")

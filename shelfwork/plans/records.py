@@ -1,5 +1,7 @@
 """Titles, copies and orders, and the repeating fields that describe them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ ISBN_SUBFIELD = "a"
 
 SERIES_SEPARATOR = " | "
 
+LINKS = "bib_record_item_record_link"
+
 
 def items(tables: Tables) -> DataFrame:
     """Every copy, keyed by ``item_id``."""
@@ -70,34 +74,42 @@ def record_labels(tables: Tables) -> DataFrame:
 
 def links(tables: Tables) -> DataFrame:
     """Which ``item_id`` is a copy of which ``bib_record_id``. Rows may be repeated."""
-    return tables["bib_record_item_record_link"].withColumnRenamed("item_record_id", "item_id")
+    return tables[LINKS].withColumnRenamed("item_record_id", "item_id")
 
 
 def linked_copies(tables: Tables, copies: DataFrame, how: str = "inner") -> DataFrame:
     """Each distinct link, joined to what ``copies`` says about its ``item_id``."""
-    return join_spread(links(tables), copies, "item_id", how, by="bib_record_id", distinct=True)
+    hot_items = partial(tables.hot_keys, LINKS, "item_record_id")
+    return join_spread(
+        links(tables), copies, "item_id", how, by="bib_record_id", like=hot_items, distinct=True
+    )
 
 
 def join_to_titles(
     tables: Tables, copies: DataFrame, bibs: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Join linked ``copies`` to one row per title, spreading titles with very many copies."""
-    return join_spread(copies, bibs, "bib_record_id", how, by="item_id", like=links(tables))
+    hot_titles = partial(tables.hot_keys, LINKS, "bib_record_id")
+    return join_spread(copies, bibs, "bib_record_id", how, by="item_id", like=hot_titles)
 
 
 def join_item_fields(
     tables: Tables, copies: DataFrame, fields: DataFrame, content: str
 ) -> DataFrame:
-    """Join linked ``copies`` to their repeating ``fields``. A copy may have very many of both."""
+    """Join linked ``copies`` to their repeating ``fields``. A copy may have very many of both.
+
+    A field that is repeated exactly may come out only once.
+    """
+    hot_items = partial(tables.hot_keys, LINKS, "item_record_id")
     return join_both_spread(
-        copies, fields, "item_id", by=("bib_record_id", content), like=(links(tables), fields)
+        copies, fields, "item_id", by=("bib_record_id", content), like=(hot_items, fields)
     )
 
 
 def join_subfields(tables: Tables, values: DataFrame, bibs: DataFrame, value: str) -> DataFrame:
-    """Join ``values`` taken from subfields to titles, spreading titles with very many of them."""
-    owners = tables["subfield"].withColumnRenamed("record_id", "bib_record_id")
-    return join_spread(values, bibs, "bib_record_id", by=value, like=owners)
+    """Join the distinct ``values`` of subfields to titles, some of which have very many."""
+    hot_titles = partial(tables.hot_keys, "subfield", "record_id")
+    return join_spread(values, bibs, "bib_record_id", by=value, like=hot_titles, distinct=True)
 
 
 def first_bibs(tables: Tables) -> DataFrame:

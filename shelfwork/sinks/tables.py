@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfwork.clock import DayWindow
 from shelfwork.operators.frames import join_nulls_equal
 from shelfwork.session import shuffle_partitions
 from shelfwork.sinks.versions import Version, VersionedFolder
 
+_BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class Table(VersionedFolder):
@@ -101,9 +104,66 @@ class DayTable(VersionedFolder):
         else:
             rows = rows.repartition(shuffle_partitions(self.root.spark), self.day_column)
         with self.publish(label) as version:
-            version.write(rows, partition_by=[self.day_column])
-            prefix = f"{self.day_column}="
-            written = [name for name in version.folder.names() if name.startswith(prefix)]
-            version.notes["parts"] = kept | {
-                name.removeprefix(prefix): version.name for name in written
-            }
+            _write_parts(version, rows, self.day_column, kept)
+
+
+@dataclass(frozen=True)
+class BucketedTable(VersionedFolder):
+    """A table in which a change reads and rewrites only the buckets that it falls into.
+
+    Rows are hashed by their ``key`` into ``buckets``, separately for each value of the columns
+    ``within``. The first write fixes the number, which defaults to the shuffle partitions.
+    """
+
+    key: Sequence[str]
+    buckets: int | None = None
+    within: Sequence[str] = ()
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self._read(self.latest().notes["parts"])
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """All that is stored in the buckets into which ``rows`` fall."""
+        touched = rows.select(self._bucket()).distinct().collect()
+        return self._read(bucket for (bucket,) in touched)
+
+    def with_neighbours(self, rows: DataFrame) -> DataFrame:
+        """``rows``, and anything that is stored near them."""
+        return rows.unionByName(self.near(rows)) if self.exists() else rows
+
+    def replace_buckets(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the whole content of each bucket that has any of them."""
+        kept = self.latest().notes["parts"] if self.exists() else {}
+        tasks = shuffle_partitions(self.root.spark)
+        placed = rows.withColumn(_BUCKET, self._bucket()).repartition(tasks, _BUCKET)
+        with self.publish(label) as version:
+            version.notes["buckets"] = self.bucket_count()
+            _write_parts(version, placed, _BUCKET, kept)
+
+    def bucket_count(self) -> int:
+        """The number of buckets that the table has, or will get."""
+        if self.exists():
+            return self.latest().notes["buckets"]
+        return self.buckets or shuffle_partitions(self.root.spark)
+
+    def _bucket(self) -> Column:
+        return F.concat_ws("_", *self.within, F.pmod(F.xxhash64(*self.key), self.bucket_count()))
+
+    def _read(self, buckets: Iterable[str]) -> DataFrame:
+        latest = self.latest()
+        held_by = latest.notes["parts"]
+        folders = [
+            self.root / f"version={held_by[bucket]}" / f"{_BUCKET}={bucket}"
+            for bucket in buckets
+            if bucket in held_by
+        ]
+        return latest.read_folders(folders).drop(_BUCKET)
+
+
+def _write_parts(version: Version, rows: DataFrame, column: str, kept: Mapping[str, str]) -> None:
+    """Write a folder per value of a column. The parts that are not written stay where they are."""
+    version.write(rows, partition_by=[column])
+    prefix = f"{column}="
+    written = [name for name in version.folder.names() if name.startswith(prefix)]
+    version.notes["parts"] = {**kept, **{name[len(prefix) :]: version.name for name in written}}

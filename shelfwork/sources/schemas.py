@@ -73,3 +73,23 @@ SCHEMAS = {
         key="code",
     ),
 }
+
+# Settings and history that are kept beside the source tables. Only some jobs need them.
+JOB_SCHEMAS = {
+    "library_profile": TableSchema(
+        "id BIGINT, library_code STRING, location_prefix STRING, accounting_unit_code_num INT, "
+        "excluded_item_statuses ARRAY<STRING>, order_statuses ARRAY<STRING>, time_zone STRING",
+        key="id",
+    ),
+    "holdings_sent": TableSchema(
+        "library_id BIGINT, sent_gmt TIMESTAMP, record_id BIGINT, control_number STRING, "
+        "isbns STRING",
+        filled=("library_id", "sent_gmt", "record_id"),
+    ),
+    "checkin_error_log": TableSchema(
+        "id BIGINT, run_gmt TIMESTAMP, barcode STRING, message STRING, username STRING, "
+        "checkin_stat_group_code BIGINT",
+        key="id",
+    ),
+}
+ALL_SCHEMAS = SCHEMAS | JOB_SCHEMAS

@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfwork.operators.skew import hot_keys
 from shelfwork.session import concurrently
-from shelfwork.sources.schemas import SCHEMAS
+from shelfwork.sources.schemas import ALL_SCHEMAS, SCHEMAS
 
 
 class SourceError(ValueError):
@@ -31,21 +32,28 @@ class Tables:
     data_dir: str
     swapped: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _hot: dict[tuple[str, str], list] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.swapped:
             return self.swapped[name]
         path = self._path(name)
         if path not in self._opened:
-            self._opened[path] = self.spark.read.schema(SCHEMAS[name].ddl).parquet(path)
+            self._opened[path] = self.spark.read.schema(ALL_SCHEMAS[name].ddl).parquet(path)
         return self._opened[path]
 
     def with_tables(self, **frames: DataFrame) -> Tables:
         """These tables, with the named ones taken from the given DataFrames."""
-        if unknown := sorted(frames.keys() - SCHEMAS.keys()):
+        if unknown := sorted(frames.keys() - ALL_SCHEMAS.keys()):
             raise SourceError(f"unknown tables: {', '.join(unknown)}")
         return replace(self, swapped={**self.swapped, **frames})
 
+    def hot_keys(self, name: str, column: str) -> list:
+        """The hot values of a table's column. It is examined once, however many joins ask."""
+        if (name, column) not in self._hot:
+            self._hot[name, column] = hot_keys(self[name], column)
+        return self._hot[name, column]
+
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SourceError`` listing every missing table, missing column and wrong type.
 
@@ -64,7 +72,7 @@ class Tables:
                 return [f"table {name} is missing from {self.data_dir}"]
         types = dict(stored.dtypes)
         problems = []
-        for column in StructType.fromDDL(SCHEMAS[name].ddl):
+        for column in StructType.fromDDL(ALL_SCHEMAS[name].ddl):
             declared, actual = column.dataType.simpleString(), types.get(column.name)
             if actual is None:
                 problems.append(f"column {name}.{column.name} is missing")

@@ -5,18 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.demand.trending import TrendingRules, rank_titles, sliding_counts
-from shelfwork.functions.dates import local_day, window_ends
+from shelfwork.demand.trending import (
+    COLUMN_NAMES,
+    ENTRY,
+    TrendingRules,
+    leading_titles,
+    sliding_counts,
+)
+from shelfwork.functions.dates import local_day
 from shelfwork.operators.frames import materialize
 from shelfwork.operators.skew import join_spread
-from shelfwork.plans.holds import holds_per_title, roll_up_to_titles
+from shelfwork.plans.holds import holds_per_title
 from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
 from shelfwork.session import concurrently
-from shelfwork.sinks.tables import DayTable, Table
+from shelfwork.sinks.tables import BucketedTable, Table
+from shelfwork.sources.tables import Tables
 from shelfwork.streaming.feeds import batch_writer, drain, stream_output
 
 _INGEST, _TRENDING, _WINDOWS = "hold_ingest", "trending", "hold_windows"
+_TITLE = "bib_record_id"
 
 
 def loaded_holds(run: Run) -> Table:
@@ -34,9 +42,10 @@ def trending_list(run: Run) -> Table:
     return Table(stream_output(run, _trending_job(run), "list"))
 
 
-def window_counts(run: Run) -> DayTable:
+def window_counts(run: Run, buckets: int | None = None) -> BucketedTable:
     """``holds_on_title`` for every title and window that has any, by the window's last day."""
-    return DayTable(stream_output(run, _WINDOWS, "counts"), "last_day", large_days=True)
+    folder = stream_output(run, _WINDOWS, "counts")
+    return BucketedTable(folder, [_TITLE], buckets, within=["last_day"])
 
 
 def ingest_holds(run: Run, holds: DataFrame) -> None:
@@ -68,49 +77,69 @@ def ingest_holds(run: Run, holds: DataFrame) -> None:
 
 
 def follow_trending(
-    run: Run,
-    holds: DataFrame,
-    rules: TrendingRules = TrendingRules(),
-    state_partitions: int | None = None,
+    run: Run, holds: DataFrame, rules: TrendingRules = TrendingRules(), buckets: int | None = None
 ) -> None:
     """Publish the run date's trending list anew after each batch.
 
-    The stream's state is one count per record that was requested within the window.
+    A batch is added to stored counts per title. Counts only rise, so a title can only be on the
+    new list if it changed or was behind the last one. The exception is when two entries of that
+    list come to look the same and free a place; only then are all titles ranked.
     """
-
-    def publish(per_record: DataFrame, label: str) -> None:
-        per_record = materialize(per_record)
-        tables = narrowed_to(run.tables, per_record.select("record_id"))
-        counts = roll_up_to_titles(tables, per_record)
-        trending_list(run).replace(rank_titles(tables, counts, rules), label)
+    counts = BucketedTable(stream_output(run, _trending_job(run), "counts"), [_TITLE], buckets)
+    leaders = Table(stream_output(run, _trending_job(run), "leaders"))
+
+    def publish(batch: DataFrame, label: str) -> None:
+        arrived = materialize(holds_per_title(_tables_of(run, batch)))
+        _add_once(counts, arrived, label)
+        contenders = counts.near(arrived).join(arrived, _TITLE, "left_semi")
+        if leaders.exists():
+            risen = contenders.withColumnRenamed("holds_on_title", "now")
+            last = materialize(leaders.read().join(risen, _TITLE, "left"))
+            last = last.withColumn("holds_on_title", F.coalesce("now", "holds_on_title"))
+            if _frees_a_place(last):
+                contenders = counts.read()
+            else:
+                contenders = contenders.union(last.select(*contenders.columns)).distinct()
+        tables = narrowed_to(run.tables, contenders.select(_TITLE))
+        leading = leaders.replace(leading_titles(tables, contenders, rules), label)
+        trending_list(run).replace(leading.select(*COLUMN_NAMES).distinct().orderBy("rank"), label)
 
     recent = holds.where(rules.window(run.clock).covers("placed_gmt"))
-    writer = batch_writer(recent.groupBy("record_id").count(), publish).outputMode("complete")
-    drain(run, _trending_job(run), writer, state_partitions)
+    drain(run, _trending_job(run), batch_writer(recent, publish))
 
 
-def count_hold_windows(run: Run, holds: DataFrame, days: int = 7) -> None:
+def count_hold_windows(
+    run: Run, holds: DataFrame, days: int = 7, buckets: int | None = None
+) -> None:
     """Add arriving holds to the stored counts of the sliding windows that they lie in.
 
     The table itself is the state. Since any window can still change, keeping it in the stream
-    would mean keeping all of history there; this way a batch reads only the days that it touches.
+    would mean keeping all of history there. This way a hold touches one of the ``buckets`` of
+    each of its windows.
     """
-    table = window_counts(run)
     day = local_day("placed_gmt", run.clock.zone)
 
     def add(batch: DataFrame, label: str) -> None:
-        if table.versions(label):
-            return
-        tables = narrowed_to(run.tables, batch.select("record_id"))
-        dated = tables.with_tables(hold_request=batch.where(F.col("placed_gmt").isNotNull()))
-        per_day = materialize(holds_per_title(dated, day=day))
-        stored = []
-        if table.exists():
-            last_days = per_day.select(F.explode(window_ends("day", days))).distinct().collect()
-            stored.append(table.read({last_day for (last_day,) in last_days}))
-        table.replace_days(sliding_counts(per_day, days, *stored), label=label)
-
-    drain(run, _WINDOWS, batch_writer(holds, add))
+        per_day = holds_per_title(_tables_of(run, batch), day=day)
+        _add_once(window_counts(run, buckets), materialize(sliding_counts(per_day, days)), label)
+
+    drain(run, _WINDOWS, batch_writer(holds.where(F.col("placed_gmt").isNotNull()), add))
+
+
+def _tables_of(run: Run, holds: DataFrame) -> Tables:
+    return narrowed_to(run.tables, holds.select("record_id")).with_tables(hold_request=holds)
+
+
+def _add_once(counts: BucketedTable, arrived: DataFrame, label: str) -> None:
+    """Add ``holds_on_title`` to the stored counts, unless this batch has been added before."""
+    if not counts.versions(label):
+        grouped = counts.with_neighbours(arrived).groupBy(*counts.within, *counts.key)
+        counts.replace_buckets(grouped.agg(F.sum("holds_on_title").alias("holds_on_title")), label)
+
+
+def _frees_a_place(leaders: DataFrame) -> bool:
+    entries = F.count_distinct(F.struct(*ENTRY))
+    return leaders.agg(entries < F.count_distinct("rank")).first()[0]
 
 
 def _trending_job(run: Run) -> str:

@@ -3,33 +3,35 @@
 from pyspark.sql import DataFrame
 
 from shelfwork.new_items.report import GRAIN, NewItemRules, merge_members, report_members, summarise
-from shelfwork.operators.frames import join_nulls_equal, materialize
+from shelfwork.operators.frames import materialize
 from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
-from shelfwork.sinks.tables import Table
+from shelfwork.sinks.tables import BucketedTable
 from shelfwork.streaming.feeds import batch_writer, drain, stream_output
 
 
-def live_report(run: Run) -> Table:
+def live_report(run: Run, buckets: int | None = None) -> BucketedTable:
     """The week's report as of the last batch."""
-    return Table(stream_output(run, _job(run), "report"))
+    return BucketedTable(stream_output(run, _job(run), "report"), GRAIN, buckets)
 
 
-def follow_new_items(run: Run, items: DataFrame, rules: NewItemRules = NewItemRules()) -> None:
-    """Upsert the report rows that arriving copies belong to.
+def follow_new_items(
+    run: Run, items: DataFrame, rules: NewItemRules = NewItemRules(), buckets: int | None = None
+) -> None:
+    """Upsert the report rows that arriving copies belong to, rewriting only their buckets.
 
     The items and bibs behind each row are stored too, and a touched row is summed from them
-    afresh. A title's holds and orders thus count once, however many batches bring its copies.
+    afresh. A title's holds and orders thus count once, however many batches bring its copies, and
+    a batch that comes again changes nothing.
     """
-    members = Table(stream_output(run, _job(run), "members"))
+    members = BucketedTable(stream_output(run, _job(run), "members"), GRAIN, buckets)
 
     def upsert(batch: DataFrame, label: str) -> None:
         tables = narrowed_to(run.tables, batch.select("id")).with_tables(item_record=batch)
-        arrived = members.append_once(report_members(tables, run.clock, rules), label)
-        touched = arrived.select(*GRAIN).distinct()
-        of_touched = join_nulls_equal(members.read(), touched, GRAIN, "left_semi")
-        rows = materialize(summarise(merge_members(of_touched, *GRAIN)))
-        live_report(run).upsert(rows, GRAIN, label)
+        arrived = materialize(report_members(tables, run.clock, rules))
+        merged = materialize(merge_members(members.with_neighbours(arrived), *GRAIN))
+        members.replace_buckets(merged, label)
+        live_report(run, members.bucket_count()).replace_buckets(summarise(merged), label)
 
     is_new = rules.window(run.clock).covers("record_creation_date_gmt")
     drain(run, _job(run), batch_writer(items.where(is_new), upsert))

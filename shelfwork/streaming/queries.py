@@ -33,7 +33,7 @@ def stream_trending_titles(
     """The trending list that was published after the last batch of holds."""
     run = Run.over(spark, data_dir, clock)
     feed = Replay(run, "hold_request")
-    replay(partial(holds.follow_trending, run, state_partitions=feed.state_partitions), feed)
+    replay(partial(holds.follow_trending, run, buckets=feed.state_partitions), feed)
     return holds.trending_list(run).read()
 
 
@@ -42,7 +42,8 @@ def stream_hold_window_counts(
 ) -> DataFrame:
     """The stored seven-day hold counts per title, for a window ending on every day."""
     run = Run.over(spark, data_dir, clock)
-    replay(partial(holds.count_hold_windows, run), Replay(run, "hold_request"))
+    feed = Replay(run, "hold_request")
+    replay(partial(holds.count_hold_windows, run, buckets=feed.buckets_per_day), feed)
     return holds.window_counts(run).read().where(F.col("holds_on_title") >= min_holds)
 
 
@@ -51,7 +52,8 @@ def stream_new_items_upsert(
 ) -> DataFrame:
     """The stored new-items report after the last batch of copies."""
     run = Run.over(spark, data_dir, clock)
-    replay(partial(new_items.follow_new_items, run), Replay(run, "item_record"))
+    feed = Replay(run, "item_record")
+    replay(partial(new_items.follow_new_items, run, buckets=feed.state_partitions), feed)
     return new_items.live_report(run).read()
 
 

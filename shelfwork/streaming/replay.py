@@ -30,6 +30,11 @@ class Replay:
         useful = max(spark.sparkContext.defaultParallelism, self._files_each * INSTALMENTS)
         return min(useful, shuffle_partitions(spark))
 
+    @property
+    def buckets_per_day(self) -> int:
+        """How finely to divide each day of a history that is kept from this feed."""
+        return self._files_each
+
     def deliver(self, instalments: int) -> DataFrame:
         """Let further instalments arrive, and return the feed, with about one in each batch."""
         for _ in range(min(instalments, len(self._waiting))):

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwork.clock import SAMPLE_CLOCK
-from shelfwork.sources.schemas import SCHEMAS
+from shelfwork.sources.schemas import ALL_SCHEMAS
 
 AWKWARD_TEXTS = [
     None,
@@ -43,9 +43,9 @@ def utc(text: str) -> datetime:
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write all source tables. Those not given are empty, and short rows end in nulls."""
-    assert tables.keys() <= SCHEMAS.keys()
+    assert tables.keys() <= ALL_SCHEMAS.keys()
     folder.mkdir(parents=True, exist_ok=True)
-    for name, declared in SCHEMAS.items():
+    for name, declared in ALL_SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(declared.ddl))
         rows = [dict(zip(schema.names, row, strict=False)) for row in tables.get(name, ())]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -85,6 +85,7 @@ class MessyTables:
         bibs, items, patrons = self.bibs, self.items, self.patrons
         kinds = {**dict.fromkeys(items, "i"), **dict.fromkeys(bibs, "b")}
         places = ("adfic", "adfic", "jfic", "blma", "blmj", "cona", "cotx", "co", "d'l/2", "", None)
+        runs = [utc(f"2024-01-{day:02d}") for day in (1, 2, 3, 9, 10, 11, 12, 20)]
         return write_tables(
             folder,
             record_metadata=[
@@ -122,7 +123,7 @@ class MessyTables:
                     point(pick(bibs, items, items)),
                     pick("c", "c", "t", "C", None),
                     pick("s", "c", None),
-                    pick("fic", "FIC", text()),
+                    pick("fic", "FIC", text(), *[f"{pick('saga', 'a 1')} 0{pick(*range(9))}"] * 2),
                 ),
             ),
             varfield=[
@@ -140,6 +141,29 @@ class MessyTables:
                 (2, None, ["desk1", "desk1"]),
                 (3, "main", None),
             ],
+            library_profile=[
+                (1, "blma", "blm", 5, ["w", "$", "z"], ["o", "q"], "UTC"),
+                (2, "co", "co", 8, None, None, "Pacific/Kiritimati"),
+                (3, "adfic", "con", 8, [], [], "America/New_York"),
+                (4, "adfic", "", None, ["m", None, "m"], [None, "o"], "Nowhere/Land"),
+                (-5, None, None, 5, None, ["a"], None),
+                (6, "d'l/2", "../", 99, None, None, "Asia/Kolkata"),
+                (7, "closed", "zz", None, None, None, ""),
+            ],
+            holdings_sent=self._repeat(
+                300,
+                lambda: (
+                    pick(1, 2, 2, 4, -5, 9),
+                    utc(pick("2023-12-01", "2023-12-29", "2023-12-29")),
+                    point(bibs),
+                    pick("", "000", "ocm7", None),
+                    pick("", "0000000000", "0000000000||1", "|1", None),
+                ),
+            ),
+            checkin_error_log=[
+                (key, pick(None, *runs), pick(str(point(items)), text()), text(), text())
+                for key in range(900)
+            ],
         )
 
     def _pick(self, *choices: object) -> object:

@@ -9,13 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwork.sources.schemas import SCHEMAS
+from shelfwork.sources.schemas import ALL_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each source table as a view."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 

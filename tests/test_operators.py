@@ -116,7 +116,8 @@ def test_connected_groups_with_chains_a_hub_and_small_chunks(spark):
     assert rows_of(groups) == brute_force_groups(memberships)
 
 
-def test_cooccurrence_with_more_labels_than_fit_one_block(spark):
+@pytest.mark.parametrize("labels_per_tile", [3, 1_000])
+def test_cooccurrence_with_more_labels_than_fit_one_block(spark, labels_per_tile):
     chance = random.Random(5)
     rows = [(chance.randrange(9000), f"l{int(chance.random() ** 3 * 9000)}") for _ in range(30_000)]
     labels = defaultdict(set)
@@ -126,7 +127,7 @@ def test_cooccurrence_with_more_labels_than_fit_one_block(spark):
         pair for own in labels.values() for pair in combinations_with_replacement(sorted(own), 2)
     )
     frame = literal_rows(spark, [*rows, (-1, None)], "subject long, label string")
-    counts = cooccurrence_counts(frame, "subject", "label")
+    counts = cooccurrence_counts(frame, "subject", "label", labels_per_tile)
     assert {(a, b): subjects for a, b, subjects in rows_of(counts)} == expected
 
 
