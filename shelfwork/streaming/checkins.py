@@ -2,16 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.checkins import errors
 from shelfwork.checkins.errors import SETTLE_SECONDS
 from shelfwork.functions.dates import seconds_between
+from shelfwork.operators.frames import literal_rows
+from shelfwork.operators.skew import hot_keys
 from shelfwork.plans import records
 from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.run import Run
-from shelfwork.session import concurrently
+from shelfwork.session import concurrently, shuffle_partitions
 from shelfwork.sinks.tables import Table
 from shelfwork.streaming.feeds import batch_writer, drain, stream_output
 
@@ -73,19 +75,15 @@ def follow_transit_notes(
 
 
 def match_loans(
-    run: Run,
-    loans: DataFrame,
-    fields: DataFrame,
-    salts: int = 8,
-    state_partitions: int | None = None,
+    run: Run, loans: DataFrame, fields: DataFrame, state_partitions: int | None = None
 ) -> None:
     """Join a feed of loans with a feed of notes, and store each match once.
 
-    There is no watermark, as either side may be any amount late. An item's notes are spread over
-    ``salts`` keys of the join's state and its one loan is sent to each; keep that number for as
-    long as the job's progress is kept.
+    There is no watermark, as either side may be any amount late. A loan is kept once. Only the
+    notes of hot items are spread over several keys of the join's state, with their loan at each.
     """
     tables = run.tables.with_tables(checkout=loans, varfield=fields)
+    salts = _salts_of_item(run, state_partitions or shuffle_partitions(run.spark))
     notes = (
         errors.transit_notes(tables, run.clock)
         .where("readable")
@@ -94,7 +92,7 @@ def match_loans(
     dated_loans = (
         records.loans(tables)
         .where(F.col("checkout_gmt").isNotNull())
-        .select("item_id", "checkout_gmt", F.explode(F.lit(list(range(salts)))).alias("salt"))
+        .select("item_id", "checkout_gmt", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
     )
     matches = (
         notes.join(dated_loans, ["item_id", "salt"])
@@ -108,6 +106,22 @@ def match_loans(
     drain(run, _MATCHES, writer, state_partitions)
 
 
+def _salts_of_item(run: Run, hot_salts: int) -> Column:
+    """Over how many keys an ``item_id`` is spread.
+
+    The stored notes show which items are hot when the job first starts. That is recorded, since
+    the keys have to stay the same for as long as the state is kept.
+    """
+    spread = Table(stream_output(run, _MATCHES, "hot_items"))
+    if not spread.exists():
+        hot = hot_keys(errors.transit_messages(run.tables), "item_id")
+        rows = [(item_id, hot_salts) for item_id in hot]
+        spread.replace(literal_rows(run.spark, rows, "item_id long, salts int"))
+    recorded = spread.read().collect()
+    is_hot = F.col("item_id").isin([row.item_id for row in recorded])
+    return F.when(is_hot, recorded[0].salts).otherwise(1) if recorded else F.lit(1)
+
+
 def _release_settled(run: Run, settle_seconds: float) -> None:
     """Move settled cases on. Stopping between the two writes is harmless: both can be repeated."""
     waiting = waiting_cases(run).read().dropDuplicates(_CASE)

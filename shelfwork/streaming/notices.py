@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfwork.expiry.notices import NoticeTemplate, queue_notices
 from shelfwork.expiry.patrons import ExpiryRules
+from shelfwork.plans.narrowing import about_few
 from shelfwork.run import Run
 from shelfwork.streaming.feeds import batch_writer, drain
 
@@ -21,7 +22,8 @@ def follow_expiring_cards(
     """
 
     def queue(batch: DataFrame, _: str) -> None:
-        arrived = run.reading(patron_record=batch.dropDuplicates(["id"]))
+        theirs = about_few(run.tables, batch.select("id"), "varfield")["varfield"]
+        arrived = run.reading(patron_record=batch.dropDuplicates(["id"]), varfield=theirs)
         queue_notices(arrived, rules, template, written_by="stream")
 
     is_due = rules.is_eligible() & rules.window(run.clock).covers("expiration_date_gmt")

@@ -9,16 +9,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwork import Tables
+from shelfwork.checkins.errors import failed_checkins
 from shelfwork.clock import SAMPLE_CLOCK
+from shelfwork.demand.trending import TrendingRules
 from shelfwork.expiry.notices import notice_outbox, queue_notices
-from shelfwork.new_items.report import report_rows
+from shelfwork.holdings.extract import profile_extract
+from shelfwork.holdings.profiles import STRICT_PROFILE
+from shelfwork.new_items.report import location_rows, report_rows
 from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.session import session_settings
 from shelfwork.streaming import checkins, holds, new_items, notices
 from shelfwork.streaming.feeds import batch_writer, drain, read_feed
 from shelfwork.streaming.replay import Replay, replay
 from tests.building import lent_in_transit, note, utc
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 TITLE = {"record_metadata": [(1, "b", 7)], "bib_record_property": [(1, None, "Title")]}
 MONDAY = utc("2024-01-29T10:00:00")
@@ -167,3 +171,65 @@ def test_small_batch_gets_the_same_report_from_narrowed_tables(spark, sample):
         for each in (tables, narrowed)
     ]
     assert reports[0] == reports[1] != []
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda tables: location_rows(tables, SAMPLE_CLOCK, ["jfic"]),
+        lambda tables: failed_checkins(tables, SAMPLE_CLOCK),
+        lambda tables: profile_extract(tables, [STRICT_PROFILE]),
+    ],
+)
+def test_selective_reports_narrow_large_tables_to_the_same_result(spark, sample, report):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        narrowed = report(Tables(spark, sample))
+        assert "_wanted" in plan_of(narrowed)
+        rows = rows_of(narrowed)
+    assert rows == rows_of(report(Tables(spark, sample))) != []
+
+
+def rewritten_buckets(table) -> int:
+    latest = table.latest()
+    return list(latest.notes["parts"].values()).count(latest.name)
+
+
+def test_batch_of_one_row_rewrites_only_its_own_buckets(make_run, arrive):
+    bibs = range(1, 30)
+    run = make_run(
+        record_metadata=[(bib, "b", bib) for bib in bibs],
+        bib_record_property=zip(bibs),
+        bib_record_item_record_link=[(bib, 100 + bib) for bib in bibs],
+        phrase_entry=[(100 + bib, "c") for bib in bibs],
+    )
+    for batch in (bibs[1:], bibs[:1]):
+        copies = arrive("item_record", *[(100 + bib, None, None, MONDAY) for bib in batch])
+        new_items.follow_new_items(run, copies)
+        holds.count_hold_windows(run, arrive("hold_request", *[(n, n, MONDAY) for n in batch]), 2)
+    report, counts = new_items.live_report(run), holds.window_counts(run)
+    assert (rewritten_buckets(report), report.read().count()) == (1, len(bibs))
+    assert (rewritten_buckets(counts), counts.read().count()) == (2, 2 * len(bibs))
+
+
+def test_unchanged_title_moves_up_when_two_entries_become_one(make_run, arrive):
+    run = make_run(
+        record_metadata=[(1, "b", 7), (2, "b", 7), (3, "b", 8)], bib_record_property=zip([1, 2, 3])
+    )
+    rules = TrendingRules(min_holds=1, length=2)
+    for titles, second in (([1, 1, 1, 2, 2, 3], ("b7a", 2)), ([2], ("b8a", 1))):
+        batch = [(10 * len(titles) + n, title, MONDAY) for n, title in enumerate(titles)]
+        holds.follow_trending(run, arrive("hold_request", *batch), rules)
+        listed = rows_of(holds.trending_list(run).read(), "rank", "bib_number", "holds_on_title")
+        assert listed == [(1, "b7a", 3), (2, *second)]
+
+
+def test_only_loans_of_hot_items_are_kept_more_than_once(make_run, arrive, large_scale_paths):
+    notes = [note(1, f"09:{minute:02d}AM") for minute in range(30)] + [note(2, "09:00AM")]
+    run = make_run(varfield=notes)
+    loans = arrive("checkout", *[(item, MONDAY) for item in (1, 2, 3)])
+    queries, start = [], DataStreamWriter.start
+    with patch.object(DataStreamWriter, "start", lambda w: queries.append(start(w)) or queries[0]):
+        checkins.match_loans(run, loans, arrive("varfield", *notes))
+    assert checkins.loan_matches(run).count() == len(notes)
+    kept = {each.operatorName: each.numRowsTotal for each in queries[0].lastProgress.stateOperators}
+    assert kept["symmetricHashJoin"] == len(notes) + 4 + 1 + 1
