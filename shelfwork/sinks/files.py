@@ -73,8 +73,17 @@ class FileSet(VersionedFolder):
         ``name_of`` gives a key's file name without the extension. With ``only_keys``, which must
         include every key in ``rows``, exactly those outputs are replaced, even by empty ones;
         without it the whole set is. ``totals`` are further aggregates for the manifest, and the
-        tables ``beside`` are published in the same step.
+        tables ``beside``, which have the ``key`` too, are replaced in the same way and step.
         """
+        earlier = self.latest() if only_keys is not None and self.exists() else None
+
+        def with_untouched(table: DataFrame, name: str, its_key: Column) -> DataFrame:
+            if earlier is None:
+                return table
+            is_replaced = its_key.isin(*only_keys).eqNullSafe(True)
+            return union_all([table, earlier.read(name).where(~is_replaced)])
+
+        beside = {name: with_untouched(table, name, key) for name, table in (beside or {}).items()}
         index = F.col("position") - 1
         capacity = F.lit(self.layout.rows_per_file)
         placed = rows.withColumns(
@@ -90,13 +99,11 @@ class FileSet(VersionedFolder):
                 rows.sparkSession,
                 partial(self._stage, placed, version),
                 plan.collect,
-                *[partial(version.write, table, name) for name, table in (beside or {}).items()],
+                *[partial(version.write, table, name) for name, table in beside.items()],
             )
-            manifest = self._move_into_place(files, plan, version)
-            if only_keys is not None and self.exists():
-                earlier = self.latest()
-                is_replaced = F.col("key").isin(*only_keys).eqNullSafe(True)
-                manifest = union_all([manifest, earlier.read(_MANIFEST).where(~is_replaced)])
+            written = self._move_into_place(files, plan, version)
+            manifest = with_untouched(written, _MANIFEST, F.col("key"))
+            if earlier:
                 version.notes["parts"] |= earlier.notes["parts"]
             version.notes["parts"] |= {repr(file.key): version.name for file in files}
             version.write(manifest.hint("rebalance"), _MANIFEST)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -110,6 +110,12 @@ class VersionedFolder:
         """Whether anything has been published."""
         return bool(self.versions())
 
+    def is_current(self, label: str, parts: Iterable[str] = ()) -> bool:
+        """Whether a version has ``label``, and each of these parts was last written under it."""
+        names = {version.name for version in self.versions(label)}
+        held_by = self.latest().notes["parts"] if names else {}
+        return bool(names) and all(held_by.get(part) in names for part in parts)
+
     def latest(self) -> Version:
         """The version published last."""
         versions = self.versions()

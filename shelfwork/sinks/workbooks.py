@@ -1,6 +1,7 @@
 """XLSX workbooks with one printable sheet.
 
-Expressions produce the XML of the rows in parallel. The task that holds a file only zips it.
+Expressions produce the XML of the rows in parallel. The task that holds a file only zips it, as a
+stream of pieces.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
@@ -86,7 +87,7 @@ _FIXED_PARTS = {
 _UNWRITABLE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 _ROW_END = b"</row>"
-_ROWS_PER_WRITE = 2_000
+_ROWS_PER_WRITE = 200
 _BYTES_PER_CHUNK = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -97,8 +98,8 @@ class WorkbookLayout(Layout):
     """A landscape sheet with gridlines, a centred page header, bold labels and wrapped cells.
 
     ``columns`` is DDL. Numeric columns give number cells. All others give text cells, which are
-    never formulas and are cut at the format's limit. Writing fails if a sheet's XML exceeds
-    2 GiB; lower ``rows_per_file`` for rows as wide as that.
+    never formulas and are cut at the format's limit. A sheet with more XML than
+    ``plain_zip_bytes`` is stored in the ZIP64 form, which older programs cannot open.
     """
 
     columns: str
@@ -106,10 +107,12 @@ class WorkbookLayout(Layout):
     widths: Sequence[float]
     page_header: str
     rows_per_file: int = SHEET_ROWS - 1
+    plain_zip_bytes: int = 2_000_000_000
+    piece_bytes: int = _BYTES_PER_CHUNK
 
     name: ClassVar[str] = "xlsx"
     extension: ClassVar[str] = ".xlsx"
-    # A zip archive ends in a zero byte. The text writer, which ends every value, supplies it.
+    # An archive is cut into values at zero bytes, and ends in one. The text writer puts them back.
     terminator: ClassVar[str] = "\x00"
 
     def __post_init__(self) -> None:
@@ -126,13 +129,22 @@ class WorkbookLayout(Layout):
         return F.concat(F.lit('<row r="'), number, F.lit('">'), *cells, F.lit(_ROW_END.decode()))
 
     def pack(self, values: DataFrame) -> DataFrame:
-        """One value per workbook."""
-        zipped = values.mapInArrow(partial(_zip_files, self._frame()), "_file string, value binary")
-        return zipped.withColumn("value", F.col("value").cast("string"))
+        """Each workbook as values of about ``piece_bytes``."""
+        sheet_bytes = F.sum(F.octet_length("value")).over(Window.partitionBy("_file"))
+        zip_files = partial(_zip_files, self._frame(), self.piece_bytes)
+        return (
+            values.select("_file", (sheet_bytes > self.plain_zip_bytes).alias("is_huge"), "value")
+            .mapInArrow(zip_files, "_file string, value binary")
+            .withColumn("value", F.col("value").cast("string"))
+            .withColumn("_piece", F.monotonically_increasing_id())
+            .sortWithinPartitions("_file", "_piece")
+            .drop("_piece")
+        )
 
     def empty_file(self) -> bytes:
         """A workbook with only the labels."""
-        return _zip_workbook([], self._frame())
+        pieces = _zip_workbook([], self._frame(), False, self.piece_bytes)
+        return b"".join(piece + self.terminator.encode() for piece in pieces)
 
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The rows below the labels. Blank cells come back as null."""
@@ -205,24 +217,45 @@ def _escape_cell(text: Column) -> Column:
     return F.when(text.rlike(f"[&<>_{_UNWRITABLE}]"), F.array_join(pieces, "")).otherwise(text)
 
 
-def _zip_files(frame: tuple[str, str], batches: Batches) -> Batches:
+def _zip_files(frame: tuple[str, str], piece_bytes: int, batches: Batches) -> Batches:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for file, of_file in groupby(rows, key=itemgetter(0)):
-        workbook = _zip_workbook(map(itemgetter(1), of_file), frame)
-        yield pa.record_batch([[file], [workbook[:-1]]], names=["_file", "value"])
+    for (file, is_huge), of_file in groupby(rows, key=itemgetter(0, 1)):
+        for piece in _zip_workbook(map(itemgetter(2), of_file), frame, is_huge, piece_bytes):
+            yield pa.record_batch([[file], [piece]], names=["_file", "value"])
+
+
+class _Outlet(io.RawIOBase):
+    """Gathers what an archive writes. It cannot seek, so what has been written is final."""
+
+    def __init__(self) -> None:
+        self.waiting = bytearray()
+
+    def write(self, data: bytes) -> int:
+        """Add to the waiting bytes."""
+        self.waiting += data
+        return len(data)
+
+    def take_piece(self) -> bytes:
+        """Give up the bytes before the last zero byte, and drop that one."""
+        piece, _, self.waiting = self.waiting.rpartition(b"\0")
+        return bytes(piece)
 
 
-def _zip_workbook(rows: Iterable[str], frame: tuple[str, str]) -> bytes:
+def _zip_workbook(
+    rows: Iterable[str], frame: tuple[str, str], is_huge: bool, piece_bytes: int
+) -> Iterator[bytes]:
     before, after = frame
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
+    outlet = _Outlet()
+    with zipfile.ZipFile(outlet, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for name, xml in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write((_DECLARATION + xml).encode())
-        with archive.open(_SHEET_PART, "w") as sheet:
+        with archive.open(_SHEET_PART, "w", force_zip64=is_huge) as sheet:
             for texts in batched(chain([before], rows, [after]), _ROWS_PER_WRITE):
                 sheet.write("".join(texts).encode())
-    return content.getvalue()
+                if len(outlet.waiting) >= piece_bytes and 0 in outlet.waiting:
+                    yield outlet.take_piece()
+    yield outlet.take_piece()
 
 
 def _unzip_files(batches: Batches) -> Batches:

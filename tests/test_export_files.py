@@ -1,5 +1,6 @@
 import csv
 import io
+import random
 import zipfile
 from dataclasses import replace
 from pathlib import Path
@@ -152,3 +153,16 @@ def test_workbook_package_has_every_part_that_it_points_to():
     targets += [f"xl/{x.get('Target')}" for x in part_of(workbook, "xl/_rels/workbook.xml.rels")]
     for target in filter(None, targets):
         assert "schemas.openxmlformats.org" in part_of(workbook, target.lstrip("/")).tag
+
+
+@pytest.mark.parametrize(("plain_zip_bytes", "zip_version"), [(10**9, 20), (10_000, 45)])
+def test_large_sheet_is_streamed_in_pieces(spark, export, plain_zip_bytes, zip_version):
+    texts = [random.Random(number).randbytes(20).hex() for number in range(3_000)]
+    layout = replace(SHEET, plain_zip_bytes=plain_zip_bytes, piece_bytes=2_000)
+    files = export(layout, {"a": texts})
+    assert rows_of(files.read(), "position", "first") == list(enumerate(texts, start=1))
+    with zipfile.ZipFile(*files.paths()) as archive:
+        assert archive.testzip() is None
+        assert archive.infolist()[-1].extract_version == zip_version
+    rows = literal_rows(spark, [("a", text) for text in texts], "_file string, value string")
+    assert layout.pack(rows).count() > 1
