@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import Clock
-from shelfwork.delivery.dispatch import dispatch
+from shelfwork.delivery.dispatch import SETTLED, dispatch
 from shelfwork.ready_made import ready_made_queries
 from shelfwork.run import Run
 from shelfwork.scheduled.catching_up import BACKFILLS, STREAMS, run_backfill, run_stream
@@ -53,11 +53,11 @@ def _run(run: Run, settings: Settings, options: argparse.Namespace) -> None:
 
 def _dispatch(run: Run, settings: Settings, options: argparse.Namespace) -> None:
     if not settings.transports():
-        raise ValueError("the settings have no [mail], [circulation] or [supplier] section")
+        raise ValueError("the settings have no [mail], [circulation], [supplier] or [pickup]")
     outcomes = dispatch(run, settings.transports(), settings.dispatch)
     outcomes.groupBy("channel", "status").count().orderBy("channel", "status").show()
-    if failed := outcomes.where(F.col("status") == "failed").count():
-        raise ConnectionError(f"{failed} messages are still unsent")
+    if undelivered := outcomes.where(~F.col("status").isin(*SETTLED)).count():
+        raise ConnectionError(f"{undelivered} messages are still undelivered")
 
 
 def _snapshot(run: Run, settings: Settings, options: argparse.Namespace) -> None:
@@ -115,7 +115,10 @@ def _parser() -> argparse.ArgumentParser:
         if reads_tables:
             options.add_argument("--input", required=True, help="folder with the source tables")
         options.add_argument("--output", required=True, help="folder for all outputs")
-        options.add_argument("--run-time", help="ISO 8601, default now; repeat it to resume a run")
+        if command is _dispatch:
+            options.add_argument("--run-time", required=True, help="ISO 8601, that of the run")
+        else:
+            options.add_argument("--run-time", help="ISO 8601, default now; repeat it to resume")
         options.add_argument("--settings", help="TOML file with the jobs' parameters")
         return options
 

@@ -6,7 +6,7 @@ at least once. Leave speculative execution off for this job.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, suppress
+from contextlib import ExitStack, closing, suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.delivery.messages import CHANNELS
-from shelfwork.delivery.transports import Message, Send, Transport
+from shelfwork.delivery.transports import Message, Send, Transport, is_refusal
 from shelfwork.operators.frames import literal_rows, materialize, union_all
 from shelfwork.run import Run
 from shelfwork.session import concurrently, ship_with_tasks
@@ -23,22 +23,32 @@ from shelfwork.sinks.tables import Table
 
 ship_with_tasks(__name__)
 
+# Statuses after which nothing remains to be done about a message.
+SETTLED = ("sent", "expired")
+
+_ATTEMPT_COLUMNS = "message_id STRING, attempt BIGINT, error STRING, is_refusal BOOLEAN"
 _STATUS_COLUMNS = (
     "channel STRING, message_id STRING, status STRING, attempts BIGINT, last_error STRING"
 )
+# After this many failures in a row, a task leaves its other messages to the next dispatch.
+_FAILURES_IN_AN_OUTAGE = 6
 
 
 @dataclass(frozen=True)
 class DispatchRules:
-    """Each channel's most connections at a time, messages per wave, and attempts per message."""
+    """Each channel's most connections at a time, and its messages per wave.
+
+    A message is no longer offered once a service has turned down that very message
+    ``max_refusals`` times. Outages never count, and raising the number offers it again.
+    """
 
     connections: int = 8
     wave_size: int = 100_000
-    max_attempts: int = 5
+    max_refusals: int = 5
 
     def __post_init__(self) -> None:
-        if min(self.connections, self.wave_size, self.max_attempts) < 1:
-            raise ValueError("connections, wave_size and max_attempts must be at least 1")
+        if min(self.connections, self.wave_size, self.max_refusals) < 1:
+            raise ValueError("connections, wave_size and max_refusals must be at least 1")
 
 
 def ledger(run: Run, channel: str) -> Table:
@@ -51,60 +61,70 @@ def dispatch(
 ) -> DataFrame:
     """Make one attempt at each message of the given channels that is new or has failed.
 
-    Returns every queued message with its ``attempts``, ``last_error`` and ``status``: sent,
-    failed, or abandoned after too many attempts.
+    Returns every queued message with its ``attempts``, ``last_error`` and ``status``:
+
+    - ``sent``;
+    - ``failed``, to be tried again;
+    - ``refused`` too often;
+    - ``held`` for a dispatch with the run time that it belongs to;
+    - ``expired`` unsent, because a later run has taken its place.
     """
     if unknown := sorted(transports.keys() - CHANNELS.keys()):
         raise ValueError(f"unknown channels {unknown}; known are {sorted(CHANNELS)}")
     channels = [
-        partial(_dispatch_channel, run, channel, transport, rules)
+        partial(_dispatch_channel, run, channel, queued, transport, rules)
         for channel, transport in transports.items()
-        if CHANNELS[channel].outbox(run).exists()
+        if (queued := CHANNELS[channel](run)) is not None
     ]
     nothing = literal_rows(run.spark, [], _STATUS_COLUMNS)
     return union_all([nothing, *concurrently(run.spark, *channels)])
 
 
 def _dispatch_channel(
-    run: Run, channel: str, transport: Transport, rules: DispatchRules
+    run: Run, channel: str, queued: DataFrame, transport: Transport, rules: DispatchRules
 ) -> DataFrame:
-    queued, attempts = CHANNELS[channel].messages(run), ledger(run, channel)
+    attempts = ledger(run, channel)
     due = materialize(
-        queued.join(_statuses(attempts, rules), "message_id", "left")
-        .fillna({"status": "failed", "attempts": 0})
+        _with_status(queued, attempts, rules)
         .where(F.col("status") == "failed")
-        .select(*queued.columns, (F.col("attempts") + 1).alias("attempt"))
+        .select(*queued.drop("withheld").columns, (F.col("attempts") + 1).alias("attempt"))
     )
-    waves = due.count() // rules.wave_size + 1
+    waves = -(-due.count() // rules.wave_size)
     for number in range(waves):
         wave = due.where(F.pmod(F.xxhash64("message_id"), waves) == number)
         if "path" in wave.columns:
             wave = _with_files(wave)
-        outcomes = wave.repartition(rules.connections, "message_id").mapInArrow(
-            partial(_send_all, transport=transport), "message_id string, attempt long, error string"
+        # Each attempt has another order, so that troublesome messages cannot block the rest.
+        outcomes = (
+            wave.repartition(rules.connections, "message_id")
+            .sortWithinPartitions(F.xxhash64("message_id", "attempt"))
+            .mapInArrow(partial(_send_all, transport=transport), _ATTEMPT_COLUMNS)
         )
         attempts.append(outcomes, run.clock.run_id)
-    current = _statuses(attempts, rules).join(queued, "message_id", "left_semi")
-    return current.withColumn("channel", F.lit(channel))
+    return _with_status(queued, attempts, rules).select(
+        F.lit(channel).alias("channel"), "message_id", "status", "attempts", "last_error"
+    )
 
 
-def _statuses(attempts: Table, rules: DispatchRules) -> DataFrame:
-    if not attempts.exists():
-        return literal_rows(attempts.root.spark, [], _STATUS_COLUMNS).drop("channel")
-    status = (
-        F.when(F.bool_or(F.col("error").isNull()), "sent")
-        .when(F.count("*") < rules.max_attempts, "failed")
-        .otherwise("abandoned")
-    )
-    return (
-        attempts.read()
+def _with_status(queued: DataFrame, attempts: Table, rules: DispatchRules) -> DataFrame:
+    none_yet = literal_rows(queued.sparkSession, [], _ATTEMPT_COLUMNS)
+    history = (
+        (attempts.read() if attempts.exists() else none_yet)
         .groupBy("message_id")
         .agg(
-            status.alias("status"),
+            F.bool_or(F.col("error").isNull()).alias("is_sent"),
+            F.count_if("is_refusal").alias("refusals"),
             F.count("*").alias("attempts"),
             F.max_by("error", "attempt").alias("last_error"),
         )
     )
+    status = F.coalesce(
+        F.when(F.col("is_sent"), "sent"),
+        F.col("withheld") if "withheld" in queued.columns else F.lit(None),
+        F.when(F.col("refusals") >= rules.max_refusals, "refused").otherwise("failed"),
+    )
+    tried = queued.join(history, "message_id", "left").fillna({"attempts": 0})
+    return tried.withColumn("status", status)
 
 
 def _with_files(messages: DataFrame) -> DataFrame:
@@ -123,35 +143,49 @@ def _with_files(messages: DataFrame) -> DataFrame:
 
 
 def _send_all(batches: Iterator[pa.RecordBatch], transport: Transport) -> Iterator[pa.RecordBatch]:
-    """Send a task's messages over one connection, which is opened for the first of them."""
-    connection, send = ExitStack(), None
-    try:
+    with closing(_Connection(transport)) as connection:
         for batch in batches:
-            send = send or _connect(transport, connection)
-            errors = [_attempt(send, Message(**fields)) for fields in batch.to_pylist()]
-            tried = batch.select(["message_id", "attempt"])
-            yield tried.append_column("error", pa.array(errors, pa.string()))
-    finally:
-        # Failing the task over an unclean goodbye would only send everything again.
+            errors = [connection.deliver(Message(**fields)) for fields in batch.to_pylist()]
+            texts = [error and f"{type(error).__name__}: {error}" for error in errors]
+            yield (
+                batch.select(["message_id", "attempt"])
+                .append_column("error", pa.array(texts, pa.string()))
+                .append_column("is_refusal", pa.array(map(is_refusal, errors), pa.bool_()))
+            )
+
+
+class _Connection:
+    """One task's connection to a service, which is opened again whenever it breaks."""
+
+    def __init__(self, transport: Transport) -> None:
+        self._transport = transport
+        self._session = ExitStack()
+        self._send: Send | None = None
+        self._failures: list[Exception] = []
+
+    def deliver(self, message: Message) -> Exception | None:
+        """Send a message, a second time over a new connection if need be. Return any error."""
+        for _ in range(min(2, _FAILURES_IN_AN_OUTAGE - len(self._failures))):
+            try:
+                self._send = self._send or self._session.enter_context(self._transport.connect())
+            except Exception as error:
+                self._failures.append(ConnectionError(f"could not connect ({error!r})"))
+                continue
+            try:
+                self._send(message)
+            except Exception as error:
+                if is_refusal(error):
+                    self._failures.clear()
+                    return error
+                self._failures.append(error)
+                self.close()
+            else:
+                self._failures.clear()
+                return None
+        return self._failures[-1]
+
+    def close(self) -> None:
+        """Hang up. Failing the task over an unclean goodbye would only send everything again."""
+        self._send = None
         with suppress(OSError):
-            connection.close()
-
-
-def _connect(transport: Transport, connection: ExitStack) -> Send:
-    """Open a connection. If that fails, so does every attempt to send."""
-    try:
-        return connection.enter_context(transport.connect())
-    except Exception as error:
-        return partial(_refuse, f"{type(error).__name__}: {error}")
-
-
-def _refuse(reason: str, _: Message) -> None:
-    raise ConnectionError(f"could not connect ({reason})")
-
-
-def _attempt(send: Send, message: Message) -> str | None:
-    try:
-        send(message)
-    except Exception as error:
-        return f"{type(error).__name__}: {error}"
-    return None
+            self._session.close()

@@ -1,38 +1,34 @@
-"""The jobs' outboxes as channels of uniform messages."""
+"""The jobs' outboxes as channels of uniform messages.
+
+A channel gives the fields of a ``Message`` for all that it has ever queued, or None if that is
+nothing. In place of a message's file there is its ``path``, so files are only read when they are
+sent. Where some messages must not go out, ``withheld`` has the status that says why.
+"""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.checkins.jobs import request_outbox
-from shelfwork.delivery.outbox import alert_outbox, delivery_outbox
+from shelfwork.clock import Clock
+from shelfwork.delivery.outbox import DELIVERY_KEY, alert_outbox, delivery_outbox
 from shelfwork.expiry.notices import notice_outbox
 from shelfwork.functions.text import file_safe
-from shelfwork.holdings.jobs import marc_files
+from shelfwork.holdings.jobs import marc_exports
+from shelfwork.operators.frames import union_all
 from shelfwork.run import Run
-from shelfwork.sinks.versions import VersionedFolder
-
-
-@dataclass(frozen=True)
-class Channel:
-    """An outbox, and its rows with the fields of a ``Message``.
-
-    In place of a message's file there is its ``path``, so files are only read when they are sent.
-    """
-
-    outbox: Callable[[Run], VersionedFolder]
-    messages: Callable[[Run], DataFrame]
 
 
 def _message_id(kind: str, *parts: Column | str) -> Column:
     return F.concat_ws("-", F.lit(kind), *parts).alias("message_id")
 
 
-def _notices(run: Run) -> DataFrame:
-    queued = notice_outbox(run).read()
-    return queued.select(
+def _notices(run: Run) -> DataFrame | None:
+    outbox = notice_outbox(run)
+    if not outbox.exists():
+        return None
+    return outbox.read().select(
         _message_id("notice", "patron_id", "expiry_date"),
         F.col("recipient").alias("address"),
         "subject",
@@ -41,11 +37,15 @@ def _notices(run: Run) -> DataFrame:
     )
 
 
-def _reports(run: Run) -> DataFrame:
+def _reports(run: Run) -> DataFrame | None:
     """A report that is split into pieces goes out as one mail per piece."""
-    pieces = delivery_outbox(run).read().withColumn("path", F.explode("files"))
+    outbox = delivery_outbox(run)
+    if not outbox.exists():
+        return None
+    delivery = F.substring(F.sha2(F.to_json(F.struct(*DELIVERY_KEY)), 256), 1, 16)
+    pieces = outbox.read().withColumn("path", F.explode("files"))
     return pieces.select(
-        _message_id("report", "file_format", F.substring_index("path", "/", -1)),
+        _message_id("report", delivery, F.substring_index("path", "/", -1)),
         F.col("recipients").alias("address"),
         "subject",
         F.col("body").alias("body_text"),
@@ -53,9 +53,11 @@ def _reports(run: Run) -> DataFrame:
     )
 
 
-def _alerts(run: Run) -> DataFrame:
-    queued = alert_outbox(run).read()
-    return queued.select(
+def _alerts(run: Run) -> DataFrame | None:
+    outbox = alert_outbox(run)
+    if not outbox.exists():
+        return None
+    return outbox.read().select(
         _message_id("alert", "alert_id"),
         F.col("recipients").alias("address"),
         "subject",
@@ -63,28 +65,47 @@ def _alerts(run: Run) -> DataFrame:
     )
 
 
-def _checkins(run: Run) -> DataFrame:
-    """Only this run's requests: an older one could end a loan that was made since."""
-    current = request_outbox(run).read().where(F.col("run_id") == run.clock.run_id)
-    return current.select(
+def _checkins(run: Run) -> DataFrame | None:
+    """Only the latest run's requests go out, and only if that run is named.
+
+    An older request could end a loan that was made since, and a later run has asked again for
+    whatever still needs correcting.
+    """
+    outbox = request_outbox(run)
+    if not outbox.exists():
+        return None
+    runs = [version.label for version in outbox.versions()]
+    latest = max(runs, key=lambda run_id: Clock.at(run_id).run_time)
+    run_id = F.col("run_id")
+    withheld = F.when(run_id != latest, "expired").when(run_id != run.clock.run_id, "held")
+    return outbox.read().select(
         _message_id("checkin", F.sha1(F.concat("run_id", "path"))),
         F.col("path").alias("address"),
         "method",
+        withheld.alias("withheld"),
     )
 
 
-def _holdings(run: Run) -> DataFrame:
-    files = marc_files(run).manifest()
+def _holdings(run: Run) -> DataFrame | None:
+    """Each library's latest export goes out, however old. It replaces all earlier ones."""
+    exports = marc_exports(run)
+    if not exports:
+        return None
+    files = union_all(exports[day].manifest().withColumn("day", F.lit(day)) for day in exports)
+    latest = F.max("day").over(Window.partitionBy("key"))
     return files.select(
-        _message_id("holdings", "file_name"), file_safe(F.col("key")).alias("address"), "path"
+        _message_id("holdings", "file_name"),
+        file_safe(F.col("key")).alias("address"),
+        "path",
+        F.when(F.col("day") < latest, "expired").alias("withheld"),
     )
 
 
-CHANNELS = {
-    "notices": Channel(notice_outbox, _notices),
-    "reports": Channel(delivery_outbox, _reports),
-    "alerts": Channel(alert_outbox, _alerts),
-    "checkins": Channel(request_outbox, _checkins),
-    "holdings": Channel(marc_files, _holdings),
+CHANNELS: dict[str, Callable[[Run], DataFrame | None]] = {
+    "notices": _notices,
+    "reports": _reports,
+    "alerts": _alerts,
+    "checkins": _checkins,
+    "holdings": _holdings,
 }
 MAIL_CHANNELS = ("notices", "reports", "alerts")

@@ -2,9 +2,9 @@
 
 import traceback
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,47 @@ from shelfwork.sinks.files import FileSet
 from shelfwork.sinks.tables import Table
 
 STAFF_ADDRESSES = "staff@example.org"
-# The key of a report that is not divided by location.
+NEW_ITEMS, TRENDING = "new_items", "trending"
+# What the files of a report that is not divided by location are called.
 WHOLE_REPORT = "all"
-DELIVERY_KEY = ("report", "report_key", "file_format", "run_date")
+DELIVERY_KEY = ("subscription", "report", "location_code", "file_format", "run_date")
 
 
 @dataclass(frozen=True)
-class Mailing:
-    """Published report files, and for each key the white-space-separated addresses it goes to."""
+class Subscription:
+    """A report, or one ``location`` of it, for some white-space-separated addresses.
+
+    Without a ``subject`` and ``body`` it has the report's usual ones. Several subscriptions to
+    the same thing each need a ``name``.
+    """
 
     report: str
-    subject: str
+    addresses: str
+    location: str | None = None
+    name: str | None = None
+    subject: str | None = None
+    body: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.report not in (NEW_ITEMS, TRENDING):
+            raise ValueError(f"there is no report {self.report!r}")
+        if self.report == TRENDING and self.location is not None:
+            raise ValueError(f"there is no report {self.report!r} for {self.location!r}")
+        if not self.addresses.strip():
+            raise ValueError(f"a subscription to {self.report!r} has no recipients")
+
+
+@dataclass(frozen=True)
+class Mailing:
+    """Published report files, their usual subject, and the subscriptions that they serve."""
+
     files: FileSet
-    addresses: Mapping[str, str]
+    subject: str
+    subscriptions: Sequence[Subscription]
 
 
 def delivery_outbox(run: Run) -> Table:
-    """One row per report, key, format and run date."""
+    """One row per subscription, format and run date."""
     return Table(run.output("deliveries"))
 
 
@@ -47,7 +71,7 @@ def report_file_namer(run: Run, report: str) -> Callable[[Column], Column]:
 
 
 def queue_deliveries(run: Run, *mailings: Mailing) -> DataFrame:
-    """Queue one delivery per key of each mailing, and return the outbox.
+    """Queue one delivery per subscription of each mailing, and return the outbox.
 
     A repeated run points the existing deliveries at its files and adds none.
     """
@@ -69,7 +93,13 @@ def alert_on_failure(run: Run, subject: str, addresses: str) -> Iterator[None]:
 
 
 def _deliveries(run: Run, mailing: Mailing) -> DataFrame:
-    subscribers = literal_rows(run.spark, mailing.addresses.items(), "key string, addresses string")
+    body = f"This is an automated message. The report for {run.clock.run_date} is attached."
+    subscribers = literal_rows(
+        run.spark,
+        map(astuple, mailing.subscriptions),
+        "report string, addresses string, location_code string, subscription string, "
+        "subject string, body string",
+    ).withColumn("key", F.coalesce("location_code", F.lit(WHOLE_REPORT)))
     outputs = (
         mailing.files.manifest()
         .groupBy("key", "output")
@@ -78,15 +108,16 @@ def _deliveries(run: Run, mailing: Mailing) -> DataFrame:
             F.sort_array(F.collect_list("path")).alias("files"),
         )
     )
-    body = f"This is an automated message. The report for {run.clock.run_date} is attached."
     return outputs.join(subscribers, "key").select(
-        F.lit(mailing.report).alias("report"),
+        "subscription",
+        "report",
+        "location_code",
         F.col("key").alias("report_key"),
         F.lit(mailing.files.layout.name).alias("file_format"),
         F.lit(run.clock.run_date).alias("run_date"),
         recipient_line("addresses").alias("recipients"),
-        F.lit(mailing.subject).alias("subject"),
-        F.lit(body).alias("body"),
+        F.coalesce("subject", F.lit(mailing.subject)).alias("subject"),
+        F.coalesce("body", F.lit(body)).alias("body"),
         F.col("output").alias("attachment"),
         "row_count",
         "files",

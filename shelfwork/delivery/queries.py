@@ -5,17 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.clock import SAMPLE_CLOCK, Clock
-from shelfwork.delivery.outbox import STAFF_ADDRESSES
-from shelfwork.delivery.subscriptions import Subscription, fulfil_subscriptions
+from shelfwork.delivery.outbox import (
+    NEW_ITEMS,
+    STAFF_ADDRESSES,
+    TRENDING,
+    WHOLE_REPORT,
+    Subscription,
+)
+from shelfwork.delivery.subscriptions import fulfil_subscriptions
 from shelfwork.run import Run
 
 SUBSCRIPTIONS = tuple(
-    Subscription(report, key, f"{STAFF_ADDRESSES}\t{key}@example.org\n")
-    for report, key in (
-        ("new_items", "all"),
-        ("new_items", "adfic"),
-        ("new_items", "jfic"),
-        ("trending", "all"),
+    Subscription(report, f"{STAFF_ADDRESSES}\t{location or WHOLE_REPORT}@example.org\n", location)
+    for report, location in (
+        (NEW_ITEMS, None),
+        (NEW_ITEMS, "adfic"),
+        (NEW_ITEMS, "jfic"),
+        (TRENDING, None),
     )
 )
 

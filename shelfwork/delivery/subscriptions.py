@@ -1,13 +1,12 @@
 """The weekly reports that staff have subscribed to."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfwork.delivery.outbox import WHOLE_REPORT, queue_deliveries
+from shelfwork.delivery.outbox import NEW_ITEMS, TRENDING, Mailing, Subscription, queue_deliveries
 from shelfwork.demand import jobs as demand_jobs
 from shelfwork.demand.trending import TrendingRules, trending
 from shelfwork.new_items import jobs as new_item_jobs
@@ -17,18 +16,11 @@ from shelfwork.run import Run
 from shelfwork.session import concurrently
 
 
-@dataclass(frozen=True)
-class Subscription:
-    """A report, either ``all`` of it or one location, and white-space-separated addresses."""
-
-    report: str
-    report_key: str
-    addresses: str
-
-    def __post_init__(self) -> None:
-        is_trending = (self.report, self.report_key) == (demand_jobs.REPORT, WHOLE_REPORT)
-        if self.report != new_item_jobs.REPORT and not is_trending:
-            raise ValueError(f"there is no report {self.report!r} for {self.report_key!r}")
+def check_subscriptions(subscriptions: Sequence[Subscription]) -> None:
+    """Raise ``ValueError`` if two subscriptions could not be told apart."""
+    identities = [each.name or (each.report, each.location) for each in subscriptions]
+    if len(set(identities)) < len(identities):
+        raise ValueError("two subscriptions have the same name, or the same report and no name")
 
 
 def fulfil_subscriptions(
@@ -37,31 +29,45 @@ def fulfil_subscriptions(
     new_item_rules: NewItemRules = NewItemRules(),
     trending_rules: TrendingRules = TrendingRules(),
 ) -> DataFrame:
-    """Write every subscribed report, then queue the deliveries. Return the outbox.
-
-    The new-items report is computed once. All of it goes out as a workbook, locations as CSV.
-    """
+    """Compute and write each subscribed report once, queue the deliveries, return the outbox."""
     if not subscriptions:
         raise ValueError("there are no subscriptions")
-    exports = []
-    if locations := _addresses(subscriptions, new_item_jobs.REPORT):
-        report = materialize(report_rows(run.tables, run.clock, new_item_rules))
-        if WHOLE_REPORT in locations:
-            workbook = (new_item_jobs.WORKBOOK, locations.pop(WHOLE_REPORT))
-            exports.append(partial(new_item_jobs.export_whole, run, report, *workbook))
-        if locations:
-            lists = (new_item_jobs.LABELLED_CSV, locations)
-            exports.append(partial(new_item_jobs.export_locations, run, report, *lists))
-    for addresses in _addresses(subscriptions, demand_jobs.REPORT).values():
-        ranking = materialize(trending(run.tables, run.clock, trending_rules))
-        exports.append(partial(demand_jobs.export_trending, run, ranking, addresses))
-    return queue_deliveries(run, *concurrently(run.spark, *exports))
+    check_subscriptions(subscriptions)
+    reports = {
+        NEW_ITEMS: partial(report_rows, run.tables, run.clock, new_item_rules),
+        TRENDING: partial(trending, run.tables, run.clock, trending_rules),
+    }
+
+    def export(report: str) -> list[Mailing]:
+        return export_subscribed(run, report, materialize(reports[report]()), subscriptions)
+
+    wanted = {each.report for each in subscriptions}
+    exported = concurrently(run.spark, *[partial(export, report) for report in wanted])
+    return queue_deliveries(run, *[mailing for of_report in exported for mailing in of_report])
+
+
+def export_subscribed(
+    run: Run, report: str, rows: DataFrame, subscriptions: Sequence[Subscription]
+) -> list[Mailing]:
+    """Write the files that the subscribers to one report need.
+
+    The whole new-items report goes out as a workbook, and everything else as CSV.
+    """
+    whole = [each for each in subscriptions if each.report == report and each.location is None]
+    local = [each for each in subscriptions if each.report == report and each.location is not None]
+
+    def export_whole() -> Mailing:
+        addresses = whole[0].addresses
+        if report == TRENDING:
+            mailing = demand_jobs.export_trending(run, rows, addresses)
+        else:
+            mailing = new_item_jobs.export_whole(run, rows, new_item_jobs.WORKBOOK, addresses)
+        return replace(mailing, subscriptions=whole)
 
+    def export_locations() -> Mailing:
+        addresses = {each.location: each.addresses for each in local}
+        mailing = new_item_jobs.export_locations(run, rows, new_item_jobs.LABELLED_CSV, addresses)
+        return replace(mailing, subscriptions=local)
 
-def _addresses(subscriptions: Sequence[Subscription], report: str) -> dict[str, str]:
-    """All addresses for each key of a report."""
-    by_key = defaultdict(list)
-    for subscription in subscriptions:
-        if subscription.report == report:
-            by_key[subscription.report_key].append(subscription.addresses)
-    return {key: " ".join(addresses) for key, addresses in by_key.items()}
+    exports = ((export_whole, whole), (export_locations, local))
+    return concurrently(run.spark, *[export for export, readers in exports if readers])

@@ -9,11 +9,12 @@ import uuid
 from base64 import b64encode
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from email.message import EmailMessage
 from email.utils import formatdate, parseaddr
 from typing import Protocol
 from urllib import request
+from urllib.error import HTTPError
 
 from pyarrow import fs
 
@@ -22,6 +23,8 @@ from shelfwork.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _TIMEOUT_SECONDS = 60
+# HTTP statuses for an expired sign-in, a timeout and a rate limit.
+_SESSION_STATUSES = (401, 403, 408, 429)
 
 
 @dataclass(frozen=True)
@@ -52,18 +55,15 @@ class Transport(Protocol):
         """Open a connection, and give a function that sends a message or raises."""
 
 
-@dataclass(frozen=True)
-class DryRun:
-    """Sends nothing. It accepts every message, or acts like a service that is down."""
-
-    reachable: bool = True
-
-    @contextmanager
-    def connect(self) -> Iterator[Send]:
-        """No connection is made."""
-        if not self.reachable:
-            raise ConnectionError("the service is down")
-        yield lambda message: None
+def is_refusal(error: Exception | None) -> bool:
+    """Whether an error is about the message itself, and not about the connection or service."""
+    if isinstance(error, HTTPError):
+        return error.code in range(400, 500) and error.code not in _SESSION_STATUSES
+    if isinstance(error, smtplib.SMTPRecipientsRefused):
+        return all(code >= 500 for code, _ in error.recipients.values())
+    if isinstance(error, smtplib.SMTPDataError):
+        return error.smtp_code >= 500
+    return isinstance(error, ValueError)
 
 
 @dataclass(frozen=True)
@@ -147,13 +147,35 @@ class DropFolder:
     def connect(self) -> Iterator[Send]:
         """A file gets its name only once it is complete."""
         storage, root = fs.FileSystem.from_uri(self.uri)
+        yield lambda file: _put(storage, f"{root}/{file.address}", file.file_name, file.content)
+
+
+@dataclass(frozen=True)
+class PickupFolder:
+    """Leaves messages of any kind for a relay to collect, in a subfolder for each message id.
+
+    ``message.json`` appears last, after any attached file. A repeat takes the place of the first.
+    """
+
+    uri: str
+
+    @contextmanager
+    def connect(self) -> Iterator[Send]:
+        """A message counts as sent once its ``message.json`` is there."""
+        storage, root = fs.FileSystem.from_uri(self.uri)
+
+        def leave(message: Message) -> None:
+            folder, fields = f"{root}/{message.message_id}", asdict(message)
+            if (content := fields.pop("content")) is not None:
+                _put(storage, folder, message.file_name, content)
+            _put(storage, folder, "message.json", json.dumps(fields).encode())
+
+        yield leave
 
-        def put(message: Message) -> None:
-            folder = f"{root}/{message.address}"
-            incomplete = f"{folder}/.{uuid.uuid4().hex}"
-            storage.create_dir(folder)
-            with storage.open_output_stream(incomplete) as file:
-                file.write(message.content)
-            storage.move(incomplete, f"{folder}/{message.file_name}")
 
-        yield put
+def _put(storage: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+    incomplete = f"{folder}/.{uuid.uuid4().hex}"
+    storage.create_dir(folder)
+    with storage.open_output_stream(incomplete) as file:
+        file.write(content)
+    storage.move(incomplete, f"{folder}/{name}")

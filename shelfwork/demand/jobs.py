@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import DayWindow
-from shelfwork.delivery.outbox import WHOLE_REPORT, Mailing, report_file_namer
+from shelfwork.delivery.outbox import (
+    TRENDING,
+    WHOLE_REPORT,
+    Mailing,
+    Subscription,
+    report_file_namer,
+)
 from shelfwork.demand import estimates, forecast, recommendations
 from shelfwork.demand.trending import COLUMN_NAMES, COLUMNS, TrendingRules, daily_trending
 from shelfwork.operators.frames import materialize
@@ -16,7 +22,7 @@ from shelfwork.sinks.files import FileSet
 from shelfwork.sinks.predictions import publish_predictions
 from shelfwork.sinks.tables import DayTable
 
-REPORT = "trending"
+REPORT = TRENDING
 SUBJECT = "Weekly trending titles"
 
 
@@ -33,14 +39,15 @@ def history_table(run: Run) -> DayTable:
 def export_trending(run: Run, ranking: DataFrame, addresses: str) -> Mailing:
     """Write a list in rank order, ready to be queued for ``addresses``."""
     files = trending_files(run)
-    files.write(
-        ranking.withColumn("position", F.col("rank")),
-        F.lit(WHOLE_REPORT),
-        report_file_namer(run, REPORT),
-        only_keys=[WHOLE_REPORT],
-        label=run.clock.run_id,
-    )
-    return Mailing(REPORT, SUBJECT, files, {WHOLE_REPORT: addresses})
+    if not run.can_reuse(files, [WHOLE_REPORT]):
+        files.write(
+            ranking.withColumn("position", F.col("rank")),
+            F.lit(WHOLE_REPORT),
+            report_file_namer(run, REPORT),
+            only_keys=[WHOLE_REPORT],
+            label=run.clock.run_id,
+        )
+    return Mailing(files, SUBJECT, [Subscription(REPORT, addresses)])
 
 
 def backfill_history(

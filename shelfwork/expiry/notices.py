@@ -80,14 +80,12 @@ def queue_notices(
     append = partial(
         Table.append_missing,
         keys=NOTICE_KEY,
-        label=run.clock.run_id,
+        label=run.clock.run_id if written_by == "daily" else f"{run.clock.run_id}_{written_by}",
         among=expiry_days.covers_day(F.col("expiry_date")),
     )
-    concurrently(
-        run.spark,
-        partial(append, set_aside_table(run), set_aside),
-        partial(append, notice_outbox(run), notices),
-    )
+    outputs = ((set_aside_table(run), set_aside), (notice_outbox(run), notices))
+    steps = [partial(append, table, rows) for table, rows in outputs if not run.can_reuse(table)]
+    concurrently(run.spark, *steps)
     return notice_outbox(run).read()
 
 

@@ -41,6 +41,15 @@ def marc_files(run: Run, layout: marc.MarcLayout = marc.MarcLayout()) -> FileSet
     return FileSet(run.dated_output(_JOB, "marc"), layout)
 
 
+def marc_exports(run: Run) -> dict[str, FileSet]:
+    """The published MARC files of every run date, by that date."""
+    dated = {
+        day: FileSet(run.output(_JOB, day, "marc"), marc.MarcLayout())
+        for day in run.output(_JOB).names()
+    }
+    return {day: files for day, files in dated.items() if files.exists()}
+
+
 def supplier_state(run: Run) -> VersionedFolder:
     """The ``state`` that suppliers have, and the ``changes`` that led to it."""
     return VersionedFolder(run.output(_JOB, "supplier_state"))
@@ -56,11 +65,14 @@ def export_marc(
     profiles: Sequence[LibraryProfile] = PROFILES,
     layout: marc.MarcLayout = marc.MarcLayout(),
 ) -> FileSet:
-    """Replace the libraries' MARC files of the run date.
+    """Replace the libraries' MARC files of the run date. Other libraries' outputs stay.
 
     Two tables are published with them: ``contents`` gives the ``record_id`` at each position of a
     library's output, and ``oversize`` the titles whose record the format cannot hold.
     """
+    files, codes = marc_files(run, layout), [profile.code for profile in profiles]
+    if run.can_reuse(files, codes):
+        return files
     encoded = with_marc_record(profile_extract(run.tables, profiles)).drop("isbns")
     numbered = with_position(
         encoded.withColumn("fits", F.col("marc").isNotNull()),
@@ -68,12 +80,11 @@ def export_marc(
         ["record_id", "control_number"],
     )
     written = numbered.where("fits")
-    files = marc_files(run, layout)
     files.write(
         written,
         F.col("library"),
         partial(file_stem, run_date=run.clock.run_date),
-        only_keys=[profile.code for profile in profiles],
+        only_keys=codes,
         beside={
             "contents": written.select("library", "position", "record_id"),
             "oversize": numbered.where("NOT fits").select("library", "record_id", "control_number"),

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.functions.codes import GONE_STATUSES, UNFILLED_ORDER_STATUSES, has_status_outside
+from shelfwork.operators.frames import literal_rows
 
 # The material codes of printed books.
 PRINT_MATERIALS = ("2", "f", "9", "a", "e", "o", "p", "t")
@@ -29,6 +31,19 @@ class LibraryProfile:
     order_statuses: tuple[str, ...] | None = None
     materials: tuple[str, ...] = PRINT_MATERIALS
 
+    def __post_init__(self) -> None:
+        if not self.code or not self.materials:
+            raise ValueError("a library needs a code and at least one material")
+
+    def check(self, spark: SparkSession) -> None:
+        """Raise ``ValueError`` unless Spark can use the location pattern."""
+        location = literal_rows(spark, [("",)], "location_code string")
+        try:
+            location.select(F.col("location_code").rlike(self.location_pattern)).collect()
+        except PySparkException as error:
+            problem = f"{self.location_pattern!r} of library {self.code} is no regular expression"
+            raise ValueError(problem) from error
+
     def has_item(self) -> Column:
         """Whether an item counts. A plain prefix is tested as one, which a scan can push down."""
         location = F.col("location_code")

@@ -6,7 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.delivery.outbox import WHOLE_REPORT, Mailing, report_file_namer
+from shelfwork.delivery.outbox import (
+    NEW_ITEMS,
+    WHOLE_REPORT,
+    Mailing,
+    Subscription,
+    report_file_namer,
+)
 from shelfwork.new_items.report import (
     COLUMNS,
     REPORT_ORDER,
@@ -22,7 +28,7 @@ from shelfwork.sinks.files import FileSet, Layout
 from shelfwork.sinks.tables import DayTable, Table
 from shelfwork.sinks.workbooks import WorkbookLayout
 
-REPORT = "new_items"
+REPORT = NEW_ITEMS
 # The shelves whose staff get a list of their own: adult and children's fiction.
 LOCATIONS = ("adfic", "jfic")
 
@@ -77,20 +83,24 @@ def history_table(run: Run) -> DayTable:
 
 def store_report(run: Run, rules: NewItemRules = NewItemRules()) -> DataFrame:
     """Replace the run date's stored report, and return it."""
-    return report_table(run).replace(sorted_report(run.tables, run.clock, rules), run.clock.run_id)
+    table = report_table(run)
+    if run.can_reuse(table):
+        return table.read()
+    return table.replace(sorted_report(run.tables, run.clock, rules), run.clock.run_id)
 
 
 def export_whole(run: Run, report: DataFrame, layout: Layout, addresses: str) -> Mailing:
     """Write the rows of all locations as one output, ready to be queued for ``addresses``."""
     files = report_files(run, "whole", layout)
-    files.write(
-        with_position(report, [], nulls_last(*REPORT_ORDER)),
-        F.lit(WHOLE_REPORT),
-        report_file_namer(run, REPORT),
-        only_keys=[WHOLE_REPORT],
-        label=run.clock.run_id,
-    )
-    return Mailing(REPORT, SUBJECT, files, {WHOLE_REPORT: addresses})
+    if not run.can_reuse(files, [WHOLE_REPORT]):
+        files.write(
+            with_position(report, [], nulls_last(*REPORT_ORDER)),
+            F.lit(WHOLE_REPORT),
+            report_file_namer(run, REPORT),
+            only_keys=[WHOLE_REPORT],
+            label=run.clock.run_id,
+        )
+    return Mailing(files, SUBJECT, [Subscription(REPORT, addresses)])
 
 
 def export_locations(
@@ -98,14 +108,16 @@ def export_locations(
 ) -> Mailing:
     """Write one output for each location in ``addresses``. Other locations' files are kept."""
     files = report_files(run, "locations", layout)
-    files.write(
-        _in_shelf_order(report.where(F.col("location_code").isin(*addresses))),
-        F.col("location_code"),
-        report_file_namer(run, REPORT),
-        only_keys=list(addresses),
-        label=run.clock.run_id,
-    )
-    return Mailing(REPORT, SUBJECT, files, addresses)
+    if not run.can_reuse(files, addresses):
+        files.write(
+            _in_shelf_order(report.where(F.col("location_code").isin(*addresses))),
+            F.col("location_code"),
+            report_file_namer(run, REPORT),
+            only_keys=list(addresses),
+            label=run.clock.run_id,
+        )
+    readers = [Subscription(REPORT, addresses[location], location) for location in addresses]
+    return Mailing(files, SUBJECT, readers)
 
 
 def export_every_location(run: Run, report: DataFrame, layout: Layout = LABELLED_CSV) -> DataFrame:

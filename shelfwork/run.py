@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.clock import Clock
 from shelfwork.session import scratch_folder
 from shelfwork.sinks.paths import StoragePath
+from shelfwork.sinks.versions import VersionedFolder
 from shelfwork.sources.tables import Tables
 
 
 @dataclass(frozen=True)
 class Run:
-    """Source tables, a clock, and the folder under which all outputs are kept."""
+    """Source tables, a clock, and the folder under which all outputs are kept.
+
+    A job that is called again replaces its outputs, unless the run ``resumes`` an earlier attempt.
+    """
 
     tables: Tables
     clock: Clock
     out_dir: str
+    resumes: bool = field(default=False, kw_only=True)
 
     @classmethod
     def over(
@@ -40,6 +46,10 @@ class Run:
         """The folder of an output that each run date has for itself."""
         return self.output(job, self.clock.run_date.isoformat(), name)
 
+    def can_reuse(self, output: VersionedFolder, keys: Iterable[str] = ()) -> bool:
+        """Whether the attempt being resumed has published an output, with files for these keys."""
+        return self.resumes and output.is_current(self.clock.run_id, map(repr, keys))
+
     def at(self, clock: Clock) -> Run:
         """The same input and output at another time."""
         return replace(self, clock=clock)

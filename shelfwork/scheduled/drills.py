@@ -1,12 +1,13 @@
 """Recovery drills: break a run on purpose, start it again, and show what is stored afterwards.
 
 They use the real tables and a new folder on shared storage, and so prove that restarts work on a
-given cluster before it is relied on. Nothing is sent.
+given cluster before it is relied on. Nothing leaves that folder.
 """
 
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from importlib.resources import as_file, files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,11 @@ from shelfwork.checkins.jobs import audit_log, request_outbox
 from shelfwork.clock import SAMPLE_CLOCK, Clock
 from shelfwork.delivery.dispatch import dispatch
 from shelfwork.delivery.messages import CHANNELS, MAIL_CHANNELS
-from shelfwork.delivery.outbox import STAFF_ADDRESSES, alert_outbox
-from shelfwork.delivery.transports import DryRun
-from shelfwork.expiry.notices import notice_outbox
+from shelfwork.delivery.outbox import STAFF_ADDRESSES, alert_outbox, delivery_outbox
+from shelfwork.delivery.transports import PickupFolder
 from shelfwork.operators.frames import join_nulls_equal
 from shelfwork.run import Run
-from shelfwork.scheduled.runner import MAIN_JOBS, run_jobs
+from shelfwork.scheduled.runner import MAIN_JOBS, run_jobs, run_log
 from shelfwork.scheduled.settings import Settings
 from shelfwork.sinks.paths import StoragePath
 
@@ -54,9 +54,22 @@ def break_and_restart(
 
 
 def all_reports_run(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK) -> DataFrame:
-    """The record of a run of the five main jobs that stopped at the third and was resumed."""
+    """The record of a run of the five main jobs that broke within the second and was resumed."""
     run = Run.over(spark, data_dir, clock)
-    return break_and_restart(run, list(MAIN_JOBS), notice_outbox(run).root)
+    return break_and_restart(run, list(MAIN_JOBS), delivery_outbox(run).root)
+
+
+def scheduled_report_deliveries(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK
+) -> DataFrame:
+    """The deliveries after the weekly reports ran twice for a settings file's subscriptions."""
+    run = Run.over(spark, data_dir, clock)
+    with as_file(files(__package__) / "sample_subscriptions.toml") as path:
+        settings = Settings.from_file(path)
+    for _ in range(2):
+        run_jobs(run, ["new_items_report", "trending_titles"], settings)
+    message = ["recipients", "subject", "body", "attachment", "row_count"]
+    return delivery_outbox(run).read().select("subscription", "report", "location_code", *message)
 
 
 def checkin_correction_restart(
@@ -86,11 +99,15 @@ def checkin_correction_restart(
     )
 
 
-def outbox_dispatch(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK) -> DataFrame:
-    """Every queued message's outcome after a dispatch during a mail outage and one after it."""
-    run = Run.over(spark, data_dir, clock)
+def outbox_dispatch(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """Each message's outcome after handing all to a pickup folder, which mail misses at first."""
+    run = Run.over(spark, data_dir, clock, out_dir)
     mailed = {"new_items_report": "new_items_location_csv_header"}
     run_jobs(run, [mailed.get(name, name) for name in MAIN_JOBS])
-    working = dict.fromkeys(CHANNELS, DryRun())
-    dispatch(run, working | dict.fromkeys(MAIL_CHANNELS, DryRun(reachable=False)))
+    working = dict.fromkeys(CHANNELS, PickupFolder(run.output("pickup").uri))
+    # No folder can be made below a file, so this one is as unreachable as a lost mount.
+    unreachable = PickupFolder((run_log(run).latest().marker / "pickup").uri)
+    dispatch(run, working | dict.fromkeys(MAIL_CHANNELS, unreachable))
     return dispatch(run, working)

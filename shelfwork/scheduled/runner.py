@@ -2,20 +2,21 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.checkins import jobs as checkins
-from shelfwork.delivery.outbox import Mailing, alert_on_failure, queue_deliveries
+from shelfwork.delivery.outbox import Mailing, Subscription, alert_on_failure, queue_deliveries
+from shelfwork.delivery.subscriptions import export_subscribed
 from shelfwork.demand import jobs as demand
 from shelfwork.demand.trending import trending
 from shelfwork.expiry import notices
 from shelfwork.holdings import jobs as holdings
 from shelfwork.new_items import jobs as new_items
-from shelfwork.new_items.report import report_rows
+from shelfwork.new_items.report import location_rows, report_rows
 from shelfwork.operators.frames import literal_rows, materialize
 from shelfwork.run import Run
 from shelfwork.scheduled.settings import Settings
@@ -48,7 +49,10 @@ def _mailed(run: Run, mailing: Mailing) -> Result:
 
 
 def _store_new_items(run: Run, settings: Settings) -> Result:
-    return new_items.report_table(run), new_items.store_report(run, settings.new_items)
+    report = new_items.store_report(run, settings.new_items)
+    if mailings := export_subscribed(run, new_items.REPORT, report, settings.subscriptions):
+        queue_deliveries(run, *mailings)
+    return new_items.report_table(run), report
 
 
 def _mail_workbook(run: Run, settings: Settings) -> Result:
@@ -58,14 +62,16 @@ def _mail_workbook(run: Run, settings: Settings) -> Result:
 
 
 def _mail_locations(layout: Layout, run: Run, settings: Settings) -> Result:
-    report = report_rows(run.tables, run.clock, settings.new_items)
+    report = location_rows(run.tables, run.clock, settings.locations, settings.new_items)
     addresses = dict.fromkeys(settings.locations, settings.staff_addresses)
     return _mailed(run, new_items.export_locations(run, report, layout, addresses))
 
 
 def _mail_trending(run: Run, settings: Settings) -> Result:
     ranking = materialize(trending(run.tables, run.clock, settings.trending))
-    return _mailed(run, demand.export_trending(run, ranking, settings.staff_addresses))
+    subscribed = [each for each in settings.subscriptions if each.report == demand.REPORT]
+    readers = subscribed or [Subscription(demand.REPORT, settings.staff_addresses)]
+    return _mailed(run, *export_subscribed(run, demand.REPORT, ranking, readers))
 
 
 def _queue_notices(run: Run, settings: Settings) -> Result:
@@ -117,8 +123,9 @@ def run_jobs(
 ) -> DataFrame:
     """Run those of the named jobs that are not yet done for this run time, and return their record.
 
-    Names and input schemas are checked before any job starts. The first failure is logged, queued
-    as an alert and raised.
+    Names, library profiles and input schemas are checked before any job starts. The first failure
+    is logged, queued as an alert and raised. A job that is taken up again keeps the outputs that
+    it had already published, wherever it stopped.
     """
     if not names or set(names) - JOBS.keys():
         raise ValueError(f"cannot run the jobs {list(names)}; known are {list(JOBS)}")
@@ -126,10 +133,13 @@ def run_jobs(
     pending = [name for name in dict.fromkeys(names) if not attempts.versions(_done(run, name))]
     with alert_on_failure(run, "source tables are unusable", settings.alert_addresses):
         run.tables.check(sorted({table for name in pending for table in JOBS[name].tables}))
+    with alert_on_failure(run, "settings are unusable", settings.alert_addresses):
+        for library in settings.libraries:
+            library.check(run.spark)
     for name in pending:
         subject = JOBS[name].alert_subject or f"{name} failed"
         with alert_on_failure(run, subject, settings.alert_addresses):
-            _attempt(run, name, settings)
+            _attempt(replace(run, resumes=True), name, settings)
     return (
         attempts.read()
         .where((F.col("run_id") == run.clock.run_id) & (F.col("status") == "done"))

@@ -11,8 +11,15 @@ from typing import get_args, get_origin, get_type_hints
 from shelfwork.checkins.errors import SETTLE_SECONDS
 from shelfwork.delivery.dispatch import DispatchRules
 from shelfwork.delivery.messages import MAIL_CHANNELS
-from shelfwork.delivery.outbox import STAFF_ADDRESSES
-from shelfwork.delivery.transports import DropFolder, MailServer, Transport, WebService
+from shelfwork.delivery.outbox import STAFF_ADDRESSES, Subscription
+from shelfwork.delivery.subscriptions import check_subscriptions
+from shelfwork.delivery.transports import (
+    DropFolder,
+    MailServer,
+    PickupFolder,
+    Transport,
+    WebService,
+)
 from shelfwork.demand.trending import TrendingRules
 from shelfwork.expiry.notices import NoticeTemplate
 from shelfwork.expiry.patrons import ExpiryRules
@@ -29,6 +36,7 @@ class Settings:
     staff_addresses: str = STAFF_ADDRESSES
     alert_addresses: str = STAFF_ADDRESSES
     locations: tuple[str, ...] = LOCATIONS
+    subscriptions: tuple[Subscription, ...] = ()
     settle_seconds: float = SETTLE_SECONDS
     new_items: NewItemRules = NewItemRules()
     trending: TrendingRules = TrendingRules()
@@ -39,6 +47,7 @@ class Settings:
     mail: MailServer | None = None
     circulation: WebService | None = None
     supplier: DropFolder | None = None
+    pickup: PickupFolder | None = None
 
     def __post_init__(self) -> None:
         if self.settle_seconds < 0:
@@ -47,6 +56,7 @@ class Settings:
             raise ValueError("locations and libraries cannot be empty")
         if len({library.code for library in self.libraries}) < len(self.libraries):
             raise ValueError("two libraries have the same code")
+        check_subscriptions(self.subscriptions)
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
@@ -54,10 +64,10 @@ class Settings:
         return _convert(tomllib.loads(Path(path).read_text(encoding="utf-8")), cls, "settings")
 
     def transports(self) -> dict[str, Transport]:
-        """The configured service for each channel that has one."""
+        """The service for each channel that has one, or else any pickup folder."""
         services = dict.fromkeys(MAIL_CHANNELS, self.mail)
         services |= {"checkins": self.circulation, "holdings": self.supplier}
-        return {channel: service for channel, service in services.items() if service}
+        return {name: own or self.pickup for name, own in services.items() if own or self.pickup}
 
 
 def _convert(value: object, wanted: type, where: str) -> object:

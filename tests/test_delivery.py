@@ -2,8 +2,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from io import BytesIO
+from itertools import count
+from os import devnull
 from pathlib import Path
+from smtplib import SMTPRecipientsRefused, SMTPServerDisconnected
 from unittest.mock import patch
+from urllib.error import HTTPError
 
 import pytest
 
@@ -11,14 +15,18 @@ from shelfwork import Run
 from shelfwork.checkins.jobs import correct_checkins
 from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.delivery.dispatch import DispatchRules, dispatch
-from shelfwork.delivery.outbox import alert_on_failure, alert_outbox
+from shelfwork.delivery.outbox import Subscription, alert_on_failure, alert_outbox, queue_deliveries
 from shelfwork.delivery.queries import report_outbox
-from shelfwork.delivery.subscriptions import Subscription, fulfil_subscriptions
-from shelfwork.delivery.transports import DropFolder, DryRun, MailServer, Message, WebService
+from shelfwork.delivery.subscriptions import fulfil_subscriptions
+from shelfwork.delivery.transports import DropFolder, MailServer, Message, WebService, is_refusal
 from shelfwork.demand.sql import TRENDING_TITLES_SQL
 from shelfwork.expiry.notices import queue_notices
 from shelfwork.holdings.jobs import export_marc
+from shelfwork.holdings.profiles import STRICT_PROFILE
+from shelfwork.new_items.jobs import WORKBOOK, export_locations, export_whole
+from shelfwork.new_items.report import COLUMNS
 from shelfwork.new_items.sql import NEW_ITEMS_REPORT_SQL
+from shelfwork.operators.frames import literal_rows
 from shelfwork.session import ship_with_tasks
 from tests.building import lent_in_transit, note, utc
 from tests.comparing import rows_of, run_sql
@@ -30,12 +38,20 @@ ship_with_tasks(__name__)
 class RecordingService:
     """Adds a line to a file for every message that it accepts."""
 
-    log: Path
+    log: Path = Path(devnull)
     refused_address: str | None = None
+    reachable: bool = True
+    session_limit: int = 1_000
 
     @contextmanager
     def connect(self):
+        if not self.reachable:
+            raise ConnectionError("the service is down")
+        offered = count(1)
+
         def send(message: Message) -> None:
+            if next(offered) > self.session_limit:
+                raise ConnectionResetError("session closed")
             if message.address == self.refused_address:
                 raise ValueError("mailbox full")
             with self.log.open("a") as log:
@@ -64,16 +80,34 @@ def test_every_subscription_gets_its_files_and_a_delivery(spark, small_sample, t
 def test_repeated_run_neither_queues_nor_sends_a_report_again(make_run, tmp_path):
     run, log = make_run(), tmp_path / "sent"
     for _ in range(2):
-        outbox = fulfil_subscriptions(run, [Subscription("trending", "all", "a@example.org")])
+        outbox = fulfil_subscriptions(run, [Subscription("trending", "a@example.org")])
         dispatch(run, {"reports": RecordingService(log)})
     assert rows_of(outbox, "report", "row_count") == [("trending", 0)]
     header = b"rank,bib_number,title,author,holds_on_title\r\n"
     assert log.read_text() == f"a@example.org trending_all_2024-01-30.csv {header}\n"
 
 
-def test_subscription_to_an_unknown_report_is_refused():
-    with pytest.raises(ValueError, match="no report 'trending' for 'adfic'"):
-        Subscription("trending", "adfic", "a@example.org")
+@pytest.mark.parametrize(
+    ("arguments", "problem"),
+    [
+        (("trending", "a@example.org", "adfic"), "no report 'trending' for 'adfic'"),
+        (("overdue", "a@example.org"), "no report 'overdue'"),
+        (("trending", " \n"), "no recipients"),
+    ],
+)
+def test_unusable_subscription_is_refused(arguments, problem):
+    with pytest.raises(ValueError, match=problem):
+        Subscription(*arguments)
+
+
+def test_location_coded_all_has_its_own_delivery_and_message(make_run):
+    run = make_run()
+    report = literal_rows(run.spark, [("b1a", at, *[None] * 8) for at in ("all", "x")], COLUMNS)
+    queue_deliveries(run, export_whole(run, report, WORKBOOK, "a@example.org"))
+    local = export_locations(run, report, WORKBOOK, {"all": "a@example.org"})
+    outbox = queue_deliveries(run, local)
+    assert rows_of(outbox, "location_code", "row_count") == [("all", 1), (None, 2)]
+    assert len(set(rows_of(dispatch(run, {"reports": RecordingService()}), "message_id"))) == 2
 
 
 @pytest.fixture
@@ -86,10 +120,42 @@ def run_with_notices(make_run):
     return run
 
 
-def test_message_is_abandoned_after_too_many_attempts(run_with_notices):
-    for service in (DryRun(reachable=False), DryRun()):
-        outcomes = dispatch(run_with_notices, {"notices": service}, DispatchRules(max_attempts=1))
-        assert rows_of(outcomes, "status", "attempts") == [("abandoned", 1)] * 2
+def test_every_message_arrives_after_ten_outages(run_with_notices):
+    rules = DispatchRules(connections=1, max_refusals=1)
+    for reachable in [False] * 10 + [True]:
+        service = RecordingService(reachable=reachable)
+        outcomes = dispatch(run_with_notices, {"notices": service}, rules)
+    assert rows_of(outcomes, "status", "attempts") == [("sent", 11)] * 2
+
+
+def test_every_message_arrives_once_through_short_sessions(make_run, tmp_path):
+    log = tmp_path / "sent"
+    run = make_run(
+        patron_record=[(key, utc("2024-02-29"), 1, [("A", "B")]) for key in range(100)],
+        varfield=[(key, "z", f"{key}@example.org") for key in range(100)],
+    )
+    queue_notices(run)
+    service = RecordingService(log, session_limit=10)
+    outcomes = dispatch(run, {"notices": service}, DispatchRules(connections=1))
+    assert rows_of(outcomes, "status") == [("sent",)] * 100
+    assert len(log.read_text().splitlines()) == len(set(log.read_text().splitlines())) == 100
+
+
+def test_refused_message_rests_until_the_limit_is_raised(run_with_notices):
+    def statuses(service: RecordingService, max_refusals: int) -> list[tuple]:
+        rules = DispatchRules(connections=1, max_refusals=max_refusals)
+        return rows_of(dispatch(run_with_notices, {"notices": service}, rules), "status")
+
+    for service in (RecordingService(refused_address="b@example.org"), RecordingService()):
+        assert statuses(service, 1) == [("refused",), ("sent",)]
+    assert statuses(RecordingService(), 2) == [("sent",)] * 2
+
+
+def test_only_errors_about_the_message_are_refusals():
+    statuses = (400, 401, 404, 429, 503)
+    assert [n for n in statuses if is_refusal(HTTPError("", n, "", {}, None))] == [400, 404]
+    assert [n for n in (450, 550) if is_refusal(SMTPRecipientsRefused({"a": (n, b"")}))] == [550]
+    assert not any(map(is_refusal, [None, SMTPServerDisconnected(), TimeoutError()]))
 
 
 def test_only_failed_messages_are_tried_again(run_with_notices, tmp_path):
@@ -99,7 +165,7 @@ def test_only_failed_messages_are_tried_again(run_with_notices, tmp_path):
         statuses = dispatch(run_with_notices, {"notices": service}, DispatchRules(wave_size=2))
         return rows_of(statuses, "attempts", "status", "last_error")
 
-    assert [status for _, status, _ in outcomes(DryRun(reachable=False))] == ["failed"] * 2
+    assert [row[1] for row in outcomes(RecordingService(reachable=False))] == ["failed"] * 2
     assert outcomes(RecordingService(log, "b@example.org")) == [
         (2, "failed", "ValueError: mailbox full"),
         (2, "sent", None),
@@ -111,13 +177,27 @@ def test_only_failed_messages_are_tried_again(run_with_notices, tmp_path):
     ]
 
 
-def test_requests_of_earlier_runs_are_not_sent(make_run):
+def test_requests_go_out_only_for_the_latest_run_and_under_its_time(make_run):
     run = make_run(**lent_in_transit({1: "b1"}, note(1, "09:00AM")))
+    later, service = run.at(run.clock.shifted(timedelta(hours=1))), {"checkins": RecordingService()}
     correct_checkins(run)
-    dispatch(run, {"checkins": DryRun(reachable=False)})
-    later = run.at(run.clock.shifted(timedelta(hours=1)))
-    assert dispatch(later, {"checkins": DryRun()}).count() == 0
-    assert rows_of(dispatch(run, {"checkins": DryRun()}), "status") == [("sent",)]
+    assert rows_of(dispatch(later, service), "status", "attempts") == [("held", 0)]
+    correct_checkins(later)
+    assert rows_of(dispatch(run, service), "status") == [("expired",), ("held",)]
+    assert rows_of(dispatch(later, service), "status") == [("expired",), ("sent",)]
+
+
+def test_older_holdings_file_goes_out_unless_a_newer_one_replaces_it(make_run, tmp_path):
+    run = make_run()
+    tomorrow = run.at(run.clock.shifted(timedelta(days=1)))
+    export_marc(run)
+    export_marc(tomorrow, [STRICT_PROFILE])
+    outcomes = dispatch(tomorrow, {"holdings": DropFolder(str(tmp_path / "drop"))})
+    assert rows_of(outcomes, "message_id", "status") == [
+        ("holdings-blm_holdings2024-01-30.mrc", "expired"),
+        ("holdings-blm_holdings2024-01-31.mrc", "sent"),
+        ("holdings-con_holdings2024-01-30.mrc", "sent"),
+    ]
 
 
 def test_holdings_files_arrive_unchanged(spark, small_sample, tmp_path):
@@ -135,7 +215,7 @@ def test_alert_is_queued_and_the_error_still_raised(make_run):
     (alert,) = alert_outbox(run).read().collect()
     assert (alert.subject, alert.recipients) == ("broke", "a@example.org, b@example.org")
     assert "what went wrong" in alert.body
-    assert rows_of(dispatch(run, {"alerts": DryRun()}), "status") == [("sent",)]
+    assert rows_of(dispatch(run, {"alerts": RecordingService()}), "status") == [("sent",)]
 
 
 def test_mail_server_logs_in_over_tls_and_sends_all_parts():

@@ -1,15 +1,24 @@
+import json
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from shelfwork.checkins.jobs import audit_log, request_outbox
 from shelfwork.cli import main
-from shelfwork.delivery.outbox import alert_outbox
+from shelfwork.delivery.outbox import alert_outbox, delivery_outbox
 from shelfwork.expiry.notices import notice_outbox
 from shelfwork.holdings.jobs import export_marc
-from shelfwork.scheduled.drills import Outage, RunWithOutage, outbox_dispatch
+from shelfwork.holdings.profiles import LibraryProfile
+from shelfwork.scheduled.drills import (
+    Outage,
+    RunWithOutage,
+    outbox_dispatch,
+    scheduled_report_deliveries,
+)
 from shelfwork.scheduled.runner import run_jobs, run_log
 from shelfwork.scheduled.settings import Settings
+from shelfwork.sinks.versions import VersionedFolder
 from shelfwork.sources.tables import SourceError
 from tests.building import lent_in_transit, note, utc
 from tests.comparing import rows_of
@@ -50,6 +59,49 @@ def test_bad_input_stops_the_run_before_any_job(run):
     assert [folder.name for folder in Path(run.out_dir).iterdir()] == ["alerts"]
 
 
+def test_run_that_breaks_at_every_output_in_turn_publishes_each_once(run, monkeypatch):
+    publish, broken = VersionedFolder.publish, set()
+
+    def fail_the_first_time(output, label="", **options):
+        name = Path(output.root.uri).name
+        if label and name != "alerts" and (output.root.uri, label) not in broken:
+            broken.add((output.root.uri, label))
+            raise Outage(name)
+        return publish(output, label, **options)
+
+    monkeypatch.setattr(VersionedFolder, "publish", fail_the_first_time)
+    record = None
+    while record is None:
+        with suppress(Outage):
+            record = run_jobs(run)
+    names = [Path(folder).name for folder, _ in broken]
+    assert names.count("runs") == 5 and {"report", "csv", "deliveries", "marc"} <= set(names)
+    assert rows_of(record, "status", "times_published") == [("done", 1)] * 5
+    assert delivery_outbox(run).read().count() == request_outbox(run).read().count() == 1
+
+
+def test_bad_library_pattern_stops_the_run_before_any_job(run):
+    with pytest.raises(ValueError, match="no regular expression"):
+        run_jobs(run, settings=Settings(libraries=(LibraryProfile("blm", "^(bl", 5),)))
+    assert [folder.name for folder in Path(run.out_dir).iterdir()] == ["alerts"]
+
+
+def test_each_subscription_has_its_own_recipients_and_message(spark, small_sample):
+    deliveries = scheduled_report_deliveries(spark, small_sample)
+    assert rows_of(deliveries, "subscription", "report", "location_code", "subject") == [
+        ("adfic", "new_items", "adfic", "Weekly New Report"),
+        ("all", "new_items", "all", "Weekly New Report"),
+        ("jfic", "new_items", "jfic", "Weekly New Report"),
+        ("network", "new_items", None, "Weekly New Report"),
+        ("selectors", "trending", None, "Weekly trending titles"),
+    ]
+    assert len(set(rows_of(deliveries, "attachment"))) == 5
+    for row in deliveries.collect():
+        assert row.recipients == f"{row.subscription}@example.org, desk@example.org"
+        assert row.body == f"Hello {row.subscription},\nyour report is attached (100% automated)."
+        assert Path(row.attachment).is_file() and (row.row_count > 0) == (row.subscription != "all")
+
+
 def test_unknown_job_is_refused(run):
     with pytest.raises(ValueError, match="cannot run"):
         run_jobs(run, ["new_items"])
@@ -67,6 +119,8 @@ def test_example_settings_show_the_defaults():
         "[expiry]\ndays = 3",
         "[[libraries]]\ncode = 'x'",
         "locations = 'adfic'",
+        "[[subscriptions]]\nreport = 'trending'\naddresses = ''",
+        "[[subscriptions]]\nreport = 'trending'\naddresses = 'a@example.org'\n" * 2,
         "[new_items]\nlookback_days = '3'",
     ],
 )
@@ -126,9 +180,18 @@ def test_command_line_dispatch_fails_until_everything_is_sent(run, tmp_path):
     assert (drop / "blm" / "blm_holdings2024-01-30.mrc").read_bytes() == b""
 
 
-def test_dispatch_drill_ends_with_everything_sent(spark, small_sample):
-    outcomes = outbox_dispatch(spark, small_sample).select("channel", "status", "attempts")
-    assert rows_of(outcomes.distinct()) == [
+def test_command_line_dispatch_needs_the_run_time(run):
+    with pytest.raises(SystemExit, match="2"):
+        main(["dispatch", "--output", run.out_dir])
+
+
+def test_dispatch_drill_leaves_every_message_in_the_pickup_folder(spark, small_sample, tmp_path):
+    outcomes = outbox_dispatch(spark, small_sample, out_dir=str(tmp_path))
+    left = [json.loads(path.read_text()) for path in tmp_path.glob("pickup/*/message.json")]
+    receipts = sorted((message["message_id"], message["attempt"]) for message in left)
+    assert rows_of(outcomes, "message_id", "attempts") == receipts
+    assert len(list(tmp_path.glob("pickup/*/*.csv"))) == 3
+    assert rows_of(outcomes.select("channel", "status", "attempts").distinct()) == [
         ("checkins", "sent", 1),
         ("holdings", "sent", 1),
         ("notices", "sent", 2),
