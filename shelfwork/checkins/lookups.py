@@ -11,6 +11,7 @@ from shelfwork.plans.holds import holds_per_record
 from shelfwork.sources.tables import Tables
 
 _NOTE = ("item_id", "message")
+_SECONDS_PER_DAY = 86_400
 
 
 def note_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,19 @@ def note_senders(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK
     return notes.select(*_NOTE, "username", "checkin_stat_group_code")
 
 
-def login_parameters(spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK) -> DataFrame:
-    """The logins that occur in notes, with their service point as a request spells it."""
-    return note_senders(spark, data_dir, clock).select("username", errors.statgroup()).distinct()
+def login_parameters(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, overdue_days: str = "3"
+) -> DataFrame:
+    """Each login's service point as a request spells it, and the whole days of its oldest note."""
+    oldest = (F.max("age_seconds") / _SECONDS_PER_DAY).cast("int")
+    tables = Tables(spark, data_dir)
+    return (
+        errors.with_sender(tables, errors.transit_notes(tables, clock))
+        .groupBy("username", errors.statgroup())
+        .agg(oldest.alias("oldest_note_days"))
+        # The limit is text, as it is typed in. It has to be compared as a number.
+        .withColumn("is_overdue", F.col("oldest_note_days") >= F.lit(overdue_days).cast("int"))
+    )
 
 
 def transit_hold_flags(spark: SparkSession, data_dir: str) -> DataFrame:

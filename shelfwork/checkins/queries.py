@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.checkins import audits, errors, jobs
+from shelfwork.checkins import audits, errors, jobs, streaks
 from shelfwork.checkins.errors import SETTLE_SECONDS
 from shelfwork.clock import SAMPLE_CLOCK, Clock
 from shelfwork.run import Run
@@ -86,3 +86,10 @@ def transit_route_ages(
 def shared_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that share a barcode, where a correction could check in the wrong copy."""
     return audits.ambiguous_barcodes(Tables(spark, data_dir))
+
+
+def checkin_corrections_repeated(
+    spark: SparkSession, data_dir: str, min_runs: int = 2
+) -> DataFrame:
+    """The barcodes that consecutive runs have logged, which means that correcting them failed."""
+    return streaks.failure_streaks(Tables(spark, data_dir), min_runs)

@@ -138,8 +138,10 @@ FROM ({NOTES_SQL}) JOIN ({_LOGINS}) ON username = origin_loc
 """
 
 LOGIN_PARAMETERS_SQL = f"""
-SELECT DISTINCT username, CAST(checkin_stat_group_code AS VARCHAR) AS statgroup
-FROM ({NOTE_SENDERS_SQL})
+SELECT username, CAST(checkin_stat_group_code AS VARCHAR) AS statgroup,
+       CAST(trunc(max(age_seconds) / 86400) AS INTEGER) AS oldest_note_days,
+       oldest_note_days >= '3' AS is_overdue
+FROM ({NOTES_SQL}) JOIN ({_LOGINS}) ON username = origin_loc GROUP BY 1, 2
 """
 
 TRANSIT_HOLD_FLAGS_SQL = """
@@ -167,3 +169,19 @@ SELECT DISTINCT barcode, {_REQUEST_PATH} AS path
 FROM ({NOTE_SENDERS_SQL}) JOIN ({ITEMS_SQL}) USING (item_id)
 WHERE item_status_code = 't' AND barcode <> ''
 """
+
+CHECKIN_CORRECTIONS_REPEATED_SQL = """
+WITH logged AS (
+    SELECT *, timezone('UTC', run_gmt) AS run_time, dense_rank() OVER (ORDER BY run_gmt) AS run
+    FROM checkin_error_log WHERE run_gmt IS NOT NULL
+), marked AS (
+    SELECT *, run - dense_rank() OVER (PARTITION BY barcode ORDER BY run) AS streak
+    FROM logged WHERE barcode <> ''
+)
+SELECT barcode, min(run_time) AS first_run, max(run_time) AS last_run, count(DISTINCT run) AS runs,
+       count(DISTINCT message) AS notes,
+       first(username ORDER BY run DESC, username NULLS LAST) AS username,
+       max(run) = (SELECT max(run) FROM logged) AS ongoing,
+       (SELECT count(*) FROM item_record WHERE barcode = marked.barcode) AS item_count
+FROM marked GROUP BY barcode, streak HAVING runs >= 2
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.clock import SAMPLE_CLOCK, Clock
 from shelfwork.delivery.outbox import STAFF_ADDRESSES, queue_deliveries
-from shelfwork.demand import estimates, jobs, queues, trending
+from shelfwork.demand import estimates, jobs, pull_lists, queues, trending
 from shelfwork.demand.trending import TrendingRules
 from shelfwork.operators.frames import materialize
 from shelfwork.run import Run
@@ -106,3 +106,11 @@ def title_recommendations(
 ) -> DataFrame:
     """Ten titles for each patron, learned from the holds placed before the run date."""
     return jobs.store_recommendations(Run.over(spark, data_dir, clock, out_dir))
+
+
+def hold_pull_list(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """Give shelved copies to waiting holds, and write each location's list of copies to fetch."""
+    files = pull_lists.export_pull_lists(Run.over(spark, data_dir, clock, out_dir))
+    return files.latest().read("matches")

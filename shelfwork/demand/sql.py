@@ -147,3 +147,35 @@ RECORD_NUMBERS_SQL = """
 SELECT id AS record_id, record_type_code AS kind, kind || record_num || 'a' AS label
 FROM record_metadata
 """
+
+HOLD_PULL_LIST_SQL = f"""
+WITH copy AS (
+    SELECT id AS item_id, min(bib_record_id) AS bib_record_id, location_code, barcode,
+           if(length(location_code) >= 3, left(location_code, 3), NULL) AS library
+    FROM item_record JOIN ({LINKS_SQL}) AS link ON link.item_id = id
+    WHERE item_status_code = '-' AND id NOT IN (SELECT item_record_id FROM checkout)
+    GROUP BY id, location_code, barcode
+), hold AS (
+    SELECT id AS hold_id, record_id, pickup_location_code,
+           row_number() OVER (ORDER BY placed_gmt NULLS LAST, id) AS place
+    FROM hold_request
+), by_item AS (
+    SELECT arg_min(hold_id, place) AS hold_id, item_id, 'item' AS match_kind
+    FROM copy JOIN hold ON record_id = item_id GROUP BY item_id
+), nearby AS (
+    FROM by_item UNION ALL SELECT hold_id, item_id, 'local'
+    FROM (SELECT *, row_number() OVER (PARTITION BY bib_record_id, library ORDER BY item_id) AS n
+          FROM copy ANTI JOIN by_item USING (item_id))
+    JOIN (SELECT *, rank() OVER (PARTITION BY record_id, pickup_location_code ORDER BY place) AS m
+          FROM hold ANTI JOIN by_item USING (hold_id))
+      ON record_id = bib_record_id AND pickup_location_code = library AND n = m
+), matched AS (
+    FROM nearby UNION ALL SELECT hold_id, item_id, 'transfer'
+    FROM (SELECT *, row_number() OVER (PARTITION BY bib_record_id ORDER BY item_id) AS n
+          FROM copy ANTI JOIN nearby USING (item_id))
+    JOIN (SELECT *, rank() OVER (PARTITION BY record_id ORDER BY place) AS m
+          FROM hold ANTI JOIN nearby USING (hold_id)) ON record_id = bib_record_id AND n = m
+)
+SELECT hold_id, item_id, bib_record_id, location_code, barcode, pickup_location_code, match_kind
+FROM matched JOIN copy USING (item_id) JOIN hold USING (hold_id)
+"""

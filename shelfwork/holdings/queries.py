@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.clock import SAMPLE_CLOCK, Clock
-from shelfwork.holdings import audits, jobs
+from shelfwork.holdings import audits, deltas, jobs, stock
 from shelfwork.holdings.extract import profile_extract, with_marc_record
 from shelfwork.holdings.profiles import OPEN_PROFILE, PROFILES, STRICT_PROFILE, profiles_for
 from shelfwork.run import Run
@@ -75,3 +75,23 @@ def holdings_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_already_owned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open orders for books that the ordering library already owns."""
     return audits.repeat_orders(Tables(spark, data_dir))
+
+
+def holdings_delta_marc_export(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
+) -> DataFrame:
+    """Write each library's additions, changes and deletions as MARC, and read them back."""
+    files = deltas.export_deltas(Run.over(spark, data_dir, clock, out_dir))
+    return deltas.written_changes(files).withColumn("marc_hex", F.hex("marc")).drop("marc")
+
+
+def library_weekly_summary(
+    spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK
+) -> DataFrame:
+    """Each library's stock, loans, new copies, open orders and new holds, in its own time zone."""
+    return stock.weekly_summary(Tables(spark, data_dir), clock)
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers missing from each library's series, and whether they are ordered or owned."""
+    return stock.series_gaps(Tables(spark, data_dir))

@@ -7,6 +7,8 @@ from shelfwork.plans.sql import (
     ISBN_LISTS_SQL,
     ITEMS_SQL,
     LINKS_SQL,
+    RUN_TIME_SQL,
+    SERIES_ENTRIES_SQL,
     VOLUME_LABELS_SQL,
 )
 
@@ -62,18 +64,19 @@ SELECT * EXCLUDE (bib_record_id) FROM ({_OWNED_ANYWHERE}) JOIN ({_EXPORTABLE}) U
 """
 
 # An ISBN list up to its first empty entry.
-_LISTED_ISBNS = "regexp_extract_all(string_split(isbns, '||')[1], '[^|]+')"
+_LISTED_ISBNS = "regexp_extract_all(string_split('|' || isbns, '||')[1], '[^|]+')"
 
-MARC_CONTENTS_SQL = f"""
+# This statement and the next encode the rows of a relation named extracted.
+_MARC_CONTENTS = f"""
 SELECT library, record_id, control_number, {_LISTED_ISBNS} AS listed,
        39 + length(control_number) + 17 * len(listed)
           + length(coalesce(array_to_string(listed, ''), '')) AS record_bytes,
        record_bytes <= 99999 AND length(control_number) < 9999 AS fits
-FROM ({HOLDINGS_EXTRACTS_SQL})
+FROM extracted
 """
 
-MARC_RECORDS_SQL = f"""
-WITH contents AS MATERIALIZED (SELECT row_number() OVER () AS serial, * FROM ({MARC_CONTENTS_SQL})),
+_MARC_RECORDS = f"""
+WITH contents AS MATERIALIZED (SELECT row_number() OVER () AS serial, * FROM ({_MARC_CONTENTS})),
 fields AS (
     SELECT serial, 0 AS place, '001' AS tag, control_number || chr(30) AS body FROM contents
     UNION ALL
@@ -94,6 +97,9 @@ SELECT library, record_id,
 FROM contents JOIN laid_out USING (serial)
 """
 
+MARC_CONTENTS_SQL = f"WITH extracted AS ({HOLDINGS_EXTRACTS_SQL}) FROM ({_MARC_CONTENTS})"
+MARC_RECORDS_SQL = f"WITH extracted AS ({HOLDINGS_EXTRACTS_SQL}) FROM ({_MARC_RECORDS})"
+
 HOLDINGS_MARC_EXPORT_SQL = f"""
 SELECT library, record_id, library || '_holdings2024-01-30.mrc' AS file_name, marc_hex
 FROM ({MARC_RECORDS_SQL}) WHERE marc_hex IS NOT NULL
@@ -190,3 +196,106 @@ SELECT DISTINCT left(location_code, 3) AS library,
                     left(sha256(library), 20))) || '_holdings2024-01-30.mrc' AS file_name
 FROM item_record WHERE length(location_code) >= 3 AND {IS_STILL_OWNED_SQL}
 """
+
+_LIBRARIES = "SELECT id AS library_id, * EXCLUDE (id) FROM library_profile"
+_LIBRARY_COPIES = f"""
+({_LIBRARIES}) JOIN ({ITEMS_SQL}) ON starts_with(location_code, location_prefix)
+"""
+_LIBRARY_LINKS = f"{_LIBRARY_COPIES} JOIN ({LINKS_SQL}) USING (item_id)"
+_LIBRARY_ORDERS = f"({_LIBRARIES}) JOIN order_record USING (accounting_unit_code_num)"
+
+HOLDINGS_DELTA_MARC_EXPORT_SQL = f"""
+WITH claimed AS (
+    SELECT library_id, bib_record_id FROM {_LIBRARY_LINKS}
+    WHERE excluded_item_statuses IS NULL
+       OR NOT list_contains(excluded_item_statuses, item_status_code)
+    UNION
+    SELECT library_id, bib_record_id FROM {_LIBRARY_ORDERS}
+    WHERE order_statuses IS NULL OR list_contains(order_statuses, order_status_code)
+), sides AS (
+    SELECT library_id, true AS is_new, record_id, control_number, isbns
+    FROM claimed JOIN ({_EXPORTABLE}) USING (bib_record_id)
+    UNION ALL
+    SELECT library_id, false, record_id, coalesce(control_number, ''), coalesce(isbns, '')
+    FROM holdings_sent SEMI JOIN ({_LIBRARIES}) USING (library_id)
+    QUALIFY sent_gmt = max(sent_gmt) OVER (PARTITION BY library_id)
+), extracted AS (
+    SELECT struct_pack(library_id, is_new) AS library, record_id, isbns,
+           regexp_replace(sides.control_number, '[^0-9]', '', 'g') AS control_number
+    FROM sides QUALIFY 1 = row_number() OVER (
+        PARTITION BY library_id, is_new, record_id ORDER BY sides.control_number, isbns)
+), compared AS (
+    SELECT library.library_id, record_id,
+           CASE WHEN bool_and(library.is_new) THEN 'add'
+                WHEN bool_or(library.is_new) THEN 'change' ELSE 'delete' END AS action,
+           max(marc_hex) FILTER (library.is_new) AS new_hex,
+           max(marc_hex) FILTER (NOT library.is_new) AS old_hex,
+           if(action = 'delete', old_hex, new_hex) AS chosen
+    FROM ({_MARC_RECORDS}) GROUP BY 1, 2
+)
+SELECT library_id, record_id, action,
+       'library' || library_id || '_changes2024-01-30.mrc' AS file_name,
+       chosen[:10] || hex(if(action = 'add', 'n', action[1])) || chosen[13:] AS marc_hex
+FROM compared WHERE chosen IS NOT NULL AND new_hex IS DISTINCT FROM old_hex
+"""
+
+LIBRARY_WEEKLY_SUMMARY_SQL = f"""
+WITH library AS (
+    SELECT library_id AS own, library_code, coalesce(name, 'UTC') AS local_zone,
+           CAST(timezone(local_zone, {RUN_TIME_SQL}) AS DATE) AS today
+    FROM ({_LIBRARIES}) LEFT JOIN pg_timezone_names() ON name = time_zone
+), copy AS (
+    SELECT library_id, item_id, record_creation_date_gmt FROM {_LIBRARY_COPIES}
+), title AS (
+    SELECT DISTINCT library_id, bib_record_id FROM {_LIBRARY_LINKS}
+), hold AS (
+    SELECT own AS library_id, record_id
+    FROM library JOIN hold_request ON pickup_location_code = library_code
+    WHERE timezone(local_zone, placed_gmt) >= today - 6
+), held_and_owned AS (
+    FROM hold SEMI JOIN (SELECT library_id, item_id AS record_id FROM copy UNION FROM title)
+    USING (library_id, record_id)
+)
+SELECT own AS library_id, library_code,
+       (SELECT count(*) FROM copy WHERE library_id = own) AS copies,
+       (SELECT count(*) FROM copy JOIN checkout ON item_record_id = item_id
+        WHERE library_id = own) AS on_loan,
+       (SELECT count(*) FROM copy WHERE library_id = own
+           AND timezone(local_zone, record_creation_date_gmt)
+               >= today - CAST(dayofweek(today) + 10 AS INTEGER)) AS new_copies,
+       (SELECT count(*) FROM title WHERE library_id = own) AS titles,
+       (SELECT count(*) FROM (FROM title QUALIFY count(*) OVER (PARTITION BY bib_record_id) = 1)
+        WHERE library_id = own) AS sole_titles,
+       (SELECT count(*) FROM {_LIBRARY_ORDERS}
+        WHERE library_id = own AND order_status_code = 'o') AS open_orders,
+       (SELECT count(*) FROM hold WHERE library_id = own) AS new_holds,
+       (SELECT count(*) FROM held_and_owned WHERE library_id = own) AS new_holds_owned
+FROM library
+"""
+
+SERIES_GAPS_SQL = f"""
+WITH carried AS (
+    SELECT DISTINCT bib_record_id, regexp_replace(entry.series, ' [0-9]+$', '') AS series,
+           CAST(regexp_extract(entry.series, '[0-9]+$') AS BIGINT) AS series_number
+    FROM ({SERIES_ENTRIES_SQL}) AS entry SEMI JOIN bib_record_property USING (bib_record_id)
+    WHERE regexp_full_match(entry.series, '(?s).+ [0-9]{{1,4}}')
+), owned AS (
+    SELECT DISTINCT library_id, series, series_number
+    FROM {_LIBRARY_LINKS} JOIN carried USING (bib_record_id) WHERE {IS_STILL_OWNED_SQL}
+), ordered AS (
+    SELECT DISTINCT library_id, series, series_number, true AS is_ordered
+    FROM {_LIBRARY_ORDERS} JOIN carried USING (bib_record_id)
+    WHERE order_status_code IN ('o', 'q')
+), part AS (
+    SELECT series, series_number, min(bib_record_id) AS bib_record_id,
+           count(DISTINCT library_id) AS owning_libraries
+    FROM carried LEFT JOIN owned USING (series, series_number) GROUP BY ALL
+), collected AS (
+    SELECT library_id, series, list(series_number) AS numbers FROM owned GROUP BY ALL
+)
+SELECT library_id, series, series_number, bib_record_id, owning_libraries,
+       is_ordered IS NOT NULL AS on_order
+FROM collected JOIN part USING (series) LEFT JOIN ordered USING (library_id, series, series_number)
+WHERE series_number BETWEEN list_min(numbers) AND list_max(numbers)
+  AND NOT list_contains(numbers, series_number)
+"""

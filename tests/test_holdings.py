@@ -1,12 +1,16 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwork.holdings import audits, jobs
+from shelfwork.holdings import audits, deltas, jobs
 from shelfwork.holdings.extract import profile_extract
 from shelfwork.holdings.profiles import PROFILES, LibraryProfile, profiles_for
 from shelfwork.operators.frames import literal_rows
+from shelfwork.session import session_settings
 from shelfwork.sinks.marc import MarcLayout
+from tests.building import utc
 from tests.comparing import rows_of
 
 
@@ -99,3 +103,53 @@ def test_merge_applies_changes_and_then_has_nothing_left_to_do(spark, make_run):
     assert rows_of(stored.read("state")) == state
     assert rows_of(stored.read("changes"), "record_id", "action") == changes
     assert merge(*state) == [(1, "keep"), (2, "keep"), (4, "keep")]
+
+
+def too_many_isbns(bib: int) -> list[tuple]:
+    return [(bib, "020", "a", f"978{number:010d}") for number in range(4000)]
+
+
+def test_rerun_for_one_library_keeps_all_of_the_other(make_run):
+    copies = [(1, "blma", "-"), (2, "cona", "-"), (3, "cona", "-")]
+    run = make_run(**owned_books(*copies, subfield=too_many_isbns(3)))
+    jobs.export_marc(run)
+    files = jobs.export_marc(run, profiles_for(["blm"]))
+    assert rows_of(jobs.written_records(files), "library", "record_id") == [("blm", 1), ("con", 2)]
+    assert rows_of(files.latest().read("oversize"), "library", "record_id") == [("con", 3)]
+
+
+def test_equal_control_fields_of_one_title_are_spread(spark, make_tables, large_scale_paths):
+    tables = make_tables(**owned_books((1, "blma", "-"), subfield=[(1, "001", None, "7")] * 20_001))
+    unaided = {"spark.sql.adaptive.skewJoin.enabled": "false"}
+    with session_settings(spark, unaided | {"spark.sql.shuffle.partitions": "16"}):
+        tasks = profile_extract(tables, PROFILES).select(F.spark_partition_id().alias("task"))
+        counts = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert sum(counts) == 20_001 and max(counts) < sum(counts) / 4
+
+
+def test_deltas_build_on_each_other_and_never_delete_an_oversize_title(make_run):
+    sent = utc("2024-01-02")
+    run = make_run(
+        **owned_books(*[(bib, "blma", "-") for bib in range(1, 5)], subfield=too_many_isbns(4)),
+        library_profile=[(1, "blm", "blm"), (2, "con", "co")],
+        holdings_sent=[
+            (1, utc("2023-12-01"), 1, "", "0000000001"),
+            (1, sent, 2, "no digits", "0000000002"),
+            *[(1, sent, bib, None, "9999999999") for bib in (3, 4, 5)],
+        ],
+    )
+    deltas.export_deltas(run)
+    files = deltas.export_deltas(run, [1])
+    changes = rows_of(deltas.written_changes(files), "record_id", "action", "marc")
+    assert [(bib, action, marc[5:6]) for bib, action, marc in changes] == [
+        (1, "add", b"n"),
+        (3, "change", b"c"),
+        (5, "delete", b"d"),
+    ]
+    counted = ("library_id", "add", "change", "delete")
+    assert rows_of(files.latest().read("counts"), *counted) == [(1, 1, 1, 1), (2, 0, 0, 0)]
+    assert rows_of(files.latest().read("oversize")) == [(1, 4, "change")]
+
+    weeded = run.reading(item_record=run.tables["item_record"].where("id != 101"))
+    later = deltas.export_deltas(weeded.at(run.clock.shifted(timedelta(weeks=4))))
+    assert rows_of(deltas.written_changes(later), "record_id", "action") == [(1, "delete")]

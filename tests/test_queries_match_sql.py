@@ -35,6 +35,7 @@ WITHOUT_SQL = {
     "material_code_prediction",
     "outbox_dispatch",
     "report_outbox",
+    "scheduled_report_deliveries",
     "title_recommendations",
 }
 
@@ -47,13 +48,14 @@ STATEMENTS = {
 QUERIES = ready_made_queries()
 WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL)
 LOOKUPS = [name for name in WITH_SQL if QUERIES[name].__module__.endswith(".lookups")]
-REPORTS = [name for name in WITH_SQL if name not in LOOKUPS]
 MAIN_REPORTS = [
     "new_items_report",
     "trending_titles",
     "expiry_notice_outbox",
     "checkin_errors",
     "holdings_marc_export",
+    "holdings_delta_marc_export",
+    "series_gaps",
 ]
 
 
@@ -67,6 +69,6 @@ def test_on_sample_tables(spark, sample, name):
     check(spark, name, sample)
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_on_messy_tables_with_hot_keys(spark, messy, large_scale_paths, name):
     check(spark, name, messy)
