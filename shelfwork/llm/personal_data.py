@@ -196,9 +196,8 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, rules: Bootstrapping) -> D
         )
         proposed = join_spread(edges, contexts, "context", by="value").select(*known.columns)
         before = known.count()
-        known = store(
-            union_all([known, proposed]).groupBy("value").agg(F.max("confidence").alias("confidence"))
-        )
+        values = union_all([known, proposed]).groupBy("value")
+        known = store(values.agg(F.max("confidence").alias("confidence")))
         if known.count() == before:
             break
     return known

@@ -208,8 +208,8 @@ class _Pass:
             rows = texts.rows_at(firsts)
             runs = np.flatnonzero(firsts < window_ends[rows])
             rows, starts, ends = rows[runs], firsts[runs], firsts[runs + 1]
-            origins = texts.offsets[rows]
-            found.append((mix(anchors[starts]), rows + part.start, starts - origins, ends - origins))
+            origin = texts.offsets[rows]
+            found.append((mix(anchors[starts]), rows + part.start, starts - origin, ends - origin))
         return [np.concatenate(column) for column in zip(*found)]
 
     def _window_anchors(self, data: np.ndarray) -> np.ndarray:

@@ -151,7 +151,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _index_entries(captures: DataFrame) -> DataFrame:
     """The key and place of each record. A revisit also has the place of its response."""
     is_revisit = F.col("record_type") == REVISIT
-    originals = captures.where("is_original").groupBy("digest").agg(F.min("place").alias("original"))
+    first_place = F.min("place").alias("original")
+    originals = captures.where("is_original").groupBy("digest").agg(first_place)
     revisits = join_spread(captures.where(is_revisit), originals, "digest", by="place")
     return store(
         union_all([captures.where(~is_revisit), revisits]).select(

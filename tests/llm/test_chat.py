@@ -77,7 +77,8 @@ def test_odd_rows_come_back_from_conversations_in_parts(spark):
         None: [(n, "assistant", str(n)) for n in range(11)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    messages = as_reply_chains(literal_rows(spark, rows[::-1], TURN).withColumn("position", F.lit(0)))
+    shuffled = literal_rows(spark, rows[::-1], TURN).withColumn("position", F.lit(0))
+    messages = as_reply_chains(shuffled)
 
     def digests(turns: list[tuple]) -> tuple:
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)

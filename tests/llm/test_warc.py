@@ -52,7 +52,7 @@ def test_every_page_comes_back(spark, archive):
 
 
 def test_lookup_by_another_spelling_and_by_domain(spark, archive):
-    urls = literal_rows(spark, [("HTTP://Books.test:80/a?x=1&y=2#top",), ("no.test",)], "url string")
+    urls = literal_rows(spark, zip(["HTTP://Books.test:80/a?x=1&y=2#z", "no.test"]), "url string")
     assert rows_of(archive.pages_at(urls), "page_id", "payload") == [(3, SHARED.encode())]
     domains = literal_rows(spark, [("books.test",), (None,)], "domain string")
     assert rows_of(archive.pages_under(domains), "page_id") == [(2,), (3,)]
