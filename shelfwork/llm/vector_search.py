@@ -106,6 +106,7 @@ def _scan(
 
 def _approximate(block: pa.Table, levels: int) -> pa.Table:
     """A block's cells on a grid whose slices hold equally many rows, and the slices' limits."""
+    block = block.sort_by("vec_id")
     matrix = _matrix(block["vector"].combine_chunks())
     cells = np.empty(matrix.shape, np.uint8)
     lows, highs = np.zeros((2, matrix.shape[1], levels))
@@ -120,7 +121,7 @@ def _approximate(block: pa.Table, levels: int) -> pa.Table:
 
 
 def _bound_scores(blocks: pa.Table, queries: pa.Table, k: int, levels: int) -> pa.Table:
-    """Keep the rows whose best possible score reaches the k-th best guaranteed score."""
+    """Bound the scores of a block's rows from their cells, and keep those that could place."""
     found = [np.zeros((3, 0), np.int64)]
     for block in blocks.to_pylist():
         vec_ids = np.frombuffer(block["vec_ids"], np.int64)
@@ -133,16 +134,23 @@ def _bound_scores(blocks: pa.Table, queries: pa.Table, k: int, levels: int) -> p
             query_ids, matrix = some["query_id"].to_numpy(), _matrix(some["query"], cells.shape[1])
             estimates, errors = matrix @ centres.T, np.abs(matrix) @ radii.T
             is_other = query_ids[:, None] != vec_ids
-            at_least = np.where(is_other, estimates - errors, -np.inf)
-            kth = max(len(vec_ids) - k, 0)
-            needed = np.partition(at_least, kth, axis=1)[:, kth, None]
-            at_most = estimates + errors
-            rows, columns = np.nonzero(is_other & (at_most >= needed))
-            bounds = np.floor(at_most[rows, columns].clip(max=2.0**62)).astype(np.int64)
+            at_least = np.where(is_other, np.ceil(estimates - errors), -np.inf)
+            at_most = np.floor(estimates + errors)
+            rows, columns = np.nonzero(is_other & _could_place(at_least, at_most, k))
+            bounds = at_most[rows, columns].clip(max=_MAX_SQUARED_LENGTH).astype(np.int64)
             found.append(np.stack([query_ids[rows], vec_ids[columns], bounds]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "at_most"])
 
 
+def _could_place(at_least: np.ndarray, at_most: np.ndarray, k: int) -> np.ndarray:
+    """Whether a row can beat the k-th best guaranteed score, or tie with it and win by its id."""
+    kth = max(at_least.shape[1] - k, 0)
+    needed = np.partition(at_least, kth, axis=1)[:, kth, None]
+    is_sure = at_least >= needed
+    sure_before = np.cumsum(is_sure, axis=1) - is_sure
+    return (at_most > needed) | ((at_most == needed) & (sure_before < k))
+
+
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     """Vectors as rows, cut or continued with zeros to one width."""
     lengths = vectors.value_lengths().to_numpy()

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 from string import punctuation
 from urllib.parse import quote
 
@@ -33,6 +33,8 @@ RESPONSE, REVISIT = "response", "revisit"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _BLANK_LINE = b"\r\n\r\n"
+# A task keeps this many records, so that it reads a much revisited one only once.
+_RECENT_RECORDS = 32
 
 _PLACE = "struct<file: string, offset: long, length: long>"
 _CAPTURE = {
@@ -228,13 +230,14 @@ def _record_id(*identity: object) -> str:
 def _read_pages(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = TaskFolder(uri)
 
-    def record_at(place: dict) -> tuple[dict[str, str], bytes]:
-        return decode_record(gzip.decompress(folder.read(*place.values())))
+    @lru_cache(_RECENT_RECORDS)
+    def record_at(file: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
+        return decode_record(gzip.decompress(folder.read(file, offset, length)))
 
     def page(place: dict, original: dict | None) -> tuple:
-        headers, payload = record_at(place)
+        headers, payload = record_at(**place)
         if original:
-            _, payload = record_at(original)
+            _, payload = record_at(**original)
         if headers["WARC-Payload-Digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
             raise ValueError(f"the record at {place} does not match its payload digest")
         page_id, refers_to = (

@@ -32,7 +32,7 @@ def search(spark, rows, every: int, **options) -> list[tuple]:
 @pytest.mark.parametrize("cell_bits", [1, 6])
 def test_many_blocks_ties_and_copies(spark, large_scale_paths, cell_bits):
     matrix = np.random.default_rng(1).integers(-3, 4, (300, 6)) / 256
-    matrix[::3] = matrix[0]
+    matrix[::3], matrix[4] = matrix[0], 0
     rows = list(enumerate(matrix.tolist(), start=-100))
     assert search(spark, rows, 4, cell_bits=cell_bits, block_rows=60) == brute_force(rows, 4)
 
