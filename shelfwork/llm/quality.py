@@ -128,12 +128,13 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training) -> QualityModel
     if not len(labels):
         return QualityModel(training.features, vectors, np.zeros_like(output), bias)
 
-    bags = list(_bags(training.features, texts))
-    epochs = max(training.epochs, -(-training.min_steps // len(bags)))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
+    epochs = max(training.epochs, -(-training.min_steps // len(labels)))
+    rounds = [random.permutation(len(labels)) for _ in range(epochs)]
+    # The features take several times the memory of the texts, so each epoch makes them anew.
+    bags = (bag for shuffled in rounds for bag in _bags(training.features, texts.take(shuffled)))
+    order = np.concatenate(rounds)
     rates = np.linspace(training.learning_rate, 0, len(order), endpoint=False, dtype=np.float32)
-    for example, rate in zip(order, rates):
-        buckets, shares = bags[example]
+    for example, rate, (buckets, shares) in zip(order, rates, bags, strict=True):
         used = vectors.take(buckets, axis=0)
         mean = shares @ used
         error = _softmax(mean @ output + bias)
