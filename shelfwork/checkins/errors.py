@@ -113,9 +113,9 @@ def failed_checkins(
     tables: Tables, clock: Clock, settle_seconds: float = SETTLE_SECONDS
 ) -> DataFrame:
     """One row per failed check-in's note and per hold on its copy, oldest check-in first."""
-    copies = suspects(tables)
-    of_copies = about_few(tables, copies.select("item_id"), "hold_request")
-    copies = copies.join(holds_per_record(of_copies, "item_id", "holds"), "item_id", "left")
+    travelling = in_transit(tables).select("item_id")
+    tables = about_few(tables, travelling, "hold_request", "checkout", "varfield")
+    copies = suspects(tables).join(holds_per_record(tables, "item_id", "holds"), "item_id", "left")
     settled = notes_on(tables, copies, clock).where(is_settled(clock, settle_seconds))
     failures = with_sender(tables, settled)
     rows_each = F.col("entered") * F.coalesce("holds", F.lit(1))

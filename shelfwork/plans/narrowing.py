@@ -4,6 +4,8 @@ The jobs' plans group and shuffle whole tables. Given only the rows that a few r
 the same plans scan those tables but shuffle next to nothing.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ _RECORD_COLUMNS = {
     "hold_request": "record_id",
     "checkout": "item_record_id",
     "phrase_entry": "record_id",
+    "varfield": "record_id",
+    "subfield": "record_id",
 }
 
 
@@ -39,12 +43,10 @@ def narrowed_to(tables: Tables, record_ids: DataFrame) -> Tables:
     return only_records(tables, with_titles).with_tables(**{LINKS: links})
 
 
-def about_few(tables: Tables, record_ids: DataFrame, name: str) -> Tables:
-    """The tables, with one that has a ``record_id`` cut down to some records if they are few."""
-    ids = _if_few(record_ids, tables[name])
-    if ids is None:
-        return tables
-    return tables.with_tables(**{name: _about(tables[name], "record_id", ids)})
+def about_few(tables: Tables, record_ids: DataFrame, largest: str, *others: str) -> Tables:
+    """The tables, with the named ones cut down to some records if those are few."""
+    ids = _if_few(record_ids, tables[largest])
+    return tables if ids is None else only_records(tables, ids, [largest, *others])
 
 
 def is_worth_narrowing(table: DataFrame) -> bool:
@@ -52,13 +54,16 @@ def is_worth_narrowing(table: DataFrame) -> bool:
     return broadcast_limit(table.sparkSession) >= 0 and not is_known_small(table)
 
 
-def only_records(tables: Tables, few_ids: DataFrame) -> Tables:
-    """The tables with only the rows of some records, whose ids must fit a broadcast.
+def only_records(tables: Tables, few_ids: DataFrame, names: Iterable[str] = ()) -> Tables:
+    """The named tables, or all but the links, with only the rows of some records.
 
-    Links, text fields and subfields stay whole.
+    Their ids must fit a broadcast.
     """
     return tables.with_tables(
-        **{name: _about(tables[name], column, few_ids) for name, column in _RECORD_COLUMNS.items()}
+        **{
+            name: _about(tables[name], _RECORD_COLUMNS[name], few_ids)
+            for name in names or _RECORD_COLUMNS
+        }
     )
 
 

@@ -63,7 +63,8 @@ def test_shortlist_never_changes_the_list(spark, make_tables, holds_of, describe
 
 def test_trending_file(make_run):
     run = make_run(**with_holds((1, RECENT), (1, RECENT)))
-    (path,) = jobs.export_trending(run, trending(run.tables, run.clock), "").files.paths()
+    ranking = trending(run.tables, run.clock)
+    (path,) = jobs.export_trending(run, ranking, "staff@example.org").files.paths()
     assert Path(path).read_bytes() == (
         b'rank,bib_number,title,author,holds_on_title\r\n1,b101a,"One, two",A,2\r\n'
     )
