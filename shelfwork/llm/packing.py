@@ -58,8 +58,8 @@ class Packing:
                 for start in range(length - length % self.capacity, length, longest)
             ]
             sizes = [size for _, _, size in pieces]
-            for extra in range(0, spare + 1, spare // 8 + 1):
-                windows = differencing(sizes, fewest - len(whole) + extra)
+            counts = range(fewest - len(whole), fewest - len(whole) + spare + 1, spare // 4 + 1)
+            for windows in (differencing(sizes, count) for count in counts):
                 if all(load <= self.capacity for load, _ in windows):
                     return whole + [sorted(pieces[at] for at in held) for _, held in windows]
             longest //= 2
@@ -140,7 +140,7 @@ def _pack_task(
     for batch in _batches(rows, batch_bytes * 3 // 2):
         encoder = encoder or Encoder(tokenizer)
         end = np.array([packing.end_id], "<u4")
-        ids = [np.append(own, end) for own in encoder.encode(batch["text"])]
+        ids = [np.append(encoder.encode(text), end) for text in batch["text"].to_pylist()]
         documents, numbers, contents = [], [], []
         for pieces in packing.arrange([len(own) for own in ids]):
             offset = 0

@@ -1,20 +1,26 @@
-"""Token ids for many texts, with each different word encoded only once."""
+"""Token ids under a ``tokenizers`` definition.
+
+Plain byte-level BPE is run by ``tiktoken`` from the same vocabulary, which gives the same ids
+several times faster.
+"""
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from shelfwork.llm.arrays import Ragged
-
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_WORDS_PER_CALL = 500
+# How byte-level BPE splits a text before merging, and the bytes that stand for themselves in its
+# vocabulary. The other bytes are spelled, in order, by the characters from 256 on.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTED_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+
+# The fast encoder takes quadratic time, or overflows its stack, on very long words and blank runs.
+_LONGEST_FAST_RUN = 2_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -23,59 +29,51 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for a whole text, without added special tokens."""
+    """Gives the ids of a whole text, without added special tokens."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._splits_at_blanks = _splits_at_blanks(json.loads(definition))
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        if not self._splits_at_blanks:
-            for text in texts.to_pylist():
-                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            return
-        data = Ragged.of_bytes(texts)
-        cuts = _word_starts(data)
-        words = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        ids = self._encode_words(words.dictionary.cast(pa.string()))
-        numbers = words.indices.to_numpy()
-        for first, end in pairwise(np.searchsorted(cuts, data.offsets).tolist()):
-            yield ids.take(numbers[first:end]).values
-
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        ids, counts = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            counts.append(np.bincount(encoded.word_ids, minlength=len(some)))
-        return Ragged.of_lengths(np.concatenate(ids), np.concatenate(counts))
-
-
-def _splits_at_blanks(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, where a blank beside a printing mark starts a token."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _word_starts(texts: Ragged) -> np.ndarray:
-    """The starts of texts, the blanks beside a printing ASCII character, and the end."""
-    data = texts.values
-    is_printing = (data > 0x20) & (data < 0x7F)
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-2] = (data[1:-1] == 0x20) & (is_printing[:-2] | is_printing[2:])
-    is_start[texts.offsets] = True
-    return np.flatnonzero(is_start)
+        self._definition = definition
+        self._fast = _as_ranked_bytes(json.loads(definition))
+        self._general: Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids as unsigned 32-bit numbers."""
+        if self._fast and _longest_run(text) <= _LONGEST_FAST_RUN:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        if self._general is None:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.no_truncation()
+            self._general.no_padding()
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _as_ranked_bytes(definition: dict) -> Encoding | None:
+    """The same tokenizer for ``tiktoken``, if it is byte-level BPE with ids in merge order."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition["added_tokens"]
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or definition.get("normalizer")
+        or model.get("dropout")
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    ):
+        return None
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    special = {token["content"]: token["id"] for token in added}
+    spelled = dict(enumerate(sorted(set(range(256)) - _PRINTED_BYTES), start=256))
+    ranks = {
+        token.translate(spelled).encode("latin-1"): rank
+        for token, rank in model["vocab"].items()
+        if token not in special
+    }
+    return Encoding("ranked", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def _longest_run(text: str) -> int:
+    """The most bytes between two blanks that are followed by a printing ASCII character."""
+    data = np.frombuffer(f" .{text} .".encode(), np.uint8)
+    return np.diff(np.flatnonzero((data[:-1] == 0x20) & (data[1:] - 0x21 < 0x5E))).max()

@@ -4,7 +4,6 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,14 +31,19 @@ def encoder():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join), min_size=1, max_size=4))
-def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
+@given(st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join))
+def test_fast_encoder_changes_no_id(encoder, ids_of, text):
+    assert encoder.encode(text).tolist() == ids_of(text)
 
 
-def test_other_tokenizers_get_whole_texts():
+@pytest.mark.parametrize("unit", ["ab", " \n", "漢"])
+def test_very_long_runs(encoder, ids_of, unit):
+    assert encoder.encode(unit * 100_000).tolist() == ids_of(unit * 100_000)
+
+
+def test_tokenizer_of_another_kind():
     definition = read_tokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    (ids,) = Encoder(definition).encode(pa.array(["Two  Words"]))
+    ids = Encoder(definition).encode("Two  Words")
     expected = Tokenizer.from_str(definition).encode("Two  Words", add_special_tokens=False)
     assert ids.tolist() == expected.ids
 
