@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfwork.catalogue.duplicates import duplicate_clusters
 from shelfwork.clock import Clock, DayWindow
 from shelfwork.functions.dates import local_day, window_ends
-from shelfwork.operators.frames import is_known_small, join_nulls_equal, materialize
+from shelfwork.operators.frames import is_known_small, join_nulls_equal, literal_rows, store
 from shelfwork.operators.ranking import nulls_last, top_per_group, top_ranked
 from shelfwork.plans import records
-from shelfwork.plans.holds import holds_per_title
+from shelfwork.plans.holds import holds_per_title, latest_holds_per_title
 from shelfwork.plans.narrowing import only_records
 from shelfwork.session import broadcast_limit
 from shelfwork.sources.tables import Tables
@@ -44,7 +44,7 @@ class TrendingRules:
 
 def trending(tables: Tables, clock: Clock, rules: TrendingRules = TrendingRules()) -> DataFrame:
     """The network's list, in rank order."""
-    return rank_titles(tables, holds_per_title(tables, rules.window(clock)), rules)
+    return rank_titles(tables, latest_holds_per_title(tables, rules.window(clock)), rules)
 
 
 def rank_titles(tables: Tables, counts: DataFrame, rules: TrendingRules) -> DataFrame:
@@ -58,13 +58,15 @@ def rank_titles(tables: Tables, counts: DataFrame, rules: TrendingRules) -> Data
     is_too_long = shortlist * _ID_BYTES > broadcast_limit(tables.spark)
     if is_too_long or is_known_small(records.titles(tables)):
         return _ranked(tables, counts, rules)
-    counts = materialize(counts.where(F.col("holds_on_title") >= rules.min_holds))
-    leaders = materialize(counts.orderBy(*_most_held_first()).limit(shortlist))
-    found, fewest = leaders.agg(F.count("*"), F.min("holds_on_title")).first()
-    of_leaders = only_records(tables, leaders.select("bib_record_id"))
-    ranking = materialize(_ranked(of_leaders, leaders, rules))
-    if found < shortlist or ranking.where(F.col("holds_on_title") > fewest).count() == rules.length:
+    counts = store(counts.where(F.col("holds_on_title") >= rules.min_holds))
+    highest = counts.orderBy(*_most_held_first()).take(shortlist)
+    leaders = literal_rows(tables.spark, highest, counts.schema)
+    ranking = _ranked(only_records(tables, leaders.select("bib_record_id")), leaders, rules)
+    if len(highest) < shortlist:
         return ranking
+    ranking = store(ranking)
+    if ranking.where(F.col("holds_on_title") > highest[-1].holds_on_title).count() == rules.length:
+        return ranking.orderBy("rank").limit(rules.length)
     return _ranked(tables, counts, rules)
 
 
@@ -85,7 +87,7 @@ def trending_per_pickup_location(
     """Each library's own list, from the holds to be picked up there."""
     location = "pickup_location_code"
     entries = (
-        holds_per_title(tables, rules.window(clock), **{location: F.col(location)})
+        latest_holds_per_title(tables, rules.window(clock), **{location: F.col(location)})
         .where(F.col("holds_on_title") >= rules.min_holds)
         .join(records.titles(tables), "bib_record_id")
     )
@@ -139,7 +141,7 @@ def trending_merged_works(
     """The list with the duplicate records of a book counted together."""
     names = records.titles(tables).select(F.col("bib_record_id").alias("cluster_id"), "title")
     works = (
-        holds_per_title(tables, rules.window(clock))
+        latest_holds_per_title(tables, rules.window(clock))
         .join(duplicate_clusters(tables), "bib_record_id")
         .groupBy("cluster_id")
         .agg(

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import DayWindow
+from shelfwork.operators.frames import fits_broadcast, store
 from shelfwork.operators.skew import join_spread
-from shelfwork.plans.records import BIB_KIND, ITEM_KIND, first_bibs
+from shelfwork.plans.narrowing import is_worth_narrowing, only_copies, only_records
+from shelfwork.plans.records import BIB_KIND, ITEM_KIND, LINKS, first_bibs
 from shelfwork.sources.tables import Tables
 
 
@@ -52,7 +54,27 @@ def titled_holds(tables: Tables, window: DayWindow | None = None) -> DataFrame:
 
 def holds_per_title(tables: Tables, window: DayWindow | None = None, **by: Column) -> DataFrame:
     """``holds_on_title`` per ``bib_record_id`` and per further columns with few values."""
-    per_record = holds_placed(tables, window).withColumns(by).groupBy("record_id", *by).count()
+    return _per_title(tables, _per_record(tables, window, by), *by)
+
+
+def latest_holds_per_title(tables: Tables, window: DayWindow, **by: Column) -> DataFrame:
+    """``holds_per_title`` for a short window, in which most of a catalogue has no hold.
+
+    If the held records fit a broadcast, only their kinds and first titles are looked up.
+    """
+    per_record = _per_record(tables, window, by)
+    if is_worth_narrowing(tables[LINKS]):
+        per_record = store(per_record)
+        if fits_broadcast(held := per_record.select("record_id")):
+            tables = only_records(only_copies(tables, held), held, ["record_metadata"])
+    return _per_title(tables, per_record, *by)
+
+
+def _per_record(tables: Tables, window: DayWindow | None, by: dict[str, Column]) -> DataFrame:
+    return holds_placed(tables, window).withColumns(by).groupBy("record_id", *by).count()
+
+
+def _per_title(tables: Tables, per_record: DataFrame, *by: str) -> DataFrame:
     return (
         per_record.join(record_titles(tables), "record_id")
         .groupBy("bib_record_id", *by)

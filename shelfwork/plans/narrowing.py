@@ -36,7 +36,7 @@ def narrowed_to(tables: Tables, record_ids: DataFrame) -> Tables:
     ids = _if_few(record_ids, tables[LINKS])
     if ids is None:
         return tables
-    links = materialize(_about(tables[LINKS], "item_record_id", ids))
+    links = materialize(only_copies(tables, ids)[LINKS])
     with_titles = _if_few(ids.union(links.select("bib_record_id")), tables[LINKS])
     if with_titles is None:
         return tables
@@ -67,6 +67,11 @@ def only_records(tables: Tables, few_ids: DataFrame, names: Iterable[str] = ())
     )
 
 
+def only_copies(tables: Tables, few_ids: DataFrame) -> Tables:
+    """The tables with only the links of some copies, whose ids must fit a broadcast."""
+    return tables.with_tables(**{LINKS: _about(tables[LINKS], "item_record_id", few_ids)})
+
+
 def _if_few(record_ids: DataFrame, table: DataFrame) -> DataFrame | None:
     """The distinct ids, stored, if they are measured to fit a broadcast and the table does not."""
     if not is_worth_narrowing(table):

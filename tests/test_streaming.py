@@ -16,6 +16,7 @@ from shelfwork.expiry.notices import notice_outbox, queue_notices
 from shelfwork.holdings.extract import profile_extract
 from shelfwork.holdings.profiles import STRICT_PROFILE
 from shelfwork.new_items.report import location_rows, report_rows
+from shelfwork.plans.holds import latest_holds_per_title
 from shelfwork.plans.narrowing import narrowed_to
 from shelfwork.session import session_settings
 from shelfwork.streaming import checkins, holds, new_items, notices
@@ -179,6 +180,7 @@ def test_small_batch_gets_the_same_report_from_narrowed_tables(spark, sample):
         lambda tables: location_rows(tables, SAMPLE_CLOCK, ["jfic"]),
         lambda tables: failed_checkins(tables, SAMPLE_CLOCK),
         lambda tables: profile_extract(tables, [STRICT_PROFILE]),
+        lambda tables: latest_holds_per_title(tables, SAMPLE_CLOCK.window(SAMPLE_CLOCK.run_date)),
     ],
 )
 def test_selective_reports_narrow_large_tables_to_the_same_result(spark, sample, report):
