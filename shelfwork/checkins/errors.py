@@ -10,6 +10,7 @@ from shelfwork.functions.codes import IN_TRANSIT_STATUS
 from shelfwork.functions.dates import instant_text, seconds_between
 from shelfwork.functions.text import fill_template, or_empty, percent_encode
 from shelfwork.functions.transit import TRANSIT_MARK, note_destination, note_origin, note_time
+from shelfwork.operators.frames import is_known_small, store
 from shelfwork.operators.skew import join_spread, repeat_sorted
 from shelfwork.plans import records
 from shelfwork.plans.holds import holds_per_record
@@ -30,6 +31,18 @@ def transit_messages(tables: Tables) -> DataFrame:
     return messages.where(F.col("message").contains(TRANSIT_MARK))
 
 
+def note_fields(tables: Tables) -> DataFrame:
+    """A stand-in for ``varfield`` in jobs that read the transit notes more than once.
+
+    The notes are a small part of the fields, so those of a large table are picked out and stored.
+    """
+    fields = tables["varfield"]
+    if is_known_small(fields):
+        return fields
+    is_message = F.col("varfield_type_code") == records.MESSAGE_FIELD
+    return store(fields.where(is_message & F.col("field_content").contains(TRANSIT_MARK)))
+
+
 def parse_notes(messages: DataFrame, clock: Clock) -> DataFrame:
     """Add a note's time, origin, destination and age, and whether its time is ``readable``."""
     return messages.withColumns(

@@ -37,6 +37,11 @@ def without_barcode(run: Run) -> Table:
     return Table(run.output("checkins", "without_barcode"))
 
 
+def reading_notes_once(run: Run) -> Run:
+    """The run, for steps that need no free-text field but the transit notes."""
+    return run.reading(varfield=errors.note_fields(run.tables))
+
+
 def log_errors(run: Run, settle_seconds: float = SETTLE_SECONDS) -> DataFrame:
     """Log the run's failed check-ins unless it has logged before. Return its logged rows."""
     found = errors.failed_checkins(run.tables, run.clock, settle_seconds)
@@ -55,6 +60,7 @@ def correct_checkins(run: Run, settle_seconds: float = SETTLE_SECONDS) -> DataFr
     Requests are made from the stored log, so they match it even if the tables change before a
     restart.
     """
+    run = reading_notes_once(run)
     logged = log_errors(run, settle_seconds)
     requests, *_ = concurrently(
         run.spark,

@@ -20,7 +20,7 @@ def checkin_errors(
     settle_seconds: float = SETTLE_SECONDS,
 ) -> DataFrame:
     """Items on loan and in transit at once, oldest first. Unreadable notes are set aside."""
-    run = Run.over(spark, data_dir, clock, out_dir)
+    run = jobs.reading_notes_once(Run.over(spark, data_dir, clock, out_dir))
     jobs.set_aside_unreadable(run)
     return errors.failed_checkins(run.tables, clock, settle_seconds)
 
@@ -29,7 +29,7 @@ def transit_notes_parsed(
     spark: SparkSession, data_dir: str, clock: Clock = SAMPLE_CLOCK, out_dir: str | None = None
 ) -> DataFrame:
     """Every transit note as an event. Unreadable ones are flagged and also set aside."""
-    run = Run.over(spark, data_dir, clock, out_dir)
+    run = jobs.reading_notes_once(Run.over(spark, data_dir, clock, out_dir))
     jobs.set_aside_unreadable(run)
     return errors.transit_notes(run.tables, clock).withColumnRenamed("item_id", "record_id")
 

@@ -6,13 +6,14 @@ import pytest
 
 from shelfwork import Tables
 from shelfwork.checkins.errors import failed_checkins
+from shelfwork.checkins.queries import checkin_errors
 from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.demand.trending import trending, trending_per_pickup_location
 from shelfwork.expiry.patrons import contact_list
 from shelfwork.holdings.extract import profile_extract, with_marc_record
 from shelfwork.holdings.profiles import PROFILES
 from shelfwork.new_items.queries import new_items_by_location
-from shelfwork.new_items.report import sorted_report
+from shelfwork.new_items.report import report_rows, sorted_report
 from tests.comparing import plan_of
 
 pytestmark = pytest.mark.usefixtures("large_scale_paths")
@@ -49,3 +50,17 @@ def test_lists_are_trimmed_before_they_are_brought_together(spark, small_sample)
     tables = Tables(spark, small_sample)
     assert "TakeOrderedAndProject" in plan_of(trending(tables, SAMPLE_CLOCK))
     assert "50, Partial" in plan_of(trending_per_pickup_location(tables, SAMPLE_CLOCK))
+
+
+def test_holds_are_read_and_shuffled_once_for_copies_and_titles(spark, small_sample):
+    report = report_rows(Tables(spark, small_sample), SAMPLE_CLOCK)
+    assert report.collect()
+    executed = report._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[record_id#\d+L\]", executed)) == 1
+
+
+def test_failed_checkins_come_from_the_stored_notes(spark, sample):
+    found = checkin_errors(spark, sample)
+    assert any("item_record" in path for path in found.inputFiles())
+    assert not any("varfield" in path for path in found.inputFiles())
+    assert found.collect() == failed_checkins(Tables(spark, sample), SAMPLE_CLOCK).collect() != []
