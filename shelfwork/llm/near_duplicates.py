@@ -51,16 +51,12 @@ def near_duplicate_groups(
     sketches = store(documents.select("doc_id", sketch).select("doc_id", "sketch.*"))
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = _equal_sets(linkable)
-    members = region_members(linkable.join(copies, ["doc_id", "digest"], "left_anti"))
+    originals = _distinct_sets(linkable)
+    members = region_members(originals)
     texts = store(documents.join(members.select("doc_id").distinct(), "doc_id").distinct())
 
-    links = union_all(
-        [
-            copies.select(F.col("doc_id").alias("node"), "other"),
-            store(_confirmed(candidates(members, forest), texts, shingling)),
-        ]
-    )
+    confirmed = store(_confirmed(candidates(members, forest), texts, shingling))
+    links = union_all([_copies(linkable, originals), confirmed])
     groups = connected_components(links)
     further = _remaining_links(_with_component(members, groups), texts, shingling, block_bytes)
     if not further.isEmpty():
@@ -90,16 +86,26 @@ def _sketch(shingling: Shingling, forest: Forest) -> Column:
     return over_texts(sketch, f"struct<n_shingles: long, digest: string, paths: {PATHS}>")
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``digest`` for which an ``other``, smaller id has the same set."""
-    digests = sketches.select("digest", "doc_id")
-    firsts = (
-        digests.groupBy("digest")
-        .agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
-        .where(F.col("other") < F.col("last"))
-        .drop("last")
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each ``digest`` once, with its ``paths``, its first ``doc_id`` and its ``last`` one.
+
+    Sketches are wide, so this is their only shuffle, and copies are merged before it.
+    """
+    return store(
+        sketches.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.max("doc_id").alias("last"),
+            F.first("paths").alias("paths"),
+        )
     )
-    return store(join_spread(digests, firsts, "digest", by="doc_id").where("other < doc_id"))
+
+
+def _copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """A link from each ``node`` to the ``other``, smallest id that has the same set."""
+    copied = originals.where("doc_id < last").select("digest", F.col("doc_id").alias("other"))
+    digests = sketches.select("digest", F.col("doc_id").alias("node"))
+    tied = join_spread(digests, copied, "digest", by="node")
+    return store(tied.where("other < node").select("node", "other"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
