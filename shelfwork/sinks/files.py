@@ -75,7 +75,6 @@ class FileSet(VersionedFolder):
         without it the whole set is. ``totals`` are further aggregates for the manifest, and the
         tables ``beside``, which have the ``key`` too, are replaced in the same way and step.
         """
-        earlier = self.latest() if only_keys is not None and self.exists() else None
 
         def with_untouched(table: DataFrame, name: str, its_key: Column) -> DataFrame:
             if earlier is None:
@@ -83,7 +82,6 @@ class FileSet(VersionedFolder):
             is_replaced = its_key.isin(*only_keys).eqNullSafe(True)
             return union_all([table, earlier.read(name).where(~is_replaced)])
 
-        beside = {name: with_untouched(table, name, key) for name, table in (beside or {}).items()}
         index = F.col("position") - 1
         capacity = F.lit(self.layout.rows_per_file)
         placed = rows.withColumns(
@@ -94,6 +92,8 @@ class FileSet(VersionedFolder):
             }
         )
         with self.publish(label) as version:
+            earlier = self.latest() if only_keys is not None and self.exists() else None
+            beside = {name: with_untouched(own, name, key) for name, own in (beside or {}).items()}
             plan = self._plan_files(placed, name_of, only_keys, totals, version)
             _, files, *_ = concurrently(
                 rows.sparkSession,

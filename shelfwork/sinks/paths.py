@@ -31,7 +31,10 @@ class StoragePath:
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined in the JVM, since asking it for each name takes three round trips.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """The bytes in this file."""
@@ -61,9 +64,12 @@ class StoragePath:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):

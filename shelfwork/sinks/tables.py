@@ -25,7 +25,8 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The rows of the last replacement and of everything appended since."""
-        return self.latest().read_folders([version.folder for version in self.live()])
+        live = self.live() or [self.latest()]
+        return live[-1].read_folders([version.folder for version in live])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
@@ -52,17 +53,21 @@ class Table(VersionedFolder):
 
         ``among`` narrows the stored rows that have to be searched.
         """
-        if self.exists():
-            stored = self.read() if among is None else self.read().where(among)
-            rows = join_nulls_equal(rows, stored.select(*keys), keys, "left_anti")
-        return self.append(rows, label, exclusive=True)
+        with self.publish(label, replaces=False) as version:
+            if self.exists():
+                stored = self.read() if among is None else self.read().where(among)
+                rows = join_nulls_equal(rows, stored.select(*keys), keys, "left_anti")
+            self._write(version, rows)
+        return version.read()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
         """Store ``rows`` in place of any with the same keys, and return the whole table."""
-        if self.exists():
-            untouched = join_nulls_equal(self.read(), rows.select(*keys), keys, "left_anti")
-            rows = rows.unionByName(untouched)
-        return self.replace(rows, label)
+        with self.publish(label) as version:
+            if self.exists():
+                untouched = join_nulls_equal(self.read(), rows.select(*keys), keys, "left_anti")
+                rows = rows.unionByName(untouched)
+            self._write(version, rows)
+        return version.read()
 
     def _write(self, version: Version, rows: DataFrame) -> None:
         if self.partition_by:
@@ -93,17 +98,16 @@ class DayTable(VersionedFolder):
 
     def replace_days(self, rows: DataFrame, days: DayWindow | None = None, label: str = "") -> None:
         """Replace each day that has ``rows``, and empty any other day in ``days``."""
-        earlier = self.latest().notes["parts"] if self.exists() else {}
-        kept = {
-            day: version
-            for day, version in earlier.items()
-            if days is None or date.fromisoformat(day) not in days
-        }
         if self.large_days:
             rows = rows.hint("rebalance", self.day_column)
         else:
             rows = rows.repartition(shuffle_partitions(self.root.spark), self.day_column)
         with self.publish(label) as version:
+            kept = {
+                day: held_by
+                for day, held_by in self.latest_notes()["parts"].items()
+                if days is None or date.fromisoformat(day) not in days
+            }
             _write_parts(version, rows, self.day_column, kept)
 
 
@@ -121,12 +125,14 @@ class BucketedTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._read(self.latest().notes["parts"])
+        latest = self.latest()
+        return self._read(latest, latest.notes["parts"])
 
     def near(self, rows: DataFrame) -> DataFrame:
         """All that is stored in the buckets into which ``rows`` fall."""
-        touched = rows.select(self._bucket()).distinct().collect()
-        return self._read(bucket for (bucket,) in touched)
+        latest = self.latest()
+        touched = rows.select(self._bucket(latest.notes["buckets"])).distinct().collect()
+        return self._read(latest, (bucket for (bucket,) in touched))
 
     def with_neighbours(self, rows: DataFrame) -> DataFrame:
         """``rows``, and anything that is stored near them."""
@@ -134,24 +140,24 @@ class BucketedTable(VersionedFolder):
 
     def replace_buckets(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content of each bucket that has any of them."""
-        kept = self.latest().notes["parts"] if self.exists() else {}
         tasks = shuffle_partitions(self.root.spark)
-        placed = rows.withColumn(_BUCKET, self._bucket()).repartition(tasks, _BUCKET)
         with self.publish(label) as version:
-            version.notes["buckets"] = self.bucket_count()
-            _write_parts(version, placed, _BUCKET, kept)
+            earlier = self.latest_notes()
+            count = version.notes["buckets"] = self._bucket_count(earlier)
+            placed = rows.withColumn(_BUCKET, self._bucket(count)).repartition(tasks, _BUCKET)
+            _write_parts(version, placed, _BUCKET, earlier["parts"])
 
     def bucket_count(self) -> int:
         """The number of buckets that the table has, or will get."""
-        if self.exists():
-            return self.latest().notes["buckets"]
-        return self.buckets or shuffle_partitions(self.root.spark)
+        return self._bucket_count(self.latest_notes())
 
-    def _bucket(self) -> Column:
-        return F.concat_ws("_", *self.within, F.pmod(F.xxhash64(*self.key), self.bucket_count()))
+    def _bucket_count(self, notes: Mapping) -> int:
+        return notes.get("buckets") or self.buckets or shuffle_partitions(self.root.spark)
 
-    def _read(self, buckets: Iterable[str]) -> DataFrame:
-        latest = self.latest()
+    def _bucket(self, count: int) -> Column:
+        return F.concat_ws("_", *self.within, F.pmod(F.xxhash64(*self.key), count))
+
+    def _read(self, latest: Version, buckets: Iterable[str]) -> DataFrame:
         held_by = latest.notes["parts"]
         folders = [
             self.root / f"version={held_by[bucket]}" / f"{_BUCKET}={bucket}"

@@ -67,7 +67,7 @@ class Version:
         output that is replaced part by part, ``parts`` names the version that holds each.
         """
         marker = self.marker
-        return json.loads(marker.read_bytes()) if marker.exists() else {"tables": {}, "parts": {}}
+        return json.loads(marker.read_bytes()) if marker.exists() else _no_notes()
 
     def write(self, rows: DataFrame, table: str = "", partition_by: Sequence[str] = ()) -> None:
         """Store rows as Parquet in this version, in a subfolder if ``table`` names one."""
@@ -112,8 +112,9 @@ class VersionedFolder:
 
     def is_current(self, label: str, parts: Iterable[str] = ()) -> bool:
         """Whether a version has ``label``, and each of these parts was last written under it."""
-        names = {version.name for version in self.versions(label)}
-        held_by = self.latest().notes["parts"] if names else {}
+        versions = self.versions()
+        names = {version.name for version in versions if version.label == label}
+        held_by = versions[-1].notes["parts"] if names else {}
         return bool(names) and all(held_by.get(part) in names for part in parts)
 
     def latest(self) -> Version:
@@ -123,6 +124,11 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.root.uri}")
         return versions[-1]
 
+    def latest_notes(self) -> dict:
+        """The notes of the version published last; empty ones if there is none."""
+        versions = self.versions()
+        return versions[-1].notes if versions else _no_notes()
+
     def live(self) -> list[Version]:
         """The last replacement and everything appended since."""
         versions = self.versions()
@@ -144,7 +150,8 @@ class VersionedFolder:
         """Give a new version to fill, and publish it if the block ends without an error.
 
         An ``exclusive`` write is refused if another was published while it was under way. That
-        catches overlapping runs of a job, but it is not a lock.
+        catches overlapping runs of a job, but it is not a lock. A write that builds on what is
+        stored has to read it inside the block, or it could undo one that came just before.
         """
         earlier = self.versions()
         number = earlier[-1].number + 1 if earlier else 1
@@ -168,3 +175,7 @@ def superseded_folders(folder: StoragePath) -> Iterator[StoragePath]:
     else:
         for child in filter(StoragePath.is_folder, (folder / name for name in names)):
             yield from superseded_folders(child)
+
+
+def _no_notes() -> dict:
+    return {"tables": {}, "parts": {}}

@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +7,8 @@ from pyspark.sql import functions as F
 from shelfwork.clock import DayWindow
 from shelfwork.operators.frames import literal_rows
 from shelfwork.sinks.paths import StoragePath
-from shelfwork.sinks.tables import DayTable, Table
-from shelfwork.sinks.versions import ConcurrentWriteError, superseded_folders
+from shelfwork.sinks.tables import BucketedTable, DayTable, Table
+from shelfwork.sinks.versions import ConcurrentWriteError, VersionedFolder, superseded_folders
 from tests.comparing import rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -55,6 +56,35 @@ def test_label_is_appended_once(root, rows):
     assert rows_of(table.read()) == [(MONDAY, 1)]
 
 
+@pytest.mark.parametrize(
+    ("open_table", "merge"),
+    [
+        (Table, lambda table, rows: table.upsert(rows, ["day"])),
+        (partial(DayTable, day_column="day"), DayTable.replace_days),
+        (partial(BucketedTable, key=["n"], within=["day"]), BucketedTable.replace_buckets),
+    ],
+)
+def test_merge_keeps_what_was_published_just_before_it(root, rows, monkeypatch, open_table, merge):
+    table = open_table(root)
+
+    def publish_after_another_job(*arguments, **options):
+        monkeypatch.undo()
+        merge(table, rows((MONDAY, 1)))
+        return VersionedFolder.publish(*arguments, **options)
+
+    monkeypatch.setattr(VersionedFolder, "publish", publish_after_another_job)
+    merge(table, rows((TUESDAY, 2)))
+    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 2)]
+
+
+def test_folder_lists_names_of_any_spelling(spark, tmp_path):
+    folder, names = StoragePath(spark, str(tmp_path)), ["a, b", "line\nbreak", "x%2Fy", "ß"]
+    assert folder.names() == (folder / "missing").names() == []
+    for name in names:
+        (tmp_path / name).touch()
+    assert folder.names() == names
+
+
 def test_merges_match_null_keys(root, rows):
     table = Table(root)
     table.append_missing(rows((None, 1), (MONDAY, 1)), ["day"])
