@@ -8,20 +8,21 @@ shingles. Only the benchmark moves: the documents are scanned where they lie.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwork.llm.arrays import GOLDEN, Ragged, distinct, ngram_hashes, run_starts, word_hashes
 from shelfwork.llm.columns import over_texts, text_key, text_or_empty, with_findings
 from shelfwork.llm.simhash import HammingIndex, WindowFingerprints, entries_per_fingerprint
-from shelfwork.operators.frames import literal_rows, store, union_all
+from shelfwork.operators.frames import store, union_all
 from shelfwork.operators.skew import join_spread
 
-_MATCH = "item_id long, first_word long, similarity double"
+_MATCHES = "array<struct<item_id: long, first_word: long, similarity: double>>"
 _WINDOWS_PER_STEP = 16_384
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
@@ -63,11 +64,21 @@ def mark_contamination(
 
     A match has ``item_id``, ``first_word`` and ``similarity``. Null texts are empty, null ids
     are ids like any other, and repeated rows get the same result.
+
+    A benchmark that fits one index takes one scan of the documents and no shuffle. A larger one
+    takes a scan for each index, so that a task holds only one, and a join with what they found.
     """
-    matches = benchmark_matches(documents, benchmark, matching)
-    match = F.struct("item_id", "first_word", "similarity")
-    lists = matches.groupBy("doc_id", "text_key").agg(
-        F.array_sort(F.collect_set(match)).alias("benchmark_matches")
+    searches = _searches(benchmark, matching)
+    first, second = next(searches, F.array().cast(_MATCHES)), next(searches, None)
+    if second is None:
+        return documents.withColumn("benchmark_matches", F.sort_array(F.array_distinct(first)))
+
+    matches = union_all(
+        store(documents.select("doc_id", text_key(), F.explode(search).alias("match")))
+        for search in chain([first, second], searches)
+    )
+    lists = matches.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "text_key").agg(
+        F.sort_array(F.collect_set("match")).alias("benchmark_matches")
     )
     return with_findings(documents, lists, "benchmark_matches")
 
@@ -81,15 +92,10 @@ def drop_contaminated(
     return marked.where(F.size("benchmark_matches") == 0).select("row.*")
 
 
-def benchmark_matches(
-    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
-) -> DataFrame:
-    """One row for each row of ``documents`` (doc_id, text) and item of ``benchmark`` in it."""
-    found = [literal_rows(documents.sparkSession, [], f"doc_id long, text_key long, {_MATCH}")]
+def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
+    """For each part of the benchmark, the list of its items' matches in the ``text`` column."""
     for items in _bounded_parts(_weighted_items(benchmark, matching), matching):
-        search = over_texts(_ItemIndex(items, matching).search, f"array<struct<{_MATCH}>>")
-        found.append(store(documents.select("doc_id", text_key(), F.inline(search))))
-    return union_all(found)
+        yield over_texts(_ItemIndex(items, matching).search, _MATCHES)
 
 
 def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:

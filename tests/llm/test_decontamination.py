@@ -6,7 +6,7 @@ from shelfwork.llm.queries import benchmark_contamination
 from shelfwork.llm.simhash import HammingIndex, WindowFingerprints
 from shelfwork.llm.tables import read_table
 from shelfwork.operators.frames import literal_rows
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import documents_of, edited, in_order, prose
 
 
@@ -78,6 +78,14 @@ def test_clean_rows_stay_with_their_columns(spark):
     assert rows_of(kept) == rows_of(documents.where("doc_id > 1"))
 
 
+@pytest.mark.usefixtures("large_scale_paths")
+def test_documents_are_searched_once_and_not_shuffled(spark, small_sample):
+    documents, benchmark = (read_table(spark, small_sample, n) for n in ("documents", "benchmark"))
+    kept = drop_contaminated(documents, benchmark)
+    for plan in map(plan_of, (kept, benchmark_contamination(spark, small_sample))):
+        assert "Exchange" not in plan and plan.count("ArrowEvalPython (") == 1
+
+
 def test_sample_documents(spark, sample):
     items = [text for (text,) in rows_of(read_table(spark, sample, "benchmark"), "text")]
     rows = rows_of(read_table(spark, sample, "documents"), "doc_id", "text")
