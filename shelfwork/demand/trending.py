@@ -1,17 +1,24 @@
 """The titles that drew most holds lately."""
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.catalogue.duplicates import duplicate_clusters
 from shelfwork.clock import Clock, DayWindow
-from shelfwork.functions.dates import local_day, window_ends
-from shelfwork.operators.frames import is_known_small, join_nulls_equal, literal_rows, store
+from shelfwork.functions.dates import local_day
+from shelfwork.operators.frames import (
+    divided_by,
+    is_known_small,
+    join_nulls_equal,
+    literal_rows,
+    store,
+)
 from shelfwork.operators.ranking import nulls_last, top_per_group, top_ranked
 from shelfwork.plans import records
-from shelfwork.plans.holds import holds_per_title, latest_holds_per_title
+from shelfwork.plans.holds import holds_per_title, holds_placed, latest_holds_per_title
 from shelfwork.plans.narrowing import only_records
 from shelfwork.session import broadcast_limit
 from shelfwork.sources.tables import Tables
@@ -23,6 +30,7 @@ COLUMN_NAMES = ("rank", *ENTRY)
 _DAYS_PER_WEEK = 7
 _SHORTLIST_FACTOR = 10
 _ID_BYTES = 8
+_HOLDS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -97,15 +105,23 @@ def trending_per_pickup_location(
 
 
 def daily_trending(
-    tables: Tables, report_dates: DayWindow, rules: TrendingRules = TrendingRules()
+    tables: Tables,
+    report_dates: DayWindow,
+    rules: TrendingRules = TrendingRules(),
+    holds_per_task: int = _HOLDS_PER_TASK,
 ) -> DataFrame:
-    """The list of every day in a window, with each title's rank one week before."""
+    """The list of every day in a window, with each title's rank one week before.
+
+    Spark sizes tasks by the bytes that they read, and daily counts are small beside the windows
+    made from them. So the holds are counted first, and more of them make more tasks.
+    """
     listed = report_dates.reaching_back(_DAYS_PER_WEEK)
-    per_day = holds_per_title(
-        tables, listed.reaching_back(rules.days - 1), day=local_day("placed_gmt", listed.zone)
-    )
+    counted = listed.reaching_back(rules.days - 1)
+    tasks = ceil(holds_placed(tables, counted).count() / holds_per_task)
+    day = local_day("placed_gmt", listed.zone)
+    per_day = holds_per_title(tables, counted, tasks=tasks, day=day)
     # With a title's days in one task, the far more numerous windows are summed without a shuffle.
-    by_title = per_day.repartition("bib_record_id")
+    by_title = divided_by(per_day, "bib_record_id", tasks)
     described = by_title.join(records.titles(tables).select("bib_record_id"), "bib_record_id")
     report_date = F.col("report_date")
     entries = (
@@ -127,11 +143,30 @@ def daily_trending(
 
 
 def sliding_counts(per_day: DataFrame, days: int) -> DataFrame:
-    """Sum ``holds_on_title`` per title and ``day`` into windows, named by their ``last_day``."""
+    """Sum ``holds_on_title`` per title and ``day`` into windows, named by their ``last_day``.
+
+    A day's holds enter their title's running total on that day and leave it ``days`` days later.
+    Each total stands until the next change, so no task has to keep a table of all its windows.
+    """
+    day, holds = F.col("day"), F.col("holds_on_title")
+    enters = F.struct(day, holds.alias("change"))
+    leaves = F.struct(F.date_add(day, days).alias("day"), (-holds).alias("change"))
+    in_order = Window.partitionBy("bib_record_id").orderBy(day)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (
+        per_day.where(day.isNotNull())
+        .select("bib_record_id", F.inline(F.array(enters, leaves)))
+        .select(
+            "bib_record_id",
+            day,
+            F.sum("change").over(so_far).alias("holds_on_title"),
+            F.date_diff(F.lead(day).over(in_order), day).alias("lasts"),
+        )
+    )
     return (
-        per_day.withColumn("last_day", F.explode(window_ends("day", days)))
-        .groupBy("last_day", "bib_record_id")
-        .agg(F.sum("holds_on_title").alias("holds_on_title"))
+        totals.where((holds > 0) & (F.col("lasts") > 0))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        .select(F.date_add(day, "offset").alias("last_day"), "bib_record_id", holds)
     )
 
 

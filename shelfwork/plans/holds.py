@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import DayWindow
-from shelfwork.operators.frames import fits_broadcast, store
+from shelfwork.operators.frames import divided_by, fits_broadcast, store
 from shelfwork.operators.skew import join_spread
 from shelfwork.plans.narrowing import is_worth_narrowing, only_copies, only_records
 from shelfwork.plans.records import BIB_KIND, ITEM_KIND, LINKS, first_bibs
@@ -52,9 +52,14 @@ def titled_holds(tables: Tables, window: DayWindow | None = None) -> DataFrame:
     return join_spread(holds, record_titles(tables), "record_id", by="hold_id")
 
 
-def holds_per_title(tables: Tables, window: DayWindow | None = None, **by: Column) -> DataFrame:
-    """``holds_on_title`` per ``bib_record_id`` and per further columns with few values."""
-    return _per_title(tables, _per_record(tables, window, by), *by)
+def holds_per_title(
+    tables: Tables, window: DayWindow | None = None, *, tasks: int = 1, **by: Column
+) -> DataFrame:
+    """``holds_on_title`` per ``bib_record_id`` and per further columns with few values.
+
+    Where there are nearly as many counts as holds, ask for enough ``tasks`` to add them up in.
+    """
+    return _per_title(tables, _per_record(tables, window, by), *by, tasks=tasks)
 
 
 def latest_holds_per_title(tables: Tables, window: DayWindow, **by: Column) -> DataFrame:
@@ -74,9 +79,13 @@ def _per_record(tables: Tables, window: DayWindow | None, by: dict[str, Column])
     return holds_placed(tables, window).withColumns(by).groupBy("record_id", *by).count()
 
 
-def _per_title(tables: Tables, per_record: DataFrame, *by: str) -> DataFrame:
+def _per_title(tables: Tables, per_record: DataFrame, *by: str, tasks: int = 1) -> DataFrame:
+    titles = record_titles(tables)
+    if tasks > 1:
+        # Were only one side divided, Spark would fit it to the other's partitions again.
+        per_record, titles = (divided_by(side, "record_id", tasks) for side in (per_record, titles))
     return (
-        per_record.join(record_titles(tables), "record_id")
+        per_record.join(titles, "record_id")
         .groupBy("bib_record_id", *by)
         .agg(F.sum("count").alias("holds_on_title"))
     )

@@ -1,14 +1,17 @@
-from datetime import date
+import random
+from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from shelfwork.clock import SAMPLE_CLOCK
 from shelfwork.demand import jobs, queues
-from shelfwork.demand.trending import TrendingRules, trending
+from shelfwork.demand.trending import TrendingRules, daily_trending, sliding_counts, trending
+from shelfwork.operators.frames import literal_rows
 from shelfwork.session import session_settings
 from tests.building import utc
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 RECENT, TOO_OLD = utc("2024-01-24T00:00:00"), utc("2024-01-23T23:59:59")
 
@@ -77,6 +80,35 @@ def test_rerun_of_one_date_keeps_the_others_and_still_knows_last_weeks_rank(make
     assert rows_of(after) == [*rows_of(before), (date(2024, 1, 30), 1, 2, 3, 1)]
 
 
+@pytest.mark.parametrize("days", [1, 3, 7])
+def test_sliding_counts_are_exact_without_a_table_of_all_windows(spark, days):
+    pick = random.Random(days).randint
+    counts = [(pick(1, 5), date(2024, 1, pick(1, 31)), pick(1, 9)) for _ in range(40)]
+    counts += counts[:5]
+    expected = Counter()
+    for bib, day, holds in counts:
+        expected.update({(day + timedelta(offset), bib): holds for offset in range(days)})
+    per_day = literal_rows(spark, counts, "bib_record_id long, day date, holds_on_title long")
+    windows = sliding_counts(per_day, days)
+    assert rows_of(windows) == sorted((*window, holds) for window, holds in expected.items())
+    assert "HashAggregate" not in plan_of(windows)
+
+
+@pytest.mark.usefixtures("large_scale_paths")
+@pytest.mark.parametrize("holds_each", [5, 10])
+def test_more_holds_make_more_tasks_for_the_same_daily_lists(make_tables, holds_each):
+    tables = make_tables(**with_holds(*[(1, TOO_OLD), (10, RECENT), (3, RECENT)] * holds_each))
+    dates = SAMPLE_CLOCK.window(last_day=SAMPLE_CLOCK.run_date)
+    lists = daily_trending(tables, dates, holds_per_task=3)
+    # Both sides of the join to titles, and the windows.
+    assert plan_of(lists).count(f", {holds_each}), REPARTITION_BY_NUM") == 3
+    assert rows_of(lists) == rows_of(daily_trending(tables, dates))
+    assert rows_of(lists)[-2:] == [
+        (date(2024, 1, 30), 1, 1, holds_each, 1),
+        (date(2024, 1, 30), 2, 3, holds_each, None),
+    ]
+
+
 def test_queue_puts_undated_holds_last_and_marks_repeats(make_tables):
     tables = make_tables(**with_holds((1, None, 7), (10, RECENT, 7), (1, RECENT, 8), (2, None, 7)))
     assert rows_of(queues.queue_positions(tables)) == [
