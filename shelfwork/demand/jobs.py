@@ -17,6 +17,7 @@ from shelfwork.demand import estimates, forecast, recommendations
 from shelfwork.demand.trending import COLUMN_NAMES, COLUMNS, TrendingRules, daily_trending
 from shelfwork.operators.frames import materialize
 from shelfwork.run import Run
+from shelfwork.session import concurrently
 from shelfwork.sinks.csv_files import CsvLayout
 from shelfwork.sinks.files import FileSet
 from shelfwork.sinks.predictions import publish_predictions
@@ -83,11 +84,14 @@ def store_forecast(run: Run) -> DataFrame:
 
 def store_recommendations(run: Run) -> DataFrame:
     """Publish each patron's titles, with their hits and those of the most requested titles."""
-    model = recommendations.Recommender(recommendations.earlier_requests(run.tables, run.clock))
+    tables, since = run.tables, run.clock.window(run.clock.run_date)
+    model, later = concurrently(
+        run.spark,
+        lambda: recommendations.Recommender(recommendations.earlier_requests(tables, run.clock)),
+        lambda: materialize(recommendations.requests_within(tables, since)),
+    )
 
     def count_hits(lists: DataFrame) -> DataFrame:
-        since = run.clock.window(run.clock.run_date)
-        later = materialize(recommendations.requests_within(run.tables, since))
         popular = model.most_requested(later)
         return recommendations.hit_counts(later, hits=lists, most_requested_hits=popular)
 

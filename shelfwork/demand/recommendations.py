@@ -3,22 +3,35 @@
 A non-negative factorisation of who requested what finds the tastes, and each patron joins their
 strongest one. Each taste ranks its titles once, in a *chart*. A patron with *n* requests finds ten
 new titles within its first *n* + 10 places, so nobody is scored against the whole catalogue.
+
+Nearly everyone finds them in the chart's *head*, which has a fixed length and can be broadcast.
+Only the others are joined to their whole chart, place by place.
 """
 
+from functools import cache, partial
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.clock import Clock, DayWindow
-from shelfwork.operators.frames import materialize, union_all
+from shelfwork.operators.frames import (
+    broadcast_if_small,
+    is_known_small,
+    materialize,
+    store,
+    union_all,
+)
 from shelfwork.operators.ranking import top_per_group, with_position
-from shelfwork.operators.skew import join_spread, repeat_sorted
+from shelfwork.operators.skew import HotKeySource, hot_keys, join_spread, repeat_sorted
 from shelfwork.plans.holds import titled_holds
+from shelfwork.session import concurrently
 from shelfwork.sources.tables import Tables
 
 LIST_LENGTH = 10
 TASTES = 16
 BLOCKS = 8
+HEAD_LENGTH = 250
 
 _PATRON, _TITLE = "patron_record_id", "bib_record_id"
 # Tastes are numbered from 1. This one stands for all patrons together.
@@ -44,50 +57,83 @@ class Recommender:
     """The taste of each of the ``patrons``, and its chart, learned from distinct requests.
 
     The factorisation works in ``blocks`` tasks; give it one for every few million requests. The
-    number also seeds it, so keep it fixed to get the same lists again.
+    number also seeds it, so keep it fixed to get the same lists again. The ``head_length`` only
+    affects speed, and should be well above the length of a list.
     """
 
-    def __init__(self, requests: DataFrame, tastes: int = TASTES, blocks: int = BLOCKS) -> None:
-        self._requests = materialize(requests)
-        self.patrons = materialize(_with_strongest_taste(self._requests, tastes, blocks))
-        self._charts = _charts(self._requests, self.patrons)
+    def __init__(
+        self,
+        requests: DataFrame,
+        tastes: int = TASTES,
+        blocks: int = BLOCKS,
+        head_length: int = HEAD_LENGTH,
+    ) -> None:
+        self._requests = requests = store(requests)
+        hot_patrons = cache(partial(hot_keys, requests, _PATRON))
+        self.patrons = materialize(_with_strongest_taste(requests, hot_patrons, tastes, blocks))
+        self._scores = scores = materialize(_scores(requests, hot_patrons, self.patrons))
+        self._heads = materialize(top_per_group(scores, ["taste"], _best_first(), head_length))
+        self._readers = materialize(_with_known_titles(self.patrons, requests, self._heads))
 
     def recommend(self, length: int = LIST_LENGTH) -> DataFrame:
         """Ranked new titles per patron. ``score`` is how many of their taste requested a title.
 
         Where a taste runs out of titles, everyone's chart follows, with negative scores.
         """
-        sizes = self._charts.groupBy("taste").agg(F.count("*").alias("charted"))
-        runs_out = F.col("charted") - F.col("requested") < length
-        charts = F.array_compact(F.array("taste", F.when(runs_out, _EVERYONE)))
-        readers = join_spread(self.patrons, sizes, "taste", by=_PATRON)
-        return self._first_unrequested(readers.withColumn("taste", F.explode(charts)), length)
+        return self._first_unrequested(self._readers, length)
 
     def most_requested(self, patrons: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         """For the given patrons, the titles new to them that were most widely requested."""
-        readers = self.patrons.join(patrons.select(_PATRON).distinct(), _PATRON)
+        readers = materialize(self._readers.join(patrons.select(_PATRON).distinct(), _PATRON))
         return self._first_unrequested(readers.withColumn("taste", F.lit(_EVERYONE)), length)
 
     def _first_unrequested(self, readers: DataFrame, length: int) -> DataFrame:
+        in_order = F.array_sort(F.collect_list(F.struct("rank", _TITLE)))[_TITLE]
+        heads = F.broadcast(self._heads.groupBy("taste").agg(in_order.alias("head")))
+        new = F.array_except(F.slice("head", 1, F.size("known") + length), "known")
+        picks = readers.join(heads, "taste").withColumn("titles", F.slice(new, 1, length))
+        is_full = F.size("titles") == length
+        entries = F.posexplode(F.when(is_full, F.col("titles"))).alias("index", _TITLE)
+        lists = (
+            picks.select(_PATRON, "taste", entries)
+            .join(F.broadcast(self._heads), ["taste", _TITLE])
+            .select(_PATRON, (F.col("index") + 1).cast("long").alias("rank"), _TITLE, "score")
+        )
+        others = materialize(picks.where(~is_full).select(*self.patrons.columns))
+        return lists if others.isEmpty() else union_all([lists, self._from_charts(others, length)])
+
+    def _from_charts(self, readers: DataFrame, length: int) -> DataFrame:
+        """The lists of readers, however far down their chart, or beyond it, they have to look."""
+        sizes = self._scores.groupBy("taste").agg(F.count("*").alias("charted"))
+        runs_out = F.col("charted") - F.col("requested") < length
+        to_read = F.array_distinct(F.array_compact(F.array("taste", F.when(runs_out, _EVERYONE))))
+        readings = join_spread(readers, sizes, "taste", by=_PATRON)
+        readings = materialize(readings.withColumn("taste", F.explode(to_read)))
+        tastes = [taste for (taste,) in readings.select("taste").distinct().collect()]
+        scores = self._scores.where(F.col("taste").isin(tastes))
+        charts = with_position(scores, ["taste"], _best_first())
+        own = self._requests.join(broadcast_if_small(readers.select(_PATRON)), _PATRON, "left_semi")
+
         place = F.concat_ws(":", "taste", "position").alias("place")
         places = repeat_sorted(
-            materialize(readers), F.col("requested") + length, [_PATRON], counter="position"
+            readings, F.col("requested") + length, [_PATRON], counter="position"
         ).select(_PATRON, place)
         candidates = (
-            join_spread(places, self._charts.select(place, _TITLE, "score"), "place", by=_PATRON)
+            join_spread(places, charts.select(place, _TITLE, "score"), "place", by=_PATRON)
             .groupBy(_PATRON, _TITLE)
             .agg(F.max("score").alias("score"))
-            .join(self._requests.withColumn("is_known", F.lit(True)), [_PATRON, _TITLE], "left")
+            .join(own.withColumn("is_known", F.lit(True)), [_PATRON, _TITLE], "left")
             .where(F.col("is_known").isNull())
         )
-        best = top_per_group(candidates, [_PATRON], [F.desc("score"), _TITLE], length)
+        best = top_per_group(candidates, [_PATRON], _best_first(), length)
         return best.select(_PATRON, "rank", _TITLE, "score")
 
 
 def hit_counts(later_requests: DataFrame, **lists: DataFrame) -> DataFrame:
     """For each named set of lists, the patrons who went on to request a title on theirs."""
     listed = union_all(rows.withColumn("source", F.lit(name)) for name, rows in lists.items())
-    hits = listed.join(later_requests, [_PATRON, _TITLE]).select("source", _PATRON).distinct()
+    matches = listed.join(_hashed(later_requests), [_PATRON, _TITLE])
+    hits = matches.select("source", _PATRON).distinct()
     return hits.agg(*[F.count_if(F.col("source") == name).alias(name) for name in lists])
 
 
@@ -99,14 +145,22 @@ def _numbered(requests: DataFrame, key: str, number: str) -> DataFrame:
     return with_position(counts, [], [key], name=number).withColumn(number, as_int)
 
 
-def _with_strongest_taste(requests: DataFrame, tastes: int, blocks: int) -> DataFrame:
+def _with_strongest_taste(
+    requests: DataFrame, hot_patrons: HotKeySource, tastes: int, blocks: int
+) -> DataFrame:
     """Each patron's ``taste``, and the number of titles that they have ``requested``."""
-    patrons = _numbered(requests, _PATRON, "user")
+    patrons, titles = concurrently(
+        requests.sparkSession,
+        partial(_numbered, requests, _PATRON, "user"),
+        partial(_numbered, requests, _TITLE, "item"),
+    )
     if requests.isEmpty():
         return patrons.withColumnRenamed("user", "taste")
-    titles = _numbered(requests, _TITLE, "item").drop("requested")
-    of_users = join_spread(requests, patrons, _PATRON, by=_TITLE)
-    ratings = join_spread(of_users, titles, _TITLE, by=_PATRON, like=requests)
+    users, items = (_hashed(numbers.drop("requested")) for numbers in (patrons, titles))
+    of_users = join_spread(requests, users, _PATRON, by=_TITLE, like=hot_patrons)
+    numbered = join_spread(of_users, items, _TITLE, by=_PATRON, like=requests)
+    # ALS plans its input twice, and would run both joins each time.
+    ratings = store(numbered.select("user", "item"))
     model = ALS(
         rank=tastes,
         maxIter=_ITERATIONS,
@@ -116,19 +170,38 @@ def _with_strongest_taste(requests: DataFrame, tastes: int, blocks: int) -> Data
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=_SEED,
-    ).fit(ratings.select("user", "item", F.lit(1).alias("rating")))
+    ).fit(ratings.withColumn("rating", F.lit(1)))
     strongest = F.array_position("features", F.array_max("features")).alias("taste")
     factors = patrons.join(model.userFactors, F.col("user") == F.col("id"))
     return factors.select(_PATRON, "requested", strongest)
 
 
-def _charts(requests: DataFrame, patrons: DataFrame) -> DataFrame:
-    """The ``score`` and ``position`` of every title in each taste's chart, and in everyone's."""
+def _scores(requests: DataFrame, hot_patrons: HotKeySource, patrons: DataFrame) -> DataFrame:
+    """The ``score`` of every title in each taste's chart, and in everyone's."""
     per_taste = (
-        join_spread(requests, patrons, _PATRON, by=_TITLE)
+        join_spread(requests, _hashed(patrons), _PATRON, by=_TITLE, like=hot_patrons)
         .groupBy("taste", _TITLE)
         .agg(F.count("*").cast("double").alias("score"))
     )
     overall = per_taste.groupBy(_TITLE).agg((-1 / F.sum("score")).alias("score"))
-    scores = union_all([per_taste, overall.withColumn("taste", F.lit(_EVERYONE))])
-    return with_position(scores, ["taste"], [F.desc("score"), _TITLE])
+    return union_all([per_taste, overall.withColumn("taste", F.lit(_EVERYONE))])
+
+
+def _with_known_titles(patrons: DataFrame, requests: DataFrame, heads: DataFrame) -> DataFrame:
+    """Add the ``known`` titles: those in the charts' heads that a patron has requested."""
+    leading = F.broadcast(heads.select(_TITLE).distinct())
+    known = (
+        requests.join(leading, _TITLE, "left_semi")
+        .groupBy(_PATRON)
+        .agg(F.collect_list(_TITLE).alias("known"))
+    )
+    return patrons.join(known, _PATRON, "left").withColumn("known", F.coalesce("known", F.array()))
+
+
+def _hashed(lookup: DataFrame) -> DataFrame:
+    """Have the smaller side of a join hashed, so that the far larger one need not be sorted."""
+    return lookup if is_known_small(lookup) else lookup.hint("shuffle_hash")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc(_TITLE)]

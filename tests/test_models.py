@@ -1,5 +1,6 @@
 """Models beat their simple alternatives on held-out data, and never learn from it."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice, product
@@ -16,7 +17,7 @@ from shelfwork.operators.frames import literal_rows
 from shelfwork.plans.sql import TITLED_HOLDS_SQL
 from shelfwork.sinks.versions import VersionedFolder
 from tests.building import utc
-from tests.comparing import rows_of, run_sql, tuples
+from tests.comparing import plan_of, rows_of, run_sql, tuples
 
 
 @pytest.fixture
@@ -105,6 +106,43 @@ def test_short_catalogue_gives_each_patron_all_that_is_left(spark):
     assert rows_of(lists, "patron_record_id", "bib_record_id") == expected
 
 
+def test_lists_from_the_heads_of_the_charts_take_no_shuffle(spark):
+    pairs = [(patron, (patron + step) % 40) for patron in range(40) for step in range(3)]
+    requests = literal_rows(spark, pairs, "patron_record_id long, bib_record_id long")
+    model = recommendations.Recommender(requests, tastes=1, blocks=1)
+    for lists in (model.recommend(), model.most_requested(requests)):
+        assert ") Exchange" not in plan_of(lists)
+        assert lists.count() == 400
+
+
+@pytest.mark.usefixtures("large_scale_paths")
+def test_lists_are_exact_within_and_beyond_the_heads_of_the_charts(spark):
+    draw = random.Random(1)
+    own = {patron: set(draw.sample(range(30), 1 + patron % 4)) for patron in range(40)}
+    own |= {40: set(range(25)), 41: set(range(28)), 42: set(range(30))}
+    pairs = [(patron, title) for patron, titles in own.items() for title in titles]
+    requests = literal_rows(spark, pairs, "patron_record_id long, bib_record_id long")
+    model = recommendations.Recommender(requests, blocks=1, head_length=6)
+    tastes = dict(rows_of(model.patrons, "patron_record_id", "taste"))
+    overall = {title: -1 / count for title, count in Counter(title for _, title in pairs).items()}
+
+    def of_taste(patron: int) -> dict:
+        return Counter(title for other, title in pairs if tastes[other] == tastes[patron])
+
+    def first_new(patron: int, scores: dict) -> list[tuple]:
+        new = sorted(scores.keys() - own[patron], key=lambda title: (-scores[title], title))
+        return [(patron, n, title, round(scores[title], 10)) for n, title in enumerate(new[:4], 1)]
+
+    personal = [row for patron in own for row in first_new(patron, {**overall, **of_taste(patron)})]
+    popular = [row for patron in own for row in first_new(patron, overall)]
+    assert rows_of(model.recommend(4)) == personal
+    assert rows_of(model.most_requested(requests, 4)) == popular
+
+
+def test_no_requests_give_no_recommendations(make_run):
+    assert rows_of(jobs.store_recommendations(make_run())) == []
+
+
 def test_material_codes_beat_the_commonest_and_ignore_held_out_codes(run):
     predictions = predict_materials(run.tables)
     rows = rows_of(predictions)
