@@ -89,7 +89,7 @@ class Recommender:
 
     def _first_unrequested(self, readers: DataFrame, length: int) -> DataFrame:
         in_order = F.array_sort(F.collect_list(F.struct("rank", _TITLE)))[_TITLE]
-        heads = F.broadcast(self._heads.groupBy("taste").agg(in_order.alias("head")))
+        heads = F.broadcast(materialize(self._heads.groupBy("taste").agg(in_order.alias("head"))))
         new = F.array_except(F.slice("head", 1, F.size("known") + length), "known")
         picks = readers.join(heads, "taste").withColumn("titles", F.slice(new, 1, length))
         is_full = F.size("titles") == length
